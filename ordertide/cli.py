@@ -1,0 +1,204 @@
+"""Stream order events into tables, look after those tables and report on stored history."""
+
+import re
+import signal
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from datetime import timedelta
+from threading import Event
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ordertide.catalog import STREAM_JOBS, reports
+from ordertide.functions.times import DAY, HOUR, MINUTE, SECOND
+from ordertide.model import ALLOWED_DELAY, EVENT_SCHEMA, LOG_ORDER, TOPIC, TRIGGER, WINDOW
+from ordertide.operators.decoding import decode
+from ordertide.plans import compaction, health
+from ordertide.plans.intake import publish_events
+from ordertide.plans.outputs import OUTPUTS, rebuild_outputs
+from ordertide.session import build_session
+from ordertide.sources.topics import FileTopic, KafkaTopic, Topic
+from ordertide.streaming.runner import start_job
+from ordertide.streaming.settings import StreamSettings
+from ordertide.streaming.spool import ingest_spool_files
+
+_UNITS = {"s": SECOND, "m": MINUTE, "h": HOUR, "d": DAY}
+
+
+def duration(text: str) -> timedelta:
+    """Read a span of time such as 30s, 5m, 2h or 1d."""
+    match = re.fullmatch(r"(\d+)([smhd])", text)
+    if not match:
+        raise ArgumentTypeError(f"{text!r} is no span like 30s, 5m, 2h or 1d")
+    return int(match[1]) * _UNITS[match[2]]
+
+
+def topic_of(args: Namespace) -> Topic:
+    """The topic that the options name."""
+    if args.files:
+        return FileTopic(args.files, args.topic, max_files_per_trigger=args.batch_limit)
+    return KafkaTopic(
+        args.brokers,
+        args.topic,
+        fail_on_data_loss=args.fail_on_data_loss,
+        max_offsets_per_trigger=args.batch_limit,
+        min_partitions=args.read_tasks,
+    )
+
+
+def settings_of(args: Namespace) -> StreamSettings:
+    """The settings that the options of `stream` name."""
+    return StreamSettings(
+        output_root=args.root,
+        window=args.window,
+        delay=args.delay,
+        trigger=None if args.once else args.trigger,
+        checkpoint_root=args.checkpoints,
+        state_partitions=args.state_partitions,
+    )
+
+
+@contextmanager
+def _stop_requests() -> Iterator[Event]:
+    """An event that Ctrl-C or a termination sets, in place of ending the process at once."""
+    requested = Event()
+    earlier = {
+        number: signal.signal(number, lambda *_: requested.set())
+        for number in (signal.SIGINT, signal.SIGTERM)
+    }
+    try:
+        yield requested
+    finally:
+        for number, handler in earlier.items():
+            signal.signal(number, handler)
+
+
+def _show(rows: DataFrame, args: Namespace) -> None:
+    rows.show(args.show, truncate=False)
+
+
+def _purpose(function: Callable) -> str:
+    return function.__doc__.splitlines()[0]
+
+
+def stream(spark: SparkSession, args: Namespace) -> None:
+    """Run a streaming job until it is stopped, resuming from its checkpoints."""
+    messages = topic_of(args).read_stream(spark)
+    with _stop_requests() as stop:
+        start_job(STREAM_JOBS[args.job], messages, settings_of(args)).wait(stop)
+
+
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Send a Parquet table of order events to the topic."""
+    publish_events(spark.read.schema(EVENT_SCHEMA).parquet(args.events), topic_of(args))
+
+
+def rebuild(spark: SparkSession, args: Namespace) -> None:
+    """Replace the three output tables by a batch run over the whole topic."""
+    rebuild_outputs(decode(topic_of(args).read(spark)), LOG_ORDER, args.root, args.window)
+
+
+def verify(spark: SparkSession, args: Namespace) -> int:
+    """Check and preview the three output tables; exit with 1 unless all are readable."""
+    statuses = health.verify_outputs(spark, args.root)
+    _show(statuses, args)
+    if statuses.first().verdict != "all":
+        return 1
+    _show(health.output_file_inventory(spark, args.root).orderBy("table_name", "date"), args)
+    _show(health.preview_outputs(spark, args.root).orderBy("table_name", "row_no"), args)
+    return 0
+
+
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of the three output tables."""
+    for output in OUTPUTS:
+        into = output.under(spark, args.into) if args.into else None
+        table = output.under(spark, args.root)
+        _show(compaction.compact(table, args.file_megabytes << 20, into=into).orderBy("date"), args)
+
+
+def ingest(spark: SparkSession, args: Namespace) -> None:
+    """Ingest the new JSON-lines files of a landing folder."""
+    _show(ingest_spool_files(spark, args.landing, args.root), args)
+
+
+def report(spark: SparkSession, args: Namespace) -> None:
+    """Run a named report on the tables of a data folder."""
+    rows = reports()[args.name](spark, args.data)
+    if args.output:
+        rows.write.parquet(args.output)
+    else:
+        _show(rows, args)
+
+
+def _topic_options() -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    place = options.add_mutually_exclusive_group(required=True)
+    place.add_argument("--brokers", metavar="HOST:PORT", help="the Kafka servers")
+    place.add_argument("--files", metavar="PATH", help="Parquet messages in place of a broker")
+    options.add_argument("--topic", default=TOPIC)
+    options.add_argument("--batch-limit", type=int, help="most offsets, or files, in one batch")
+    options.add_argument("--read-tasks", type=int, help="split Kafka partitions over this many")
+    options.add_argument("--fail-on-data-loss", action="store_true", help="stop at lost offsets")
+    return options
+
+
+def build_parser() -> ArgumentParser:
+    """The commands and their options."""
+    parser = ArgumentParser(prog="ordertide", description=__doc__)
+    parser.add_argument("--master", help="where to run, unless spark-submit decides")
+    parser.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print")
+    commands = parser.add_subparsers(dest="command", required=True)
+    commands.add_parser("list", help="Name all streaming jobs and reports.")
+
+    def command(action: Callable, *shared: ArgumentParser) -> ArgumentParser:
+        options = commands.add_parser(action.__name__, help=_purpose(action), parents=shared)
+        options.set_defaults(action=action)
+        return options
+
+    topic = _topic_options()
+    root = ArgumentParser(add_help=False)
+    root.add_argument("root", help="the folder of the output tables")
+    window = ArgumentParser(add_help=False)
+    window.add_argument("--window", type=duration, default=WINDOW)
+
+    options = command(stream, topic, root, window)
+    options.add_argument("--job", choices=STREAM_JOBS, default="order_tables", metavar="NAME")
+    options.add_argument("--delay", type=duration, default=ALLOWED_DELAY)
+    options.add_argument("--trigger", type=duration, default=TRIGGER)
+    options.add_argument("--once", action="store_true", help="process what is there, then stop")
+    options.add_argument("--checkpoints", metavar="PATH", help="by default ROOT/checkpoint")
+    options.add_argument("--state-partitions", type=int, help="fixed by the first start")
+
+    command(publish, topic).add_argument("events", help="a Parquet table of order events")
+    command(rebuild, topic, root, window)
+    command(verify, root)
+    command(ingest, root).add_argument("--landing", required=True, metavar="PATH")
+
+    options = command(compact, root)
+    options.add_argument("--into", metavar="ROOT", help="needed for tables that a stream writes")
+    options.add_argument("--file-megabytes", type=int, default=compaction.TARGET_FILE_BYTES >> 20)
+
+    options = command(report)
+    options.add_argument("name", choices=reports(), metavar="NAME")
+    options.add_argument("data", help="the folder of the input tables")
+    options.add_argument("--output", metavar="PATH", help="write Parquet here instead of printing")
+    return parser
+
+
+def list_jobs() -> None:
+    """Print the name and purpose of every streaming job and report."""
+    for heading, jobs in (("stream --job NAME", STREAM_JOBS), ("report NAME", reports())):
+        print(heading)
+        for name, job in jobs.items():
+            print(f"  {name:<31}{_purpose(job)}")
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit code."""
+    args = build_parser().parse_args(argv)
+    if args.command == "list":
+        list_jobs()
+        return 0
+    return args.action(build_session(args.master), args) or 0

@@ -31,6 +31,11 @@ class StoragePath:
         """The folder that holds this path."""
         return StoragePath(self.spark, self._text.rpartition("/")[0] or ".")
 
+    @property
+    def scheme(self) -> str:
+        """The kind of file system that the path lies on, such as "file", "hdfs" or "s3a"."""
+        return self._resolve()[0].getUri().getScheme()
+
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import timedelta
 from math import ceil
-from urllib.parse import urlparse
 
 from pyspark.sql import Column, SparkSession
 
@@ -45,7 +44,7 @@ def replay_settings(spark: SparkSession, log: FileTopic) -> StreamSettings:
 
 def _runs(deliveries: list[StoragePath], restart: bool) -> list[Sequence[StoragePath]]:
     """The deliveries of each run. An object store gets one per run, so none is seen in part."""
-    if any(urlparse(str(path)).scheme not in _ATOMIC_RENAME for path in deliveries):
+    if any(path.scheme not in _ATOMIC_RENAME for path in deliveries):
         return [[path] for path in deliveries]
     half = len(deliveries) // 2
     return [deliveries[:half], deliveries[half:]] if restart else [deliveries]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -28,11 +29,11 @@ class RunningJob:
     def __exit__(self, *error) -> None:
         self.stop()
 
-    def wait(self) -> None:
-        """Block until all queries have ended. If one fails, stop the others and raise."""
+    def wait(self, stop: Event | None = None) -> None:
+        """Block until all queries end or `stop` is set. If one fails, stop the others and raise."""
         with self:
             running = self.queries
-            while running:
+            while running and not (stop and stop.is_set()):
                 running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
 
     def catch_up(self) -> None:
@@ -69,8 +70,8 @@ def start_job(job: Job, source: DataFrame, settings: StreamSettings) -> RunningJ
         trigger = {"availableNow": True}
     else:
         trigger = {"processingTime": interval(settings.trigger)}
-    writers = job(source, settings)
-    with ExitStack() as undo, _session_options(source.sparkSession, settings.session_options()):
+    spark, writers = source.sparkSession, job(source, settings)
+    with ExitStack() as undo, _session_options(spark, settings.session_options(spark)):
         running = undo.enter_context(RunningJob([]))
         for writer in writers:
             running.queries.append(writer.trigger(**trigger).start())

@@ -3,7 +3,10 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
+from pyspark.sql import SparkSession
+
 from ordertide.model import ALLOWED_DELAY, TRIGGER, WINDOW
+from ordertide.sources.paths import StoragePath
 
 _ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -13,6 +16,14 @@ _ROCKSDB = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# On a mounted disk, the default manager starts several processes for each file that it renames.
+_MOUNTED_DISK = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -36,6 +47,10 @@ class StreamSettings:
     state_partitions: int | None = None
     state_on_disk: bool = True
 
+    def __post_init__(self) -> None:
+        if self.window <= timedelta(0) or self.delay < timedelta(0):
+            raise ValueError("the window must be positive, and the delay must not be negative")
+
     def table(self, name: str) -> str:
         """The folder of a table."""
         return f"{self.output_root}/{name}"
@@ -44,10 +59,14 @@ class StreamSettings:
         """The checkpoint of the query that writes a table."""
         return f"{self.checkpoint_root or self.table('checkpoint')}/{name}"
 
-    def session_options(self) -> dict[str, str]:
+    def session_options(self, spark: SparkSession) -> dict[str, str]:
         """The Spark settings under which the queries start."""
         # Without this, all events of a busy customer reach one task before sessions are merged.
         options = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
         if self.state_partitions:
             options["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        return {**options, **_ROCKSDB} if self.state_on_disk else options
+        if self.state_on_disk:
+            options |= _ROCKSDB
+        if StoragePath(spark, self.checkpoint("")).scheme == "file":
+            options |= _MOUNTED_DISK
+        return options
