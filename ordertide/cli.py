@@ -1,5 +1,6 @@
 """Stream order events into tables, look after those tables and report on stored history."""
 
+import logging
 import re
 import signal
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
@@ -22,6 +23,7 @@ from ordertide.sources.topics import FileTopic, KafkaTopic, Topic
 from ordertide.streaming.runner import start_job
 from ordertide.streaming.settings import StreamSettings
 from ordertide.streaming.spool import ingest_spool_files
+from ordertide.streaming.unwritten import unwritten_rows
 
 _UNITS = {"s": SECOND, "m": MINUTE, "h": HOUR, "d": DAY}
 
@@ -34,6 +36,14 @@ def duration(text: str) -> timedelta:
     return int(match[1]) * _UNITS[match[2]]
 
 
+def setting(text: str) -> tuple[str, str]:
+    """Read a setting written as NAME=VALUE."""
+    name, equals, value = text.partition("=")
+    if not (name and equals):
+        raise ArgumentTypeError("a setting is written as NAME=VALUE")
+    return name, value
+
+
 def topic_of(args: Namespace) -> Topic:
     """The topic that the options name."""
     if args.files:
@@ -44,6 +54,7 @@ def topic_of(args: Namespace) -> Topic:
         fail_on_data_loss=args.fail_on_data_loss,
         max_offsets_per_trigger=args.batch_limit,
         min_partitions=args.read_tasks,
+        client_settings=dict(args.kafka),
     )
 
 
@@ -110,6 +121,13 @@ def verify(spark: SparkSession, args: Namespace) -> int:
     return 0
 
 
+def unwritten(spark: SparkSession, args: Namespace) -> None:
+    """Show the open windows that the application's checkpoints still withhold."""
+    settings = StreamSettings(args.root, args.window, checkpoint_root=args.checkpoints)
+    for output in OUTPUTS:
+        _show(unwritten_rows(spark, settings, output).orderBy("window_start"), args)
+
+
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files of the three output tables."""
     for output in OUTPUTS:
@@ -141,6 +159,14 @@ def _topic_options() -> ArgumentParser:
     options.add_argument("--batch-limit", type=int, help="most offsets, or files, in one batch")
     options.add_argument("--read-tasks", type=int, help="split Kafka partitions over this many")
     options.add_argument("--fail-on-data-loss", action="store_true", help="stop at lost offsets")
+    options.add_argument(
+        "--kafka",
+        type=setting,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a setting of the Kafka client, such as security.protocol=SSL",
+    )
     return options
 
 
@@ -162,18 +188,20 @@ def build_parser() -> ArgumentParser:
     root.add_argument("root", help="the folder of the output tables")
     window = ArgumentParser(add_help=False)
     window.add_argument("--window", type=duration, default=WINDOW)
+    checkpoints = ArgumentParser(add_help=False)
+    checkpoints.add_argument("--checkpoints", metavar="PATH", help="by default ROOT/checkpoint")
 
-    options = command(stream, topic, root, window)
+    options = command(stream, topic, root, window, checkpoints)
     options.add_argument("--job", choices=STREAM_JOBS, default="order_tables", metavar="NAME")
     options.add_argument("--delay", type=duration, default=ALLOWED_DELAY)
     options.add_argument("--trigger", type=duration, default=TRIGGER)
     options.add_argument("--once", action="store_true", help="process what is there, then stop")
-    options.add_argument("--checkpoints", metavar="PATH", help="by default ROOT/checkpoint")
     options.add_argument("--state-partitions", type=int, help="fixed by the first start")
 
     command(publish, topic).add_argument("events", help="a Parquet table of order events")
     command(rebuild, topic, root, window)
     command(verify, root)
+    command(unwritten, root, window, checkpoints)
     command(ingest, root).add_argument("--landing", required=True, metavar="PATH")
 
     options = command(compact, root)
@@ -201,4 +229,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     if args.command == "list":
         list_jobs()
         return 0
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     return args.action(build_session(args.master), args) or 0

@@ -50,8 +50,11 @@ def live_value() -> Column:
 
 
 def order_cents() -> Column:
-    """The price in whole cents, halves away from zero, times quantity. Its sums are exact."""
-    return F.round(F.col("price") * 100).cast("bigint") * F.col("quantity")
+    """The price in whole cents, halves away from zero, times quantity. Its sums are exact.
+
+    An amount beyond 64 bits is null like a missing one. An error would stop a stream for good.
+    """
+    return F.try_multiply(F.round(F.col("price") * 100).try_cast("bigint"), "quantity")
 
 
 def worth_cents() -> Column:

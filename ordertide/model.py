@@ -42,6 +42,10 @@ MESSAGE_SCHEMA = (
 POSITION = ("msg_partition", "msg_offset")
 POSITION_SCHEMA = "msg_partition bigint, msg_offset bigint"
 
+# The levels at which senders log the outcome of a send.
+ACKNOWLEDGED = "INFO"
+FAILED = "ERROR"
+
 # Among copies of one event, the first in these orders counts.
 ARCHIVE_ORDER = ("arrival_id",)
 LOG_ORDER = ("msg_timestamp", "msg_partition", "msg_offset")
@@ -52,3 +56,6 @@ TOPIC = "order_events"
 WINDOW = timedelta(minutes=5)
 ALLOWED_DELAY = timedelta(minutes=10)
 TRIGGER = timedelta(seconds=30)
+
+# An event that is dated further than this after its message comes from a clock that runs fast.
+MAX_LEAD = timedelta(minutes=1)

@@ -26,7 +26,8 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
 def _with_object(rows: DataFrame, payload: str, fields: Sequence[str]) -> DataFrame:
     members = ", ".join(f"{name}: {_WIRE_TYPES[name]}" for name in fields)
     fenced = parse_fenced(payload_text(F.col(payload)), f"struct<{members}>")
-    return rows.withColumn("_object", fenced).withColumn("_object", sole_object(F.col("_object")))
+    parsed = rows.drop(*fields).withColumn("_object", fenced)
+    return parsed.withColumn("_object", sole_object(F.col("_object")))
 
 
 def _typed_members(fields: Sequence[str]) -> dict[str, Column]:
@@ -39,7 +40,7 @@ def _typed_members(fields: Sequence[str]) -> dict[str, Column]:
 def decode(
     rows: DataFrame, fields: Sequence[str] = EVENT_FIELDS, payload: str = "msg_value"
 ) -> DataFrame:
-    """Add the event `fields` found in the `payload` column, keeping every row.
+    """Set the event `fields` to those in the `payload` column, keeping every row.
 
     Anything but one complete JSON object gives nulls throughout. An absent or wrongly typed
     member gives a null for that field alone. Text is never trimmed or folded.

@@ -7,12 +7,20 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.events import present
 from ordertide.functions.times import HOUR, floor_div, floor_time
-from ordertide.model import EVENT_DETAILS, EVENT_KEY, LOG_ORDER, POSITION, WINDOW
+from ordertide.model import (
+    ACKNOWLEDGED,
+    EVENT_DETAILS,
+    EVENT_KEY,
+    FAILED,
+    LOG_ORDER,
+    POSITION,
+    WINDOW,
+)
 from ordertide.operators.decoding import decode
 from ordertide.operators.dedup import first_per_key
 from ordertide.operators.skew import find_hot_keys, salted_join
 from ordertide.operators.timeline import Timeline, previous
-from ordertide.sources.inputs import read_acks, read_messages
+from ordertide.sources.inputs import read_acks, read_messages, read_payloads
 from ordertide.sources.workspace import materialize
 
 _OFFSETS_PER_SLICE = 4096
@@ -72,7 +80,7 @@ def duplicate_report(messages: DataFrame) -> DataFrame:
 
 def run_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of the message log is new, resent, conflicting or unusable."""
-    return duplicate_report(read_messages(spark, data_dir))
+    return duplicate_report(read_payloads(spark, data_dir))
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
@@ -108,7 +116,7 @@ def reconcile_acks(acks: DataFrame, messages: DataFrame) -> DataFrame:
     compared = ("order_id", "event_type")
     position = ["msg_offset", "msg_partition"]
     acked = (
-        acks.where((F.col("log_level") == "INFO") & present(*position))
+        acks.where((F.col("log_level") == ACKNOWLEDGED) & present(*position))
         .groupBy(*position)
         .agg(
             F.lit(True).alias("acked"),
@@ -140,7 +148,7 @@ def reconcile_acks(acks: DataFrame, messages: DataFrame) -> DataFrame:
 
 def run_reconcile_acks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the senders' acknowledgements against the message log."""
-    return reconcile_acks(read_acks(spark, data_dir), read_messages(spark, data_dir))
+    return reconcile_acks(read_acks(spark, data_dir), read_payloads(spark, data_dir))
 
 
 def send_failures(acks: DataFrame, window: timedelta = WINDOW) -> DataFrame:
@@ -148,7 +156,7 @@ def send_failures(acks: DataFrame, window: timedelta = WINDOW) -> DataFrame:
 
     A cause is the first line of the error. Entries that were logged twice count once.
     """
-    failed = F.col("log_level") == "ERROR"
+    failed = F.col("log_level") == FAILED
     causes = (
         acks.distinct()
         .groupBy(

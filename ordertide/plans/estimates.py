@@ -13,7 +13,7 @@ from ordertide.model import ARCHIVE_ORDER, EVENT_KEY, POSITION
 from ordertide.operators.bloom import BloomTable
 from ordertide.operators.decoding import decode
 from ordertide.operators.dedup import first_arrivals
-from ordertide.sources.inputs import read_archive, read_messages
+from ordertide.sources.inputs import read_archive, read_payloads
 from ordertide.sources.workspace import materialize, new_workspace, store
 
 _RANK_ACCURACY = 10_000
@@ -108,7 +108,7 @@ def run_approx_replay_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize the archive's event identities, and screen the message log against that."""
     known = read_archive(spark, data_dir).where(present(*EVENT_KEY))
     summary = BloomTable.build(known, EVENT_KEY, new_workspace(spark, "archive-summary"))
-    return screen_replays(summary, read_messages(spark, data_dir))
+    return screen_replays(summary, read_payloads(spark, data_dir))
 
 
 def is_drawn(fraction: float, seed: int) -> Column:

@@ -1,6 +1,6 @@
 """Checks on written output: whether it can be read, what files it has and what it looks like."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ordertide.operators.ranking import top_per_group
 from ordertide.plans.outputs import OUTPUTS, Output, outputs_of_archive
+from ordertide.session import side_by_side
 from ordertide.sources.dated import DatedTable
 from ordertide.sources.inputs import literal_table
 
@@ -33,7 +34,9 @@ def verify_outputs(spark: SparkSession, root: str) -> DataFrame:
 
     A stream's table is empty, not broken, until its first window closes.
     """
-    statuses = [(output.name, *table_status(output.under(spark, root))) for output in OUTPUTS]
+    checks = (partial(table_status, output.under(spark, root)) for output in OUTPUTS)
+    found = side_by_side(spark, checks)
+    statuses = [(output.name, *status) for output, status in zip(OUTPUTS, found)]
     readable = sum(row_count is not None for _, _, row_count in statuses)
     verdict = {0: "none", len(OUTPUTS): "all"}.get(readable, "some")
     report = literal_table(spark, statuses, "table_name string, status string, row_count bigint")

@@ -1,6 +1,7 @@
 """Getting events into and out of messages: publish, decode, validate, repair and profile."""
 
 from collections.abc import Sequence
+from functools import partial
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,9 @@ from ordertide.functions.payloads import (
 from ordertide.model import EVENT_FIELDS, EVENT_SCHEMA, POSITION, POSITION_SCHEMA
 from ordertide.operators.decoding import computed_once, decode, inspect
 from ordertide.operators.windows import with_date
+from ordertide.session import side_by_side
 from ordertide.sources.dated import DatedTable
-from ordertide.sources.inputs import read_archive, read_messages
+from ordertide.sources.inputs import read_archive, read_payloads
 from ordertide.sources.topics import FileTopic, Topic
 from ordertide.sources.workspace import cached, new_workspace
 
@@ -50,7 +52,7 @@ def run_publish_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message with its seven typed event fields, null where they are unreadable."""
-    return decode(read_messages(spark, data_dir)).select(*POSITION, *EVENT_FIELDS)
+    return decode(read_payloads(spark, data_dir)).select(*POSITION, *EVENT_FIELDS)
 
 
 def accepted(inspected: DataFrame) -> DataFrame:
@@ -79,8 +81,9 @@ class SortedMessages:
         payload = F.when(present("reason"), F.col("msg_value")).alias("msg_value")
         needed = inspected.select(*POSITION, *EVENT_FIELDS, "msg_timestamp", "reason", payload)
         with cached(needed) as rows:
-            self.events.replace_all(accepted(rows))
-            self.quarantine.replace_all(rejected(rows))
+            keep = partial(self.events.replace_all, accepted(rows))
+            set_aside = partial(self.quarantine.replace_all, rejected(rows))
+            side_by_side(rows.sparkSession, [keep, set_aside])
 
     def outcomes(self) -> DataFrame:
         """Per stored message, "valid" or the reason for its rejection."""
@@ -98,7 +101,7 @@ def validate_messages(messages: DataFrame, root: str) -> SortedMessages:
 def run_validate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the message log, and return each message's outcome as it was stored."""
     root = new_workspace(spark, "validated")
-    return validate_messages(read_messages(spark, data_dir), root).outcomes()
+    return validate_messages(read_payloads(spark, data_dir), root).outcomes()
 
 
 def mend(rejects: DataFrame) -> DataFrame:
@@ -127,7 +130,7 @@ def repair_rejected_messages(messages: DataFrame, root: str) -> SortedMessages:
 def run_repair_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the log's invalid messages, and return the recovered events as they were stored."""
     root = new_workspace(spark, "repaired")
-    return repair_rejected_messages(read_messages(spark, data_dir), root).events.read().drop("date")
+    return repair_rejected_messages(read_payloads(spark, data_dir), root).events.read().drop("date")
 
 
 def payload_field_profile(messages: DataFrame) -> DataFrame:
@@ -164,4 +167,4 @@ def payload_field_profile(messages: DataFrame) -> DataFrame:
 
 def run_payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the payload members of the message log."""
-    return payload_field_profile(read_messages(spark, data_dir))
+    return payload_field_profile(read_payloads(spark, data_dir))

@@ -26,7 +26,7 @@ from ordertide.operators.dedup import first_arrivals, newest_per_key, unseen_eve
 from ordertide.operators.windows import customer_value, with_date
 from ordertide.plans.outputs import CUSTOMER_VALUE
 from ordertide.sources.dated import DatedTable, distinct_dates, sized_by_date
-from ordertide.sources.inputs import read_archive, read_messages, read_spool
+from ordertide.sources.inputs import read_archive, read_payloads, read_spool
 from ordertide.sources.keyed import KeyedTable
 from ordertide.sources.workspace import materialized, new_workspace
 
@@ -58,7 +58,7 @@ def run_merge_order_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive's order states, then merge the message log into them."""
     states = order_state_table(spark, new_workspace(spark, "order-states"))
     states.upsert(0, newest_per_key(read_archive(spark, data_dir), ["order_id"], ARCHIVE_ORDER))
-    return merge_order_state(states, read_messages(spark, data_dir))
+    return merge_order_state(states, read_payloads(spark, data_dir))
 
 
 def _timed(events: DataFrame, *columns: str) -> DataFrame:
@@ -84,7 +84,7 @@ def append_new_events(history: DatedTable, messages: DataFrame) -> None:
 def run_append_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive as the history, load the message log, and return the appended events."""
     history = store_history(read_archive(spark, data_dir), new_workspace(spark, "history"))
-    append_new_events(history, read_messages(spark, data_dir))
+    append_new_events(history, read_payloads(spark, data_dir))
     return history.read().where(present("msg_offset"))
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,9 @@ from ordertide.model import (
 from ordertide.operators import windows
 from ordertide.operators.decoding import decode
 from ordertide.operators.dedup import first_arrivals
+from ordertide.session import side_by_side
 from ordertide.sources.dated import DatedTable
-from ordertide.sources.inputs import read_archive, read_messages
+from ordertide.sources.inputs import read_archive, read_payloads
 from ordertide.sources.workspace import materialized, new_workspace
 
 _BOUNDS = "window_start timestamp, window_end timestamp"
@@ -77,9 +79,13 @@ def rebuild_outputs(
     events: DataFrame, arrival: Sequence[str], root: str, window: timedelta = WINDOW
 ) -> None:
     """Replace all three tables under `root`. Copies are removed once for the three of them."""
+    spark = events.sparkSession
+
+    def rebuild(output: Output, distinct: DataFrame) -> None:
+        output.under(spark, root).replace_all(output.compute(distinct, window))
+
     with materialized(first_arrivals(events, arrival)) as distinct:
-        for output in OUTPUTS:
-            output.under(events.sparkSession, root).replace_all(output.compute(distinct, window))
+        side_by_side(spark, (partial(rebuild, output, distinct) for output in OUTPUTS))
 
 
 def outputs_of_archive(spark: SparkSession, data_dir: str) -> str:
@@ -108,7 +114,7 @@ def window_summary(spark: SparkSession, root: str) -> DataFrame:
 def run_rebuild_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the three tables from the whole message log, and summarize them per window."""
     root = new_workspace(spark, "outputs")
-    rebuild_outputs(decode(read_messages(spark, data_dir)), LOG_ORDER, root)
+    rebuild_outputs(decode(read_payloads(spark, data_dir)), LOG_ORDER, root)
     return window_summary(spark, root)
 
 

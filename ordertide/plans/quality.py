@@ -139,6 +139,36 @@ def run_event_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_delay_profile(read_archive(spark, data_dir))
 
 
+def out_of_order_states(archive: DataFrame) -> DataFrame:
+    """The orders whose last arrival is older than their newest event, with the type of both.
+
+    Messages have no key and may be sent again hours later. Any reader that lets the last message
+    win holds the wrong state for these orders, and may even ship a cancelled one.
+    """
+    state = F.struct("event_time", "event_type")
+    newest_first = F.struct(-F.unix_micros("event_time"), *ARCHIVE_ORDER)
+    return (
+        archive.where(present(*EVENT_KEY))
+        .groupBy("order_id")
+        .agg(
+            F.min_by(state, newest_first).alias("newest"),
+            F.max_by(state, *ARCHIVE_ORDER).alias("last"),
+        )
+        .where(F.col("last.event_time") < F.col("newest.event_time"))
+        .select(
+            "order_id",
+            "newest.*",
+            F.col("last.event_time").alias("stale_time"),
+            F.col("last.event_type").alias("stale_type"),
+        )
+    )
+
+
+def run_out_of_order_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the archived orders whose state is wrong if events are applied as they arrive."""
+    return out_of_order_states(read_archive(spark, data_dir))
+
+
 def watermark_delay_tradeoff(
     archive: DataFrame, delay_minutes: Sequence[int] = CANDIDATE_DELAY_MINUTES
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """DuckDB SQL for the reports on the quality of archived events."""
 
 from ordertide.model import EVENT_DETAILS
-from ordertide.plans.events_sql import ARCHIVED, DETAILS
+from ordertide.plans.events_sql import ARCHIVED, DETAILS, order_states_of
 
 _VARYING_FIELDS = ", ".join(
     f"CASE WHEN count(DISTINCT [{name}]) > 1 THEN '{name}' END" for name in EVENT_DETAILS
@@ -62,3 +62,13 @@ SELECT delay_minutes, count(event_time) AS event_count, count(*) FILTER (late) A
     coalesce(sum(price * quantity) FILTER (late AND event_type <> 'CANCELLED'), 0) AS late_value,
     count(*) FILTER (late AND event_type = 'CANCELLED') AS late_cancellations
 FROM judged GROUP BY delay_minutes"""
+
+OUT_OF_ORDER_STATES = f"""
+WITH {ARCHIVED},
+last_arrivals AS (
+    SELECT order_id, event_time AS stale_time, event_type AS stale_type
+    FROM archive WHERE event_time IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY arrival_id DESC) = 1)
+SELECT order_id, event_time, event_type, stale_time, stale_type
+FROM ({order_states_of("archived")}) JOIN last_arrivals USING (order_id)
+WHERE stale_time < event_time"""

@@ -1,15 +1,23 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Unlike the legacy INT96 encoding, this one has statistics that time filters can skip by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The three streams together use more than the default 100 classes, and would compile them
+    # again for every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
@@ -21,3 +29,23 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**SESSION_DEFAULTS, **(options or {})}).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks in its own process rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def local_heap_bytes(spark: SparkSession) -> int:
+    """The heap that the tasks of a local session share; 0 on a cluster."""
+    return spark._jvm.Runtime.getRuntime().maxMemory() if is_local(spark) else 0
+
+
+def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent Spark actions at once, so each uses the cores that the others leave idle.
+
+    All steps have ended by the time this returns their results or raises the first failure.
+    """
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]

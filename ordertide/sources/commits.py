@@ -1,6 +1,6 @@
 """Parquet tables that grow by numbered commits, so that a repeated batch is written once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,12 +28,16 @@ class CommitTable:
 
     Every attempt writes to a folder of its own, which counts once a small mark appears in it.
     An interrupted attempt is therefore ignored, and nothing has to be cleared before a retry.
+    Within a commit, rows are partitioned by the last columns of the schema, if any are named.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
+    ):
         self.spark = spark
         self.path = StoragePath(spark, path)
         self.schema = schema
+        self.partition_by = partition_by
         self._written: dict[int, OwnFolder] = {}
 
     def commits(self) -> list[Commit]:
@@ -49,13 +53,13 @@ class CommitTable:
         commits = self.commits()
         return commits[-1].number + 1 if commits else 0
 
-    def commit(self, number: int, rows: DataFrame, note: Callable[[], dict] = dict) -> Commit:
-        """Write `rows` as commit `number`, unless it exists. `note` is called after the write."""
+    def commit(self, number: int, rows: DataFrame, note: dict | None = None) -> Commit:
+        """Write `rows` and a `note` as commit `number`, unless it exists."""
         if existing := self.find(number):
             return existing
         folder = OwnFolder(self.path, f"commit={number:012d}-")
-        rows.write.parquet(str(folder))
-        (folder / _MARK).write_json(note())
+        rows.write.partitionBy(*self.partition_by).parquet(str(folder))
+        (folder / _MARK).write_json(note or {})
         self._written[number] = folder
         return Commit(number, folder)
 
@@ -64,12 +68,13 @@ class CommitTable:
         folders = [str(c.folder) for c in (self.commits() if commits is None else commits)]
         if not folders:
             return literal_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        reader = self.spark.read.schema(self.schema).option("basePath", str(self.path))
+        return reader.parquet(*folders).drop("commit")
 
-    def forget_before(self, number: int) -> None:
-        """Delete the earlier commits that this object wrote. Those of other runs stay."""
-        for earlier in [n for n in self._written if n < number]:
-            self._written.pop(earlier).discard()
+    def keep_only(self, numbers: Collection[int]) -> None:
+        """Delete the other commits that this object wrote. Those of other runs stay."""
+        for number in self._written.keys() - numbers:
+            self._written.pop(number).discard()
 
     def _matching(self, pattern: str) -> list[Commit]:
         folders = [mark.parent for mark in self.path.glob(f"commit={pattern}/{_MARK}")]

@@ -1,12 +1,14 @@
 """The five input tables of a data folder, read with fixed schemas."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from ordertide.model import EVENT_SCHEMA, MESSAGE_SCHEMA, POSITION_SCHEMA
+from ordertide.model import EVENT_SCHEMA, MESSAGE_SCHEMA, POSITION, POSITION_SCHEMA
+from ordertide.sources.paths import StoragePath
 
 ARCHIVE_SCHEMA = f"arrival_id bigint, {EVENT_SCHEMA}, received_at timestamp"
 SPOOL_SCHEMA = "file_name string, line_no bigint, landed_at timestamp, line_text string"
@@ -26,6 +28,11 @@ INPUT_SCHEMAS = {
     "consumer_commits": COMMIT_SCHEMA,
 }
 
+# In compressed bytes: the least that Spark hands to one reading task by default, and the least
+# whose payloads keep a parsing task busy.
+_LEAST_READ = 4 << 20
+_LEAST_PARSED = 512 << 10
+
 
 def input_path(data_dir: str, table: str) -> str:
     """Where an input table lies. It may be one Parquet file or a folder of them."""
@@ -46,6 +53,25 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "order_messages")
 
 
+def spread_for_parsing(messages: DataFrame, path: str) -> DataFrame:
+    """Deal out the log at `path` if it is so small that most cores would idle while it is parsed.
+
+    Parsing costs several times more than this shuffle. A larger log is left as it is read.
+    """
+    spark = messages.sparkSession
+    size = StoragePath(spark, path).size()
+    tasks = min(spark.sparkContext.defaultParallelism, size // _LEAST_PARSED)
+    if tasks <= 2 * ceil(size / _LEAST_READ):
+        return messages
+    return messages.repartition(tasks, *POSITION)
+
+
+def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored message log, laid out for jobs that parse every payload."""
+    path = input_path(data_dir, "order_messages")
+    return spread_for_parsing(read_messages(spark, data_dir), path)
+
+
 def read_spool(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of the files that senders kept during outages and uploaded later."""
     return _read(spark, data_dir, "spool_lines")

@@ -13,9 +13,9 @@ _BOOKKEEPING = {"created_in": "bigint", "changed_in": "bigint", "removed": "bool
 class KeyedTable:
     """Upserts whose cost follows the size of the change, not of the table.
 
-    An upsert commits only the changed rows, and a read picks each key's current row. Every
-    `fold_every` upserts the current rows are written out whole, so a read never merges more
-    commits than that. A null key is a key like any other.
+    An upsert commits only the changed rows, and a read picks each key's current row. To keep
+    reads short, every `fold_every` commits are folded into one, and so are every `fold_every`
+    such folds. Old rows are thus rewritten ever more rarely. A null key is a key like any other.
 
     By default the last upsert wins. With `newest_by`, the row with the greatest value in that
     column wins whenever it came, and among equals the stored row stays.
@@ -30,6 +30,8 @@ class KeyedTable:
         newest_by: str | None = None,
         fold_every: int = 16,
     ):
+        if fold_every < 2:
+            raise ValueError("a fold takes at least two commits")
         bookkeeping = ", ".join(f"{name} {kind}" for name, kind in _BOOKKEEPING.items())
         self.log = CommitTable(spark, path, f"{schema}, {bookkeeping}")
         self.keys = keys
@@ -37,11 +39,12 @@ class KeyedTable:
         self.fold_every = fold_every
 
     def upsert(self, number: int, rows: DataFrame, remove: Column | None = None) -> None:
-        """Apply one row per key, all or nothing. A number that was applied already is ignored.
+        """Apply one row per key, all or nothing. Numbers must rise; any other is ignored.
 
         The keys of the rows that satisfy `remove` leave the table.
         """
-        if self.log.find(number):
+        live, upserts = self._live_commits()
+        if live and number <= live[-1].number:
             return
         changes = rows.withColumns(
             {
@@ -50,15 +53,21 @@ class KeyedTable:
                 "removed": F.lit(False) if remove is None else remove,
             }
         )
-        live = self._live_commits()
-        base = live[0].number if live else number
-        if len(live) < self.fold_every:
-            self.log.commit(number, changes, lambda: {"base": base})
-            return
-        folded = self._current(self.log.read(live).unionByName(changes))
-        self.log.commit(number, folded, lambda: {"base": number})
-        # The commits that were just folded stay until the next fold, for reads under way.
-        self.log.forget_before(base)
+        kept = live[: len(live) - self._due_for_folding(upserts + 1)]
+        if folded := live[len(kept) :]:
+            merged = self._newest(self.log.read(folded).unionByName(changes))
+            # A removal must be remembered for as long as an older commit may hold the key.
+            changes = merged if kept else merged.where(~F.col("removed"))
+        numbers = [*(commit.number for commit in kept), number]
+        self.log.commit(number, changes, {"live": numbers, "upserts": upserts + 1})
+        if folded:
+            # The commits that were just folded stay until the next fold, for reads under way.
+            self.log.keep_only([*numbers, *(commit.number for commit in folded)])
+
+    def versions(self) -> DataFrame:
+        """All stored rows, superseded ones included. Unlike `read`, this needs no shuffle."""
+        live, _ = self._live_commits()
+        return self.log.read(live)
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows. `narrow` selects keys before their rows are merged."""
@@ -68,20 +77,27 @@ class KeyedTable:
         self, narrow: Callable[[DataFrame], DataFrame] | None = None
     ) -> DataFrame:
         """The current rows with `created_in` and `changed_in`, the numbers of those upserts."""
-        versions = self.log.read(self._live_commits())
-        return self._current(narrow(versions) if narrow else versions).drop("removed")
+        versions = narrow(self.versions()) if narrow else self.versions()
+        return self._newest(versions).where(~F.col("removed")).drop("removed")
 
     def read_upsert(self, number: int) -> DataFrame:
-        """The rows that an upsert stored."""
+        """The rows that a recent upsert stored."""
         rows = self.log.read([self.log.find(number)])
         return rows.where(F.col("changed_in") == number).drop(*_BOOKKEEPING)
 
-    def _live_commits(self) -> list[Commit]:
+    def _live_commits(self) -> tuple[list[Commit], int]:
+        """The commits that make up the table, oldest first, and the upserts that they hold."""
         commits = self.log.commits()
-        base = commits[-1].note()["base"] if commits else 0
-        return [commit for commit in commits if commit.number >= base]
+        note = commits[-1].note() if commits else {"live": [], "upserts": 0}
+        return [commit for commit in commits if commit.number in note["live"]], note["upserts"]
+
+    def _due_for_folding(self, upserts: int) -> int:
+        """How many commits an upsert takes in. Folds cascade like the carries of a counter."""
+        if upserts % self.fold_every:
+            return 0
+        return self.fold_every - 1 + self._due_for_folding(upserts // self.fold_every)
 
-    def _current(self, versions: DataFrame) -> DataFrame:
+    def _newest(self, versions: DataFrame) -> DataFrame:
         changed_in = F.col("changed_in")
         precedence = F.struct(self.newest_by, -changed_in) if self.newest_by else changed_in
         content = [name for name in versions.columns if name not in (*self.keys, "created_in")]
@@ -89,4 +105,4 @@ class KeyedTable:
             F.max_by(F.struct(*content), precedence).alias("_row"),
             F.min("created_in").alias("created_in"),
         )
-        return merged.select("*", "_row.*").where(~F.col("removed")).select(*versions.columns)
+        return merged.select("*", "_row.*").select(*versions.columns)

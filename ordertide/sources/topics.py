@@ -1,6 +1,7 @@
 """The order topic, on a Kafka broker or as Parquet files. Both give the same message columns."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +44,8 @@ class KafkaTopic:
     """A topic on a broker. Needs Spark's Kafka connector on the class path.
 
     By default, reading carries on past offsets that the broker has lost, and a send counts once
-    all replicas have acknowledged it.
+    all replicas have acknowledged it. `client_settings` go to the Kafka client as they are, for
+    encryption and authentication above all.
     """
 
     servers: str
@@ -55,11 +57,16 @@ class KafkaTopic:
     acks: str = "all"
     retries: int = 3
     linger_ms: int = 10
+    client_settings: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    def _connection(self) -> dict[str, str]:
+        settings = {"bootstrap.servers": self.servers, **self.client_settings}
+        return {f"kafka.{name}": value for name, value in settings.items()}
 
     def reader_options(self) -> dict[str, str]:
         """The options of the Kafka source. `min_partitions` splits busy partitions over tasks."""
         options = {
-            "kafka.bootstrap.servers": self.servers,
+            **self._connection(),
             "subscribe": self.name,
             "startingOffsets": self.starting_offsets,
             "failOnDataLoss": str(self.fail_on_data_loss).lower(),
@@ -71,11 +78,11 @@ class KafkaTopic:
     def writer_options(self) -> dict[str, str]:
         """The options of the Kafka sink."""
         return {
-            "kafka.bootstrap.servers": self.servers,
             "topic": self.name,
             "kafka.acks": self.acks,
             "kafka.retries": str(self.retries),
             "kafka.linger.ms": str(self.linger_ms),
+            **self._connection(),
         }
 
     def read(self, spark: SparkSession) -> DataFrame:

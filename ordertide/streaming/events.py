@@ -43,14 +43,16 @@ def settled_events(
 def fresh_events(
     messages: DataFrame, delay: timedelta, details: Sequence[str] = EVENT_DETAILS
 ) -> DataFrame:
-    """Each event once, from its first message, in the batch that brings it. For update mode.
+    """Each event once, with its first message's time, in the batch that brings it.
 
-    Update mode passes an event on again with every later copy. Remembering the times of the
-    first and the last batch that held it tells the first sighting from the repeats.
+    This is for update mode. It aggregates, whereas `dropDuplicates` would send all copies of an
+    event to one task. Update mode passes an event on again with every later copy; the times of
+    the first and the last batch that held it tell the first sighting from the repeats.
     """
     stamped = timed_events(messages, delay, details).withColumn("_batch", F.current_timestamp())
     sightings = stamped.groupBy(*EVENT_KEY).agg(
         F.min_by(F.struct(*details), F.struct(*LOG_ORDER)).alias("_first"),
+        F.min("msg_timestamp").alias("msg_timestamp"),
         (F.min("_batch") == F.max("_batch")).alias("_fresh"),
     )
-    return sightings.where("_fresh").select(*EVENT_KEY, "_first.*")
+    return sightings.where("_fresh").select(*EVENT_KEY, "_first.*", "msg_timestamp")

@@ -1,18 +1,20 @@
 """Streams that pass rows on without waiting: publishing, the audit trail and distinct events."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from ordertide.functions.times import HOUR, floor_time, utc_date
-from ordertide.model import DETAILS_SCHEMA, EVENT_DETAILS, EVENT_KEY, POSITION, POSITION_SCHEMA
+from ordertide.model import DETAILS_SCHEMA, EVENT_FIELDS, POSITION, POSITION_SCHEMA
 from ordertide.operators.decoding import decode
-from ordertide.operators.windows import with_date
 from ordertide.plans.intake import publish_events
+from ordertide.sources.commits import CommitTable
 from ordertide.sources.topics import Topic
-from ordertide.streaming.events import timed_events
+from ordertide.streaming.events import fresh_events
 from ordertide.streaming.replay import replay_backlog, replay_hourly
 from ordertide.streaming.settings import StreamSettings
-from ordertide.streaming.sinks import append_by_date, for_each_batch, read_appended
+from ordertide.streaming.sinks import append_by_date, commit_stateful, for_each_batch, read_appended
 
 AUDIT_TABLE = "message_audit"
 AUDIT_SCHEMA = f"topic string, {POSITION_SCHEMA}, order_id string, event_type string"
@@ -43,21 +45,23 @@ def run_stream_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_appended(spark, root, AUDIT_TABLE, AUDIT_SCHEMA)
 
 
+def distinct_table(spark: SparkSession, root: str) -> CommitTable:
+    """Every event that came in time, once, with the hour in which it was first sent."""
+    return CommitTable(spark, f"{root}/{DISTINCT_TABLE}", f"{DISTINCT_SCHEMA}, date date", ["date"])
+
+
 def distinct_events(messages: DataFrame, settings: StreamSettings) -> list[DataStreamWriter]:
-    """Append each event when it is first seen, remembering it only for the allowed delay.
-
-    Only identities are kept in state. Of rival copies within one batch, any one is taken.
-    """
-    delivery_hour = floor_time("msg_timestamp", HOUR).alias("delivery_hour")
-    events = (
-        timed_events(messages, settings.delay)
-        .select("order_id", "event_time", *EVENT_DETAILS, delivery_hour)
-        .dropDuplicates(list(EVENT_KEY))
+    """Append each event when it is first seen, remembering it only for the allowed delay."""
+    append = partial(commit_stateful, distinct_table(messages.sparkSession, settings.output_root))
+    events = fresh_events(messages, settings.delay).select(
+        *EVENT_FIELDS,
+        floor_time("msg_timestamp", HOUR).alias("delivery_hour"),
+        utc_date("event_time").alias("date"),
     )
-    return [append_by_date(with_date(events, "event_time"), settings, DISTINCT_TABLE)]
+    return [for_each_batch(events, settings, DISTINCT_TABLE, append, mode="update")]
 
 
 def run_stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log hour by hour into the table of distinct events."""
     root = replay_hourly(spark, data_dir, distinct_events)
-    return read_appended(spark, root, DISTINCT_TABLE, DISTINCT_SCHEMA)
+    return distinct_table(spark, root).read().drop("date")

@@ -1,11 +1,14 @@
 """DuckDB SQL for the audit trail and the distinct events of the stream."""
 
 from ordertide.plans.events_sql import DECODED, DETAILS
-from ordertide.streaming.events_sql import HOURLY
+from ordertide.streaming.events_sql import HOURLY, IN_TIME
 
 STREAM_MESSAGE_AUDIT = f"""
 WITH {DECODED} SELECT topic, msg_partition, msg_offset, order_id, event_type FROM decoded"""
 
+STREAM_DEDUP_EVENTS = f"""
+WITH {HOURLY} SELECT order_id, event_time, {DETAILS}, delivery AS delivery_hour FROM {IN_TIME}"""
+
 # The table of distinct events holds one of these rows for each order and time.
 DISTINCT_EVENT_CANDIDATES = f"""
 WITH {HOURLY}

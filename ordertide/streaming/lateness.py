@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ordertide.functions.events import live_value, present
-from ordertide.functions.times import HOUR, MINUTE, floor_time, late_cutoff, shift, slot
+from ordertide.functions.times import HOUR, floor_time, late_cutoff, shift, slot
 from ordertide.model import (
     ALLOWED_DELAY,
     EVENT_KEY,
     LOG_ORDER,
+    MAX_LEAD,
     POSITION,
     POSITION_SCHEMA,
     VALUE_DETAILS,
@@ -26,7 +27,7 @@ from ordertide.operators.windows import customer_value
 from ordertide.plans.intake import rejected
 from ordertide.plans.outputs import CUSTOMER_VALUE
 from ordertide.sources.commits import CommitTable
-from ordertide.sources.inputs import read_messages
+from ordertide.sources.inputs import read_payloads
 from ordertide.sources.workspace import cached, materialize
 from ordertide.streaming.clock import EventClock
 from ordertide.streaming.events import watermarked
@@ -57,7 +58,7 @@ def late_messages(messages: DataFrame, settings: StreamSettings) -> list[DataStr
         judged = batch.withColumn("cutoff", clock.cutoff(settings.delay))
         late = F.col("event_time") <= F.col("cutoff")
         with cached(judged.withColumn("msg_value", F.when(late, F.col("msg_value")))) as rows:
-            table.commit(number, rows.where(late), clock.after(rows).note)
+            table.commit(number, rows.where(late), clock.after(rows).note())
 
     events = decode(messages, EVENT_KEY).select(*LOG_ORDER, *EVENT_KEY, "msg_value")
     return [for_each_batch(events, settings, LATE_TABLE, capture)]
@@ -70,7 +71,7 @@ def run_stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def guarded_customer_value(
-    messages: DataFrame, settings: StreamSettings, max_lead: timedelta = MINUTE
+    messages: DataFrame, settings: StreamSettings, max_lead: timedelta = MAX_LEAD
 ) -> list[DataStreamWriter]:
     """Customer value from valid messages only; the others go to a quarantine with a reason.
 
@@ -139,4 +140,4 @@ def run_reconcile_stream_with_batch(spark: SparkSession, data_dir: str) -> DataF
     """Stream customer value hour by hour, and show what lateness lost and what is unwritten."""
     root = replay_hourly(spark, data_dir, partial(order_tables, outputs=[CUSTOMER_VALUE]))
     streamed = CUSTOMER_VALUE.under(spark, root).read()
-    return reconcile_with_batch(streamed, read_messages(spark, data_dir))
+    return reconcile_with_batch(streamed, read_payloads(spark, data_dir))

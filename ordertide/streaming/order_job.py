@@ -19,13 +19,7 @@ from ordertide.plans.outputs import (
 )
 from ordertide.sources.topics import Topic
 from ordertide.streaming.events import settled_events
-from ordertide.streaming.replay import (
-    deliver,
-    replay_backlog,
-    replay_hourly,
-    replay_settings,
-    stored_log,
-)
+from ordertide.streaming.replay import replay_backlog, replay_deliveries, replay_hourly
 from ordertide.streaming.runner import RunningJob, start_job
 from ordertide.streaming.settings import StreamSettings
 from ordertide.streaming.sinks import append_by_date
@@ -53,21 +47,16 @@ def start_order_job(spark: SparkSession, topic: Topic, settings: StreamSettings)
 
 def run_order_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the application on the stored log as one backlog, and summarize its tables."""
-    log = stored_log(data_dir)
-    settings = replay_settings(spark, log)
-    start_order_job(spark, log, settings).wait()
-    return window_summary(spark, settings.output_root)
+    return window_summary(spark, replay_backlog(spark, data_dir, order_tables))
 
 
 def run_order_stream_restart(
     spark: SparkSession, data_dir: str, stop_before: date = date(2025, 3, 11)
 ) -> DataFrame:
     """Stop the application at midnight, restart it on the later messages, and summarize."""
-    log = stored_log(data_dir)
-    settings = replay_settings(spark, log)
     run = (F.col("msg_timestamp") >= midnight(stop_before)).cast("int")
-    deliver(spark, order_tables, log, settings, run, restart=True)
-    return window_summary(spark, settings.output_root)
+    root = replay_deliveries(spark, data_dir, order_tables, run, restart=True)
+    return window_summary(spark, root)
 
 
 def run_live_rehearsal(spark: SparkSession, data_dir: str) -> DataFrame:

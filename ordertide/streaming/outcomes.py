@@ -85,8 +85,8 @@ def order_outcomes(
             outcomes.commit(number, final)
             undecided = events.where(present("order_id") & (time >= horizon))
             distinct = first_arrivals(undecided, LOG_ORDER, [*_DETAILS, *LOG_ORDER])
-            pending.commit(number, distinct, clock.note)
-        pending.forget_before(number)
+            pending.commit(number, distinct, clock.note())
+        pending.keep_only([number])
 
     fields = (*EVENT_KEY, *_DETAILS)
     timed = decode(messages, fields).where(present("event_time")).select(*fields, *LOG_ORDER)

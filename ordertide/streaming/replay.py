@@ -1,47 +1,62 @@
 """Running a job on a stored log, as one backlog or in the deliveries in which it once arrived."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import timedelta
 from math import ceil
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordertide.functions.times import HOUR, slot
-from ordertide.sources.inputs import input_path
+from ordertide.session import local_heap_bytes
+from ordertide.sources.inputs import input_path, read_messages, spread_for_parsing
 from ordertide.sources.paths import StoragePath
 from ordertide.sources.topics import FileTopic
 from ordertide.sources.workspace import new_workspace, scratch_folder
 from ordertide.streaming.runner import Job, start_job
 from ordertide.streaming.settings import StreamSettings
 
-# In bytes of compressed log: the least that is worth a state partition, the most that one
-# should hold, and the most whose state fits on a modest heap.
-_LEAST_PER_PARTITION = 512 << 10
-_MOST_PER_PARTITION = 64 << 20
-_MOST_ON_HEAP = 16 << 20
+# In messages of one batch: the least that are worth a file and the task that parses it, the
+# least that are worth a state partition, and the most that one partition should hold.
+_LEAST_PER_FILE = 4_000
+_LEAST_PER_PARTITION = 24_000
+_MOST_PER_PARTITION = 2_000_000
+
+# The heap that is set aside for a message's state in all queries of a job, with room to spare.
+_HEAP_PER_MESSAGE = 4 << 10
 
 # File systems on which a renamed folder appears with all its files at once.
 _ATOMIC_RENAME = {"file", "hdfs", "viewfs"}
 
 
-def stored_log(data_dir: str) -> FileTopic:
-    """The message log of a data folder, as a topic."""
-    return FileTopic(input_path(data_dir, "order_messages"))
-
-
-def replay_settings(spark: SparkSession, log: FileTopic) -> StreamSettings:
-    """Default settings with a new output root, and with the state sized to the log."""
-    size = StoragePath(spark, log.path).size()
-    useful = min(spark.sparkContext.defaultParallelism, ceil(size / _LEAST_PER_PARTITION))
+def replay_settings(
+    spark: SparkSession, batch_size: int, trigger: timedelta | None = None
+) -> StreamSettings:
+    """Default settings with a new output root, and with the state sized to the largest batch."""
+    useful = min(spark.sparkContext.defaultParallelism, ceil(batch_size / _LEAST_PER_PARTITION))
     return StreamSettings(
         output_root=new_workspace(spark, "stream"),
-        trigger=None,
-        state_partitions=max(1, useful, ceil(size / _MOST_PER_PARTITION)),
-        state_on_disk=size > _MOST_ON_HEAP,
+        trigger=trigger,
+        state_partitions=max(1, useful, ceil(batch_size / _MOST_PER_PARTITION)),
+        state_on_disk=batch_size * _HEAP_PER_MESSAGE > local_heap_bytes(spark),
     )
 
 
+def replay_backlog(spark: SparkSession, data_dir: str, job: Job) -> str:
+    """Run `job` on the whole log in one batch, so nothing is late. Return its output root."""
+    log = FileTopic(input_path(data_dir, "order_messages"))
+    settings = replay_settings(spark, log.read(spark).count())
+    start_job(job, spread_for_parsing(log.read_stream(spark), log.path), settings).wait()
+    return settings.output_root
+
+
+def _pack(numbered: DataFrame, folder: StoragePath, per_file: int) -> list[StoragePath]:
+    """Write one folder per delivery, and return the folders in the order of their numbers."""
+    writer = numbered.write.option("maxRecordsPerFile", per_file)
+    writer.partitionBy("delivery").parquet(str(folder))
+    return sorted(folder.glob("delivery=*"), key=lambda path: int(path.name.split("=")[1]))
+
+
 def _runs(deliveries: list[StoragePath], restart: bool) -> list[Sequence[StoragePath]]:
     """The deliveries of each run. An object store gets one per run, so none is seen in part."""
     if any(path.scheme not in _ATOMIC_RENAME for path in deliveries):
@@ -50,47 +65,32 @@ def _runs(deliveries: list[StoragePath], restart: bool) -> list[Sequence[Storage
     return [deliveries[:half], deliveries[half:]] if restart else [deliveries]
 
 
-def deliver(
-    spark: SparkSession,
-    job: Job,
-    log: FileTopic,
-    settings: StreamSettings,
-    delivery: Column,
-    restart: bool = False,
-) -> None:
-    """Feed `log` to `job` by ascending `delivery` number, each fully processed before the next.
+def replay_deliveries(
+    spark: SparkSession, data_dir: str, job: Job, delivery: Column, restart: bool = False
+) -> str:
+    """Feed the log to `job` by ascending `delivery` number, each fully processed before the next.
 
-    With `restart`, the job is stopped half way and started again on its checkpoints.
+    With `restart`, the job is stopped half way and started again on its checkpoints. Returns
+    the job's output root.
     """
-    without_pause = replace(settings, trigger=timedelta(0))
+    numbered = read_messages(spark, data_dir).withColumn("delivery", delivery)
+    largest = numbered.groupBy("delivery").count().agg(F.max("count")).first()[0] or 0
+    settings = replay_settings(spark, largest, trigger=timedelta(0))
+    per_file = max(_LEAST_PER_FILE, ceil(largest / spark.sparkContext.defaultParallelism))
     with scratch_folder(spark, "deliveries") as scratch:
-        waiting, inbox = scratch / "waiting", scratch / "inbox"
-        numbered = log.read(spark).withColumn("delivery", delivery)
-        numbered.write.partitionBy("delivery").parquet(str(waiting))
+        deliveries, inbox = _pack(numbered, scratch / "waiting", per_file), scratch / "inbox"
         inbox.make_folder()
-        deliveries = sorted(waiting.glob("delivery=*"), key=lambda p: int(p.name.split("=")[1]))
         for run in _runs(deliveries, restart):
             for first in run[:1]:
                 first.move_to(inbox / first.name)
-            messages = FileTopic(str(inbox)).read_stream(spark)
-            with start_job(job, messages, without_pause) as running:
+            with start_job(job, FileTopic(str(inbox)).read_stream(spark), settings) as running:
                 running.catch_up()
                 for later in run[1:]:
                     later.move_to(inbox / later.name)
                     running.catch_up()
-
-
-def replay_backlog(spark: SparkSession, data_dir: str, job: Job) -> str:
-    """Run `job` on the whole log in one batch, so nothing is late. Return its output root."""
-    log = stored_log(data_dir)
-    settings = replay_settings(spark, log)
-    start_job(job, log.read_stream(spark), settings).wait()
     return settings.output_root
 
 
 def replay_hourly(spark: SparkSession, data_dir: str, job: Job, restart: bool = False) -> str:
     """Run `job` on one delivery per hour in which messages were sent. Return its output root."""
-    log = stored_log(data_dir)
-    settings = replay_settings(spark, log)
-    deliver(spark, job, log, settings, slot("msg_timestamp", HOUR), restart)
-    return settings.output_root
+    return replay_deliveries(spark, data_dir, job, slot("msg_timestamp", HOUR), restart)

@@ -23,7 +23,7 @@ from ordertide.sources.commits import CommitTable
 from ordertide.streaming.events import settled_events, timed_events
 from ordertide.streaming.replay import replay_backlog
 from ordertide.streaming.settings import StreamSettings
-from ordertide.streaming.sinks import append_by_date, for_each_batch, read_appended
+from ordertide.streaming.sinks import append_by_date, commit_stateful, for_each_batch, read_appended
 
 HOURLY_TABLE = "hourly_customer_value"
 HOURLY_SCHEMA = (
@@ -114,12 +114,8 @@ def top_products(
     table = top_products_table(messages.sparkSession, settings.output_root)
 
     def rank(batch: DataFrame, number: int) -> None:
-        if table.find(number):
-            # The ranking is stored, but the batch must still run for the state to move on.
-            batch.count()
-            return
         best = top_per_group(batch, ["window_start"], [F.desc("units"), "product_id"], places)
-        table.commit(number, best)
+        commit_stateful(table, best, number)
 
     events = settled_events(messages, settings.delay, ("product_id", "event_type", "quantity"))
     ordered = events.where(is_creation() & present("product_id", "quantity"))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
-from threading import Event
+from threading import Event, Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -14,14 +15,20 @@ from ordertide.streaming.settings import StreamSettings
 
 Job = Callable[[DataFrame, StreamSettings], list[DataStreamWriter]]
 
+_LOG = logging.getLogger(__name__)
+
 _POLL_SECONDS = 0.2
 
+# Jobs start one at a time, so that none starts under the options of another.
+_STARTING = Lock()
+
 
 class RunningJob:
     """The started queries of a job. Leaving its `with` block stops them all."""
 
     def __init__(self, queries: list[StreamingQuery]):
         self.queries = queries
+        self._logged_batches: dict[str, int] = {}
 
     def __enter__(self) -> RunningJob:
         return self
@@ -35,6 +42,24 @@ class RunningJob:
             running = self.queries
             while running and not (stop and stop.is_set()):
                 running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+                if _LOG.isEnabledFor(logging.INFO):
+                    self.log_progress()
+
+    def log_progress(self) -> None:
+        """Log each query's latest batch, once. Spark drops late events without a word otherwise."""
+        for progress in filter(None, (query.lastProgress for query in self.queries)):
+            idle = "addBatch" not in progress.durationMs
+            if idle or self._logged_batches.get(progress.name) == progress.batchId:
+                continue
+            self._logged_batches[progress.name] = progress.batchId
+            _LOG.info(
+                "%s: batch %d read %d rows and dropped %d as late; watermark %s",
+                progress.name,
+                progress.batchId,
+                progress.numInputRows,
+                sum(state.numRowsDroppedByWatermark for state in progress.stateOperators),
+                progress.eventTime.get("watermark"),
+            )
 
     def catch_up(self) -> None:
         """Block until everything in the source is processed and closed windows are written."""
@@ -71,7 +96,7 @@ def start_job(job: Job, source: DataFrame, settings: StreamSettings) -> RunningJ
     else:
         trigger = {"processingTime": interval(settings.trigger)}
     spark, writers = source.sparkSession, job(source, settings)
-    with ExitStack() as undo, _session_options(spark, settings.session_options(spark)):
+    with _STARTING, ExitStack() as undo, _session_options(spark, settings.session_options(spark)):
         running = undo.enter_context(RunningJob([]))
         for writer in writers:
             running.queries.append(writer.trigger(**trigger).start())

@@ -16,12 +16,14 @@ _ROCKSDB = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# On a mounted disk, the default manager starts several processes for each file that it renames.
+# On a mounted disk, the default manager starts several processes for each file that it renames,
+# and the file system keeps checksums of its own.
 _MOUNTED_DISK = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing"
         ".FileSystemBasedCheckpointFileManager"
     ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
 

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from ordertide.sources.commits import CommitTable
 from ordertide.sources.dated import DatedTable
 from ordertide.sources.paths import StoragePath
 from ordertide.streaming.settings import StreamSettings
@@ -26,6 +27,7 @@ def append_by_date(rows: DataFrame, settings: StreamSettings, name: str) -> Data
         raise ValueError(f"{table.path} was written in batch; a stream would hide those rows")
     return (
         rows.writeStream.format("parquet")
+        .queryName(settings.table(name))
         .outputMode("append")
         .partitionBy("date")
         .options(path=settings.table(name), checkpointLocation=settings.checkpoint(name))
@@ -41,10 +43,21 @@ def for_each_batch(
 ) -> DataStreamWriter:
     """Pass each batch and its number to `handle`. After a failure, the last one comes again."""
     _require_pair(rows.sparkSession, settings, name)
-    writer = rows.writeStream.outputMode(mode).foreachBatch(handle)
+    writer = rows.writeStream.queryName(settings.table(name)).outputMode(mode).foreachBatch(handle)
     return writer.option("checkpointLocation", settings.checkpoint(name))
 
 
+def commit_stateful(table: CommitTable, rows: DataFrame, number: int) -> None:
+    """Commit the result of a stateful batch.
+
+    A batch that is stored already is still computed, since only that moves the state on.
+    """
+    if table.find(number):
+        rows.write.format("noop").mode("append").save()
+    else:
+        table.commit(number, rows)
+
+
 def read_appended(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
     """What `append_by_date` has written, without the partition column."""
     return DatedTable(spark, f"{root}/{name}", f"{schema}, date date").read().drop("date")

@@ -103,8 +103,8 @@ def _holdings_table(spark: SparkSession, root: str) -> KeyedTable:
 
 
 def _changed_holdings(events: DataFrame, holdings: KeyedTable) -> DataFrame:
-    orders = events.select("order_id").distinct()
-    stored = holdings.read(lambda rows: rows.join(orders, "order_id", "left_semi"))
+    """Superseded holdings are older than current ones, so they can take part without harm."""
+    stored = holdings.versions().join(events.select("order_id").distinct(), "order_id", "left_semi")
     copies = events.withColumn("fresh", F.lit(True)).unionByName(
         stored.select(*EVENT_KEY, "holding", F.lit(False).alias("fresh")), allowMissingColumns=True
     )
@@ -114,7 +114,7 @@ def _changed_holdings(events: DataFrame, holdings: KeyedTable) -> DataFrame:
         .groupBy("order_id", untyped_at)
         .agg(
             F.max_by(F.struct("event_time", "holding", "fresh"), "event_time").alias("newest"),
-            F.max(F.when(~F.col("fresh"), F.col("holding"))).alias("replaced"),
+            F.max_by("holding", F.when(~F.col("fresh"), F.col("event_time"))).alias("replaced"),
         )
         .where("newest.fresh")
         .select("order_id", "untyped_at", "newest.event_time", "newest.holding", "replaced")
