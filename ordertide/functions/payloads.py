@@ -1,5 +1,8 @@
 """JSON payloads as columns: strict parsing that never fails, and lossless encoding."""
 
+from collections.abc import Mapping
+from secrets import token_hex
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +10,9 @@ from ordertide.model import EVENT_FIELDS
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A member whose value no sender can know.
+_SEAL_NAME, _SEAL = "_seal", token_hex(6)
+
 # Senders write UTC without a zone. All six digits are needed: the time identifies the event.
 _WIRE_TIME = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -16,19 +22,26 @@ def payload_text(payload: Column) -> Column:
     return F.try_validate_utf8(payload.cast("string"))
 
 
-def parse_fenced(text: Column, object_type: str) -> Column:
-    """Parse `[text,null]` as an array of `object_type`; `sole_object` takes the result apart.
+def parse_fenced(text: Column, member_types: Mapping[str, str] | None = None) -> Column:
+    """Parse `[text,seal]` as a JSON array; `sole_object` takes the result apart.
 
-    Spark's parser stops after the first value and overlooks whatever follows. Inside the
-    array, trailing bytes are a syntax error and a second object changes the length.
+    Spark's parser stops after the first value and overlooks whatever follows. Inside the array,
+    trailing bytes are a syntax error, a second object changes the length, and text that closes
+    the array itself lacks the seal. Without `member_types`, all members are read as text.
     """
-    fenced = F.concat(F.lit("["), text, F.lit(",null]"))
-    return F.from_json(fenced, f"array<{object_type}>", _STRICT_JSON)
+    if member_types is None:
+        element = "map<string, string>"
+    else:
+        members = {**member_types, _SEAL_NAME: "string"}
+        element = "struct<" + ", ".join(f"{name}: {kind}" for name, kind in members.items()) + ">"
+    fenced = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL_NAME}":"{_SEAL}"}}]'))
+    return F.from_json(fenced, f"array<{element}>", _STRICT_JSON)
 
 
 def sole_object(fenced: Column) -> Column:
     """The object within a fenced parse; null unless the text was exactly one object."""
-    return F.when(F.size(fenced) == 2, F.get(fenced, 0))
+    sealed = (F.size(fenced) == 2) & (F.get(fenced, 1)[_SEAL_NAME] == _SEAL)
+    return F.when(sealed, F.get(fenced, 0))
 
 
 def tag_strings(text: Column) -> Column:

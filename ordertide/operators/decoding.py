@@ -24,8 +24,8 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def _with_object(rows: DataFrame, payload: str, fields: Sequence[str]) -> DataFrame:
-    members = ", ".join(f"{name}: {_WIRE_TYPES[name]}" for name in fields)
-    fenced = parse_fenced(payload_text(F.col(payload)), f"struct<{members}>")
+    member_types = {name: _WIRE_TYPES[name] for name in fields}
+    fenced = parse_fenced(payload_text(F.col(payload)), member_types)
     parsed = rows.drop(*fields).withColumn("_object", fenced)
     return parsed.withColumn("_object", sole_object(F.col("_object")))
 

@@ -140,7 +140,7 @@ def payload_field_profile(messages: DataFrame) -> DataFrame:
     them apart costs next to nothing. A repeated name counts once, by its last value.
     """
     text = payload_text(F.col("msg_value"))
-    parsed = messages.withColumn("members", parse_fenced(tag_strings(text), "map<string, string>"))
+    parsed = messages.withColumn("members", parse_fenced(tag_strings(text)))
     described = computed_once(
         parsed.withColumn("members", sole_object(F.col("members"))),
         names=F.when(present("members"), F.json_object_keys(text)),
@@ -151,10 +151,11 @@ def payload_field_profile(messages: DataFrame) -> DataFrame:
         F.min("msg_timestamp").alias("first_seen"),
         F.max("msg_timestamp").alias("last_seen"),
     )
+    layouts = layouts.withColumn("repeats", F.size(F.array_distinct("names")) < F.size("names"))
     members = layouts.select("*", F.posexplode("names").alias("index", "field_name"))
     later_names = F.slice("names", F.col("index") + 2, F.size("names"))
     return (
-        members.where(~F.array_contains(later_names, F.col("field_name")))
+        members.where(~(F.col("repeats") & F.array_contains(later_names, F.col("field_name"))))
         .groupBy("field_name", F.get("types", "index").alias("json_type"))
         .agg(
             F.sum("message_count").alias("message_count"),

@@ -22,7 +22,7 @@ from ordertide.model import (
     WINDOW,
 )
 from ordertide.operators.decoding import decode
-from ordertide.operators.dedup import first_arrivals, newest_per_key, unseen_events
+from ordertide.operators.dedup import first_arrivals, newest_per_key, possible_copies, unseen_events
 from ordertide.operators.windows import customer_value, with_date
 from ordertide.plans.outputs import CUSTOMER_VALUE
 from ordertide.sources.dated import DatedTable, distinct_dates, sized_by_date
@@ -76,7 +76,7 @@ def store_history(archive: DataFrame, path: str) -> DatedTable:
 def append_new_events(history: DatedTable, messages: DataFrame) -> None:
     """Append the events that the history lacks, reading only its dates that they fall on."""
     with materialized(_timed(decode(messages), *EVENT_FIELDS, *LOG_ORDER)) as incoming:
-        known = history.read().where(F.col("date").isin(distinct_dates(incoming)))
+        known = possible_copies(history.read(), incoming)
         new = unseen_events(incoming, known, LOG_ORDER, [*EVENT_DETAILS, *POSITION])
         history.append(_timed(new, *EVENT_FIELDS, *POSITION))
 
@@ -109,7 +109,7 @@ def backfill_customer_value(
     fields = (*EVENT_KEY, *VALUE_DETAILS)
     lines = _timed(decode(spool, fields, "line_text"), *fields, *SPOOL_ORDER)
     with materialized(lines) as uploaded:
-        known = _on_dates(archive, distinct_dates(uploaded))
+        known = possible_copies(_timed(archive, *EVENT_KEY), uploaded)
         with materialized(unseen_events(uploaded, known, SPOOL_ORDER, VALUE_DETAILS)) as new:
             touched = distinct_dates(with_date(new, "event_time"))
             archived = first_arrivals(_on_dates(archive, touched), ARCHIVE_ORDER, VALUE_DETAILS)

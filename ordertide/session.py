@@ -11,6 +11,7 @@ Result = TypeVar("Result")
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Unlike the legacy INT96 encoding, this one has statistics that time filters can skip by.

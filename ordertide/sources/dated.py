@@ -46,12 +46,7 @@ class DatedTable:
 
     def read(self) -> DataFrame:
         """All committed rows. A filter on `date` skips the files of other days."""
-        rows = self._scan(self.path)
-        for stage in self._ready_stages():
-            outdated = [name.removeprefix("date=") for name in self._outdated_folders(stage)]
-            current = rows.where(~F.col("date").cast("string").isin(outdated))
-            rows = current.unionByName(self._scan(stage))
-        return rows
+        return self._committed("*")
 
     def read_range(self, first: date, last: date) -> DataFrame:
         """The rows from `first` to `last`, both included."""
@@ -59,15 +54,15 @@ class DatedTable:
 
     def inventory(self) -> DataFrame:
         """Per date: its rows, and the number and bytes of the committed files that hold them."""
-        file = F.col("_metadata")
-        files = self._scan(self.path).groupBy("date", file.file_path, file.file_size.alias("bytes"))
         return (
-            files.count()
+            self._committed("date", "_metadata.file_path", "_metadata.file_size")
+            .groupBy("date", "file_path", "file_size")
+            .count()
             .groupBy("date")
             .agg(
                 F.sum("count").alias("row_count"),
                 F.count("*").alias("file_count"),
-                F.sum("bytes").alias("total_bytes"),
+                F.sum("file_size").alias("total_bytes"),
             )
         )
 
@@ -118,6 +113,14 @@ class DatedTable:
         (stage / _READY).write_json({"dropped": [name for name in earlier if name not in written]})
         self.recover()
 
+    def _committed(self, *columns: str) -> DataFrame:
+        rows = self._scan(self.path).select(*columns)
+        for stage in self._ready_stages():
+            outdated = [name.removeprefix("date=") for name in self._outdated_folders(stage)]
+            current = rows.where(~F.col("date").cast("string").isin(outdated))
+            rows = current.unionByName(self._scan(stage).select(*columns))
+        return rows
+
     def _scan(self, folder: StoragePath) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("ignoreCorruptFiles", False)
         return reader.parquet(str(folder))

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import timedelta
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.functions.times import late_cutoff
-from ordertide.sources.commits import CommitTable
+from ordertide.functions.times import MILLISECOND, late_cutoff, micros
+from ordertide.sources.commits import Commit, CommitTable
 
 
 @dataclass(frozen=True)
@@ -33,6 +34,15 @@ class EventClock:
         """The time at or before which events are late; null while nothing has been seen."""
         return late_cutoff(F.timestamp_micros(F.lit(self.newest_micros).cast("bigint")), delay)
 
+    def recent_commits(self, table: CommitTable, span: timedelta) -> list[Commit]:
+        """The commits that may hold an event at or after the cutoff for a delay of `span`."""
+
+        def is_recent(commit: Commit) -> bool:
+            then = commit.note()["newest_micros"]
+            return then is not None and self.newest_micros - then < micros(span + MILLISECOND)
+
+        return list(takewhile(is_recent, reversed(table.commits())))
+
     def note(self) -> dict:
         """The clock as the note of a commit."""
         return {"newest_micros": self.newest_micros}

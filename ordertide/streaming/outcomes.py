@@ -1,13 +1,14 @@
 """Matching streamed creations with cancellations.
 
 A join of the two streams would pair every creation of an order with every cancellation near
-it, all in one task. Instead, the events that can still matter are carried from batch to batch
-in a table, and each order is walked backwards once, so the work is linear and hot orders split.
+it, all in one task. Instead, each batch adds its undecided events to a table, which drops them
+when they can no longer match. Each order is walked backwards, so the work is linear and hot
+orders split. Every batch reads all undecided events, so a trigger of minutes suits this job.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -15,7 +16,6 @@ from ordertide.functions.events import is_cancellation, is_creation, present
 from ordertide.functions.times import shift
 from ordertide.model import EVENT_KEY, LOG_ORDER, POSITION_SCHEMA
 from ordertide.operators.decoding import decode
-from ordertide.operators.dedup import first_arrivals
 from ordertide.operators.orders import follow_orders
 from ordertide.operators.timeline import Timeline, running_min
 from ordertide.sources.commits import CommitTable
@@ -72,21 +72,23 @@ def order_outcomes(
     pending = CommitTable(spark, settings.table(PENDING_TABLE), PENDING_SCHEMA)
     time = F.col("event_time")
 
+    def horizon(clock: EventClock) -> Column:
+        return shift(clock.cutoff(settings.delay), -grace)
+
     def settle(batch: DataFrame, number: int) -> None:
         if pending.find(number):
             return
-        clock, carried = EventClock.before(pending, number), pending.find(number - 1)
-        in_time = F.coalesce(time > clock.cutoff(settings.delay), F.lit(True))
+        before = EventClock.before(pending, number)
+        recent = before.recent_commits(pending, settings.delay + grace)
+        in_time = F.coalesce(time > before.cutoff(settings.delay), F.lit(True))
         with materialized(batch.where(in_time)) as fresh:
-            clock = clock.after(fresh)
-            horizon = shift(clock.cutoff(settings.delay), -grace)
-            events = pending.read([carried] if carried else []).unionByName(fresh)
-            final = match_cancellations(events, grace).where(F.col("created_at") < horizon)
+            now = before.after(fresh)
+            events = pending.read(recent).where(time >= horizon(before)).unionByName(fresh)
+            final = match_cancellations(events, grace).where(F.col("created_at") < horizon(now))
             outcomes.commit(number, final)
-            undecided = events.where(present("order_id") & (time >= horizon))
-            distinct = first_arrivals(undecided, LOG_ORDER, [*_DETAILS, *LOG_ORDER])
-            pending.commit(number, distinct, clock.note())
-        pending.keep_only([number])
+            undecided = fresh.where(present("order_id") & (time >= horizon(now)))
+            pending.commit(number, undecided, now.note())
+        pending.keep_only([number, *(commit.number for commit in recent)])
 
     fields = (*EVENT_KEY, *_DETAILS)
     timed = decode(messages, fields).where(present("event_time")).select(*fields, *LOG_ORDER)

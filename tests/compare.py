@@ -32,9 +32,13 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return _normalized(connection.sql(sql).to_arrow_table())
 
 
+def _table(result: DataFrame | pa.Table) -> pa.Table:
+    return _normalized(result.toArrow() if isinstance(result, DataFrame) else result)
+
+
 def records(result: DataFrame | pa.Table) -> list[dict]:
     """The rows as dictionaries, with zone-less UTC times."""
-    return _normalized(result.toArrow() if isinstance(result, DataFrame) else result).to_pylist()
+    return _table(result).to_pylist()
 
 
 def _sort_key(row: tuple) -> list:
@@ -44,7 +48,7 @@ def _sort_key(row: tuple) -> list:
 
 def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, in a fixed order."""
-    return sorted((tuple(row.values()) for row in records(result)), key=_sort_key)
+    return sorted(zip(*(column.to_pylist() for column in _table(result).columns)), key=_sort_key)
 
 
 def _close(left, right) -> bool:

@@ -8,6 +8,9 @@ from ordertide.session import build_session
 from tests.builders import Feed, write_data_folder
 from tests.odd_tables import odd_tables
 
+# The tests run thousands of tiny jobs, for which quick compilation pays more than thorough.
+_SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,7 +19,10 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.driver.extraJavaOptions": _SHORT_RUN_JVM,
             "spark.driver.memory": "4g",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -42,7 +48,7 @@ def large_shop_data():
 
 @pytest.fixture(scope="session")
 def odd_data(tmp_path_factory):
-    """Tables full of nulls, ties and rival copies, in which single keys hold a third of the rows."""
+    """Tables full of nulls, ties and rival copies, where single keys hold a third of the rows."""
     return write_data_folder(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
 
 

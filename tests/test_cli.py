@@ -30,6 +30,12 @@ def test_by_default_a_broker_is_streamed_every_thirty_seconds():
     )
 
 
+def test_kafka_settings_are_passed_to_the_client():
+    words = ["rebuild", "out", "--brokers", "broker:9092", "--kafka", "client.id=a=b"]
+    topic = cli.topic_of(cli.build_parser().parse_args(words))
+    assert topic.client_settings == {"client.id": "a=b"}
+
+
 def test_an_unreadable_span_is_refused(capsys):
     with pytest.raises(SystemExit):
         cli.build_parser().parse_args(["stream", "out", "--files", "in", "--delay", "soon"])
@@ -46,6 +52,8 @@ def test_publish_stream_verify_compact_and_rebuild(spark, run, tmp_path, capsys)
     assert run("stream", root, "--files", topic, "--once", "--state-partitions", 1) == 0
     assert run("verify", root) == 0
     assert "order_1" in capsys.readouterr().out
+    assert run("unwritten", root) == 0
+    assert "order_2" in capsys.readouterr().out
     assert run("compact", root, "--into", copy) == 0
     assert_rows(window_summary(spark, str(copy)), [closed])
     assert run("rebuild", copy, "--files", topic) == 0

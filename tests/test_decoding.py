@@ -33,6 +33,7 @@ CASES = {
     "good": (GOOD, {}, None),
     "surrounding space": (b" \n" + GOOD + b"\r\n", {}, None),
     "extra members": (event(note={"order_id": "inner"}, blob="x" * 60_000), {}, None),
+    "member named like the seal": (event(_seal=[1]), {}, None),
     "number as id": (event(7), {"order_id": "7"}, None),
     "padded id": (event(" Ö "), {"order_id": " Ö "}, None),
     "empty id": (event(""), {"order_id": ""}, None),
@@ -55,6 +56,7 @@ CASES = {
     "trailing bytes": (GOOD + b"x", UNREADABLE, "malformed"),
     "trailing bracket": (GOOD + b"]", UNREADABLE, "malformed"),
     "rest of an array": (GOOD + b",null]", UNREADABLE, "malformed"),
+    "guessed seal": (GOOD + b',{"_seal":"0"}]', UNREADABLE, "malformed"),
     "two objects": (GOOD + b"," + GOOD, UNREADABLE, "malformed"),
     "single quotes": (GOOD.replace(b'"', b"'"), UNREADABLE, "malformed"),
     "invalid utf-8": (GOOD.replace(b"cust_1", b"cust\xff"), UNREADABLE, "malformed"),

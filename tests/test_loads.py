@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordertide.model import ARCHIVE_ORDER, MESSAGE_SCHEMA
+from ordertide.operators.dedup import possible_copies
+from ordertide.operators.windows import with_date
 from ordertide.plans import health, loads
 from ordertide.plans.compaction import compact
 from ordertide.plans.consumers import resume_from_commits
@@ -64,6 +66,20 @@ def test_a_second_load_appends_nothing(spark, tmp_path):
     assert_rows(positions, [("a", None), (None, None), ("b", 2)])
 
 
+@pytest.mark.parametrize(
+    ("most_broadcast", "passing"), [(0, "abcd"), (1, "acd"), (2, "acd"), (3, "ac")]
+)
+def test_history_is_narrowed_as_far_as_the_broadcast_bound_allows(spark, most_broadcast, passing):
+    def dated(**times):
+        events = [event(order, f"2024-01-{time}") for order, time in times.items()]
+        return with_date(archive_of(spark, events), "event_time")
+
+    known = dated(a="01 08:00", b="01 09:00", c="03 23:59", d="03 09:00", e="02 08:00")
+    incoming = dated(a="01 08:00", c="03 23:59", f="03 23:59")
+    narrowed = possible_copies(known, incoming, most_broadcast)
+    assert_rows(narrowed.select("order_id"), [(order,) for order in passing])
+
+
 def test_a_backfill_rewrites_only_dates_with_new_events(spark, tmp_path):
     archive = archive_of(spark, [event("a"), event("b", "2024-01-02")])
     rebuild_outputs(archive, ARCHIVE_ORDER, str(tmp_path))

@@ -48,7 +48,8 @@ def test_every_later_order_is_scored_without_a_look_ahead(spark, odd_data, tmp_p
     FROM tracked GROUP BY order_id HAVING created_at >= DATE '{SPLIT}'"""
     archive = read_archive(spark, odd_data)
     scored = cancellation.predict_cancellation(archive, SPLIT, str(tmp_path / "all"))
-    assert_matches_sql(scored.where("probability BETWEEN 0 AND 1").drop("probability"), sql, odd_data)
+    in_range = scored.where("probability BETWEEN 0 AND 1")
+    assert_matches_sql(in_range.drop("probability"), sql, odd_data)
 
     later_cancel = (F.col("event_time") >= midnight(SPLIT)) & (F.col("event_type") == "CANCELLED")
     hidden = F.when(later_cancel, "UPDATED").otherwise(F.col("event_type"))

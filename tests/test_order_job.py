@@ -1,5 +1,6 @@
 """The order application batch by batch: lateness, restarts, crashes and failures."""
 
+import logging
 from datetime import timedelta
 from functools import partial
 
@@ -7,17 +8,22 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from ordertide.plans.outputs import LATEST_ORDERS, window_summary
+from ordertide.model import LOG_ORDER
+from ordertide.operators.decoding import decode
+from ordertide.operators.dedup import first_arrivals
+from ordertide.plans.outputs import LATEST_ORDERS, OUTPUTS, window_summary
 from ordertide.streaming.order_job import order_tables
 from ordertide.streaming.sinks import append_by_date
+from ordertide.streaming.unwritten import unwritten_rows
 from tests.builders import at, data_files, event, message, table_of
-from tests.compare import assert_rows
+from tests.compare import assert_rows, tuples
 
 latest_only = partial(order_tables, outputs=[LATEST_ORDERS])
 
 
 def written_orders(feed) -> list[str]:
-    return sorted(row.order_id for row in LATEST_ORDERS.under(feed.spark, feed.root).read().collect())
+    rows = LATEST_ORDERS.under(feed.spark, feed.root).read().collect()
+    return sorted(row.order_id for row in rows)
 
 
 @pytest.mark.parametrize("state_on_disk", [False, True])
@@ -76,6 +82,31 @@ def test_state_is_forgotten_once_the_delay_has_passed(feed):
     assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) == 1
 
 
+@pytest.mark.parametrize("state_on_disk", [False, True])
+def test_written_and_unwritten_rows_add_up_to_the_batch_result(spark, feed, state_on_disk):
+    assert_rows(unwritten_rows(spark, feed.settings, LATEST_ORDERS), [])
+    # The watermark ends at 10:12, inside a window that has events on both sides of it.
+    for kind, second in (("CREATED", "00"), ("CANCELLED", "30")):
+        times = ("10:00", "10:11", "10:13", "10:22")
+        feed.send(*(event("a", f"{time}:{second}", event_type=kind) for time in times))
+    feed.run(order_tables, state_on_disk=state_on_disk)
+    events = first_arrivals(decode(feed.topic.read(spark)), LOG_ORDER)
+    for output in OUTPUTS:
+        unwritten = unwritten_rows(spark, feed.settings, output)
+        assert_rows(unwritten.select("window_start"), [(at("10:10"),), (at("10:20"),)])
+        everything = output.under(spark, feed.root).read().union(unwritten)
+        assert_rows(everything, tuples(output.compute(events, feed.settings.window)))
+
+
+def test_the_log_says_how_many_events_came_late(feed, caplog):
+    feed.send(event("leader", "11:00"))
+    feed.run(latest_only)
+    feed.send(event("late"), event("also late"), event("in time", "10:59"))
+    with caplog.at_level(logging.INFO, "ordertide"):
+        feed.run(latest_only)
+    assert caplog.text.count("read 3 rows and dropped 2 as late") == 1
+
+
 def test_window_and_delay_are_settings(spark, feed):
     feed.send(event("a", "10:00:59"), event("b", "10:01"), event("leader", "10:01:30"))
     feed.run(latest_only, window=timedelta(minutes=1), delay=timedelta(seconds=30))

@@ -133,6 +133,18 @@ def test_upserts_and_removals_hold_across_folds(spark, tmp_path):
     assert len(table.log.commits()) < len(changes)
 
 
+def test_folding_recent_upserts_leaves_the_bulk_alone_and_remembers_removals(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), KEYED, ["key"], fold_every=3)
+    for number, key in enumerate("abcade"):
+        rows = table_of(spark, [(key, number)], KEYED)
+        table.upsert(number, rows, remove=F.col("value") == 3)
+    assert_rows(table.log.read([table.log.find(5)]).select("key"), [("a",), ("d",), ("e",)])
+
+    reopened = KeyedTable(spark, str(tmp_path), KEYED, ["key"], fold_every=3)
+    reopened.upsert(0, table_of(spark, [("a", 0)], KEYED))
+    assert_rows(reopened.read(), [("b", 1), ("c", 2), ("d", 4), ("e", 5)])
+
+
 def test_an_older_or_equal_version_does_not_replace_the_stored_one(spark, tmp_path):
     schema = f"{KEYED}, source string"
     table = KeyedTable(spark, str(tmp_path), schema, ["key"], newest_by="value")

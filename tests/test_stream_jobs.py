@@ -1,5 +1,6 @@
 """The companion streams across batches, restarts and batches that are delivered again."""
 
+from ordertide.plans.loads import merge_order_state, order_state_table
 from ordertide.plans.outputs import CUSTOMER_VALUE
 from ordertide.streaming import alerts, feeds, lateness, outcomes, rollups, spool, upserts
 from ordertide.streaming.feeds_sql import DISTINCT_EVENT_CANDIDATES
@@ -42,6 +43,25 @@ def test_distinct_events_come_from_their_earliest_delivery(spark, odd_data):
     assert len(found) == len(identities) and {row[:2] for row in found} == identities
 
 
+def test_copies_are_recognised_across_restarts_and_then_forgotten(spark, feed):
+    feed.send(event("a"), event("a", price=1.0), event(None))
+    run_twice(feed, feeds.distinct_events)
+    feed.send(event("a", price=2.0), event(None), event("leader", "11:00"))
+    [query] = feed.run(feeds.distinct_events).queries
+    events = feeds.distinct_table(spark, feed.root).read()
+    assert_rows(events.select("order_id", "price"), [("a", 10.0), (None, 10.0), ("leader", 10.0)])
+    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [1]
+
+
+def test_late_messages_can_be_fed_to_a_batch_load(spark, feed, tmp_path):
+    feed.send(event("leader", "11:00"))
+    feed.send(event("late"))
+    feed.run(lateness.late_messages)
+    late = lateness.late_table(spark, feed.root).read()
+    merged = merge_order_state(order_state_table(spark, str(tmp_path / "states")), late)
+    assert_rows(merged.select("order_id", "action"), [("late", "inserted")])
+
+
 def test_the_late_cutoff_never_falls_and_survives_a_restart(spark, feed):
     feed.send(event("leader", "10:30:00.000900"), event("no cutoff yet", "09:00"))
     feed.send(event("untimed", None))
@@ -94,6 +114,22 @@ def test_net_value_follows_orders_that_move_and_end(spark, feed):
     assert_rows(table.read(), [(None, 1, 0, 1000), ("cust_2", 0, 1, 0)])
 
 
+def test_an_absurd_price_does_not_stop_the_net_value(spark, feed):
+    feed.send(event("a"), event("b", price=1e300), event("c", price=1e16, quantity=2**31 - 1))
+    feed.run(upserts.net_customer_value)
+    assert_rows(upserts.net_value_table(spark, feed.root).read(), [("cust_1", 3, 0, 2000)])
+
+
+def test_pending_events_are_written_once_and_dropped_when_decided(spark, feed):
+    for time in ("10:00", "10:20", "11:05", "11:06"):
+        feed.send(event(f"at {time}", time))
+    feed.run(outcomes.order_outcomes)
+    decided = outcomes.outcomes_table(spark, feed.root).read().select("order_id")
+    assert_rows(decided, [("at 10:00",), ("at 10:20",)])
+    pending = appended(feed, outcomes.PENDING_TABLE).select("order_id")
+    assert_rows(pending, [("at 11:05",), ("at 11:06",)])
+
+
 def test_outcomes_match_across_batches_whichever_side_comes_first(spark, feed):
     feed.send(cancellation("early", "10:03"), event("on the edge"), event("too late"))
     feed.send(event("early"), cancellation("on the edge", "10:30"))

@@ -37,6 +37,13 @@ def test_a_send_waits_for_all_replicas_and_is_retried():
     }
 
 
+def test_client_settings_reach_reader_and_writer_but_are_not_printed():
+    topic = KafkaTopic("broker:9092", client_settings={"security.protocol": "SSL"})
+    for options in (topic.reader_options(), topic.writer_options()):
+        assert options["kafka.security.protocol"] == "SSL"
+    assert "SSL" not in repr(topic)
+
+
 def test_broker_records_become_messages(spark):
     schema = (
         "key binary, value binary, topic string, partition int, offset bigint, "
