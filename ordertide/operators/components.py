@@ -20,12 +20,13 @@ def _both_ways(links: DataFrame, left: str, right: str) -> DataFrame:
     return materialize(links.where(F.col(left) != F.col(right)).select(directions).distinct())
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(name: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), name).alias("hash"), F.col(name).alias("id"))
-
-    lowest = F.min(F.least(priority("node"), priority("neighbour")))
-    return edges.groupBy("node").agg(lowest["id"].alias("component"))
+def _merge_targets(edges: DataFrame, hubs: Column | None, seed: int) -> DataFrame:
+    """The node that each node merges into. Hubs go first, so that a star vanishes in one pass."""
+    ordinary = F.lit(True) if hubs is None else ~hubs
+    offer = F.struct(ordinary, F.xxhash64(F.lit(seed), "node"), "node").alias("offer")
+    offers = edges.select(offer, F.explode(F.array("node", "neighbour")).alias("taker"))
+    best = F.min("offer")["node"].alias("component")
+    return offers.groupBy(F.col("taker").alias("node")).agg(best)
 
 
 def _contract(edges: DataFrame, targets: DataFrame, hubs: Column | None) -> DataFrame:
@@ -39,7 +40,8 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     edges = _both_ways(links, left, right)
     passes = []
     for seed in count():
-        targets, hubs = materialize(_merge_targets(edges, seed)), find_hot_keys(edges, ["node"])
+        hubs = find_hot_keys(edges, ["node"])
+        targets = materialize(_merge_targets(edges, hubs, seed))
         edges = _contract(edges, targets, hubs)
         if edges.isEmpty():
             break

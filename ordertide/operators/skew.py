@@ -36,16 +36,19 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return token.isin(tokens) if tokens else None
 
 
-def per_key(rows: DataFrame, keys: Sequence[str], work: Step) -> DataFrame:
+def per_key(
+    rows: DataFrame, keys: Sequence[str], work: Step, sift: Step = lambda rows: rows
+) -> DataFrame:
     """Apply `work`, a chain of aggregations that all group by `keys` and possibly more.
 
-    Ordinary keys are shuffled once and stay in place for the whole chain. Hot keys go through
-    the chain's own shuffles, which aggregate before they move rows and split by the finer groups.
+    Ordinary keys are shuffled once and stay in place for the whole chain; `sift` may use windows
+    to drop those that `work` has no use for. Hot keys go through the chain's own shuffles, which
+    aggregate before they move rows and split by the finer groups.
     """
     hot = find_hot_keys(rows, keys)
     if hot is None:
-        return work(rows.repartition(*keys))
-    return work(rows.where(~hot).repartition(*keys)).unionByName(work(rows.where(hot)))
+        return work(sift(rows.repartition(*keys)))
+    return work(sift(rows.where(~hot).repartition(*keys))).unionByName(work(rows.where(hot)))
 
 
 def salted_join(

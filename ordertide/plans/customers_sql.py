@@ -60,12 +60,11 @@ FROM active JOIN members USING (customer_id) GROUP BY cohort_date, day_offset, c
 LINKED_CUSTOMERS = """
 WITH RECURSIVE
 holdings AS (
-    SELECT DISTINCT order_id, customer_id FROM order_archive
-    WHERE order_id <> '' AND customer_id <> ''),
-links AS (
-    SELECT DISTINCT a.customer_id AS here, b.customer_id AS there
-    FROM holdings AS a JOIN holdings AS b USING (order_id)),
-reach(customer_id, reached) AS (
-    SELECT here, there FROM links
-    UNION SELECT customer_id, there FROM reach JOIN links ON reached = here)
-SELECT customer_id, min(reached) AS group_id, count(*) AS group_size FROM reach GROUP BY ALL"""
+    SELECT customer_id, min(customer_id) OVER (PARTITION BY order_id) AS partner
+    FROM order_archive WHERE order_id <> '' AND customer_id <> ''),
+links(here, there) AS (FROM holdings UNION SELECT partner, customer_id FROM holdings),
+reached(customer_id, origin) AS (
+    SELECT here, here FROM links GROUP BY here HAVING here <= min(there)
+    UNION SELECT there, origin FROM reached JOIN links ON customer_id = here WHERE there > origin)
+SELECT customer_id, min(origin) AS group_id, count(*) OVER (PARTITION BY min(origin)) AS group_size
+FROM reached GROUP BY customer_id"""

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordertide.functions.events import has_known_type, is_cancellation, live_value, present
@@ -34,6 +34,11 @@ def conflicting_duplicates(archive: DataFrame) -> DataFrame:
     def varies(name: str) -> Column:
         return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
 
+    def contested(rows: DataFrame) -> DataFrame:
+        content, copies = F.struct(*EVENT_DETAILS), Window.partitionBy(*EVENT_KEY)
+        disagree = F.min(content).over(copies) != F.max(content).over(copies)
+        return rows.withColumn("_disagree", disagree).where("_disagree").drop("_disagree")
+
     def conflicts(rows: DataFrame) -> DataFrame:
         versions = (
             rows.distinct()
@@ -50,7 +55,7 @@ def conflicting_duplicates(archive: DataFrame) -> DataFrame:
         return events.where(F.col("version_count") > 1)
 
     timed = archive.where(present("event_time")).select(*EVENT_KEY, *EVENT_DETAILS, "arrival_id")
-    found = per_key(timed, EVENT_KEY, conflicts)
+    found = per_key(timed, EVENT_KEY, conflicts, sift=contested)
     return found.select("order_id", *found.drop("order_id").columns)
 
 

@@ -32,14 +32,10 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(options or {})}).getOrCreate()
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether the session runs its tasks in its own process rather than on a cluster."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
-
-
 def local_heap_bytes(spark: SparkSession) -> int:
-    """The heap that the tasks of a local session share; 0 on a cluster."""
-    return spark._jvm.Runtime.getRuntime().maxMemory() if is_local(spark) else 0
+    """The heap that the tasks of a local session share; 0 if they run in other processes."""
+    in_process = spark.sparkContext.master.partition("[")[0] == "local"
+    return spark._jvm.Runtime.getRuntime().maxMemory() if in_process else 0
 
 
 def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -69,16 +69,30 @@ class KeyedTable:
         live, _ = self._live_commits()
         return self.log.read(live)
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows. `narrow` selects keys before their rows are merged."""
-        return self.read_with_history(narrow).drop("created_in", "changed_in")
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self.read_with_history().drop("created_in", "changed_in")
 
-    def read_with_history(
-        self, narrow: Callable[[DataFrame], DataFrame] | None = None
-    ) -> DataFrame:
+    def read_with_history(self) -> DataFrame:
         """The current rows with `created_in` and `changed_in`, the numbers of those upserts."""
-        versions = narrow(self.versions()) if narrow else self.versions()
-        return self._newest(versions).where(~F.col("removed")).drop("removed")
+        return self._newest(self.versions()).where(~F.col("removed")).drop("removed")
+
+    def plus(self, amounts: DataFrame, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """For the keys in `amounts`, the stored figures with those amounts added, nulls skipped.
+
+        `narrow` drops stored rows of other keys, as far as it can, before they are shuffled.
+        """
+        is_new = F.col("changed_in").isNull()
+
+        def total(name: str) -> Column:
+            stored = F.max_by(F.when(~F.col("removed"), F.col(name)), "changed_in")
+            added = F.sum(F.when(is_new, F.col(name)))
+            return F.coalesce(stored + added, stored, added).alias(name)
+
+        totals = [total(name) for name in amounts.columns if name not in self.keys]
+        both = amounts.unionByName(narrow(self.versions()), allowMissingColumns=True)
+        merged = both.groupBy(*self.keys).agg(F.bool_or(is_new).alias("_changed"), *totals)
+        return merged.where("_changed").drop("_changed")
 
     def read_upsert(self, number: int) -> DataFrame:
         """The rows that a recent upsert stored."""

@@ -63,7 +63,8 @@ def run_live_rehearsal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse live operation without a broker, and summarize the tables when the log runs out.
 
     The application stays up while a file topic receives the log hour by hour, so windows close
-    and events come too late as they would have on the night.
+    and events come too late as they would have on the night. To run it for real, without end,
+    pass a `KafkaTopic` to `start_order_job`, or use the `stream` command.
     """
     return window_summary(spark, replay_hourly(spark, data_dir, order_tables))
 

@@ -48,7 +48,7 @@ def run_stream_current_order_state(spark: SparkSession, data_dir: str) -> DataFr
 
 def live_value_table(spark: SparkSession, root: str) -> KeyedTable:
     """Customer value per window, open windows included."""
-    keys = ["window_start", "customer_id"]
+    keys = ["window_start", "window_end", "customer_id", "date"]
     return KeyedTable(spark, f"{root}/{LIVE_VALUE_TABLE}", CUSTOMER_VALUE.schema, keys)
 
 
@@ -62,17 +62,7 @@ def live_customer_value(messages: DataFrame, settings: StreamSettings) -> list[D
             if earliest is None:
                 return
             recent = F.col("window_start") >= F.timestamp_micros(F.lit(earliest))
-            stored = table.read().where(recent).withColumn("changed", F.lit(False))
-            totals = (
-                added.withColumn("changed", F.lit(True))
-                .unionByName(stored)
-                .groupBy("window_start", "window_end", "customer_id", "date")
-                .agg(
-                    F.sum("total_order_value").alias("total_order_value"),
-                    F.bool_or("changed").alias("changed"),
-                )
-            )
-            table.upsert(number, totals.where("changed").drop("changed"))
+            table.upsert(number, table.plus(added, lambda stored: stored.where(recent)))
 
     events = fresh_events(messages, settings.delay, VALUE_DETAILS)
     return [for_each_batch(events, settings, LIVE_VALUE_TABLE, add, mode="update")]
@@ -131,9 +121,7 @@ def _changed_totals(changes: DataFrame, totals: KeyedTable) -> DataFrame:
     entries = changes.select(both.alias("customer_id", *_NET_FIGURES)).where(present("net_cents"))
     customers = entries.select(F.col("customer_id").alias("touched")).distinct()
     same = F.col("customer_id").eqNullSafe(F.col("touched"))
-    stored = totals.read(lambda rows: rows.join(customers, same, "left_semi"))
-    sums = (F.sum(name).alias(name) for name in _NET_FIGURES)
-    return entries.unionByName(stored).groupBy("customer_id").agg(*sums)
+    return totals.plus(entries, lambda stored: stored.join(customers, same, "left_semi"))
 
 
 def net_customer_value(messages: DataFrame, settings: StreamSettings) -> list[DataStreamWriter]:
