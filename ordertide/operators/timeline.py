@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 from ordertide.sources.workspace import materialize
 
+# Small enough that each task gets many slices and so an even share, and large enough that one
+# task can handle the summary rows of all slices.
+ROWS_PER_SLICE = 1 << 15
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -116,9 +120,11 @@ class Timeline:
 def range_sliced(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 ) -> tuple[DataFrame, Timeline]:
-    """Cut `rows` into slices of even size, however their keys and values are distributed.
+    """Cut `rows` into slices of bounded size, however their keys and values are distributed.
 
     The slices are stored, because Spark draws new range bounds each time it runs a plan.
     """
-    ranged = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    return materialize(ranged), Timeline(keys, order, F.col("_range"))
+    ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    # This id rises from one range to the next, and by one with each row within a range.
+    number = F.call_function("div", F.monotonically_increasing_id(), F.lit(ROWS_PER_SLICE))
+    return materialize(ordered.withColumn("_range", number)), Timeline(keys, order, F.col("_range"))

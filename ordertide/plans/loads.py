@@ -65,9 +65,14 @@ def _timed(events: DataFrame, *columns: str) -> DataFrame:
     return with_date(events.where(present("event_time")).select(*columns), "event_time")
 
 
+def history_table(spark: SparkSession, path: str) -> DatedTable:
+    """Timed events by date, with their place in the log if they came from there."""
+    return DatedTable(spark, path, HISTORY_SCHEMA)
+
+
 def store_history(archive: DataFrame, path: str) -> DatedTable:
     """Start the event history from the archive's timed rows, which have no place in the log."""
-    history = DatedTable(archive.sparkSession, path, HISTORY_SCHEMA)
+    history = history_table(archive.sparkSession, path)
     unplaced = archive.withColumns({name: F.lit(None).cast("bigint") for name in POSITION})
     history.replace_all(_timed(unplaced, *EVENT_FIELDS, *POSITION))
     return history

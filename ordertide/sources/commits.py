@@ -58,7 +58,8 @@ class CommitTable:
         if existing := self.find(number):
             return existing
         folder = OwnFolder(self.path, f"commit={number:012d}-")
-        rows.write.partitionBy(*self.partition_by).parquet(str(folder))
+        with folder.discarded_on_failure():
+            rows.write.partitionBy(*self.partition_by).parquet(str(folder))
         (folder / _MARK).write_json(note or {})
         self._written[number] = folder
         return Commit(number, folder)

@@ -102,13 +102,10 @@ class DatedTable:
 
     def _replace(self, rows: DataFrame, earlier: Sequence[str], check: Callable | None) -> None:
         stage = OwnFolder(self.path / "_staged", "write-")
-        try:
+        with stage.discarded_on_failure():
             rows.write.partitionBy("date").parquet(str(stage))
             if check:
                 check(self._scan(stage))
-        except Exception:
-            stage.discard()
-            raise
         written = {folder.name for folder in stage.glob(_DAY_FOLDERS)}
         (stage / _READY).write_json({"dropped": [name for name in earlier if name not in written]})
         self.recover()

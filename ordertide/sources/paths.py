@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -106,3 +108,12 @@ class OwnFolder(StoragePath):
         """Delete the folder with everything that was put into it."""
         system, path = self._resolve()
         system.delete(path, True)
+
+    @contextmanager
+    def discarded_on_failure(self) -> Iterator[None]:
+        """Delete the folder if the block that fills it raises."""
+        try:
+            yield
+        except Exception:
+            self.discard()
+            raise

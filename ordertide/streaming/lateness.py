@@ -50,7 +50,11 @@ def late_table(spark: SparkSession, root: str) -> CommitTable:
 
 
 def late_messages(messages: DataFrame, settings: StreamSettings) -> list[DataStreamWriter]:
-    """Set aside every message whose event lies at or before the cutoff of its batch."""
+    """Set aside every message whose event lies at or before the cutoff of its batch.
+
+    When batches follow without a pause, Spark's own cutoff trails this one by a batch, so the
+    other jobs may have counted a few of these messages. Loads that skip known events are safe.
+    """
     table = late_table(messages.sparkSession, settings.output_root)
 
     def capture(batch: DataFrame, number: int) -> None:

@@ -11,6 +11,12 @@ from tests.compare import assert_matches_sql
 REPORTS = reports()
 
 
+@pytest.fixture(autouse=True)
+def short_slices(monkeypatch):
+    """Cut even these small tables into many slices, so that what crosses a cut is tested."""
+    monkeypatch.setattr("ordertide.operators.timeline.ROWS_PER_SLICE", 7)
+
+
 def sql_of(name: str) -> str | None:
     """The statement of the same name in the SQL module beside the report's own."""
     module = f"{REPORTS[name].__module__}_sql"

@@ -2,12 +2,14 @@
 
 import os
 import signal
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 
 from ordertide import cli
+from ordertide.cli.options import settings_of, topic_of
 from ordertide.model import EVENT_SCHEMA
+from ordertide.plans.loads import history_table, order_state_table
 from ordertide.plans.outputs import window_summary
 from ordertide.sources.topics import KafkaTopic
 from ordertide.streaming.settings import StreamSettings
@@ -24,15 +26,15 @@ def run(spark, monkeypatch):
 
 def test_by_default_a_broker_is_streamed_every_thirty_seconds():
     args = cli.build_parser().parse_args(["stream", "out", "--brokers", "broker:9092"])
-    assert cli.topic_of(args) == KafkaTopic("broker:9092", "order_events")
-    assert cli.settings_of(args) == StreamSettings(
+    assert topic_of(args) == KafkaTopic("broker:9092", "order_events")
+    assert settings_of(args) == StreamSettings(
         "out", timedelta(minutes=5), timedelta(minutes=10), timedelta(seconds=30)
     )
 
 
 def test_kafka_settings_are_passed_to_the_client():
     words = ["rebuild", "out", "--brokers", "broker:9092", "--kafka", "client.id=a=b"]
-    topic = cli.topic_of(cli.build_parser().parse_args(words))
+    topic = topic_of(cli.build_parser().parse_args(words))
     assert topic.client_settings == {"client.id": "a=b"}
 
 
@@ -60,6 +62,38 @@ def test_publish_stream_verify_compact_and_rebuild(spark, run, tmp_path, capsys)
     assert_rows(window_summary(spark, str(copy)), [closed, still_open])
 
 
+def test_loads_keep_their_tables_from_one_run_to_the_next(spark, run, feed):
+    for orders in ("ab", "bc"):
+        feed.send(*map(event, orders))
+        assert run("append", feed.root, "--files", feed.topic.path) == 0
+        assert run("merge", feed.root, "--files", feed.topic.path) == 0
+    history = history_table(spark, f"{feed.root}/event_history")
+    states = order_state_table(spark, f"{feed.root}/merged_order_state")
+    for table in (history, states):
+        assert_rows(table.read().select("order_id"), [("a",), ("b",), ("c",)])
+
+
+def test_validation_is_followed_by_a_repair_of_the_quarantine(spark, run, feed):
+    feed.send(event("valid"), event("mendable", quantity="2"), event("lost", price=None))
+    assert run("validate", feed.root, "--files", feed.topic.path) == 0
+    for table, offset in (("validated/events", 0), ("repaired/events", 1)):
+        assert_rows(spark.read.parquet(f"{feed.root}/{table}").select("msg_offset"), [(offset,)])
+
+
+def test_a_backfill_names_the_dates_that_it_rewrote(run, shop_data, tmp_path, capsys):
+    assert run("backfill", shop_data, tmp_path) == 0
+    folders = sorted(tmp_path.glob("aggregations/customer_value/date=*"))
+    expected = [folder.name.replace("date=", "rewrote ") for folder in folders]
+    assert expected and capsys.readouterr().out.splitlines() == expected
+
+
+def test_a_report_takes_its_dates_from_the_options(spark, run, shop_data, tmp_path):
+    dates = ["--date", "first=2025-03-08", "--date", "last=2025-03-08"]
+    assert run("report", "read_date_range", shop_data, "--output", tmp_path / "out", *dates) == 0
+    rows = spark.read.parquet(str(tmp_path / "out"))
+    assert_rows(rows.select("date").distinct(), [(date(2025, 3, 8),)])
+
+
 def test_a_termination_stops_the_queries_and_returns(spark, run, feed, monkeypatch):
     def terminated(messages, settings):
         def terminate(batch, number):
