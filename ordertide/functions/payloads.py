@@ -44,6 +44,11 @@ def sole_object(fenced: Column) -> Column:
     return F.when(sealed, F.get(fenced, 0))
 
 
+def is_well_formed(text: Column) -> Column:
+    """Whether the parser gets through `text` when it reads no member, and so forgives no error."""
+    return parse_fenced(text, {}).isNotNull()
+
+
 def tag_strings(text: Column) -> Column:
     """Put a space after every quote: JSON stays JSON, and every string begins with a space.
 

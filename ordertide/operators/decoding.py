@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions.events import has_known_type, present
-from ordertide.functions.payloads import parse_fenced, payload_text, sole_object
+from ordertide.functions.payloads import is_well_formed, parse_fenced, payload_text, sole_object
 from ordertide.functions.times import parse_iso
 from ordertide.model import EVENT_DETAILS, EVENT_FIELD_TYPES, EVENT_FIELDS
 
@@ -24,10 +24,19 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def _with_object(rows: DataFrame, payload: str, fields: Sequence[str]) -> DataFrame:
-    member_types = {name: _WIRE_TYPES[name] for name in fields}
-    fenced = parse_fenced(payload_text(F.col(payload)), member_types)
-    parsed = rows.drop(*fields).withColumn("_object", fenced)
-    return parsed.withColumn("_object", sole_object(F.col("_object")))
+    """Add `_object`, the wanted members of each payload that is one JSON object.
+
+    Spark turns a wrongly typed member into a null and carries on, but it does the same after a
+    syntax error inside a member. The few payloads with a null are therefore checked once more.
+    """
+    text, found = payload_text(F.col(payload)), F.col("_object")
+    complete = present(*(f"_object.{name}" for name in fields))
+    return (
+        rows.drop(*fields)
+        .withColumn("_object", parse_fenced(text, {name: _WIRE_TYPES[name] for name in fields}))
+        .withColumn("_object", sole_object(found))
+        .withColumn("_object", F.when(complete | found.isNull() | is_well_formed(text), found))
+    )
 
 
 def _typed_members(fields: Sequence[str]) -> dict[str, Column]:

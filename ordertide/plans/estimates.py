@@ -1,7 +1,6 @@
 """Approximate answers with bounded error from small summaries, and repeatable samples."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,21 +73,19 @@ def approx_hot_keys(
     """The values that fill at least `min_share` of the rows, per field, without shuffling ids.
 
     A frequent-items summary names at most 2 / `min_share` candidates per field and cannot miss
-    a value that is frequent enough. A second pass counts the candidates.
+    a value that is frequent enough. Those few are broadcast to a second pass that counts them.
     """
-    candidates = rows.freqItems(list(fields), min_share / 2).first()
-    total_rows = rows.count()
-
-    def counted(field: str, values: list[str | None]) -> DataFrame:
-        matching = rows.where(F.col(field).isin(values))
-        return matching.select(F.lit(field).alias("field_name"), F.col(field).alias("key_value"))
-
+    summary = rows.freqItems(list(fields), min_share / 2).toDF(*fields)
+    candidates = summary.unpivot([], list(fields), "field_name", "key_values").select(
+        "field_name", F.explode("key_values").alias("key_value")
+    )
     return (
-        reduce(DataFrame.unionByName, map(counted, fields, candidates))
+        rows.unpivot([], list(fields), "field_name", "key_value")
+        .join(F.broadcast(candidates), ["field_name", "key_value"], "left_semi")
         .groupBy("field_name", "key_value")
         .agg(F.count("*").alias("estimated_rows"))
-        .where(F.col("estimated_rows") >= min_share * total_rows)
-        .withColumn("total_rows", F.lit(total_rows).cast("bigint"))
+        .withColumn("total_rows", F.lit(rows.count()).cast("bigint"))
+        .where(F.col("estimated_rows") >= min_share * F.col("total_rows"))
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -36,36 +37,38 @@ class StoragePath:
     @property
     def scheme(self) -> str:
         """The kind of file system that the path lies on, such as "file", "hdfs" or "s3a"."""
-        return self._resolve()[0].getUri().getScheme()
+        return self._hadoop[0].getUri().getScheme()
 
-    def _resolve(self):
+    @cached_property
+    def _hadoop(self):
+        """Hadoop's file system and its form of this path."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def exists(self) -> bool:
         """Whether anything lies at this path."""
-        system, path = self._resolve()
+        system, path = self._hadoop
         return system.exists(path)
 
     def is_file(self) -> bool:
         """Whether this path is a single file."""
-        system, path = self._resolve()
+        system, path = self._hadoop
         return system.exists(path) and system.getFileStatus(path).isFile()
 
     def size(self) -> int:
         """The bytes of all files at or below this path."""
-        system, path = self._resolve()
+        system, path = self._hadoop
         return system.getContentSummary(path).getLength()
 
     def glob(self, pattern: str) -> list[StoragePath]:
         """The paths below this folder that match `pattern`, in text order."""
-        system, path = (self / pattern)._resolve()
+        system, path = (self / pattern)._hadoop
         found = sorted(status.getPath().toString() for status in system.globStatus(path) or [])
         return [StoragePath(self.spark, text) for text in found]
 
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""
-        system, path = self._resolve()
+        system, path = self._hadoop
         system.mkdirs(path)
 
     def move_to(self, target: StoragePath) -> None:
@@ -73,14 +76,14 @@ class StoragePath:
         if target.exists():
             raise FileExistsError(str(target))
         target.parent.make_folder()
-        system, path = self._resolve()
-        if not system.rename(path, target._resolve()[1]):
+        system, path = self._hadoop
+        if not system.rename(path, target._hadoop[1]):
             raise OSError(f"could not move {self} to {target}")
 
     def write_json(self, content: dict) -> None:
         """Create this file so that it appears whole or not at all."""
         draft = self.parent / f"_draft-{uuid4().hex}"
-        system, path = draft._resolve()
+        system, path = draft._hadoop
         stream = system.create(path, False)
         try:
             stream.write(json.dumps(content).encode())
@@ -90,7 +93,7 @@ class StoragePath:
 
     def read_json(self) -> dict:
         """The content of a file made by `write_json`."""
-        system, path = self._resolve()
+        system, path = self._hadoop
         stream = system.open(path)
         try:
             return json.loads(bytes(stream.readAllBytes()))
@@ -106,7 +109,7 @@ class OwnFolder(StoragePath):
 
     def discard(self) -> None:
         """Delete the folder with everything that was put into it."""
-        system, path = self._resolve()
+        system, path = self._hadoop
         system.delete(path, True)
 
     @contextmanager
