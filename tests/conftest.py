@@ -42,7 +42,7 @@ def shop_data():
 
 @pytest.fixture(scope="session")
 def large_shop_data():
-    """A data set large enough to judge estimates and models by."""
+    """A data set large enough to measure estimates and models on."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
 
 

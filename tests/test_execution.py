@@ -63,9 +63,13 @@ def test_filters_and_columns_reach_the_scan(spark, shop_data, plan_of):
     assert columns == ["arrival_id", "order_id", "event_type", "event_time"]
 
 
-def test_a_payload_is_parsed_once_however_many_filters_follow(spark, shop_data, plan_of):
+def test_members_are_parsed_once_however_many_filters_follow(spark, shop_data, plan_of):
     events = decode(read_messages(spark, shop_data)).where("price > 0 AND event_time IS NOT NULL")
-    assert plan_of(events).count("from_json(") == 1
+    plan = plan_of(events)
+    parse, syntax_check = (line for line in plan.splitlines() if "from_json(" in line)
+    assert parse.count("from_json(") == syntax_check.count("from_json(") == 1
+    # The second look reads no member, and is only reached by payloads that lack one.
+    assert plan.count("StructField(price") == 1 and "OR isnotnull(from_json(" in syntax_check
 
 
 def test_a_ranking_drops_losers_before_the_shuffle(spark, shop_data, plan_of):
