@@ -31,18 +31,19 @@ def build_session(
         builder = builder.master(master)
     spark = builder.config(map={**SESSION_DEFAULTS, **(options or {})}).getOrCreate()
     # Spark's default of 200 would give each local stream hundreds of tiny state stores.
-    if _is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
         spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
     return spark
 
 
-def _is_local(spark: SparkSession) -> bool:
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks of the session run in one process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def local_heap_bytes(spark: SparkSession) -> int:
     """The heap that the tasks of a local session share; 0 if they run in other processes."""
-    return spark._jvm.Runtime.getRuntime().maxMemory() if _is_local(spark) else 0
+    return spark._jvm.Runtime.getRuntime().maxMemory() if is_local(spark) else 0
 
 
 def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:

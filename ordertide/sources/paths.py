@@ -39,6 +39,12 @@ class StoragePath:
         """The kind of file system that the path lies on, such as "file", "hdfs" or "s3a"."""
         return self._hadoop[0].getUri().getScheme()
 
+    @property
+    def uri(self) -> str:
+        """The absolute form of this path, with the scheme and host of its file system."""
+        system, path = self._hadoop
+        return system.makeQualified(path).toUri().toASCIIString()
+
     @cached_property
     def _hadoop(self):
         """Hadoop's file system and its form of this path."""

@@ -1,31 +1,30 @@
 """Working folders under `spark.checkpoint.dir`, which every executor can reach."""
 
-import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
-from pyspark import StorageLevel
+from pyspark import SparkFiles, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from ordertide.session import is_local
 from ordertide.sources.paths import OwnFolder, StoragePath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> StoragePath:
     """The folder that the cluster names for checkpoints.
 
-    A local session without one gets a temporary folder. A cluster must name its own, since
-    executors cannot see each other's disks.
+    A cluster must name one, since executors cannot see each other's disks. A session that runs in
+    a single process may do without: it gets the session's own folder, which Spark deletes when
+    the session stops.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="ordertide-"))
-        folder = context.getCheckpointDir()
-    return StoragePath(spark, folder)
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not folder and not is_local(spark):
+        raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return StoragePath(spark, folder or f"file:{SparkFiles.getRootDirectory()}")
 
 
 def new_workspace(spark: SparkSession, label: str) -> str:
@@ -61,6 +60,13 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield store(rows, str(folder))
 
 
+@contextmanager
+def scratch_tables() -> Iterator[Keep]:
+    """A `materialize` whose tables are all deleted when the block ends."""
+    with ExitStack() as tables:
+        yield lambda rows: tables.enter_context(materialized(rows))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors during the block. Lost parts are computed again."""
