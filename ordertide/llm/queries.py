@@ -9,7 +9,11 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.llm import decontamination, secret_scan, token_output, url_filter
+from ordertide.llm import decontamination, secret_scan, token_output, toxicity, url_filter
+from ordertide.llm.byte_bpe import Vocabulary, encode_documents
+from ordertide.llm.embedding_dedup import embedding_duplicates
+from ordertide.llm.near_dedup import near_duplicate_groups
+from ordertide.llm.odd_sketch import Similarity
 from ordertide.llm.spans import span_list
 from ordertide.llm.tables import read_table, tokenizer_file
 from ordertide.llm.url_filter import ALLOW, BLOCK
@@ -22,6 +26,7 @@ URL_RULES = (
     (BLOCK, "net", "/es/"),
     (BLOCK, "net", "/fr/"),
 )
+BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 
@@ -40,6 +45,26 @@ def _span_summary(spans: Column, base_kinds: Iterable[str]) -> list[Column]:
     ]
 
 
+def _held_out() -> Column:
+    """The quarter of the documents whose labels are kept for judging the toxicity model."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    """The classifier for `docs`, fitted on the folder's labels that are not held out."""
+    return toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~_held_out()))
+
+
+def byte_vocabulary() -> Vocabulary:
+    """The multilingual byte-level vocabulary that documents are encoded with."""
+    return Vocabulary.from_file(tokenizer_file(BYTE_RANKS))
+
+
+def run_embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links and the group of each embedding, at a cosine of 0.95 or more."""
+    return embedding_duplicates(read_table(spark, data_dir, "embeddings"), threshold=0.95)
+
+
 def run_secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets of each document. A source is an owner, and each document a repository."""
     secrets = F.col("secrets")
@@ -71,6 +96,25 @@ def run_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity score of each document, and whether its label was held out from training."""
+    docs = read_table(spark, data_dir, "documents")
+    score = toxicity_model(spark, docs, data_dir).score("text")
+    scored = docs.select("doc_id", _held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def run_byte_bpe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode each document and decode it again; give the digests of the ids and of the bytes."""
+    vocabulary, ids = byte_vocabulary(), F.col("token_ids")
+    return encode_documents(read_table(spark, data_dir, "documents"), vocabulary).select(
+        "doc_id",
+        F.size(ids).cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(vocabulary.decode(ids), 256).alias("decoded_sha256"),
+    )
+
+
 def run_packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as packed token ids, and say from the files where each one lies."""
     folder = new_workspace(spark, "tokens")
@@ -78,3 +122,9 @@ def run_packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     token_output.write_token_files(read_table(spark, data_dir, "documents"), folder, encoding)
     stored = token_output.read_token_files(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def run_minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each document, at an overlap of 80% or more of its pairs of adjacent words."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicate_groups(docs, Similarity(words=2, percent=80))
