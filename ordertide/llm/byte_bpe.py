@@ -187,7 +187,7 @@ def _word_table(docs: DataFrame, vocabulary: Vocabulary, most_words: int) -> Dat
 def encode_documents(
     docs: DataFrame, vocabulary: Vocabulary, table_words: int = TABLE_WORDS
 ) -> DataFrame:
-    """Per row of `docs`: doc_id and `token_ids`, which are none for a null or empty text.
+    """Per row of `docs`: doc_id, text and its `token_ids`. A null text is empty and has none.
 
     There are no special tokens, and of equally ranked pairs the leftmost merges first. At most
     `table_words` words of up to 64 bytes are folded ahead, some 60 bytes each in every task.
@@ -204,4 +204,4 @@ def encode_documents(
     table = materialize(_word_table(docs, vocabulary, table_words))
     ids = let(F.col("table"), lambda known: vocabulary.with_ranks(lambda r: encode(known, r)))
     with_table = docs.select("doc_id", "text", table.scalar().alias("table"))
-    return with_table.select("doc_id", ids.alias("token_ids"))
+    return with_table.select("doc_id", or_empty("text").alias("text"), ids.alias("token_ids"))

@@ -22,18 +22,18 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
-def running_totals(numbers: Column) -> Column:
-    """The prefix sums of an array of integers, in a logarithmic number of passes over it."""
+def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """The running sums or maxima of integers from 0 up, in a logarithmic number of passes."""
 
-    def add_from_behind(sums: Column, level: Column) -> Column:
+    def look_back(so_far: Column, level: Column) -> Column:
         stride = F.call_function("shiftleft", F.lit(1), level)
         return F.transform(
-            sums, lambda total, i: total + F.coalesce(F.get(sums, i - stride), F.lit(0))
+            so_far, lambda own, i: combine(own, F.coalesce(F.get(so_far, i - stride), F.lit(0)))
         )
 
     def scan(values: Column) -> Column:
         levels = F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int"))
-        return F.aggregate(levels, values, add_from_behind)
+        return F.aggregate(levels, values, look_back)
 
     return let(numbers, scan)
 

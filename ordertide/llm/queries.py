@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 from ordertide.llm import decontamination, secret_scan, token_output, toxicity, url_filter
 from ordertide.llm.byte_bpe import Vocabulary, encode_documents
 from ordertide.llm.embedding_dedup import embedding_duplicates
+from ordertide.llm.html_extraction import extract_main_text
 from ordertide.llm.near_dedup import near_duplicate_groups
 from ordertide.llm.odd_sketch import Similarity
+from ordertide.llm.pii import fit_pii_model
+from ordertide.llm.pii_candidates import BASE_GENERATORS
+from ordertide.llm.pii_examples import seed_examples
 from ordertide.llm.spans import span_list
 from ordertide.llm.tables import read_table, tokenizer_file
 from ordertide.llm.url_filter import ALLOW, BLOCK
@@ -50,9 +54,10 @@ def _held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
 
 
-def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
-    """The classifier for `docs`, fitted on the folder's labels that are not held out."""
-    return toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~_held_out()))
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """A classifier fitted on the folder's labelled documents that are not held out."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return toxicity.fit_toxicity(docs, labels.where(~_held_out()))
 
 
 def byte_vocabulary() -> Vocabulary:
@@ -99,7 +104,7 @@ def run_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity score of each document, and whether its label was held out from training."""
     docs = read_table(spark, data_dir, "documents")
-    score = toxicity_model(spark, docs, data_dir).score("text")
+    score = toxicity_model(spark, data_dir).score("text")
     scored = docs.select("doc_id", _held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
 
@@ -115,6 +120,14 @@ def run_byte_bpe(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_pii(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of personal data in each document."""
+    spans = fit_pii_model(seed_examples(spark)).spans("text")
+    found = read_table(spark, data_dir, "documents").select("doc_id", spans.alias("found"))
+    kinds = (generator.kind for generator in BASE_GENERATORS)
+    return found.select("doc_id", *_span_summary(F.col("found"), kinds))
+
+
 def run_packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as packed token ids, and say from the files where each one lies."""
     folder = new_workspace(spark, "tokens")
@@ -124,6 +137,12 @@ def run_packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def run_html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def run_minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of each document, at an overlap of 80% or more of its pairs of adjacent words."""
     docs = read_table(spark, data_dir, "documents")

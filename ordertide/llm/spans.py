@@ -7,11 +7,12 @@ without a match are scanned once, and no step is quadratic in the number of matc
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ordertide.llm.columns import let, running_totals
+from ordertide.llm.columns import let, running
 
 _CONTEXT_CHARS = 32
 
@@ -49,7 +50,7 @@ def find_matches(
 
     def locate(values: Column, gaps: Column) -> Column:
         steps = F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value))
-        return let(running_totals(steps), lambda ends: describe_all(values, gaps, ends))
+        return let(running(steps, add), lambda ends: describe_all(values, gaps, ends))
 
     def search(values: Column) -> Column:
         located = let(F.split(text, pattern), lambda gaps: locate(values, gaps))
