@@ -93,12 +93,12 @@ def _candidates(text: Column, order: int, detector: Detector) -> Column:
     def describe(match: Match, secret: Column) -> Column:
         random = _bits_per_char(secret) >= _LEAST_BITS_PER_CHAR
         candidate = F.struct(
-            match.start.alias("start"),
-            F.lit(order).alias("order"),
             match.end.alias("end"),
+            F.sha2(secret, 256).alias("digest"),
+            F.lit(order).alias("order"),
+            match.start.alias("start"),
             F.lit(detector.kind).alias("kind"),
             F.lit(detector in BASE_DETECTORS).alias("base"),
-            F.sha2(secret, 256).alias("digest"),
             (random & ~secret.rlike(_PLACEHOLDER_WORDS)).alias("looks_live"),
         )
         return F.when(F.length(secret) >= detector.least, candidate)
@@ -111,9 +111,22 @@ def _candidates(text: Column, order: int, detector: Detector) -> Column:
 
 
 def secret_candidates(text: Column | str) -> Column:
-    """All candidates of a text, each with its span, the hash of its secret and `looks_live`."""
+    """All candidates of a text, each with its span, the hash of its secret and `looks_live`.
+
+    A broad detector does not repeat a secret that an earlier detector found in the same place.
+    """
+
+    def without_repeats(ordered: Column) -> Column:
+        def is_new(own: Column, i: Column) -> Column:
+            earlier = F.get(ordered, i - 1)
+            differs = (own["end"] != earlier["end"]) | (own["digest"] != earlier["digest"])
+            return own["base"] | (i == 0) | differs
+
+        return F.filter(ordered, is_new)
+
     detectors = list(enumerate(BASE_DETECTORS + BROAD_DETECTORS))
-    return let(or_empty(text), lambda t: F.concat(*(_candidates(t, *each) for each in detectors)))
+    found = let(or_empty(text), lambda t: F.concat(*(_candidates(t, *each) for each in detectors)))
+    return let(F.sort_array(found), without_repeats)
 
 
 def secret_ownership(candidates: DataFrame, rule: OwnershipRule = OwnershipRule()) -> DataFrame:
