@@ -184,6 +184,8 @@ def candidate_features(candidate: Column) -> Column:
         F.coalesce(*personal),
         announced_by(_IMPERSONAL_CUES),
         before.rlike(r"(?:[\w#$€/=+(]|\d[.,:-])\z"),
+        before.rlike(r"[\d)] \z"),
+        after.rlike(r"^ [\d(]"),
         after.rlike(r"^(?:\w|[.,:/)-]\d)"),
         after.rlike(rf"(?i)^ ?(?:{_UNITS})"),
     )
