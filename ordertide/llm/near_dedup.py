@@ -13,13 +13,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.llm.batches import list_column, text_slices
 from ordertide.llm.columns import or_empty, row_key
 from ordertide.llm.graph import components, with_smallest_ids
-from ordertide.llm.joins import broadcast_if_small, lookup_join
+from ordertide.llm.joins import NARROW_ROW_BYTES, broadcast_if_small, lookup_join
 from ordertide.llm.near_candidates import confirmed_links, likely_candidates, remaining_candidates
 from ordertide.llm.odd_sketch import (
     Similarity,
@@ -63,6 +63,11 @@ def _signatures(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.mapInArrow(sign, f"{texts.drop('text').schema.toDDL()}, {made}")
 
 
+def _precedence() -> Column:
+    """Orders rows by id, nulls last, and rows of one id by the hash of their text."""
+    return F.struct(F.isnull("key.doc_id").alias("unnamed"), "key")
+
+
 def _distinct_sets(signatures: DataFrame) -> DataFrame:
     """A `node` for each set that is not empty, with the key of one row that has it."""
     shared = ("key", "n_bytes", "n_shingles", "bands", "sketch")
@@ -70,7 +75,7 @@ def _distinct_sets(signatures: DataFrame) -> DataFrame:
         signatures.where("n_shingles > 0")
         .groupBy("fingerprint")
         .agg(
-            F.min("key.doc_id").alias("first_id"),
+            F.min(_precedence()).alias("first_id"),
             F.count("*").alias("copies"),
             *(F.any_value(name).alias(name) for name in shared),
         )
@@ -93,7 +98,7 @@ def _texts_of(members: DataFrame, nodes: DataFrame, docs: DataFrame, keep: Keep)
 
 
 def _grouped_rows(docs: DataFrame, similarity: Similarity, block_rows: int, keep: Keep) -> DataFrame:
-    """Per row of `docs`: its key, n_shingles, component_id and kept."""
+    """Per row of `docs`: its `key`, n_shingles, and the key of the `first` row of its group."""
     signatures = keep(_signatures(docs, similarity))
     nodes = keep(_distinct_sets(signatures))
     members = keep(_bucket_members(nodes, keep))
@@ -106,16 +111,11 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity, block_rows: int, keep
     labels = components(links.union(keep(confirmed_links(remaining, texts, similarity))), keep)
 
     sets = nodes.select("node", "fingerprint", "first_id", "copies")
-    alone = (F.col("copies") == 1) & F.col("component_id").eqNullSafe(F.col("first_id"))
+    alone = (F.col("copies") == 1) & (F.col("component_id") == F.col("first_id"))
     moved = with_smallest_ids(sets, labels, keep).where(~alone).select("fingerprint", "component_id")
     rows = signatures.select("key", "n_shingles", "fingerprint")
-    component_id = F.coalesce("component_id", "key.doc_id")
-    return lookup_join(rows, keep(moved), ["fingerprint"], "left").select(
-        "key",
-        "n_shingles",
-        component_id.alias("component_id"),
-        component_id.eqNullSafe(F.col("key.doc_id")).alias("kept"),
-    )
+    named = lookup_join(rows, keep(moved), ["fingerprint"], "left", 2 * NARROW_ROW_BYTES)
+    return named.select("key", "n_shingles", F.coalesce("component_id.key", "key").alias("first"))
 
 
 def near_duplicate_groups(
@@ -131,7 +131,9 @@ def near_duplicate_groups(
     """
     with scratch_tables() as keep:
         rows = _grouped_rows(docs, similarity, block_rows, keep)
-        return materialize(rows.select("key.doc_id", "n_shingles", "component_id", "kept"))
+        first = F.col("first.doc_id")
+        named = rows.select("key.doc_id", "n_shingles", first.alias("component_id"))
+        return materialize(named.withColumn("kept", F.equal_null("doc_id", "component_id")))
 
 
 def drop_near_duplicates(
@@ -143,8 +145,8 @@ def drop_near_duplicates(
     """
     with scratch_tables() as keep:
         grouped = _grouped_rows(docs, similarity, block_rows, keep).where("n_shingles > 0")
-        fates = grouped.groupBy("key").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
-        special = materialize(fates.where("not kept or n > 1").drop("n"))
+        fates = grouped.groupBy("key", (F.col("key") == F.col("first")).alias("kept")).count()
+        special = materialize(fates.where("not kept or count > 1").drop("count"))
     rows = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
     kept = rows.join(broadcast_if_small(special), "key", "left_anti")
     if not (repeated := special.where("kept")).isEmpty():
