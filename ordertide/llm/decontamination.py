@@ -20,7 +20,8 @@ from ordertide.sources.workspace import materialize, scratch_tables
 
 WINDOW = 10
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Java tests listed characters with one lookup, but ranges one after the other.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 _GAP = f"[{_SEPARATORS}]*"
 
