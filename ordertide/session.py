@@ -1,7 +1,8 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -46,6 +47,22 @@ def local_heap_bytes(spark: SparkSession) -> int:
     return spark._jvm.Runtime.getRuntime().maxMemory() if is_local(spark) else 0
 
 
+@contextmanager
+def temporary_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Set options for the block only. A query keeps its own copy of those it started under."""
+    earlier = {name: spark.conf.get(name, None) for name in options}
+    for name, value in options.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions at once, so each uses the cores that the others leave idle.
 

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable
+from contextlib import ExitStack
 from threading import Event, Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ordertide.functions.times import interval
+from ordertide.session import temporary_options
 from ordertide.streaming.settings import StreamSettings
 
 Job = Callable[[DataFrame, StreamSettings], list[DataStreamWriter]]
@@ -73,22 +74,6 @@ class RunningJob:
                 stops.callback(query.stop)
 
 
-@contextmanager
-def _session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Set options for the block only. A query keeps its own copy of those it started under."""
-    earlier = {name: spark.conf.get(name, None) for name in options}
-    for name, value in options.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def start_job(job: Job, source: DataFrame, settings: StreamSettings) -> RunningJob:
     """Start all queries of `job` on a stream, or none. Existing checkpoints are resumed."""
     if settings.trigger is None:
@@ -96,7 +81,7 @@ def start_job(job: Job, source: DataFrame, settings: StreamSettings) -> RunningJ
     else:
         trigger = {"processingTime": interval(settings.trigger)}
     spark, writers = source.sparkSession, job(source, settings)
-    with _STARTING, ExitStack() as undo, _session_options(spark, settings.session_options(spark)):
+    with _STARTING, ExitStack() as undo, temporary_options(spark, settings.session_options(spark)):
         running = undo.enter_context(RunningJob([]))
         for writer in writers:
             running.queries.append(writer.trigger(**trigger).start())
