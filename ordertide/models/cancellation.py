@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from datetime import date
+from math import inf, log
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -48,12 +49,17 @@ def created_orders(archive: DataFrame) -> DataFrame:
 
 
 def _features(base_rate: float) -> Column:
-    """Amounts, night time and the customer's record. Every event gets finite values."""
+    """Amounts, night time and the customer's record. Every event gets finite values.
+
+    The part of an amount above its usual range has a slope of its own, so that absurd amounts
+    count without bending the fit for ordinary ones.
+    """
 
     def log_amount(name: str, low: int, high: int) -> list[Column]:
-        usable = F.coalesce(F.col(name) > 0, F.lit(False))
-        clamped = F.least(F.greatest(F.col(name), F.lit(low)), F.lit(high))
-        return [F.log(clamped / low), usable.cast("double")]
+        usable = F.coalesce((F.col(name) > 0) & (F.col(name) < inf), F.lit(False))
+        size = F.when(usable, F.log(name) - log(low)).otherwise(0.0)
+        usual = F.least(size, F.lit(log(high / low)))
+        return [usual, F.log1p(size - usual), usable.cast("double")]
 
     cancels = F.coalesce("past_cancels", F.lit(0)) + _PRIOR_ORDERS * base_rate
     orders = F.coalesce("past_orders", F.lit(0)) + _PRIOR_ORDERS

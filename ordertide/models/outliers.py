@@ -22,9 +22,6 @@ from ordertide.sources.workspace import materialize, materialized
 
 HABITS = ("burst", "change", "cancel", "price")
 
-# In learning what is normal, no customer weighs more than this many events.
-_MOST_WEIGHT = 50
-
 
 @dataclass(frozen=True)
 class Norm:
@@ -64,13 +61,13 @@ def customer_habits(events: DataFrame) -> DataFrame:
     )
 
 
-def learn_norms(habits: DataFrame) -> dict[str, Norm]:
+def learn_norms(habits: DataFrame, most_weight: float) -> dict[str, Norm]:
     """Fit each habit's norm by the method of moments, in one pass over the customers."""
     events = F.col("event_count")
     terms = {"weight": F.lit(1.0), "noise": 1 / events}
     for name in HABITS:
         terms |= {name: F.col(name) / events, f"{name}_squared": (F.col(name) / events) ** 2}
-    weight = F.least(events, F.lit(_MOST_WEIGHT))
+    weight = F.least(events, F.lit(most_weight))
     sums = habits.agg(*(F.sum(weight * t).alias(n) for n, t in terms.items())).fillna(0).first()
 
     def norm(name: str) -> Norm:
@@ -82,14 +79,18 @@ def learn_norms(habits: DataFrame) -> dict[str, Norm]:
     return {name: norm(name) for name in HABITS}
 
 
-def unusual_customers(archive: DataFrame) -> DataFrame:
-    """All customers, most unusual first, with a score per habit and the strongest habit."""
+def unusual_customers(archive: DataFrame, most_weight: float = 50) -> DataFrame:
+    """All customers, most unusual first, with a score per habit and the strongest habit.
+
+    All events count, but in learning what is normal no customer weighs more than `most_weight`
+    of them, so that one giant does not set the norm. Infinity weighs every event alike.
+    """
     kept = ["customer_id", "product_id", "event_type", "price"]
     with materialized(first_arrivals(archive, ARCHIVE_ORDER, kept).drop("order_id")) as events:
         habits = materialize(customer_habits(events))
     surprises = {
         f"{name}_score": norm.surprise(F.col(name), F.col("event_count"))
-        for name, norm in learn_norms(habits).items()
+        for name, norm in learn_norms(habits, most_weight).items()
     }
     strongest = F.greatest(
         *(F.struct(F.col(f"{n}_score").alias("score"), F.lit(n).alias("habit")) for n in HABITS)

@@ -5,6 +5,7 @@ score for a customer is its share of all purchases plus the confidence of every
 to it from something they own. Rules come from adjacent purchases, so their cost is linear.
 """
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +20,19 @@ from ordertide.plans.products import purchases
 from ordertide.sources.inputs import read_archive
 from ordertide.sources.workspace import materialize, new_workspace, store
 
-# A rule needs this much evidence. The prior damps the confidence of rarely bought products.
-_MIN_STEPS = 2
-_MIN_CONFIDENCE = 0.01
-_PRIOR_BUYERS = 20
+
+@dataclass(frozen=True)
+class Evidence:
+    """What a rule needs in order to count. With 1 step and a confidence of 0, every rule does.
+
+    min_steps: how often its two products were bought one after the other.
+    min_confidence: the share of its first product's neighbours that are the second.
+    prior_buyers: added to each product's buyers, which damps the rules of rarely bought ones.
+    """
+
+    min_steps: int = 2
+    min_confidence: float = 0.01
+    prior_buyers: int = 20
 
 
 def _popularity(owned: DataFrame) -> DataFrame:
@@ -34,23 +44,27 @@ def _popularity(owned: DataFrame) -> DataFrame:
     return materialize(ranked.select("product_id", "buyers", share, "rank"))
 
 
-def _rules(owned: DataFrame, timeline: Timeline, popularity: DataFrame) -> DataFrame:
+def _rules(
+    owned: DataFrame, timeline: Timeline, popularity: DataFrame, needed: Evidence
+) -> DataFrame:
     """From `product_id` to `suggested`, with the rule's `confidence` and the latter's `share`."""
     steps = timeline.annotate(owned, before=previous("product_id")).where(present("before"))
     pair = ["product_id", "before.product_id"]
     both_ways = F.stack(F.lit(2), *pair, *reversed(pair)).alias("product_id", "suggested")
     counted = steps.select(both_ways).groupBy("product_id", "suggested").count()
-    repeated = materialize(counted.where(F.col("count") >= _MIN_STEPS))
+    repeated = materialize(counted.where(F.col("count") >= needed.min_steps))
 
     # Each purchase has up to two neighbours.
-    confidence = F.col("count") / (2 * (F.col("buyers") + _PRIOR_BUYERS))
+    confidence = F.col("count") / (2 * (F.col("buyers") + needed.prior_buyers))
     rules = balanced_join(repeated, popularity.select("product_id", "buyers"), ["product_id"])
-    rules = rules.where(confidence >= _MIN_CONFIDENCE).withColumn("confidence", confidence)
+    rules = rules.where(confidence >= needed.min_confidence).withColumn("confidence", confidence)
     shares = popularity.select(F.col("product_id").alias("suggested"), "share")
     return materialize(balanced_join(rules, shares, ["suggested"]).drop("count", "buyers"))
 
 
-def recommend_products(archive: DataFrame, learn_before: date, places: int = 10) -> DataFrame:
+def recommend_products(
+    archive: DataFrame, learn_before: date, places: int = 10, needed: Evidence = Evidence()
+) -> DataFrame:
     """For each customer, the best-scoring products that they had not bought by `learn_before`.
 
     The result is that of scoring the whole catalogue: a product that no rule suggests can only
@@ -64,7 +78,8 @@ def recommend_products(archive: DataFrame, learn_before: date, places: int = 10)
     owned, timeline = range_sliced(firsts, ["customer_id"], ["first_bought", "product_id"])
     popularity = _popularity(owned)
 
-    by_rule = balanced_join(owned, _rules(owned, timeline, popularity), ["product_id"]).select(
+    rules = _rules(owned, timeline, popularity, needed)
+    by_rule = balanced_join(owned, rules, ["product_id"]).select(
         "customer_id", F.col("suggested").alias("product_id"), "share", "confidence"
     )
     depths = materialize(owned.groupBy("customer_id").count())

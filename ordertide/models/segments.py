@@ -34,11 +34,16 @@ def _with_vector(customers: DataFrame) -> DataFrame:
     return customers.withColumn("raw", array_to_vector(F.array(*FEATURES)))
 
 
-def fit_segments(customers: DataFrame, segments: int = 4, seed: int = 0) -> PipelineModel:
-    """Learn the scaling of the features and the means of the segments."""
+def fit_segments(
+    customers: DataFrame, segments: int = 4, seed: int = 0, most_passes: int = 40
+) -> PipelineModel:
+    """Learn the scaling of the features and the means of the segments.
+
+    The means are refined until they settle, but in no more than `most_passes` passes.
+    """
     scaler = StandardScaler(withMean=True, inputCol="raw", outputCol="features")
     for steps in _INIT_STEPS:
-        means = KMeans(k=segments, seed=seed + steps, initSteps=steps, tol=0.01, maxIter=40)
+        means = KMeans(k=segments, seed=seed + steps, initSteps=steps, tol=0.01, maxIter=most_passes)
         model = Pipeline(stages=[scaler, means]).fit(_with_vector(customers))
         if sum(size > 0 for size in model.stages[-1].summary.clusterSizes) == segments:
             break
@@ -51,12 +56,14 @@ def assign_segments(model: PipelineModel, customers: DataFrame) -> DataFrame:
     return assigned.select(*customers.columns, F.col("prediction").alias("segment"))
 
 
-def customer_segments(archive: DataFrame, path: str, segments: int = 4) -> DataFrame:
+def customer_segments(
+    archive: DataFrame, path: str, segments: int = 4, most_passes: int = 40
+) -> DataFrame:
     """Divide customers into segments, and save the model for `PipelineModel.load(path)`."""
     customers = materialize(customer_features(archive))
     if customers.isEmpty():
         return customers.withColumn("segment", F.lit(0))
-    model = fit_segments(customers, segments)
+    model = fit_segments(customers, segments, most_passes=most_passes)
     model.save(path)
     return assign_segments(model, customers)
 

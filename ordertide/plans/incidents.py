@@ -18,7 +18,7 @@ from ordertide.functions.times import (
 from ordertide.model import ACKNOWLEDGED, FAILED, LOG_ORDER, MAX_LEAD, POSITION, WINDOW
 from ordertide.operators.decoding import decode
 from ordertide.operators.timeline import Timeline, previous, running_sum
-from ordertide.sources.inputs import read_acks, read_messages, read_payloads
+from ordertide.sources.inputs import read_acks, read_messages
 from ordertide.sources.workspace import materialize
 
 
@@ -82,4 +82,4 @@ def fast_clocks(
 
 def run_fast_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the senders whose clocks ran ahead and made other senders' events late."""
-    return fast_clocks(read_payloads(spark, data_dir), read_acks(spark, data_dir))
+    return fast_clocks(read_messages(spark, data_dir), read_acks(spark, data_dir))

@@ -22,6 +22,16 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+# Options to choose when checkpoints lie on a local disk. There, Spark's default manager starts
+# several processes for each file that it renames, and Hadoop keeps checksums of its own.
+LOCAL_DISK_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 def build_session(
     master: str | None = None, options: Mapping[str, str] | None = None
@@ -42,11 +52,6 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def local_heap_bytes(spark: SparkSession) -> int:
-    """The heap that the tasks of a local session share; 0 if they run in other processes."""
-    return spark._jvm.Runtime.getRuntime().maxMemory() if is_local(spark) else 0
-
-
 @contextmanager
 def temporary_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Set options for the block only. A query keeps its own copy of those it started under."""

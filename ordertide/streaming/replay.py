@@ -1,68 +1,96 @@
 """Running a job on a stored log, as one backlog or in the deliveries in which it once arrived."""
 
-from collections.abc import Sequence
-from datetime import timedelta
-from math import ceil
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import replace
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.functions.times import HOUR, slot
-from ordertide.session import local_heap_bytes
-from ordertide.sources.inputs import input_path, read_messages, spread_for_parsing
+from ordertide.functions.times import HOUR, midnight, slot
+from ordertide.sources.inputs import input_path, read_messages
 from ordertide.sources.paths import StoragePath
 from ordertide.sources.topics import FileTopic
 from ordertide.sources.workspace import new_workspace, scratch_folder
-from ordertide.streaming.runner import Job, start_job
+from ordertide.streaming.runner import Job, RunningJob, start_job
 from ordertide.streaming.settings import StreamSettings
 
-# In messages of one batch: the least that are worth a file and the task that parses it, the
-# least that are worth a state partition, and the most that one partition should hold.
-_LEAST_PER_FILE = 4_000
-_LEAST_PER_PARTITION = 24_000
-_MOST_PER_PARTITION = 2_000_000
-
-# The heap that is set aside for a message's state in all queries of a job, with room to spare.
-_HEAP_PER_MESSAGE = 4 << 10
-
 # File systems on which a renamed folder appears with all its files at once.
 _ATOMIC_RENAME = {"file", "hdfs", "viewfs"}
 
 
-def replay_settings(
-    spark: SparkSession, batch_size: int, trigger: timedelta | None = None
-) -> StreamSettings:
-    """Default settings with a new output root, and with the state sized to the largest batch."""
-    useful = min(spark.sparkContext.defaultParallelism, ceil(batch_size / _LEAST_PER_PARTITION))
-    return StreamSettings(
-        output_root=new_workspace(spark, "stream"),
-        trigger=trigger,
-        state_partitions=max(1, useful, ceil(batch_size / _MOST_PER_PARTITION)),
-        state_on_disk=batch_size * _HEAP_PER_MESSAGE > local_heap_bytes(spark),
-    )
+def stored_log(data_dir: str) -> FileTopic:
+    """The message log of a data folder as a topic."""
+    return FileTopic(input_path(data_dir, "order_messages"))
 
 
 def replay_backlog(spark: SparkSession, data_dir: str, job: Job) -> str:
     """Run `job` on the whole log in one batch, so nothing is late. Return its output root."""
-    log = FileTopic(input_path(data_dir, "order_messages"))
-    settings = replay_settings(spark, log.read(spark).count())
-    start_job(job, spread_for_parsing(log.read_stream(spark), log.path), settings).wait()
+    settings = StreamSettings(new_workspace(spark, "stream"), trigger=None)
+    start_job(job, stored_log(data_dir).read_stream(spark), settings).wait()
     return settings.output_root
 
 
-def _pack(numbered: DataFrame, folder: StoragePath, per_file: int) -> list[StoragePath]:
-    """Write one folder per delivery, and return the folders in the order of their numbers."""
-    writer = numbered.write.option("maxRecordsPerFile", per_file)
-    writer.partitionBy("delivery").parquet(str(folder))
-    return sorted(folder.glob("delivery=*"), key=lambda path: int(path.name.split("=")[1]))
+def by_hour() -> Column:
+    """Numbers a message's delivery by the hour in which it was sent, counted from the epoch."""
+    return slot("msg_timestamp", HOUR)
+
+
+def split_at(day: date) -> Column:
+    """Puts the messages sent before `day` into delivery 0, and the others into delivery 1."""
+    return (F.col("msg_timestamp") >= midnight(day)).cast("int")
+
+
+class Deliveries:
+    """Messages that wait in `folder` under their `numbers`, and the `topic` that they go to."""
+
+    def __init__(self, numbered: DataFrame, folder: StoragePath):
+        self._spark = numbered.sparkSession
+        self._waiting, self._inbox = folder / "waiting", folder / "inbox"
+        numbered.write.partitionBy("delivery").parquet(str(self._waiting))
+        self._inbox.make_folder()
+        self.numbers = sorted(int(f.name.split("=")[1]) for f in self._waiting.glob("delivery=*"))
+        self.topic = FileTopic(str(self._inbox))
+
+    def halves(self) -> tuple[list[int], list[int]]:
+        """The earlier and the later numbers."""
+        middle = len(self.numbers) // 2
+        return self.numbers[:middle], self.numbers[middle:]
 
+    def _deliver(self, number: int) -> None:
+        if (waiting := self._waiting / f"delivery={number}").exists():
+            waiting.move_to(self._inbox / waiting.name)
 
-def _runs(deliveries: list[StoragePath], restart: bool) -> list[Sequence[StoragePath]]:
-    """The deliveries of each run. An object store gets one per run, so none is seen in part."""
-    if any(path.scheme not in _ATOMIC_RENAME for path in deliveries):
-        return [[path] for path in deliveries]
-    half = len(deliveries) // 2
-    return [deliveries[:half], deliveries[half:]] if restart else [deliveries]
+    def steps(
+        self, job: Job, settings: StreamSettings, numbers: Sequence[int]
+    ) -> Iterator[tuple[int, RunningJob]]:
+        """Start `job`, and yield it with each number once it has fully processed that delivery.
+
+        An object store shows a delivery file by file, so there the job is stopped in between.
+        """
+        runs = [numbers] if self._inbox.scheme in _ATOMIC_RENAME else [[n] for n in numbers]
+        eager = replace(settings, trigger=timedelta(0))
+        for run in runs or [[]]:
+            for first in run[:1]:
+                self._deliver(first)
+            with start_job(job, self.topic.read_stream(self._spark), eager) as running:
+                for number in run:
+                    self._deliver(number)
+                    running.catch_up()
+                    yield number, running
+
+    def feed(self, job: Job, settings: StreamSettings, numbers: Sequence[int]) -> None:
+        """Start `job`, let it process these deliveries one after the other, and stop it."""
+        for _ in self.steps(job, settings, numbers):
+            pass
+
+
+@contextmanager
+def deliveries_of(spark: SparkSession, data_dir: str, delivery: Column) -> Iterator[Deliveries]:
+    """A copy of the stored log for the block, cut by the `delivery` number of each message."""
+    with scratch_folder(spark, "deliveries") as folder:
+        yield Deliveries(read_messages(spark, data_dir).withColumn("delivery", delivery), folder)
 
 
 def replay_deliveries(
@@ -73,24 +101,13 @@ def replay_deliveries(
     With `restart`, the job is stopped half way and started again on its checkpoints. Returns
     the job's output root.
     """
-    numbered = read_messages(spark, data_dir).withColumn("delivery", delivery)
-    largest = numbered.groupBy("delivery").count().agg(F.max("count")).first()[0] or 0
-    settings = replay_settings(spark, largest, trigger=timedelta(0))
-    per_file = max(_LEAST_PER_FILE, ceil(largest / spark.sparkContext.defaultParallelism))
-    with scratch_folder(spark, "deliveries") as scratch:
-        deliveries, inbox = _pack(numbered, scratch / "waiting", per_file), scratch / "inbox"
-        inbox.make_folder()
-        for run in _runs(deliveries, restart):
-            for first in run[:1]:
-                first.move_to(inbox / first.name)
-            with start_job(job, FileTopic(str(inbox)).read_stream(spark), settings) as running:
-                running.catch_up()
-                for later in run[1:]:
-                    later.move_to(inbox / later.name)
-                    running.catch_up()
+    settings = StreamSettings(new_workspace(spark, "stream"))
+    with deliveries_of(spark, data_dir, delivery) as log:
+        for numbers in log.halves() if restart else [log.numbers]:
+            log.feed(job, settings, numbers)
     return settings.output_root
 
 
 def replay_hourly(spark: SparkSession, data_dir: str, job: Job, restart: bool = False) -> str:
     """Run `job` on one delivery per hour in which messages were sent. Return its output root."""
-    return replay_deliveries(spark, data_dir, job, slot("msg_timestamp", HOUR), restart)
+    return replay_deliveries(spark, data_dir, job, by_hour(), restart)

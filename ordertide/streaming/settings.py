@@ -6,24 +6,12 @@ from datetime import timedelta
 from pyspark.sql import SparkSession
 
 from ordertide.model import ALLOWED_DELAY, TRIGGER, WINDOW
-from ordertide.sources.paths import StoragePath
 
 _ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-# On a mounted disk, the default manager starts several processes for each file that it renames,
-# and the file system keeps checksums of its own.
-_MOUNTED_DISK = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing"
-        ".FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
 
@@ -37,8 +25,11 @@ class StreamSettings:
     trigger: the time between batches; None processes what is there and then stops.
     checkpoint_root: by default `checkpoint` in the output root. A table and its checkpoint
         belong together, and neither works with a new partner.
-    state_partitions: by default the session's shuffle partitions. Fixed by the first start.
+    state_partitions: by default the session's shuffle partitions if they are set, and else one
+        per core. Fixed by the first start.
     state_on_disk: keep state in RocksDB rather than on the executors' heaps.
+    files_per_batch: the most files that a batch appends per table and date, however many state
+        partitions there are. By default each task writes its own, which saves a shuffle.
     """
 
     output_root: str
@@ -48,6 +39,7 @@ class StreamSettings:
     checkpoint_root: str | None = None
     state_partitions: int | None = None
     state_on_disk: bool = True
+    files_per_batch: int | None = None
 
     def __post_init__(self) -> None:
         if self.window <= timedelta(0) or self.delay < timedelta(0):
@@ -63,12 +55,11 @@ class StreamSettings:
 
     def session_options(self, spark: SparkSession) -> dict[str, str]:
         """The Spark settings under which the queries start."""
-        # Without this, all events of a busy customer reach one task before sessions are merged.
-        options = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-        if self.state_partitions:
-            options["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        if self.state_on_disk:
-            options |= _ROCKSDB
-        if StoragePath(spark, self.checkpoint("")).scheme == "file":
-            options |= _MOUNTED_DISK
-        return options
+        shuffle = "spark.sql.shuffle.partitions"
+        partitions = self.state_partitions or spark.conf.get(shuffle, None)
+        return {
+            shuffle: str(partitions or spark.sparkContext.defaultParallelism),
+            # Without this, all events of a busy customer reach one task before sessions are merged.
+            "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+            **(_ROCKSDB if self.state_on_disk else {}),
+        }

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from ordertide.session import build_session
+from ordertide.session import LOCAL_DISK_CHECKPOINTS, build_session
 from tests.builders import Feed, write_data_folder
 from tests.odd_tables import odd_tables
 
@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
+            **LOCAL_DISK_CHECKPOINTS,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.extraJavaOptions": _SHORT_RUN_JVM,
             "spark.driver.memory": "4g",

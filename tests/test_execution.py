@@ -12,7 +12,7 @@ from ordertide.operators.decoding import decode
 from ordertide.operators.orders import follow_orders
 from ordertide.operators.timeline import running_sum
 from ordertide.session import side_by_side
-from ordertide.sources.inputs import read_messages, read_payloads
+from ordertide.sources.inputs import read_messages
 
 REPORTS = reports()
 
@@ -77,12 +77,8 @@ def test_a_ranking_drops_losers_before_the_shuffle(spark, shop_data, plan_of):
     assert "row_number(), 10, Partial" in plan
 
 
-def test_spreading_a_small_log_keeps_every_message(spark, large_shop_data):
-    def fingerprint(messages):
-        return messages.agg(F.count("*"), F.bit_xor(F.xxhash64(*messages.columns))).first()
-
-    spread, plain = read_payloads(spark, large_shop_data), read_messages(spark, large_shop_data)
-    assert fingerprint(spread) == fingerprint(plain)
+def test_the_decoder_has_the_same_plan_at_every_size(spark, large_shop_data, plan_of):
+    assert shuffles(plan_of(REPORTS["decode_messages"](spark, large_shop_data))) == 0
 
 
 def test_an_order_with_a_third_of_the_events_is_walked_in_even_slices(spark):
