@@ -5,6 +5,11 @@ from pyspark.sql import functions as F
 
 from ordertide.model import CANCELLED, CREATED, EVENT_TYPES, UPDATED
 
+CENTS_TYPE = "decimal(38,0)"
+_PRICE_TYPE = "decimal(26,0)"
+# Below this value, ten trillion amounts in cents still add up within 38 digits.
+_VAST_VALUE = 1e23
+
 
 def present(*columns: str) -> Column:
     """True where none of the columns is null."""
@@ -49,14 +54,32 @@ def live_value() -> Column:
     return F.when(is_live(), order_value())
 
 
+def excess_cents() -> Column:
+    """An amount that is too vast for `order_cents`, infinite or NaN, as a double; else null."""
+    return F.when(F.abs(order_value()) >= _VAST_VALUE, order_value() * 100)
+
+
 def order_cents() -> Column:
-    """The price in whole cents, halves away from zero, times quantity. Its sums are exact.
+    """The price in whole cents, halves away from zero, times quantity; null if either is null.
 
-    An amount beyond 64 bits is null like a missing one. An error would stop a stream for good.
+    It is a decimal, whose sums are exact and do not overflow. What `excess_cents` holds is 0 here.
     """
-    return F.try_multiply(F.round(F.col("price") * 100).try_cast("bigint"), "quantity")
+    price = F.round(F.col("price") * 100)
+    whole = F.coalesce(price.try_cast("bigint").cast(_PRICE_TYPE), price.try_cast(_PRICE_TYPE))
+    exact = F.when(excess_cents().isNull(), whole * F.col("quantity"))
+    return F.when(present("price", "quantity"), F.coalesce(exact, F.lit(0)).cast(CENTS_TYPE))
 
 
 def worth_cents() -> Column:
     """What an order is worth in this state: 0 when cancelled or without an amount."""
     return F.coalesce(F.when(is_live(), order_cents()), F.lit(0))
+
+
+def has_vast_worth() -> Column:
+    """Whether `worth_cents` lacks an amount that only `excess_cents` can hold."""
+    return F.when(is_live(), excess_cents()).isNotNull()
+
+
+def shown_cents(total: Column | str, vast: Column) -> Column:
+    """A total as a 64-bit integer; null if it does not fit, or if a `vast` amount belongs to it."""
+    return F.when(~vast, (F.col(total) if isinstance(total, str) else total).try_cast("bigint"))

@@ -13,6 +13,9 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # A member whose value no sender can know.
 _SEAL_NAME, _SEAL = "_seal", token_hex(6)
 
+_REPRINTED_NUMBER = r'\A(?:0|-?\d+\.\d+(?:E-?\d+)?|"-?Infinity")\z'
+_UP_TO_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
+
 # Senders write UTC without a zone. All six digits are needed: the time identifies the event.
 _WIRE_TIME = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -49,6 +52,16 @@ def is_well_formed(text: Column) -> Column:
     return parse_fenced(text, {}).isNotNull()
 
 
+def may_be_reprinted(member: Column) -> Column:
+    """Whether a member that was read as text has a form in which the parser prints numbers anew."""
+    return (member < ":") & member.rlike(_REPRINTED_NUMBER)
+
+
+def quote_numbers(text: Column) -> Column:
+    """Well-formed JSON with quotes around every number, which is then read just as written."""
+    return F.regexp_replace(text, _UP_TO_NUMBER, '$1"$2"')
+
+
 def tag_strings(text: Column) -> Column:
     """Put a space after every quote: JSON stays JSON, and every string begins with a space.
 

@@ -1,5 +1,6 @@
 """UTC time arithmetic on epoch microseconds, independent of the session's time zone."""
 
+from collections.abc import Sequence
 from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
@@ -67,6 +68,18 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(slot(instant, DAY).cast("int"))
 
 
+def on_days(instant: str, days: Sequence[int]) -> Column:
+    """Whether `instant` falls on one of the UTC `days`, which are counted from the epoch.
+
+    Unlike Python's dates, such numbers reach every time that a sender can write. The test for
+    their whole range lets Parquet skip row groups.
+    """
+    if not days:
+        return F.lit(False)
+    first, after_last = (slot_start(F.lit(day), DAY) for day in (min(days), max(days) + 1))
+    return F.col(instant).between(first, after_last) & slot(instant, DAY).isin(*days)
+
+
 def utc_hour(instant: Column | str) -> Column:
     """The UTC hour of the day, from 0 to 23."""
     return F.pmod(slot(instant, HOUR), F.lit(24)).cast("int")

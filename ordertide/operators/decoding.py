@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions.events import has_known_type, present
-from ordertide.functions.payloads import is_well_formed, parse_fenced, payload_text, sole_object
+from ordertide.functions.payloads import (
+    is_well_formed,
+    may_be_reprinted,
+    parse_fenced,
+    payload_text,
+    quote_numbers,
+    sole_object,
+)
 from ordertide.functions.times import parse_iso
 from ordertide.model import EVENT_DETAILS, EVENT_FIELD_TYPES, EVENT_FIELDS
 
@@ -39,11 +46,17 @@ def _with_object(rows: DataFrame, payload: str, fields: Sequence[str]) -> DataFr
     )
 
 
-def _typed_members(fields: Sequence[str]) -> dict[str, Column]:
-    members = {name: F.col("_object")[name] for name in fields}
-    if "event_time" in members:
-        members["event_time"] = parse_iso(members["event_time"])
-    return members
+def _typed_member(name: str, payload: str) -> Column:
+    member = F.col("_object")[name]
+    if EVENT_FIELD_TYPES[name] != "string":
+        return parse_iso(member) if name == "event_time" else member
+    # Spark would make one id of 1.5 and 1.50. Only such payloads are parsed once more.
+    quoted = F.from_json(quote_numbers(F.col(payload).cast("string")), f"{name} string")
+    return F.when(may_be_reprinted(member), quoted[name]).otherwise(member)
+
+
+def _typed_members(fields: Sequence[str], payload: str) -> dict[str, Column]:
+    return {name: _typed_member(name, payload) for name in fields}
 
 
 def decode(
@@ -55,7 +68,7 @@ def decode(
     member gives a null for that field alone. Text is never trimmed or folded.
     """
     parsed = _with_object(rows, payload, fields)
-    return computed_once(parsed, **_typed_members(fields)).drop("_object")
+    return computed_once(parsed, **_typed_members(fields, payload)).drop("_object")
 
 
 def inspect(rows: DataFrame, payload: str = "msg_value") -> DataFrame:
@@ -65,7 +78,7 @@ def inspect(rows: DataFrame, payload: str = "msg_value") -> DataFrame:
     unknown_type, or null for a valid event. Where an amount could not be decoded, `written`
     holds both amounts as text; only those few payloads are parsed a second time.
     """
-    members = _typed_members(EVENT_FIELDS)
+    members = _typed_members(EVENT_FIELDS, payload)
     lacks_amount = members["quantity"].isNull() | members["price"].isNull()
     as_text = F.from_json(F.col(payload).cast("string"), "quantity string, price string")
     decoded = computed_once(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions.events import present
-from ordertide.functions.times import DAY, midnight, shift
+from ordertide.functions.times import on_days
 from ordertide.model import EVENT_DETAILS, EVENT_KEY
 
 # As a broadcast hash table, this many times take some 30 MB.
@@ -66,18 +66,15 @@ def possible_copies(
     for a few stragglers, whose times are broadcast as a filter; the dates with the most events,
     which would take the broadcast beyond `most_broadcast` times, pass whole instead.
     """
-    counts = dict(incoming.groupBy("date").count().collect())
-    if not counts:
-        return known.limit(0)
-    dates = sorted(counts, key=counts.get)
-    so_far = accumulate(counts[day] for day in dates)
-    sparse = F.col("date").isin([day for day, rows in zip(dates, so_far) if rows <= most_broadcast])
+    day = F.unix_date("date")
+    counts = dict(incoming.groupBy(day).count().collect())
+    days = sorted(counts, key=counts.get)
+    so_far = accumulate(map(counts.get, days))
+    sparse = day.isin([number for number, rows in zip(days, so_far) if rows <= most_broadcast])
     time = F.unix_micros("event_time")
     stragglers = incoming.where(sparse).select(time.alias("_straggler")).distinct()
-    # The time range lets Parquet skip row groups of a history that is not partitioned by date.
-    in_range = F.col("event_time").between(midnight(min(dates)), shift(midnight(max(dates)), DAY))
     return (
-        known.where(in_range & F.col("date").isin(dates))
+        known.where(on_days("event_time", days) & day.isin(days))
         .join(F.broadcast(stragglers), time == F.col("_straggler"), "left")
         .where(~sparse | present("_straggler"))
         .drop("_straggler")

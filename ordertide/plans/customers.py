@@ -1,18 +1,29 @@
-"""Reports per customer: value at several grains, rankings, cohorts and linked accounts."""
+"""Reports per customer: value at several grains, rankings, cohorts and linked accounts.
+
+Sums of cents are exact and leave no customer out. A total beyond 64 bits is shown as null.
+"""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ordertide.functions.events import is_creation, is_live, order_cents, order_value, present
+from ordertide.functions.events import (
+    excess_cents,
+    is_creation,
+    is_live,
+    order_cents,
+    order_value,
+    present,
+    shown_cents,
+)
 from ordertide.functions.times import HOUR, floor_time, slot, slot_start, utc_date
 from ordertide.model import ARCHIVE_ORDER, VALUE_DETAILS, WINDOW
 from ordertide.operators.components import connected_components
 from ordertide.operators.dedup import first_arrivals
 from ordertide.operators.ranking import top_per_group
 from ordertide.operators.skew import balanced_join
-from ordertide.operators.timeline import range_sliced, running_sum, total
+from ordertide.operators.timeline import range_sliced, running_max, running_sum, total
 from ordertide.operators.windows import with_date
 from ordertide.sources.inputs import read_archive
 from ordertide.sources.workspace import materialize
@@ -43,21 +54,30 @@ def run_customer_value_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_value_rollup(read_archive(spark, data_dir))
 
 
-def _amounts(archive: DataFrame) -> DataFrame:
-    """Live events with a customer and an amount, in `cents` so that sums and ties are exact."""
-    kept = ["customer_id", F.when(is_live(), order_cents()).alias("cents")]
-    return first_arrivals(archive, ARCHIVE_ORDER, kept).where(present("customer_id", "cents"))
+def _totals(archive: DataFrame, *keys: Column | str) -> DataFrame:
+    """Per key, the `cents` and `excess` of the live events with a customer and an amount."""
+    events = first_arrivals(archive, ARCHIVE_ORDER, VALUE_DETAILS)
+    return (
+        events.where(is_live() & present("customer_id", "price", "quantity"))
+        .groupBy(*keys)
+        .agg(
+            F.sum(order_cents()).alias("cents"),
+            F.sum(excess_cents()).alias("excess"),
+            F.count("*").alias("event_count"),
+        )
+    )
+
+
+def _highest_first() -> list[Column | str]:
+    return [-F.zeroifnull("excess") - F.col("cents"), -F.col("cents"), "customer_id"]
 
 
 def top_customers_per_hour(archive: DataFrame, places: int = 10) -> DataFrame:
     """The customers with the highest order value in each hour, ties in text order."""
-    hourly = (
-        _amounts(archive)
-        .groupBy(floor_time("event_time", HOUR).alias("hour_start"), "customer_id")
-        .agg(F.sum("cents").alias("value_cents"), F.count("*").alias("event_count"))
-    )
-    best = top_per_group(hourly, ["hour_start"], [F.desc("value_cents"), "customer_id"], places)
-    return best.select("hour_start", "place", "customer_id", "value_cents", "event_count")
+    hourly = _totals(archive, floor_time("event_time", HOUR).alias("hour_start"), "customer_id")
+    best = top_per_group(hourly, ["hour_start"], _highest_first(), places)
+    value = shown_cents("cents", present("excess")).alias("value_cents")
+    return best.select("hour_start", "place", "customer_id", value, "event_count")
 
 
 def run_top_customers_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,19 +90,18 @@ def running_customer_value(archive: DataFrame, window: timedelta = WINDOW) -> Da
 
     Amounts are summed per window first, so even the busiest customer has one row per window.
     """
-    per_window = (
-        _amounts(archive)
-        .groupBy("customer_id", slot("event_time", window).alias("slot"))
-        .agg(F.sum("cents").alias("window_cents"))
-    )
+    per_window = _totals(archive, "customer_id", slot("event_time", window).alias("slot"))
     by_time = Window.partitionBy("customer_id").orderBy("slot")
-    past_hour = by_time.rangeBetween(min(0, 1 - HOUR // window), 0)
+
+    def over(frame: WindowSpec) -> Column:
+        return shown_cents(F.sum("cents").over(frame), F.count("excess").over(frame) > 0)
+
     return per_window.select(
         "customer_id",
         slot_start(F.col("slot"), window).alias("window_start"),
-        "window_cents",
-        F.sum("window_cents").over(past_hour).alias("trailing_hour_cents"),
-        F.sum("window_cents").over(by_time).alias("running_cents"),
+        shown_cents("cents", present("excess")).alias("window_cents"),
+        over(by_time.rangeBetween(min(0, 1 - HOUR // window), 0)).alias("trailing_hour_cents"),
+        over(by_time).alias("running_cents"),
     )
 
 
@@ -93,16 +112,24 @@ def run_running_customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_value_ranking(archive: DataFrame) -> DataFrame:
     """All customers by falling order value, with the share of all value reached at each place."""
-    values = _amounts(archive).groupBy("customer_id").agg(F.sum("cents").alias("value_cents"))
-    values, ranking = range_sliced(values, [], [-F.col("value_cents"), "customer_id"])
+    values, ranking = range_sliced(_totals(archive, "customer_id"), [], _highest_first())
     ranked = ranking.annotate(
         values,
         place=running_sum(F.lit(1)),
-        cumulative_cents=running_sum("value_cents"),
-        all_cents=total("value_cents"),
+        cents_so_far=running_sum("cents"),
+        excess_so_far=running_sum(F.zeroifnull("excess")),
+        vast_so_far=running_max(present("excess")),
+        all_cents=total("cents"),
+        all_excess=total(F.zeroifnull("excess")),
+    )
+    reached = F.col("cents_so_far") + F.col("excess_so_far")
+    return ranked.select(
+        "customer_id",
+        shown_cents("cents", present("excess")).alias("value_cents"),
+        "place",
+        shown_cents("cents_so_far", F.col("vast_so_far")).alias("cumulative_cents"),
+        F.try_divide(reached, F.col("all_cents") + F.col("all_excess")).alias("cumulative_share"),
     )
-    share = F.try_divide("cumulative_cents", "all_cents").alias("cumulative_share")
-    return ranked.select("customer_id", "value_cents", "place", "cumulative_cents", share)
 
 
 def run_customer_value_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

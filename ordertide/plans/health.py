@@ -1,5 +1,6 @@
 """Checks on written output: whether it can be read, what files it has and what it looks like."""
 
+import re
 from functools import partial, reduce
 
 from py4j.protocol import Py4JJavaError
@@ -13,20 +14,35 @@ from ordertide.session import side_by_side
 from ordertide.sources.dated import DatedTable
 from ordertide.sources.inputs import literal_table
 
+# How Spark names faults of the stored files, as opposed to those of the cluster.
+_DAMAGE = re.compile(
+    "FAILED_READ_FILE|CANNOT_READ_FILE_FOOTER|CANNOT_MERGE_SCHEMAS|UNABLE_TO_INFER_SCHEMA"
+    "|CONFLICTING_(DIRECTORY|PARTITION)|INVALID_PARTITION_VALUE|PARQUET_TYPE"
+)
+
 
 def table_status(table: DatedTable) -> tuple[str, int | None]:
     """Whether a table is missing, unreadable, empty or populated, and its rows if readable.
 
     Every column is read, since a bare count trusts the footers and would miss damaged pages.
+    Parquet with other columns, which Spark reads as nulls, is unreadable too. A failure that is
+    not the table's, such as a lost executor, is raised.
     """
     if not table.path.exists():
         return "missing", None
     try:
         rows = table.read()
-        row_count = rows.agg(F.count("*"), F.max(F.xxhash64(*rows.columns))).first()[0]
-    except (PySparkException, Py4JJavaError):
+        counts = F.count("*"), F.count("window_start"), F.max(F.xxhash64(*rows.columns))
+        row_count, with_window, _ = rows.agg(*counts).first()
+        if not row_count:
+            return "empty", 0
+        stored = table.spark.read.parquet(str(table.path)).columns
+    except (PySparkException, Py4JJavaError) as error:
+        if not _DAMAGE.search(str(error)):
+            raise
         return "unreadable", None
-    return ("populated" if row_count else "empty"), row_count
+    fits = with_window == row_count and set(rows.columns) <= set(stored)
+    return ("populated", row_count) if fits else ("unreadable", None)
 
 
 def verify_outputs(spark: SparkSession, root: str) -> DataFrame:

@@ -1,12 +1,12 @@
 """Incremental loads into stored tables. Each of them can be repeated without harm."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.functions.events import present
-from ordertide.functions.times import DAY, midnight, shift, utc_date
+from ordertide.functions.times import DAY, on_days
 from ordertide.model import (
     ARCHIVE_ORDER,
     DETAILS_SCHEMA,
@@ -93,18 +93,10 @@ def run_append_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read().where(present("msg_offset"))
 
 
-def _on_dates(events: DataFrame, dates: list[date]) -> DataFrame:
-    """The events of the sorted `dates`. The time range lets Parquet skip whole row groups."""
-    if not dates:
-        return events.limit(0)
-    in_range = F.col("event_time").between(midnight(dates[0]), shift(midnight(dates[-1]), DAY))
-    return events.where(in_range & utc_date("event_time").isin(dates))
-
-
 def backfill_customer_value(
     table: DatedTable, archive: DataFrame, spool: DataFrame, window: timedelta = WINDOW
-) -> list[date]:
-    """Fold uploaded lines into the stored customer value; return the dates that they touched.
+) -> list[str]:
+    """Fold uploaded lines into the stored customer value; return the touched dates as text.
 
     Those dates are computed afresh from the archive and the new events rather than added to,
     so `spool` must hold all uploads so far, and a second run leaves the same rows.
@@ -117,9 +109,10 @@ def backfill_customer_value(
         known = possible_copies(_timed(archive, *EVENT_KEY), uploaded)
         with materialized(unseen_events(uploaded, known, SPOOL_ORDER, VALUE_DETAILS)) as new:
             touched = distinct_dates(with_date(new, "event_time"))
-            archived = first_arrivals(_on_dates(archive, touched), ARCHIVE_ORDER, VALUE_DETAILS)
+            affected = archive.where(on_days("event_time", list(touched)))
+            archived = first_arrivals(affected, ARCHIVE_ORDER, VALUE_DETAILS)
             table.replace_dates(sized_by_date(customer_value(archived.unionByName(new), window)))
-    return touched
+    return list(touched.values())
 
 
 def run_backfill_customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,4 +121,4 @@ def run_backfill_customer_value(spark: SparkSession, data_dir: str) -> DataFrame
     table = CUSTOMER_VALUE.under(spark, new_workspace(spark, "outputs"))
     table.append(customer_value(first_arrivals(archive, ARCHIVE_ORDER, VALUE_DETAILS)))
     touched = backfill_customer_value(table, archive, read_spool(spark, data_dir))
-    return table.read().withColumn("rewritten", F.col("date").isin(touched))
+    return table.read().withColumn("rewritten", F.col("date").cast("string").isin(touched))

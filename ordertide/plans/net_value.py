@@ -6,10 +6,18 @@ nothing about a state and are ignored here.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordertide.functions.events import is_cancellation, is_live, live_value, present, worth_cents
+from ordertide.functions.events import (
+    has_vast_worth,
+    is_cancellation,
+    is_live,
+    live_value,
+    present,
+    shown_cents,
+    worth_cents,
+)
 from ordertide.functions.times import floor_time, utc_date
 from ordertide.model import ARCHIVE_ORDER, EVENT_KEY, VALUE_DETAILS, WINDOW
 from ordertide.operators.dedup import first_per_key, newest_per_key
@@ -18,9 +26,6 @@ from ordertide.operators.skew import per_key
 from ordertide.operators.timeline import Timeline, following, previous
 from ordertide.sources.inputs import read_archive
 
-# Values enter and leave the order book in this type, so that they cancel exactly.
-_EXACT_VALUE = "decimal(38, 12)"
-
 
 def net_customer_value(archive: DataFrame) -> DataFrame:
     """Per customer, the live and cancelled orders they hold now and the value of the live ones."""
@@ -46,23 +51,31 @@ def net_value_changes(archive: DataFrame, window: timedelta = WINDOW) -> DataFra
     """A ledger in cents per window and customer.
 
     Each event books its worth, and reverses that of the order's previous event against the
-    customer who held the order until then.
+    customer who held the order until then. A sum beyond 64 bits is shown as null.
     """
 
     def entries(events: DataFrame, timeline: Timeline) -> DataFrame:
-        valued = events.where(present("event_type")).withColumn("worth", worth_cents())
+        worth = F.struct(worth_cents().alias("cents"), has_vast_worth().alias("vast"))
+        valued = events.where(present("event_type")).withColumn("worth", worth)
         steps = timeline.annotate(valued, before=previous("customer_id", "worth"))
-        nothing = F.lit(0).cast("bigint")
-        booking = [F.col("customer_id"), F.col("worth"), nothing]
-        reversal = [F.col("before.customer_id"), nothing, F.col("before.worth")]
-        both = F.stack(F.lit(2), *booking, *reversal).alias("customer_id", "booked", "reversed")
-        return steps.select("event_time", both).where(present("reversed"))
+        booking = [F.col("customer_id"), F.col("worth"), F.lit(1)]
+        reversal = [F.col("before.customer_id"), F.col("before.worth"), F.lit(-1)]
+        both = F.stack(F.lit(2), *booking, *reversal).alias("customer_id", "worth", "sign")
+        return steps.select("event_time", both).where(present("worth"))
+
+    def added(factor: Column) -> Column:
+        vast = F.bool_or(F.col("worth.vast") & (factor != 0))
+        return shown_cents(F.sum(F.col("worth.cents") * factor), vast)
 
+    sign = F.col("sign")
     return (
         follow_orders(archive, ARCHIVE_ORDER, VALUE_DETAILS, entries)
         .groupBy(floor_time("event_time", window).alias("window_start"), "customer_id")
-        .agg(F.sum("booked").alias("booked_cents"), F.sum("reversed").alias("reversed_cents"))
-        .withColumn("net_cents", F.col("booked_cents") - F.col("reversed_cents"))
+        .agg(
+            added((sign > 0).cast("int")).alias("booked_cents"),
+            added((sign < 0).cast("int")).alias("reversed_cents"),
+            added(sign).alias("net_cents"),
+        )
     )
 
 
@@ -75,7 +88,9 @@ def order_book_by_date(archive: DataFrame) -> DataFrame:
     """The live and cancelled orders and the live value at the end of each day with an event.
 
     A state enters the book on its own date and leaves on the date of the order's next event.
-    Only those daily movements are accumulated, so no order is repeated for the days it rests.
+    States are summed per such pair of dates, so no order is repeated for the days it rests. Each
+    day then adds up the pairs that span it. Nothing is subtracted, so a huge value leaves no
+    rounding error behind when it goes.
     """
 
     def stays(events: DataFrame, timeline: Timeline) -> DataFrame:
@@ -89,19 +104,20 @@ def order_book_by_date(archive: DataFrame) -> DataFrame:
         .agg(
             F.count_if(is_live()).alias("live_orders"),
             F.count_if(is_cancellation()).alias("cancelled_orders"),
-            F.coalesce(F.sum(live_value()), F.lit(0.0)).cast(_EXACT_VALUE).alias("live_value"),
+            F.sum(live_value()).alias("live_value"),
         )
     )
-    entering = [F.col("date"), *(F.col(name) for name in figures)]
-    leaving = [F.col("until"), *(-F.col(name) for name in figures)]
-    movements = spans.select(F.stack(F.lit(2), *entering, *leaving).alias("date", *figures))
-    # This window runs over one row per calendar day.
-    to_date = Window.orderBy("date")
+    # These windows run over one or two rows per calendar day.
+    onwards = Window.orderBy("date").rowsBetween(0, Window.unboundedFollowing)
+    dates = spans.select("date").distinct().withColumn("days", F.collect_list("date").over(onwards))
+    closings = dates.select("date", F.explode("days").alias("until"), F.lit(True).alias("closing"))
+    staying = Window.partitionBy("date").orderBy(F.desc_nulls_first("until"), F.desc("closing"))
     return (
-        movements.where(present("date"))
-        .groupBy("date")
-        .agg(*(F.sum(F.sum(name)).over(to_date).alias(name) for name in figures))
-        .withColumn("live_value", F.col("live_value").cast("double"))
+        spans.unionByName(closings, allowMissingColumns=True)
+        .withColumns({name: F.sum(name).over(staying) for name in figures})
+        .where("closing")
+        .groupBy(F.col("until").alias("date"))
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in figures))
     )
 
 

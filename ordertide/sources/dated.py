@@ -12,9 +12,10 @@ _DAY_FOLDERS = "date=*"
 _READY = "_READY"
 
 
-def distinct_dates(rows: DataFrame) -> list[date]:
-    """The values of the `date` column. The calendar bounds their number, not the data."""
-    return sorted(row.date for row in rows.select("date").distinct().collect())
+def distinct_dates(rows: DataFrame) -> dict[int, str]:
+    """Each `date` as text under its day since the epoch. The calendar bounds their number."""
+    dates = rows.select(F.unix_date("date"), F.col("date").cast("string"))
+    return dict(sorted(dates.distinct().collect()))
 
 
 def sized_by_date(rows: DataFrame) -> DataFrame:

@@ -18,15 +18,15 @@ from ordertide.streaming.order_job import order_tables
 from ordertide.streaming.replay import replay_backlog
 from ordertide.streaming.settings import StreamSettings
 
-# Spark numbers the stateful operators of a query from its sink towards its source.
-_OPEN_WINDOWS, _WAITING_EVENTS = 0, 1
 
-
-def _state(spark: SparkSession, checkpoint: str, operator: int) -> DataFrame:
-    """The keys of an aggregation after the last committed batch, with what is `held` for each."""
-    state = spark.read.load(checkpoint, format="statestore", operatorId=operator)
-    first_value = state.schema["value"].dataType.names[0]
-    return state.select("key.*", F.col("value")[first_value].alias("held"))
+def _state(spark: SparkSession, checkpoint: str, key: str) -> DataFrame:
+    """The groups of the aggregation by `key` after the last batch, with what is `held` for each."""
+    for (operator,) in spark.read.load(checkpoint, "state-metadata").select("operatorId").collect():
+        state = spark.read.load(checkpoint, format="statestore", operatorId=operator)
+        if key in state.schema["key"].dataType.names:
+            [held] = set(state.schema["value"].dataType.names) - {"extremumOrdering"}
+            return state.select("key.*", F.col("value")[held].alias("held"))
+    raise ValueError(f"{checkpoint} holds no state by {key}")
 
 
 def unwritten_rows(spark: SparkSession, settings: StreamSettings, output: Output) -> DataFrame:
@@ -34,8 +34,8 @@ def unwritten_rows(spark: SparkSession, settings: StreamSettings, output: Output
     checkpoint = settings.checkpoint(output.folder)
     if not StoragePath(spark, checkpoint).glob("commits/[0-9]*"):
         return literal_table(spark, [], output.schema)
-    waiting = _state(spark, checkpoint, _WAITING_EVENTS).select(*EVENT_KEY, "held.*")
-    begun = _state(spark, checkpoint, _OPEN_WINDOWS)
+    waiting = _state(spark, checkpoint, "event_time").select(*EVENT_KEY, "held.*")
+    begun = _state(spark, checkpoint, "window")
     if output is LATEST_ORDERS:
         events = waiting.unionByName(begun.select("order_id", "held.*"))
         return output.compute(events, settings.window)

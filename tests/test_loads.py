@@ -89,10 +89,10 @@ def test_a_backfill_rewrites_only_dates_with_new_events(spark, tmp_path):
     lines = [("upload", n, at("12:00"), payload(row).decode()) for n, row in enumerate(uploaded)]
     for _ in range(2):
         dates = loads.backfill_customer_value(table, archive, table_of(spark, lines, SPOOL_SCHEMA))
-        assert dates == [date(2024, 1, 2), date(2041, 1, 1)]
+        assert dates == ["2024-01-02", "2041-01-01"]
         assert_rows(
             table.read().select("date", "total_order_value"),
-            [(date(2024, 1, 1), 20.0), (dates[0], 40.0), (dates[1], 20.0)],
+            [(date(2024, 1, 1), 20.0), (date(2024, 1, 2), 40.0), (date(2041, 1, 1), 20.0)],
         )
     [(untouched, _)] = before.items() & data_files(table.path).items()
     assert untouched.startswith("date=2024-01-01/")
