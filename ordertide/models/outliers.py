@@ -18,7 +18,7 @@ from ordertide.operators.skew import balanced_join
 from ordertide.operators.timeline import range_sliced, running_sum
 from ordertide.plans.products import is_off_price, usual_prices
 from ordertide.sources.inputs import read_archive
-from ordertide.sources.workspace import materialize, materialized
+from ordertide.sources.workspace import frees_its_steps, materialize, materialized
 
 HABITS = ("burst", "change", "cancel", "price")
 
@@ -79,6 +79,7 @@ def learn_norms(habits: DataFrame, most_weight: float) -> dict[str, Norm]:
     return {name: norm(name) for name in HABITS}
 
 
+@frees_its_steps
 def unusual_customers(archive: DataFrame, most_weight: float = 50) -> DataFrame:
     """All customers, most unusual first, with a score per habit and the strongest habit.
 

@@ -18,7 +18,7 @@ from ordertide.operators.skew import balanced_join
 from ordertide.operators.timeline import Timeline, previous, range_sliced, running_sum, total
 from ordertide.plans.products import purchases
 from ordertide.sources.inputs import read_archive
-from ordertide.sources.workspace import materialize, new_workspace, store
+from ordertide.sources.workspace import frees_its_steps, materialize
 
 
 @dataclass(frozen=True)
@@ -62,6 +62,7 @@ def _rules(
     return materialize(balanced_join(rules, shares, ["suggested"]).drop("count", "buyers"))
 
 
+@frees_its_steps
 def recommend_products(
     archive: DataFrame, learn_before: date, places: int = 10, needed: Evidence = Evidence()
 ) -> DataFrame:
@@ -103,5 +104,4 @@ def run_recommend_products(
     spark: SparkSession, data_dir: str, learn_before: date = date(2025, 3, 7)
 ) -> DataFrame:
     """Write ten recommendations for each of the archive's earlier customers to a table."""
-    recommendations = recommend_products(read_archive(spark, data_dir), learn_before)
-    return store(recommendations, new_workspace(spark, "recommendations"))
+    return recommend_products(read_archive(spark, data_dir), learn_before)

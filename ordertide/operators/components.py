@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.operators.skew import find_hot_keys, salted_join
-from ordertide.sources.workspace import materialize
+from ordertide.sources.workspace import frees_its_steps, materialize
 
 
 def _both_ways(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -35,6 +35,7 @@ def _contract(edges: DataFrame, targets: DataFrame, hubs: Column | None) -> Data
     return _both_ways(salted_join(turned.distinct(), targets, ["node"], hubs), "component", "other")
 
 
+@frees_its_steps
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """Each `node` that is linked to another, with one node of its `component` as the label."""
     edges = _both_ways(links, left, right)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.operators.skew import balanced_join
-from ordertide.sources.workspace import materialize
+from ordertide.sources.workspace import frees_its_steps, materialize
 
 
 def _project(baskets: DataFrame) -> DataFrame:
@@ -29,6 +29,7 @@ def _project(baskets: DataFrame) -> DataFrame:
     return materialize(extensible.groupBy("prefix", "rest").agg(F.sum("weight").alias("weight")))
 
 
+@frees_its_steps
 def frequent_sets(contents: DataFrame, least_baskets: int, max_size: int) -> DataFrame:
     """The sorted `items` and `basket_count` of each set of two to `max_size` that is frequent.
 

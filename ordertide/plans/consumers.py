@@ -9,7 +9,7 @@ from ordertide.functions.events import present
 from ordertide.functions.times import MINUTE, shift, slot
 from ordertide.model import POSITION, POSITION_SCHEMA
 from ordertide.operators.decoding import decode
-from ordertide.operators.skew import balanced_join
+from ordertide.operators.skew import find_hot_keys, salted_join
 from ordertide.operators.timeline import Timeline, running_max
 from ordertide.sources.commits import CommitTable
 from ordertide.sources.inputs import COMMIT_SCHEMA, read_commits, read_messages
@@ -19,6 +19,9 @@ DELIVERED_SCHEMA = (
     f"group_id string, topic string, {POSITION_SCHEMA}, order_id string, event_type string"
 )
 
+_START = -(2**63)
+_MOST_BOUNDS = 64
+
 
 def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
     """For each commit, where its partition ended at that moment and how far the group trailed.
@@ -69,13 +72,33 @@ def read_positions(commits: DataFrame, messages: DataFrame) -> DataFrame:
     return positions.select("group_id", "msg_partition", "last.*")
 
 
+def _unread_by_any(positions: DataFrame) -> Column:
+    """A filter that the scan can skip by: the least position of each partition.
+
+    A topic with very many partitions shares each bound among those with similar positions.
+    """
+    least = positions.groupBy("msg_partition").agg(F.min(F.coalesce("next_offset", F.lit(_START))))
+    ordered = sorted((offset, partition) for partition, offset in least.collect())
+    size = len(ordered) // _MOST_BOUNDS + 1
+    unread = F.lit(False)
+    for first in range(0, len(ordered), size):
+        offsets, partitions = zip(*ordered[first : first + size])
+        unread |= F.col("msg_partition").isin(*partitions) & (F.col("msg_offset") >= offsets[0])
+    return unread
+
+
 def unread_messages(messages: DataFrame, positions: DataFrame) -> DataFrame:
-    """One row per group and message at or past the group's position."""
-    log = messages.select("topic", *POSITION, "msg_value")
-    offered = balanced_join(log, positions, ["msg_partition"])
-    unread = offered.where(F.col("msg_offset") >= F.coalesce("next_offset", "msg_offset"))
+    """One row per group and message at or past the group's position.
+
+    What all groups have read is not scanned, and the rest is parsed once for all of them.
+    """
     fields = ("order_id", "event_type")
-    return decode(unread, fields).select("group_id", "topic", *POSITION, *fields)
+    log = messages.where(_unread_by_any(positions))
+    decoded = decode(log, fields).select("topic", *POSITION, *fields)
+    busy = find_hot_keys(log, ["msg_partition"])
+    offered = salted_join(decoded, positions, ["msg_partition"], busy)
+    unread = offered.where(F.col("msg_offset") >= F.coalesce("next_offset", "msg_offset"))
+    return unread.select("group_id", "topic", *POSITION, *fields)
 
 
 def _advanced(positions: DataFrame, delivered: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from ordertide.operators.skew import balanced_join
 from ordertide.operators.timeline import range_sliced, running_max, running_sum, total
 from ordertide.operators.windows import with_date
 from ordertide.sources.inputs import read_archive
-from ordertide.sources.workspace import materialize
+from ordertide.sources.workspace import frees_its_steps, materialize
 
 # The grains of the roll-up, in the order of Spark's grouping id.
 _GRAINS = ["date_customer", "date", "customer", "all"]
@@ -162,6 +162,7 @@ def run_customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_cohorts(read_archive(spark, data_dir))
 
 
+@frees_its_steps
 def linked_customers(archive: DataFrame) -> DataFrame:
     """Each customer's group: all accounts connected to it by orders that changed hands.
 
@@ -178,7 +179,7 @@ def linked_customers(archive: DataFrame) -> DataFrame:
         .drop("greatest")
     )
     links = balanced_join(holdings, shared_orders, ["order_id"])
-    members = materialize(connected_components(links, "customer_id", "least"))
+    members = connected_components(links, "customer_id", "least")
     groups = members.groupBy("component").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )

@@ -19,11 +19,8 @@ from ordertide.model import (
 from ordertide.operators.decoding import decode
 from ordertide.operators.dedup import first_per_key
 from ordertide.operators.skew import find_hot_keys, salted_join
-from ordertide.operators.timeline import Timeline, previous
 from ordertide.sources.inputs import read_acks, read_messages
-from ordertide.sources.workspace import materialize
-
-_OFFSETS_PER_SLICE = 4096
+from ordertide.sources.workspace import frees_its_steps, materialize
 
 
 def _with_first_content(copies: DataFrame) -> DataFrame:
@@ -43,6 +40,7 @@ def _with_first_content(copies: DataFrame) -> DataFrame:
     return in_one_task.where(~hot).unionByName(salted_join(flood, firsts, EVENT_KEY, hot))
 
 
+@frees_its_steps
 def duplicate_report(messages: DataFrame) -> DataFrame:
     """Per hour and partition, how many messages are untimed, first, resent or conflicting.
 
@@ -83,23 +81,44 @@ def run_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_report(read_messages(spark, data_dir))
 
 
-def offset_gaps(messages: DataFrame) -> DataFrame:
-    """The runs of offsets that are absent between two messages of a partition."""
-    log = Timeline(
-        ["msg_partition"], ["msg_offset"], floor_div(F.col("msg_offset"), _OFFSETS_PER_SLICE)
-    )
-    neighbours = log.annotate(
-        messages.select(*LOG_ORDER), lower=previous("msg_offset", "msg_timestamp")
-    )
-    offset, lower = F.col("msg_offset"), F.col("lower.msg_offset")
-    return neighbours.where(offset - lower > 1).select(
+def _gaps_between(runs: DataFrame, *keys: str) -> DataFrame:
+    """The holes between neighbouring runs of messages, each given by its `first` and `last`."""
+    lower = F.lag("last").over(Window.partitionBy(*keys).orderBy("first.msg_offset"))
+    below, above = F.col("lower.msg_offset"), F.col("first.msg_offset")
+    apart = runs.withColumn("lower", lower).where(above - below > 1)
+    return apart.select(
         "msg_partition",
-        (lower + 1).alias("first_missing"),
-        (offset - 1).alias("last_missing"),
-        (offset - lower - 1).alias("missing_count"),
+        (below + 1).alias("first_missing"),
+        (above - 1).alias("last_missing"),
+        (above - below - 1).alias("missing_count"),
         F.col("lower.msg_timestamp").alias("time_before"),
-        F.col("msg_timestamp").alias("time_after"),
+        F.col("first.msg_timestamp").alias("time_after"),
+    )
+
+
+def offset_gaps(messages: DataFrame, slice_offsets: int = 4096) -> DataFrame:
+    """The runs of offsets that are absent between two messages of a partition.
+
+    Each slice of offsets is reduced to its ends and its count before the shuffle. Only slices
+    with fewer messages than offsets are opened, since a log holds no position twice.
+    """
+
+    def end(offset: Column, sent: Column) -> Column:
+        return F.struct(offset.alias("msg_offset"), sent.alias("msg_timestamp"))
+
+    offset, sent = F.col("msg_offset"), F.col("msg_timestamp")
+    piece = ["msg_partition", "slice"]
+    log = messages.select(*LOG_ORDER, floor_div(offset, slice_offsets).alias("slice"))
+    slices = materialize(
+        log.groupBy(*piece).agg(
+            end(F.min(offset), F.min_by(sent, offset)).alias("first"),
+            end(F.max(offset), F.max_by(sent, offset)).alias("last"),
+            (F.max(offset) - F.min(offset) >= F.count("*")).alias("has_holes"),
+        )
     )
+    opened = log.join(slices.where("has_holes").select(*piece), piece, "left_semi")
+    singles = opened.withColumns({"first": end(offset, sent), "last": end(offset, sent)})
+    return _gaps_between(slices, "msg_partition").union(_gaps_between(singles, *piece))
 
 
 def run_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from ordertide.operators.bloom import BloomTable
 from ordertide.operators.decoding import decode
 from ordertide.operators.dedup import first_arrivals
 from ordertide.sources.inputs import read_archive, read_messages
-from ordertide.sources.workspace import materialize, new_workspace, store
+from ordertide.sources.workspace import frees_its_steps, materialize, new_workspace, store
 
 _RANK_ACCURACY = 10_000
 
@@ -94,6 +94,7 @@ def run_approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_hot_keys(read_archive(spark, data_dir))
 
 
+@frees_its_steps
 def screen_replays(summary: BloomTable, messages: DataFrame) -> DataFrame:
     """Mark the messages that may repeat a summarized event. No true replay goes unmarked."""
     identified = decode(messages, EVENT_KEY).where(present(*EVENT_KEY))

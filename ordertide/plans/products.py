@@ -13,7 +13,7 @@ from ordertide.operators.dedup import first_arrivals
 from ordertide.operators.itemsets import frequent_sets
 from ordertide.operators.quantiles import Distribution
 from ordertide.sources.inputs import read_archive
-from ordertide.sources.workspace import materialize
+from ordertide.sources.workspace import frees_its_steps, materialize
 
 
 def product_daily_summary(archive: DataFrame) -> DataFrame:
@@ -57,6 +57,7 @@ def purchases(archive: DataFrame) -> DataFrame:
     return events.where(is_creation() & present("customer_id", "product_id"))
 
 
+@frees_its_steps
 def frequent_product_sets(
     archive: DataFrame,
     min_support: Fraction = Fraction(1, 1000),

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordertide.functions.events import has_known_type, is_cancellation, live_value, present
-from ordertide.functions.times import MINUTE, SECOND, micros, micros_between, utc_date
+from ordertide.functions.times import MINUTE, SECOND, floor_div, micros, micros_between, utc_date
 from ordertide.model import (
     ALLOWED_DELAY,
     ARCHIVE_ORDER,
@@ -20,13 +20,15 @@ from ordertide.model import (
     USUAL_QUANTITY,
 )
 from ordertide.operators.dedup import first_arrivals
-from ordertide.operators.quantiles import Distribution
-from ordertide.operators.skew import per_key
-from ordertide.operators.timeline import range_sliced, running_max
+from ordertide.operators.skew import per_key, shuffle_width
+from ordertide.operators.timeline import Timeline, running_max
 from ordertide.sources.inputs import read_archive
 
 CANDIDATE_DELAY_MINUTES = (1, 2, 5, 10, 30, 60)
 
+_PERCENTS = [50, 95, 99]
+_SLICES_PER_TASK = 16
+
 
 def conflicting_duplicates(archive: DataFrame) -> DataFrame:
     """The events whose copies disagree, and in which fields. Keeping one discards the others."""
@@ -110,31 +112,58 @@ def run_archive_quality_by_date(spark: SparkSession, data_dir: str) -> DataFrame
     return archive_quality_by_date(read_archive(spark, data_dir))
 
 
+def _percentile_seconds(seconds: DataFrame) -> DataFrame:
+    """Per date and `percent`, the `second` that holds the percentile, and its `rank` within."""
+    day, events = Window.partitionBy("date"), F.col("event_count")
+    placed = seconds.withColumns(
+        {
+            "below": F.sum(events).over(day.orderBy("second")) - events,
+            "all": F.sum(events).over(day),
+        }
+    ).withColumn("percent", F.explode(F.lit(_PERCENTS)))
+    rank = floor_div(F.col("all") * F.col("percent") + 99, 100) - F.col("below")
+    holding = placed.where(rank.between(1, events))
+    return holding.select("date", "second", "percent", rank.alias("rank"))
+
+
 def event_delay_profile(archive: DataFrame, slow: timedelta = ALLOWED_DELAY) -> DataFrame:
     """Per day of arrival, the exact distribution of the microseconds that events took to arrive.
 
-    Early events come from clocks that run ahead; slow ones took longer than `slow`.
+    Early events come from clocks that run ahead; slow ones took longer than `slow`. Delays are
+    counted per second first. Only the three seconds of a day that hold a percentile are ranked,
+    and the calendar bounds that list, so it is broadcast.
     """
-    delay, events = F.col("delay"), F.col("count")
-    tally = (
+    delay = F.col("delay")
+    delays = (
         first_arrivals(archive, ARCHIVE_ORDER, ["received_at"])
-        .groupBy(
+        .select(
             utc_date("received_at").alias("date"),
             micros_between("event_time", "received_at").alias("delay"),
         )
-        .count()
+        .withColumn("second", floor_div(delay, micros(SECOND)))
+    )
+    seconds = delays.groupBy("date", "second").agg(
+        F.count("*").alias("event_count"),
+        F.count_if(delay < 0).alias("early_count"),
+        F.count_if(delay > micros(slow)).alias("slow_count"),
+        F.min(delay).alias("min_us"),
+        F.max(delay).alias("max_us"),
+    )
+    ascending = Window.partitionBy("date", "percent").orderBy("delay")
+    reaching = (
+        delays.join(F.broadcast(_percentile_seconds(seconds)), ["date", "second"])
+        .groupBy("date", "percent", "rank", "delay")
+        .agg(F.sum(F.count("*")).over(ascending).alias("so_far"))
+        .where(F.col("so_far") >= F.col("rank"))
     )
-    delays = Distribution(["date"], "delay", "count", bucket_width=micros(SECOND))
     return (
-        delays.rank(tally)
+        seconds.unionByName(reaching, allowMissingColumns=True)
         .groupBy("date")
         .agg(
-            F.sum(events).alias("event_count"),
-            F.sum(F.when(delay < 0, events).otherwise(0)).alias("early_count"),
-            F.sum(F.when(delay > micros(slow), events).otherwise(0)).alias("slow_count"),
-            F.min(delay).alias("min_us"),
-            *(delays.percentile(percent).alias(f"p{percent}_us") for percent in (50, 95, 99)),
-            F.max(delay).alias("max_us"),
+            *(F.sum(name).alias(name) for name in ("event_count", "early_count", "slow_count")),
+            F.min("min_us").alias("min_us"),
+            *(F.min(F.when(F.col("percent") == n, delay)).alias(f"p{n}_us") for n in _PERCENTS),
+            F.max("max_us").alias("max_us"),
         )
     )
 
@@ -180,11 +209,13 @@ def watermark_delay_tradeoff(
     """What each allowed delay would lose at worst: if the watermark moved after every event.
 
     One pass in order of arrival finds how far each event trails the newest before it, and all
-    delays are judged from that.
+    delays are judged from that. The pass is cut into a fixed number of slices per shuffle task.
     """
     kept = ["arrival_id", live_value().alias("value"), is_cancellation().alias("cancels")]
     events = first_arrivals(archive, ARCHIVE_ORDER, kept).drop("order_id")
-    events, arrivals = range_sliced(events, [], ARCHIVE_ORDER)
+    first, last = archive.agg(F.min("arrival_id"), F.max("arrival_id")).fillna(0).first()
+    width = (last - first) // (_SLICES_PER_TASK * shuffle_width(archive.sparkSession)) + 1
+    arrivals = Timeline([], ARCHIVE_ORDER, F.call_function("div", "arrival_id", F.lit(width)))
     traced = arrivals.annotate(events, newest=running_max("event_time"))
 
     def losses(minutes: int) -> Column:

@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
+from functools import wraps
 
 from pyspark import SparkFiles, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 Keep = Callable[[DataFrame], DataFrame]
 
+_KEEP_STEP: ContextVar[Keep | None] = ContextVar("keep_step", default=None)
+
 
 def shared_folder(spark: SparkSession) -> StoragePath:
     """The folder that the cluster names for checkpoints.
@@ -27,15 +31,20 @@ def shared_folder(spark: SparkSession) -> StoragePath:
     return StoragePath(spark, folder or f"file:{SparkFiles.getRootDirectory()}")
 
 
+def own_folder(spark: SparkSession, label: str) -> OwnFolder:
+    """An unused folder in the shared one, which its maker may clean up."""
+    return OwnFolder(shared_folder(spark), f"{label}-")
+
+
 def new_workspace(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder for the tables of one run."""
-    return str(OwnFolder(shared_folder(spark), f"{label}-"))
+    return str(own_folder(spark, label))
 
 
 @contextmanager
 def scratch_folder(spark: SparkSession, label: str) -> Iterator[StoragePath]:
     """A folder for files that are not needed after the block, and are deleted then."""
-    folder = OwnFolder(shared_folder(spark), f"{label}-")
+    folder = own_folder(spark, label)
     try:
         yield folder
     finally:
@@ -50,9 +59,24 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage, in a way that survives lost executors."""
+    if keep := _KEEP_STEP.get():
+        return keep(rows)
     return store(rows, new_workspace(rows.sparkSession, "step"))
 
 
+def frees_its_steps(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make `job` store its result, and then delete all that it materialized on the way."""
+
+    @wraps(job)
+    def run(*args, **options) -> DataFrame:
+        with scratch_tables() as keep:
+            inside = copy_context()
+            inside.run(_KEEP_STEP.set, keep)
+            return materialize(inside.run(job, *args, **options))
+
+    return run
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """`materialize` for rows that are only read within the block."""

@@ -28,7 +28,7 @@ from ordertide.plans.intake import rejected
 from ordertide.plans.outputs import CUSTOMER_VALUE
 from ordertide.sources.commits import CommitTable
 from ordertide.sources.inputs import read_messages
-from ordertide.sources.workspace import cached, materialize
+from ordertide.sources.workspace import cached, frees_its_steps, materialize
 from ordertide.streaming.clock import EventClock
 from ordertide.streaming.events import watermarked
 from ordertide.streaming.order_job import order_tables
@@ -99,6 +99,7 @@ def run_stream_guarded_customer_value(spark: SparkSession, data_dir: str) -> Dat
     return CUSTOMER_VALUE.under(spark, root).read()
 
 
+@frees_its_steps
 def reconcile_with_batch(
     streamed: DataFrame,
     messages: DataFrame,
