@@ -24,16 +24,12 @@ _PAIRS_AT_ONCE = 1 << 16
 _SHINGLES_AT_ONCE = 1 << 20
 _CELL_BYTES = 8 << 20
 _CELL_PAIRS = 1 << 19
+_BLOCKS_PER_LIST = 32
 
 
-def _sorted_tiles(members: DataFrame, tile: Column, party: Column, component: str) -> DataFrame:
-    """Members by tile. Within a tile, only those of different parties are to be compared."""
-    rows = members.select(
-        tile.alias("tile"),
-        party.alias("party"),
-        F.col(component).alias("component"),
-        *("node", "sketch", "n_shingles", "n_bytes"),
-    )
+def _sorted_tiles(members: DataFrame, **columns: Column) -> DataFrame:
+    """Members by `tile`, in which only those of another `party` and `component` are compared."""
+    rows = members.withColumns(columns).select(*columns, "node", "sketch", "n_shingles", "n_bytes")
     return rows.repartition("tile").sortWithinPartitions("tile", "party")
 
 
@@ -78,7 +74,8 @@ def likely_candidates(members: DataFrame, similarity: Similarity, block_rows: in
             yield pa.record_batch(own | offers).filter(nearest != none)
 
     block = F.pmod(F.xxhash64("bucket", "node"), F.ceil(F.col("n_members") / block_rows))
-    tiles = _sorted_tiles(members, F.xxhash64("bucket", block), F.col("node"), "node")
+    node = F.col("node")
+    tiles = _sorted_tiles(members, tile=F.xxhash64("bucket", block), party=node, component=node)
     offers = tiles.mapInArrow(
         propose, "node bigint, n_bytes bigint, distance bigint, nearest bigint, lowest bigint"
     )
@@ -98,7 +95,7 @@ def remaining_candidates(
 
     def list_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tiles in whole_tiles(batches):
-            nodes, own = tiles["node"].to_numpy(), tiles.select(["node", "n_bytes"])
+            nodes, own = tiles["node"].to_numpy(), tiles.select(["node", "n_bytes", "stripe"])
             is_partner = np.zeros(len(nodes), bool)
             for left, right, _ in _close_pairs(tiles, similarity):
                 rows, counts = np.unique(left, return_counts=True)
@@ -119,8 +116,19 @@ def remaining_candidates(
     party = F.when(F.col("low") == F.col("high"), F.col("component")).otherwise(
         F.col("second").cast("bigint")
     )
-    tiles = _sorted_tiles(tiled, F.xxhash64("bucket", "low", "high"), party, "component")
-    return tiles.mapInArrow(list_partners, "node bigint, n_bytes bigint, partners array<bigint>")
+    tiles = _sorted_tiles(
+        tiled,
+        tile=F.xxhash64("bucket", "low", "high"),
+        party=party,
+        component=F.col("component"),
+        stripe=F.floor(F.col("high") / _BLOCKS_PER_LIST),
+    )
+    listed = tiles.mapInArrow(
+        list_partners, "node bigint, n_bytes bigint, stripe bigint, partners array<bigint>"
+    )
+    # Near copies share many buckets. Their lists are merged, in stripes that bound the length.
+    merged = F.array_distinct(F.flatten(F.collect_list("partners")))
+    return listed.groupBy("node", "n_bytes", "stripe").agg(merged.alias("partners")).drop("stripe")
 
 
 def _confirm_cell(cell: pa.Table, similarity: Similarity) -> pa.Table:
