@@ -1,6 +1,6 @@
 """Byte-level BPE encoding and decoding in Spark's higher-order functions.
 
-A word starts as an array of single bytes. A fold then merges the adjacent pair whose
+A word starts as one part per byte. A fold then merges the adjacent pair of parts whose
 concatenation has the lowest rank in a literal map, until no pair has one. The ranks of the parts
 that are left are the token ids, and decoding concatenates the binary piece of each id.
 
@@ -31,6 +31,8 @@ TABLE_WORDS = 400_000
 
 _RANK_BUCKETS = 1 << 14
 _SHORT_WORD_BYTES = 64
+_RANK_UNIT = 1 << 32
+_UNRANKED = 1 << 62
 
 Rank = Callable[[Column], Column]
 
@@ -87,77 +89,89 @@ def _literal(values: list, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(values, separators=(",", ":"))), kind)
 
 
-def _state(parts: Column, pair_ranks: Column) -> Column:
-    """The parts of a word, and for each the rank of it and its successor together."""
-    return F.struct(parts.alias("parts"), pair_ranks.alias("ranks"))
+def _start(part: Column) -> Column:
+    return part.bitwiseAND(_RANK_UNIT - 1).cast("int")
 
 
-def _pair(parts: Column, i: Column) -> Column:
-    return F.concat(parts[i], F.get(parts, i + 1))
+@dataclass(frozen=True)
+class _Fold:
+    """The merges of one binary `word`.
 
+    The state is one number per part, and a last one for the end of the word. Its low bits say
+    where the part starts, and its high bits how the part ranks together with the next. So the
+    least number is the pair to merge, and the leftmost one of its rank.
+    """
 
-def _ranked(parts: Column, rank: Rank) -> Column:
-    return let(parts, lambda p: _state(p, F.transform(p, lambda _, i: rank(_pair(p, i)))))
+    word: Column
+    rank: Rank
 
+    def _rank_of(self, start: Column, end: Column) -> Column:
+        return let(F.substring(self.word, start, end - start), self.rank)
 
-def _merge_first(state: Column, best: Column, rank: Rank) -> Column:
-    """Merge the leftmost pair of the best rank. Only the two pairs beside it are looked up."""
-    parts, ranks = state["parts"], state["ranks"]
+    def _part(self, start: Column, pair_end: Column) -> Column:
+        return F.coalesce(self._rank_of(start, pair_end) * _RANK_UNIT, F.lit(_UNRANKED)) + start
 
-    def merge_at(at: Column) -> Column:
-        def part(i: Column) -> Column:
-            return F.when(i < at, parts[i]).when(i > at, parts[i + 1]).otherwise(_pair(parts, i))
+    def _merge_one(self, parts: Column, best: Column) -> Column:
+        """Merge the best pair. Only the two pairs that it changes are looked up."""
 
-        def with_pair_ranks(merged: Column) -> Column:
-            def pair_rank(_: Column, i: Column) -> Column:
-                untouched = F.when(i < at - 1, ranks[i]).when(i > at, ranks[i + 1])
-                return untouched.otherwise(rank(_pair(merged, i)))
+        def merge(second: Column, previous: Column) -> Column:
+            def renewed(part: Column) -> Column:
+                merged = self._part(_start(part), _start(F.get(parts, second + 2)))
+                before = self._part(_start(part), _start(parts[second + 1]))
+                return F.when(part == best, merged).when(part == previous, before).otherwise(part)
 
-            return _state(merged, F.transform(merged, pair_rank))
+            return F.transform(F.array_remove(parts, parts[second]), renewed)
 
-        shorter = F.slice(parts, 1, F.size(parts) - 1)
-        return let(F.transform(shorter, lambda _, i: part(i)), with_pair_ranks)
+        place = F.array_position(parts, best).cast("int")
+        return let(place, lambda i: let(F.get(parts, i - 2), lambda previous: merge(i, previous)))
 
-    return let(F.array_position(ranks, best).cast("int") - 1, merge_at)
+    def _merge_all(self, parts: Column, best: Column) -> Column:
+        """Merge all pairs of the best rank from left to right, so a long word takes few steps.
 
+        That equals merging them one by one, since a token never ranks below one it is made of.
+        """
 
-def _merge_all(state: Column, best: Column, rank: Rank) -> Column:
-    """Merge all pairs of the best rank from left to right, so a long word takes few steps.
+        def remaining(marks: Column) -> Column:
+            return F.filter(parts, lambda _, i: F.substring(marks, i + 1, F.lit(1)) != b"x")
 
-    That equals merging them one by one, since a token never ranks below one that it is made of.
-    """
-    parts = state["parts"]
+        def renewed(kept: Column) -> Column:
+            return F.transform(kept, lambda p, i: self._part(_start(p), _start(F.get(kept, i + 2))))
 
-    def merge_marked(marks: Column) -> Column:
-        def part(own: Column, i: Column) -> Column:
-            mark = F.substring(marks, i + 1, F.lit(1))
-            return F.when(mark == b".", own).when(mark == b"(", _pair(parts, i))
+        firsts = F.transform(parts, lambda p: F.when(p.bitwiseXOR(best) < _RANK_UNIT, "m"))
+        marks = F.regexp_replace(F.array_join(firsts, "", "."), "m.", "mx").cast("binary")
+        return let(let(marks, remaining), renewed)
 
-        return F.array_compact(F.transform(parts, part))
+    def _step(self, parts: Column, _: Column) -> Column:
+        """One merge. Once there is none left, a leading null makes the remaining steps free."""
 
-    starts = let(best, lambda b: F.transform(state["ranks"], lambda r: F.when(r == b, "m")))
-    marks = F.regexp_replace(F.array_join(starts, "", "."), "m.", "()").cast("binary")
-    return _ranked(let(marks, merge_marked), rank)
+        def merge(best: Column) -> Column:
+            return (
+                F.when(best >= _UNRANKED, F.array_prepend(parts, F.lit(None).cast("bigint")))
+                .when(F.size(parts) <= _SHORT_WORD_BYTES, self._merge_one(parts, best))
+                .otherwise(self._merge_all(parts, best))
+            )
 
+        return F.when(parts[0].isNull(), parts).otherwise(let(F.array_min(parts), merge))
 
-def fold_merges(word: Column, rank: Rank) -> Column:
-    """The token ids of a binary word that is not empty."""
+    def _ids(self, done: Column) -> Column:
+        places = F.sequence(F.lit(1), F.size(done) - 2)
+        return F.transform(places, lambda i: self._rank_of(_start(done[i]), _start(done[i + 1])))
+
+    def ids(self) -> Column:
+        """The token ids of the word, which must not be empty."""
+        size, whole = F.length(self.word), self.rank(self.word)
 
-    def step(state: Column, _: Column) -> Column:
-        best = F.array_min(state["ranks"])
-        return (
-            F.when(best.isNull(), _state(state["parts"], F.lit(None)))
-            .when(F.size(state["parts"]) <= _SHORT_WORD_BYTES, _merge_first(state, best, rank))
-            .otherwise(_merge_all(state, best, rank))
-        )
+        def fold(starts: Column) -> Column:
+            single_bytes = F.transform(starts, lambda at: self._part(at, F.when(at < size, at + 2)))
+            return F.aggregate(starts, single_bytes, self._step, self._ids)
 
-    def fold(single_bytes: Column) -> Column:
-        start = _ranked(single_bytes, rank)
-        return F.aggregate(single_bytes, start, step, lambda end: F.transform(end["parts"], rank))
+        folded = let(F.sequence(F.lit(1), size + 1), fold)
+        return F.when(whole.isNull(), folded).otherwise(F.array(whole))
 
-    places = F.array_repeat(F.lit(0), F.length(word))
-    single_bytes = F.transform(places, lambda _, i: F.substring(word, i + 1, F.lit(1)))
-    return F.when(rank(word).isNull(), let(single_bytes, fold)).otherwise(F.array(rank(word)))
+
+def fold_merges(word: Column, rank: Rank) -> Column:
+    """The token ids of a word that is not empty."""
+    return let(word.cast("binary"), lambda raw: _Fold(raw, rank).ids())
 
 
 def _word_table(docs: DataFrame, vocabulary: Vocabulary, most_words: int) -> DataFrame:
@@ -174,7 +188,7 @@ def _word_table(docs: DataFrame, vocabulary: Vocabulary, most_words: int) -> Dat
         least, size = level, size + n_words
 
     buckets = size // 2 + 1
-    ids = vocabulary.with_ranks(lambda rank: fold_merges(F.col("word").cast("binary"), rank))
+    ids = vocabulary.with_ranks(lambda rank: fold_merges(F.col("word"), rank))
     entries = repeated.where(step >= least).select(
         F.pmod(F.hash("word"), buckets).alias("id"), F.struct("word", ids).alias("entry")
     )
@@ -197,7 +211,7 @@ def encode_documents(
     def encode(table: Column, rank: Rank) -> Column:
         def word_ids(word: Column) -> Column:
             known = table[F.pmod(F.hash(word), F.size(table))][word]
-            return F.coalesce(known, let(word.cast("binary"), lambda raw: fold_merges(raw, rank)))
+            return F.coalesce(known, fold_merges(word, rank))
 
         return F.flatten(F.transform(vocabulary.words("text"), word_ids))
 

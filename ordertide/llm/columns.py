@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with `value` computed once, however often the body or its loops use it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    """`body(value)` with `value` computed once, however often the body or its loops use it.
+
+    It is a fold over nothing, which starts from the value and finishes with the body.
+    """
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def or_empty(text: Column | str) -> Column:

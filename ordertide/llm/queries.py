@@ -115,7 +115,7 @@ def run_byte_bpe(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_documents(read_table(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
         F.size(ids).cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(F.btrim(F.to_json(ids), F.lit("[]")), 256).alias("ids_sha256"),
         F.sha2(vocabulary.decode(ids), 256).alias("decoded_sha256"),
     )
 
