@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.llm.byte_bpe import encode_documents
+from ordertide.llm.columns import or_empty
 from ordertide.llm.decontamination import drop_contaminated
 from ordertide.llm.near_dedup import drop_near_duplicates
 from ordertide.llm.odd_sketch import Similarity
@@ -54,7 +55,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        (vocabulary.decode("token_ids") == F.col("text").cast("binary")).alias("round_trips"),
+        (vocabulary.decode("token_ids") == or_empty("text").cast("binary")).alias("round_trips"),
     )
 
 

@@ -12,16 +12,20 @@ words is folded where it occurs, which is cheaper than shuffling the corpus by w
 from __future__ import annotations
 
 import json
+import unicodedata
 import zlib
 from base64 import b64decode, b64encode
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
+from itertools import groupby
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.llm.columns import let, or_empty
+from ordertide.session import temporary_options
 from ordertide.sources.workspace import materialize
 
 # Contractions, letters, numbers, other signs and white space, as byte-level vocabularies expect.
@@ -33,6 +37,8 @@ _RANK_BUCKETS = 1 << 14
 _SHORT_WORD_BYTES = 64
 _RANK_UNIT = 1 << 32
 _UNRANKED = 1 << 62
+# Off by default for fear of subqueries that use a lambda's variables. The word table uses none.
+_SUBQUERY_IN_FOLD = "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions"
 
 Rank = Callable[[Column], Column]
 
@@ -55,8 +61,21 @@ class Vocabulary:
         return cls({b64decode(token): int(rank) for token, rank in lines}, pattern)
 
     def words(self, text: Column | str) -> Column:
-        """The matches of the split pattern, which together make up the text."""
-        return F.regexp_extract_all(or_empty(text), F.lit(f"(?U){self.pattern}"), 0)
+        """The matches of the split pattern, which together make up the text.
+
+        The JVM may know an older Unicode version than Python. The rare texts with characters that
+        it deems unassigned are split by a slower pattern that spells the newer ones out.
+        """
+        spelled_out = self.pattern
+        for category in "LN":
+            known = rf"\p{{{category}}}"
+            newer = rf"[\p{{Cn}}&&[{_code_point_ranges(category)}]]"
+            spelled_out = spelled_out.replace(known, f"[{known}{newer}]")
+        plain, careful = (
+            F.regexp_extract_all(or_empty(text), F.lit(f"(?U){pattern}"), 0)
+            for pattern in (self.pattern, spelled_out)
+        )
+        return F.when(F.rlike(text, F.lit(r"\p{Cn}")), careful).otherwise(plain)
 
     def with_ranks(self, body: Callable[[Rank], Column]) -> Column:
         """`body(rank)`, where `rank(bytes)` looks a token up and is null for any other bytes.
@@ -84,6 +103,15 @@ class Vocabulary:
         return F.array_join(parts, "").cast("binary")
 
 
+@cache
+def _code_point_ranges(category: str) -> str:
+    """The inside of a character class with all code points of a major Unicode category."""
+    planes = range(0x40000)
+    runs = groupby(planes, lambda code: unicodedata.category(chr(code)).startswith(category))
+    members = (list(run) for inside, run in runs if inside)
+    return "".join(rf"\x{{{run[0]:X}}}-\x{{{run[-1]:X}}}" for run in members)
+
+
 def _literal(values: list, kind: str) -> Column:
     """A large constant, handed over as one text that Spark folds into a literal while planning."""
     return F.from_json(F.lit(json.dumps(values, separators=(",", ":"))), kind)
@@ -201,7 +229,7 @@ def _word_table(docs: DataFrame, vocabulary: Vocabulary, most_words: int) -> Dat
 def encode_documents(
     docs: DataFrame, vocabulary: Vocabulary, table_words: int = TABLE_WORDS
 ) -> DataFrame:
-    """Per row of `docs`: doc_id, text and its `token_ids`. A null text is empty and has none.
+    """Per row of `docs`: doc_id, text and its `token_ids`, none for a null or empty text.
 
     There are no special tokens, and of equally ranked pairs the leftmost merges first. At most
     `table_words` words of up to 64 bytes are folded ahead, some 60 bytes each in every task.
@@ -215,7 +243,7 @@ def encode_documents(
 
         return F.flatten(F.transform(vocabulary.words("text"), word_ids))
 
-    table = materialize(_word_table(docs, vocabulary, table_words))
-    ids = let(F.col("table"), lambda known: vocabulary.with_ranks(lambda r: encode(known, r)))
-    with_table = docs.select("doc_id", "text", table.scalar().alias("table"))
-    return with_table.select("doc_id", or_empty("text").alias("text"), ids.alias("token_ids"))
+    table = materialize(_word_table(docs, vocabulary, table_words)).scalar()
+    ids = let(table, lambda known: vocabulary.with_ranks(lambda rank: encode(known, rank)))
+    with temporary_options(docs.sparkSession, {_SUBQUERY_IN_FOLD: "true"}):
+        return docs.select("doc_id", "text", ids.alias("token_ids"))
