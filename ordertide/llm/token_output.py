@@ -6,10 +6,10 @@ manifest, which Spark commits, says which files count. A lost executor or a spec
 thus leave a stray file, but never a wrong or partial data set.
 """
 
+import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
-from pathlib import Path
 from uuid import uuid4
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from ordertide.llm.batches import (
     cut_by_weight,
@@ -35,8 +35,8 @@ from ordertide.sources.paths import StoragePath
 
 _MANIFEST = "manifest"
 _MANIFEST_SCHEMA = "shard bigint, file string, n_documents bigint, n_tokens bigint"
-_REMEMBERED_WORDS = 500_000
-_WORDS_PER_CALL = 2048
+_REMEMBERED_BYTES = 6 << 20
+_WORDS_PER_CALL = 512
 _IDS_PER_BATCH = 1 << 20
 
 
@@ -44,7 +44,7 @@ _IDS_PER_BATCH = 1 << 20
 class Encoding:
     """How texts become ids: a file of the tokenizers library, and the id that ends a document.
 
-    Set `by_word` for a tokenizer that drops white space and never looks across it. Each task
+    Set `by_word` for a tokenizer that drops white space and never looks across it. Each worker
     then encodes a word once instead of at every occurrence, which gives the same ids faster.
     """
 
@@ -56,40 +56,49 @@ class Encoding:
 class _TextEncoder:
     """Encodes texts as a whole."""
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+    def __init__(self, tokenizer: Tokenizer):
+        # A task has one core, so the library's own threads would only compete with other tasks.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._tokenizer = tokenizer
+
+    def _encode(self, text: str) -> np.ndarray:
+        [coded] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(coded.ids, np.uint32)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The number of ids of each text, and all ids."""
-        encode = self._tokenizer.encode
-        ids = [encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
-        return np.fromiter(map(len, ids), np.int64), np.fromiter(chain(*ids), np.uint32)
+        ids = [self._encode(text) for text in texts.to_pylist()]
+        return np.fromiter(map(len, ids), np.int64), np.concatenate(ids)
 
 
 class _WordEncoder(_TextEncoder):
-    """Encodes texts word by word, and remembers a bounded number of words."""
+    """Encodes texts word by word, and remembers the first few megabytes of distinct words."""
 
-    def __init__(self, definition: str):
-        super().__init__(definition)
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__(tokenizer)
+        # Many words go into one call. A token of its own for the space shows where each ends.
+        tokenizer.add_tokens([AddedToken(" ", normalized=False)])
+        self._space = tokenizer.token_to_id(" ")
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.uint32()))
 
     def _encode_words(self, words: pa.Array) -> Iterator[pa.ListArray]:
         for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words.slice(first, _WORDS_PER_CALL).to_pylist()
-            coded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            sizes = np.bincount(np.array(coded.word_ids, np.int64), minlength=len(some))
-            yield list_column(np.array(coded.ids, np.uint32), sizes)
+            some = words.slice(first, _WORDS_PER_CALL).to_numpy(zero_copy_only=False)
+            ids = self._encode(" ".join(some) + " ")
+            ends = np.flatnonzero(ids == self._space)
+            yield list_column(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words, occurrences, rows = distinct_words(pc.split_pattern(texts.cast(pa.string()), " "))
-        new = words.filter(pc.invert(pc.is_in(words, self._words)))
-        known = pa.concat_arrays([self._words, new])
-        known_ids = pa.concat_arrays([self._ids, *self._encode_words(new)])
-        self._words, self._ids = known[:_REMEMBERED_WORDS], known_ids[:_REMEMBERED_WORDS]
-        ids = known_ids.take(pc.index_in(words, known)).take(occurrences)
+        words, occurrences, rows = distinct_words(pc.ascii_split_whitespace(texts.cast(pa.string())))
+        known = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
+        new = slice(len(self._words), None)
+        known_ids = pa.concat_arrays([self._ids, *self._encode_words(known.dictionary[new])])
+        room = np.cumsum(pc.binary_length(known.dictionary)).searchsorted(_REMEMBERED_BYTES)
+        self._words, self._ids = known.dictionary[:room], known_ids[:room]
+        ids = known_ids.take(known.indices[new]).take(occurrences)
         sizes = np.bincount(rows, ids.value_lengths().to_numpy(), len(texts))
         return sizes.astype(np.int64), ids.flatten().to_numpy()
 
@@ -109,22 +118,25 @@ def write_token_files(
         raise FileExistsError(folder)
     root.make_folder()
     uri = root.uri
-    definition = spark.sparkContext.broadcast(Path(encoding.tokenizer_path).read_text("utf-8"))
-    vocabulary = Tokenizer.from_str(definition.value).get_vocab()
-    bits = bits_for(max(encoding.end_id, *vocabulary.values()) + 1)
+    tokenizer = Tokenizer.from_file(encoding.tokenizer_path)
+    bits = bits_for(max(encoding.end_id, *tokenizer.get_vocab().values()) + 1)
+    shared = spark.sparkContext.broadcast({"tokenizer": tokenizer})
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = text_slices(batches, "text")
         if (first := next(slices, None)) is None:
             return
-        encode = (_WordEncoder if encoding.by_word else _TextEncoder)(definition.value)
+        # A worker keeps a broadcast value from task to task, and with it the words it has seen.
+        if "encoder" not in shared.value:
+            kind = _WordEncoder if encoding.by_word else _TextEncoder
+            shared.value["encoder"] = kind(shared.value["tokenizer"])
         shard = TaskContext.get().partitionId()
         name = f"shard-{shard:06d}-{uuid4().hex}.tokens"
         system, path = FileSystem.from_uri(f"{uri}/{name}")
         with system.open_output_stream(path) as file:
             writer = PackedWriter(file, bits, block_ids)
             for batch in chain([first], slices):
-                sizes, ids = encode(batch["text"])
+                sizes, ids = shared.value["encoder"](batch["text"])
                 ended = np.insert(ids, offsets_of(sizes)[1:], encoding.end_id)
                 writer.add(batch["doc_id"].to_pylist(), sizes + 1, ended)
             n_documents, n_tokens = writer.finish()
