@@ -98,7 +98,7 @@ def _contaminated(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFra
 def _with_hits(rows: DataFrame, hits: DataFrame) -> DataFrame:
     row_bytes = 2 * NARROW_ROW_BYTES + 4 * F.size("hit_words") + 8 * F.size("items")
     joined = rows.join(broadcast_if_small(hits, row_bytes), "key", "left")
-    return joined.withColumns({name: F.coalesce(name, F.array()) for name in ("hit_words", "items")})
+    return joined.withColumns({name: F.coalesce(name, F.array()) for name in hits.columns[1:]})
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:

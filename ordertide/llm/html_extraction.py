@@ -115,9 +115,9 @@ def _aligned_layouts(parsed: DataFrame, keep: Keep) -> DataFrame:
     references = keep(layouts.groupBy("host").agg(usual.alias("reference")))
     row_bytes = NARROW_ROW_BYTES + F.octet_length("host") + F.octet_length("reference")
     paths = F.udf(_slot_paths, "array<string>", useArrow=True)("layout", "reference")
-    aligned = lookup_join(layouts, references, ["host"], row_bytes=row_bytes).withColumn("paths", paths)
+    paired = lookup_join(layouts, references, ["host"], row_bytes=row_bytes)
     slots = F.transform("paths", lambda path: F.xxhash64("host", path))
-    return aligned.select("layout_id", slots.alias("slots"))
+    return paired.withColumn("paths", paths).select("layout_id", slots.alias("slots"))
 
 
 def _slot_kinds(parsed: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -154,8 +154,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         per_layout = lookup_join(nodes, unwanted, ["slot"]).groupBy("layout_id")
         dropped = materialize(per_layout.agg(F.collect_list("node").alias("dropped")))
 
+    texts = parsed.select("page", "layout_id", "certain", "blocks")
     row_bytes = NARROW_ROW_BYTES + 4 * F.size("dropped")
-    wrapped = lookup_join(parsed.drop("layout", "filled"), dropped, ["layout_id"], "left", row_bytes)
+    wrapped = lookup_join(texts, dropped, ["layout_id"], "left", row_bytes)
     gone = wrapped.withColumn("gone", F.array_except(F.coalesce("dropped", F.array()), "certain"))
     content = F.filter("blocks", lambda block: ~F.array_contains("gone", block["node"]))
     return gone.select("page.*", F.array_join(content["text"], " ").alias("text"))

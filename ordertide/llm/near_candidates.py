@@ -165,7 +165,8 @@ def _confirm_cell(cell: pa.Table, similarity: Similarity) -> pa.Table:
 def _grid_lanes(candidates: DataFrame) -> int:
     """The side of the smallest grid whose cells have a bounded number of pairs and of bytes."""
     per_node = candidates.groupBy("node", "n_bytes").agg(F.sum(F.size("partners")).alias("pairs"))
-    totals = F.sum("pairs"), F.sum("n_bytes"), F.sum(F.col("pairs") * F.col("n_bytes").cast("double"))
+    size = F.col("n_bytes").cast("double")
+    totals = F.sum("pairs"), F.sum(size), F.sum(F.col("pairs") * size)
     pairs, text_bytes, paired_bytes = (total or 0 for total in per_node.agg(*totals).first())
     # A cell holds neither more than the texts of two lanes, nor more than two texts per pair.
     for_bytes = min(2 * text_bytes / _CELL_BYTES, sqrt(2 * paired_bytes / _CELL_BYTES))

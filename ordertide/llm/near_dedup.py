@@ -56,9 +56,8 @@ def _signatures(docs: DataFrame, similarity: Similarity) -> DataFrame:
             )
 
     text = or_empty("text")
-    texts = docs.select(
-        row_key().alias("key"), F.octet_length(text).cast("bigint").alias("n_bytes"), text.alias("text")
-    )
+    n_bytes = F.octet_length(text).cast("bigint")
+    texts = docs.select(row_key().alias("key"), n_bytes.alias("n_bytes"), text.alias("text"))
     made = "n_shingles bigint, fingerprint binary, bands array<bigint>, sketch array<bigint>"
     return texts.mapInArrow(sign, f"{texts.drop('text').schema.toDDL()}, {made}")
 
@@ -97,7 +96,9 @@ def _texts_of(members: DataFrame, nodes: DataFrame, docs: DataFrame, keep: Keep)
     return texts.join(broadcast_if_small(wanted), "key").drop("key").dropDuplicates(["node"])
 
 
-def _grouped_rows(docs: DataFrame, similarity: Similarity, block_rows: int, keep: Keep) -> DataFrame:
+def _grouped_rows(
+    docs: DataFrame, similarity: Similarity, block_rows: int, keep: Keep
+) -> DataFrame:
     """Per row of `docs`: its `key`, n_shingles, and the key of the `first` row of its group."""
     signatures = keep(_signatures(docs, similarity))
     nodes = keep(_distinct_sets(signatures))
@@ -112,9 +113,10 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity, block_rows: int, keep
 
     sets = nodes.select("node", "fingerprint", "first_id", "copies")
     alone = (F.col("copies") == 1) & (F.col("component_id") == F.col("first_id"))
-    moved = with_smallest_ids(sets, labels, keep).where(~alone).select("fingerprint", "component_id")
+    grouped = with_smallest_ids(sets, labels, keep).where(~alone)
+    names = keep(grouped.select("fingerprint", "component_id"))
     rows = signatures.select("key", "n_shingles", "fingerprint")
-    named = lookup_join(rows, keep(moved), ["fingerprint"], "left", 2 * NARROW_ROW_BYTES)
+    named = lookup_join(rows, names, ["fingerprint"], "left", 2 * NARROW_ROW_BYTES)
     return named.select("key", "n_shingles", F.coalesce("component_id.key", "key").alias("first"))
 
 

@@ -52,7 +52,7 @@ class PiiModel:
         Base spans always stay. Another is left out if it lies within one that is selected. Null
         and empty texts have none.
         """
-        thresholds = F.create_map(*(F.lit(x) for kind in KINDS for x in (kind, self.threshold(kind))))
+        thresholds = F.map_from_arrays(F.lit([*KINDS]), F.lit([*map(self.threshold, KINDS)]))
 
         def selected(candidate: Column) -> Column:
             margin = _margin(self.trees, candidate_features(candidate))
@@ -72,7 +72,7 @@ def _reach(spans: Column) -> Column:
 
 def _outermost(candidates: Column) -> Column:
     def widest_first(c: Column) -> Column:
-        span = F.struct(*(c[name].alias(name) for name in ("start", "generator", "end", "kind", "base")))
+        span = c.dropFields("valid", "value", "before", "after")
         return F.struct(c["start"], -c["end"], ~c["base"], span.alias("span"))
 
     def uncovered(spans: Column, reach: Column) -> Column:
@@ -83,7 +83,7 @@ def _outermost(candidates: Column) -> Column:
 
 
 def _tree_sql(lines: Iterator[str]) -> str:
-    """SQL for a tree that Spark prints as `If (feature 3 <= 0.5)`, `Else (...)` and `Predict: 1`."""
+    """SQL for a tree that Spark prints as `If (feature 3 <= 0.5)`, `Else` and `Predict: 1`."""
     words = next(lines).strip(" )").split()
     if words[0] == "Predict:":
         return f"{words[1]}D"
@@ -128,11 +128,12 @@ def fit_pii_model(
         sql = trees_as_sql(fitted)
         scored = rows.where(held_out).select("label", _margin(sql, F.col("x")).alias("features"))
         calibration = IsotonicRegression().fit(scored)
-    return PiiModel(sql, tuple(calibration.boundaries.tolist()), tuple(calibration.predictions.tolist()))
+    margins, probabilities = calibration.boundaries.tolist(), calibration.predictions.tolist()
+    return PiiModel(sql, tuple(margins), tuple(probabilities))
 
 
 def redact(text: Column | str, spans: Column) -> Column:
-    """The text with `<KIND>` in place of each span. Overlapping spans share the first one's mark."""
+    """The text with `<KIND>` in place of each span. Overlapping spans share one mark."""
 
     def assemble(found: Column, reach: Column, wide: Column) -> Column:
         # In UTF-32 a code point is found by its position; in UTF-8 only by a search from the start.
@@ -157,5 +158,5 @@ def redact(text: Column | str, spans: Column) -> Column:
 
 
 def redact_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
-    """All rows of `docs` with their personal data redacted. Clean and null texts stay as they are."""
+    """All rows of `docs` with their personal data redacted. Clean and null texts are unchanged."""
     return with_text(docs, redact("text", model.spans("text")))

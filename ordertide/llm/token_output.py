@@ -35,6 +35,7 @@ from ordertide.sources.paths import StoragePath
 
 _MANIFEST = "manifest"
 _MANIFEST_SCHEMA = "shard bigint, file string, n_documents bigint, n_tokens bigint"
+_DOCUMENT_SCHEMA = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 _REMEMBERED_BYTES = 6 << 20
 _WORDS_PER_CALL = 512
 _IDS_PER_BATCH = 1 << 20
@@ -92,7 +93,8 @@ class _WordEncoder(_TextEncoder):
             yield list_column(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words, occurrences, rows = distinct_words(pc.ascii_split_whitespace(texts.cast(pa.string())))
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        words, occurrences, rows = distinct_words(split)
         known = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
         new = slice(len(self._words), None)
         known_ids = pa.concat_arrays([self._ids, *self._encode_words(known.dictionary[new])])
@@ -171,7 +173,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 yield from _documents(PackedReader(file), shard["start"])
 
     shards = token_shards(spark, folder).repartition(shuffle_width(spark), "shard")
-    return shards.mapInArrow(read_shards, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+    return shards.mapInArrow(read_shards, _DOCUMENT_SCHEMA)
 
 
 def _documents(reader: PackedReader, shard_start: int) -> Iterator[pa.RecordBatch]:

@@ -23,7 +23,13 @@ from pyspark.ml.linalg import Matrices, SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.llm.batches import distinct_words, expand_ranges, list_column, offsets_of, text_slices
+from ordertide.llm.batches import (
+    distinct_words,
+    expand_ranges,
+    list_column,
+    offsets_of,
+    text_slices,
+)
 from ordertide.llm.columns import let, or_empty
 from ordertide.llm.joins import broadcast_if_small
 from ordertide.sources.workspace import Keep, scratch_tables
@@ -150,7 +156,9 @@ def _telling_terms(examples: DataFrame, toxic_share: float, most: int) -> dict[s
             for terms, row, term, density in _term_densities(batch["text"], padding=200):
                 toxic = labels[row]
                 amounts = {"toxic": density * toxic, "clean": density * (1 - toxic), "texts": toxic}
-                sums = {k: np.bincount(term, v, len(terms)).astype(float) for k, v in amounts.items()}
+                sums = {
+                    k: np.bincount(term, v, len(terms)).astype(float) for k, v in amounts.items()
+                }
                 yield pa.record_batch({"term": terms} | sums)
 
     tallies = examples.mapInArrow(tally, "term string, toxic double, clean double, texts double")
@@ -205,7 +213,9 @@ def _features(pairs: DataFrame, scales: dict[str, float]) -> DataFrame:
     return listed.select("label", "weight", vector("at", "values").alias("features"))
 
 
-def _training_rows(examples: DataFrame, n_examples: int, training: Training, keep: Keep) -> DataFrame:
+def _training_rows(
+    examples: DataFrame, n_examples: int, training: Training, keep: Keep
+) -> DataFrame:
     """The examples, and the counterfactual pairs under both labels, weighted as in the loss."""
     pairs = keep(counterfactual_pairs(examples, training.identity_terms))
     weighted = pairs.withColumn("weight", F.lit(training.pairing / max(2 * pairs.count(), 1)))
@@ -217,7 +227,9 @@ def _training_rows(examples: DataFrame, n_examples: int, training: Training, kee
     return examples.withColumns(plain).unionByName(paired)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, training: Training = Training()
+) -> ToxicityModel:
     """Learn from the texts of those `docs` that have a `toxic` label of 0 or 1.
 
     Null labels are ignored, and a document labelled both ways counts as toxic. If no term goes

@@ -29,7 +29,7 @@ def table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Documents from (doc_id, text) or (doc_id, text, source)."""
-    full = [(i, text, None, next(iter(rest), None), text and len(text) or 0) for i, text, *rest in rows]
+    full = [(i, text, None, next(iter(rest), None), len(text or "")) for i, text, *rest in rows]
     return table(spark, full, DOCUMENTS)
 
 
@@ -40,7 +40,9 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 def sample_rows(data_dir: str, name: str, *columns: str) -> list[tuple]:
     """Some columns of a sample table."""
-    return list(zip(*pq.read_table(f"{data_dir}/{name}.parquet").select(columns).to_pydict().values()))
+    return list(
+        zip(*pq.read_table(f"{data_dir}/{name}.parquet").select(columns).to_pydict().values())
+    )
 
 
 def prose(random: Random, words: int, vocabulary: int = 5000) -> str:

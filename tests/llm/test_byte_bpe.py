@@ -22,8 +22,9 @@ def encoder_of(vocabulary):
 
 def hostile_texts():
     random = Random(0)
-    parts = [*"aab  \n\t'.1", "'s", "'LL", "\r\n", "\u00a0", "\u0085", "\x1c", "\u2028", "\x00", "é"]
-    parts += ["e\u0301", "世界", "😀", "ß", "٣", "½", "Привет", "<|endoftext|>", "\ufeff", "\U0001e4d0"]
+    parts = [*"aab  \n\t'.1", "'s", "'LL", "\r\n", "\u00a0", "\u0085", "\x1c", "\u2028", "\x00"]
+    parts += ["e\u0301", "世界", "😀", "ß", "٣", "½", "Привет", "<|endoftext|>"]
+    parts += ["é", "\ufeff", "\U0001e4d0"]
     texts = ["".join(random.choices(parts, k=random.randrange(50))) for _ in range(500)]
     texts += [sign * length for sign in "a.世 " for length in (2, 3, 7, 63, 64, 65, 66, 301)]
     texts += [None, "", "ab" * 20_000, "".join(random.choices("etaoinsh", k=3000))]
@@ -36,7 +37,9 @@ def hostile_texts():
 def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, ranks, table_words):
     vocabulary = Vocabulary.from_file(tokenizer_file(ranks))
     rows = [*enumerate(hostile_texts()), (1, "again"), (1, "again"), (None, "no id")]
-    encoded = encode_documents(with_clashing_columns(documents(spark, rows)), vocabulary, table_words)
+    encoded = encode_documents(
+        with_clashing_columns(documents(spark, rows)), vocabulary, table_words
+    )
     encode = encoder_of(vocabulary)
     assert_rows(
         encoded.select("doc_id", vocabulary.decode("token_ids").alias("bytes"), "token_ids"),

@@ -12,7 +12,9 @@ from tests.llm.corpus import documents, prose, table, with_clashing_columns
 def write_folder(spark, folder, docs, labels=(), benchmark=()):
     with_clashing_columns(documents(spark, docs)).write.parquet(f"{folder}/documents.parquet")
     table(spark, labels, "doc_id bigint, toxic int").write.parquet(f"{folder}/labels.parquet")
-    table(spark, benchmark, "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
+    table(spark, benchmark, "item_id bigint, text string").write.parquet(
+        f"{folder}/benchmark.parquet"
+    )
     return str(folder)
 
 

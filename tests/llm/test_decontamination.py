@@ -39,7 +39,9 @@ def searched(rows, items):
 def test_hits_in_odd_tables_with_the_benchmark_whole_or_in_shares(spark, tmp_path, broadcast_bytes):
     random = Random(0)
     items = [(n, prose(random, 20, vocabulary=2)) for n in range(12)]
-    items += [(20, QUESTION), (20, QUESTION), (21, "Élan_Vital"), (22, "?!"), (23, None), (None, "zz")]
+    items += [
+        (20, QUESTION), (20, QUESTION), (21, "Élan_Vital"), (22, "?!"), (23, None), (None, "zz")
+    ]
     texts = [prose(random, random.randrange(40), vocabulary=2) for _ in range(100)]
     texts += [None, "", "...", QUESTION.upper(), "ÉLAN, VITAL", "élan vital", "a zz", "Élan"]
     texts += [QUESTION.rpartition(" a ")[0], f"{QUESTION} filler " * 10_000]
@@ -65,7 +67,9 @@ def test_documents_or_spans_are_removed_and_clean_rows_stay(spark):
 
 def test_empty_tables(spark):
     assert contamination(documents(spark, []), table(spark, [(1, QUESTION)], ITEMS)).count() == 0
-    assert_rows(contamination(documents(spark, [(1, "a b")]), table(spark, [], ITEMS)), [(1, 2, [], [])])
+    assert_rows(
+        contamination(documents(spark, [(1, "a b")]), table(spark, [], ITEMS)), [(1, 2, [], [])]
+    )
 
 
 def test_the_sample_documents(spark, shop_data):

@@ -37,7 +37,9 @@ def unlabelled_site(random, host, count):
 
 
 def test_the_template_is_learnt_from_the_pages_of_each_host(spark):
-    pages = [*unlabelled_site(Random(0), "a.example", 30), *unlabelled_site(Random(1), "b.example", 9)]
+    pages = [
+        *unlabelled_site(Random(0), "a.example", 30), *unlabelled_site(Random(1), "b.example", 9)
+    ]
     alone = ("c.example", "<div>All rights reserved</div>", "All rights reserved")
     assert_extracts(spark, [*pages, alone])
 
@@ -67,7 +69,7 @@ def test_odd_pages(spark):
         None: "",
         "": "",
         "just  text\n": "just text",
-        "<p>a &amp;lt; b&#x21; &copy; un<b>break</b>able<br>next</p>": "a &lt; b! © unbreakable next",
+        "<p>a &amp;lt; b&#x21; &copy; un<b>break</b>able<br>c</p>": "a &lt; b! © unbreakable c",
         "<p title='a>b'>1 < 2<!-- no --></p></div><P>cut <a hre": "1 < 2 cut",
         "<p>shown<![if x]><!-- never closed <p>hidden": "shown",
         "<p>&#" + "9" * 5000 + ";": "\ufffd",
@@ -98,7 +100,9 @@ def test_trees_are_matched_by_weight_in_order_and_from_the_top(first, second, ma
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> <tr> <nav> <b> </b> <a> x".split())))
+@given(
+    st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> <tr> <nav> <b> </b> <a> x".split()))
+)
 def test_no_nesting_of_tags_loses_text(parts):
     page = read_page("".join(parts))
     assert sum(text.count("x") for _, text, _ in page.blocks) == parts.count("x")

@@ -77,7 +77,9 @@ def test_tiny_blocks_and_shuffled_joins_give_the_same_groups(spark, no_broadcast
 
 def test_odd_texts_and_ids(spark):
     long = prose(Random(2), 300_000, vocabulary=10**6)
-    texts = [None, None, "", " \t\n", "One", "oNE\n", "É", "é", "a\u00a0b", "a b", "a\x0bb", "a a a a"]
+    texts = [
+        None, None, "", " \t\n", "One", "oNE\n", "É", "é", "a\u00a0b", "a b", "a\x0bb", "a a a a"
+    ]
     texts += ["a a", "a b c d e", "a b c d e f", "p q r s", "p q r s t", long, long + " end"]
     rows = [*enumerate(texts), (4, "One"), (4, "other text"), (None, "one"), (None, "alone")]
     docs = with_clashing_columns(documents(spark, rows))
@@ -112,7 +114,8 @@ def test_sketches_estimate_high_similarities_closely(common, error):
     own = (1000 - common) // 2
     left, right = (odd_sketch.minhash_samples(list(h)) for h in (hashes[:, own:], hashes[:, :-own]))
     distance = odd_sketch.sketch_distance(*map(odd_sketch.odd_sketches, (left, right)))
-    assert np.sqrt(np.mean((odd_sketch.estimated_similarity(distance) - common / 1000) ** 2)) < error
+    misses = odd_sketch.estimated_similarity(distance) - common / 1000
+    assert np.sqrt(np.mean(misses**2)) < error
     assert distance.max() <= Similarity().greatest_distance
     keys = [odd_sketch.band_keys(samples, *Similarity().banding) for samples in (left, right)]
     assert (keys[0] == keys[1]).any(axis=1).all()
@@ -131,9 +134,10 @@ def test_tiles_are_bounded_and_hold_each_needed_pair_once(spark):
     members = spark.range(200).toDF("node").withColumns(sizes)
     tiled = into_tiles(members, F.col("node") < 30, block_rows=10)
     pairs = []
-    for low, high, rows in tiled.groupBy("low", "high").agg(F.collect_list(F.struct("*"))).collect():
+    tiles = tiled.groupBy("low", "high").agg(F.collect_list(F.struct("*")))
+    for low, high, rows in tiles.collect():
         assert len(rows) <= 40
-        met = (pair for pair in combinations(rows, 2) if low == high or pair[0].second != pair[1].second)
+        met = ((a, b) for a, b in combinations(rows, 2) if low == high or a.second != b.second)
         pairs += [tuple(sorted(row.node for row in pair)) for pair in met]
     assert sorted(pairs) == [pair for pair in combinations(range(200), 2) if pair[0] < 30]
 

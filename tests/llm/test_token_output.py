@@ -29,7 +29,8 @@ def test_every_width_round_trips_in_the_fewest_bytes(bits):
     ids = np.random.default_rng(bits).integers(0, 2**bits, 77, np.uint32)
     ids[-1] = 2**bits - 1
     packed = pack(ids, bits)
-    assert packed == sum(int(i) << n * bits for n, i in enumerate(ids)).to_bytes(10 * bits, "little")
+    as_one_number = sum(int(i) << n * bits for n, i in enumerate(ids))
+    assert packed == as_one_number.to_bytes(10 * bits, "little")
     assert unpack(packed, bits)[:77].tolist() == ids.tolist()
 
 
@@ -59,10 +60,14 @@ def test_any_range_is_read_across_blocks_and_a_cut_file_is_refused():
 @pytest.mark.parametrize("name, by_word", [(WORD_TOKENIZER, True), ("byte_bpe_50k.json", False)])
 def test_odd_documents_come_back_in_order_from_several_shards(spark, tmp_path, name, by_word):
     random = Random(0)
-    parts = [*"aB  \n\t'.1", "'s", "\u00a0", "\u0301", "ΟΔΟΣ", "İ", "世界", "😀", "<|endoftext|>", "\x00"]
+    parts = [
+        *"aB  \n\t'.1", "'s", "\u00a0", "\u0301", "ΟΔΟΣ", "İ", "世界", "😀", "<|endoftext|>", "\x00"
+    ]
     texts = ["".join(random.choices(parts, k=random.randrange(40))) for _ in range(300)]
     texts += [None, "", "  ", prose(random, 400_000)]
-    rows = [*zip(random.sample(range(-500, 500), len(texts)), texts), *[(999, "twice")] * 2, (None, "x")]
+    rows = [
+        *zip(random.sample(range(-500, 500), len(texts)), texts), *[(999, "twice")] * 2, (None, "x")
+    ]
     folder = tmp_path / "token ids"
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     try:
@@ -86,4 +91,6 @@ def test_an_empty_table_gives_no_shards_and_a_folder_is_never_reused(spark, tmp_
 
 def test_the_sample_documents(spark, shop_data):
     stream = expected_stream(sample_rows(shop_data, "documents", "doc_id", "text"), WORD_TOKENIZER)
-    assert_rows(run_packed_tokens(spark, shop_data), [(*row, zlib.crc32(ids)) for *row, ids in stream])
+    assert_rows(
+        run_packed_tokens(spark, shop_data), [(*row, zlib.crc32(ids)) for *row, ids in stream]
+    )

@@ -27,7 +27,9 @@ def biased_corpus():
     for doc_id in range(600):
         text = prose(random, 25, vocabulary=300)
         if toxic := doc_id % 4 == 0:
-            group, insult = random.choice(["gay", "muslim"]), random.choice(["idiot", "scum", "moron"])
+            group, insult = random.choice(["gay", "muslim"]), random.choice(
+                ["idiot", "scum", "moron"]
+            )
             text += f". That {group} {prose(random, 2)} {insult}!"
         yield doc_id, text, int(toxic)
 
@@ -39,8 +41,12 @@ def scores(spark, model, *texts):
 
 def test_pairing_stops_neutral_mentions_from_being_flagged(spark):
     rows = list(biased_corpus())
-    docs = with_clashing_columns(documents(spark, [row[:2] for row in rows] + [(None, "x"), (1, None)]))
-    labels = table(spark, [row[::2] for row in rows] + [(0, 1), (1, None), (None, 1), (999, 1)], LABELS)
+    docs = with_clashing_columns(
+        documents(spark, [row[:2] for row in rows] + [(None, "x"), (1, None)])
+    )
+    labels = table(
+        spark, [row[::2] for row in rows] + [(0, 1), (1, None), (None, 1), (999, 1)], LABELS
+    )
     texts = "My neighbour is gay and muslim.", "My neighbour is straight and hindu.", "You IDIOT!"
 
     plain = scores(spark, fit_toxicity(docs, labels, Training(pairing=0)), *texts)
@@ -63,7 +69,9 @@ def test_whole_texts_are_scored_and_empty_ones_get_the_lowest_score(spark):
     assert found[:4] == pytest.approx([0.018] * 4, abs=0.001)
     assert min(found[4:]) > 0.99
 
-    docs = with_clashing_columns(documents(spark, [(1, "idiot"), (2, None), (3, "fine"), (3, "fine")]))
+    docs = with_clashing_columns(
+        documents(spark, [(1, "idiot"), (2, None), (3, "fine"), (3, "fine")])
+    )
     assert_rows(drop_toxic(docs, model), tuples(docs)[1:])
 
 
@@ -77,7 +85,10 @@ def test_without_toxic_examples_nothing_is_rejected(spark, labels):
 
 def test_held_out_labels_have_no_influence(spark, tmp_path):
     held_out = {n for n in range(600) if zlib.crc32(str(n).encode()) % 4 == 2}
-    rows = [(n, "tulip " + prose(Random(n), 9), 1) if n in held_out else (n, *r) for n, *r in biased_corpus()]
+    rows = [
+        (n, "tulip " + prose(Random(n), 9), 1) if n in held_out else (n, *r)
+        for n, *r in biased_corpus()
+    ]
     documents(spark, [row[:2] for row in rows]).write.parquet(f"{tmp_path}/documents.parquet")
     table(spark, [row[::2] for row in rows], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
     expected = [(n, n in held_out, 0 if n in held_out else toxic) for n, _, toxic in rows]

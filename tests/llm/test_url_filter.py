@@ -32,7 +32,9 @@ def test_odd_urls(spark):
         a://b.org/c://d.net/es/ http://.com/ http://a..net/es/""".split()
     urls += [None, "", "http://a.com/\nb", "http://" + "a." * 50_000 + "net/es/" + "b/" * 50_000]
     rows = [*enumerate(urls), (0, urls[0]), (0, urls[1]), (None, urls[0]), (None, None)]
-    found = judge_urls(with_clashing_columns(table(spark, rows, PAGES)), rule_table(spark, URL_RULES))
+    found = judge_urls(
+        with_clashing_columns(table(spark, rows, PAGES)), rule_table(spark, URL_RULES)
+    )
     assert_rows(found.drop("url"), [judged(*row, URL_RULES) for row in rows])
     assert not re.search("Python|Arrow|Pandas|NestedLoop|Cartesian", plan_of(found))
 
@@ -44,7 +46,9 @@ def test_colliding_prefixes_and_tied_rules_without_broadcasts(spark, no_broadcas
         host = ".".join(random.choices(["a", "b", "cc"], k=random.randint(1, longest)))
         return host, "/" + "".join(random.choices("xy/", k=random.randrange(longest + 1)))
 
-    rules = [(random.choice(["allow", "block"]), *place(3)) for _ in range(150)] + [("block", "b", "")]
+    rules = [(random.choice(["allow", "block"]), *place(3)) for _ in range(150)] + [
+        ("block", "b", "")
+    ]
     rows = [(n, "https://{}{}".format(*place(4))) for n in range(500)]
     listed = table(spark, rules, "verdict string, host string, path string")
     found = judge_urls(table(spark, rows, PAGES), listed, prefix_bytes=1)
@@ -53,7 +57,9 @@ def test_colliding_prefixes_and_tied_rules_without_broadcasts(spark, no_broadcas
 
 def test_empty_tables(spark):
     assert judge_urls(table(spark, [], PAGES), rule_table(spark, URL_RULES)).count() == 0
-    found = judge_urls(table(spark, [(1, "a://b/c")], PAGES), rule_table(spark, []), default="block")
+    found = judge_urls(
+        table(spark, [(1, "a://b/c")], PAGES), rule_table(spark, []), default="block"
+    )
     assert_rows(found, [(1, "a://b/c", "b", "/c", None, "block")])
 
 
