@@ -5,7 +5,8 @@ ignored, and a tag or comment that is cut off at the end of the page is dropped.
 """
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -29,6 +30,7 @@ _TABULAR = frozenset("table thead tbody tfoot tr td th caption ul ol dl".split()
 _CONTAINERS = frozenset("div section article main center address details summary".split())
 _FURNITURE_TAGS = frozenset("nav header footer aside form menu dialog button select svg".split())
 _BLOCKS = _PROSE | _TABULAR | _CONTAINERS | _FURNITURE_TAGS
+_BOXES = _CONTAINERS | {"form", "table", "tbody", "tr", "td"}
 # The open elements that a start tag ends. Any block but a control also ends a paragraph.
 _ENDED_BY = {
     "li": {"li"},
@@ -95,8 +97,9 @@ def _names_furniture(name: str) -> bool:
 class _Reader:
     """Builds a `Page` from tokens. An open element is (tag, node, depth, role around furniture)."""
 
-    def __init__(self):
+    def __init__(self, wrappers: Collection[str]):
         self.page = Page()
+        self._wrappers = wrappers
         self._open = [("body", 0, 0, PLAIN)]
         self._open_tags: dict[str, int] = {}
         self._shared_nodes: dict[tuple[int, str, str], int] = {}
@@ -123,6 +126,7 @@ class _Reader:
             return
         names, hidden = _names(attributes) if attributes else ([], False)
         furniture = hidden or tag in _FURNITURE_TAGS or any(map(_names_furniture, names))
+        furniture = furniture and ".".join([tag, *names]) not in self._wrappers
         if tag not in _BLOCKS and not furniture:
             if self._open_tags.get(tag):
                 self._push(tag, *self._open[-1][1:])
@@ -173,9 +177,8 @@ class _Reader:
             self._open_tags[closed] -= 1
 
 
-def read_page(html: str) -> Page:
-    """The layout and the visible text of a page, with references decoded and spaces collapsed."""
-    reader = _Reader()
+def _read(html: str, wrappers: Collection[str]) -> Page:
+    reader = _Reader(wrappers)
     for text, tag, closes, attributes in _tokens(html.removeprefix("\ufeff")):
         if text:
             reader.text(text)
@@ -187,6 +190,63 @@ def read_page(html: str) -> Page:
     return reader.page
 
 
+def read_page(html: str) -> Page:
+    """The layout and the visible text of a page, with references decoded and spaces collapsed.
+
+    A form, or a class such as `sidebar-left`, is no furniture if it wraps the whole page: the
+    headline and most of the text.
+    """
+    page, chars = _read(html, ()), Counter()
+    for node, text, _ in page.blocks:
+        chars[node] += len(text)
+    sizes = _subtree_sums(page.layout, chars)
+    headlines = _subtree_sums(page.layout, {n: tag_of(page.layout[n]) == "h1" for n in chars})
+    wrappers = [
+        label
+        for (_, label, role), size, headline in zip(page.layout, sizes, headlines)
+        if role == FURNITURE and headline and 3 * size > 2 * sizes[0]
+        if label.startswith(("div", "form", "section", "article"))
+    ]
+    return _read(html, wrappers) if wrappers else page
+
+
+def tag_of(node: Sequence) -> str:
+    """The name of the element behind a node of a layout."""
+    return node[1].partition(".")[0]
+
+
+def _subtree_sums(layout: list, amounts: Mapping[int, float]) -> list[float]:
+    sums = [amounts.get(node, 0) for node in range(len(layout))]
+    for node in range(len(layout) - 1, 0, -1):
+        sums[layout[node][0]] += sums[node]
+    return sums
+
+
+def beside_the_article(layout: list, content: Mapping[int, float]) -> set[int]:
+    """The nodes in the boxes next to the one that holds most of the `content`.
+
+    The search descends while a single box holds 60% of it, and stops at a declared article. On
+    the way, paragraphs, headlines and boxes of the same named kind count as part of the article.
+    """
+    children, sizes = _children(layout), _subtree_sums(layout, content)
+    headlines = _subtree_sums(layout, {n: tag_of(layout[n]) == "h1" for n in content})
+    region, beside = 0, set()
+    while children[region] and layout[region][2] != ARTICLE:
+        main = max(children[region], key=sizes.__getitem__)
+        label = layout[main][1]
+        if sizes[main] <= 0.6 * sizes[0] or tag_of(layout[main]) not in _BOXES:
+            break
+        for node in children[region]:
+            alike = node == main or layout[node][1] == label and label not in ("div", "td", "tr")
+            if not (alike or headlines[node] or tag_of(layout[node]) in _PROSE):
+                beside.add(node)
+        region = main
+    for node, (parent, *_) in enumerate(layout):
+        if parent in beside:
+            beside.add(node)
+    return beside
+
+
 def _children(layout: list) -> list[list[int]]:
     children: list[list[int]] = [[] for _ in layout]
     for node, (parent, *_) in enumerate(layout[1:], start=1):

@@ -7,8 +7,9 @@
    a few values, are the template. Those that vary hold content.
 
 Menus, adverts and reader comments vary too, so a varying slot is no content if it consists of
-links, or if the markup calls it furniture or puts it outside the article. That is also all there
-is to go by for a host with a single page. Hosts are only ever aggregated, never gathered in a task.
+links, if the markup calls it furniture, or if it lies beside the box in which the host's pages have
+most of their content. That is also all there is to go by for a host with a single page. Hosts are
+only ever aggregated, never gathered in a task.
 """
 
 import json
@@ -17,12 +18,22 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ordertide.llm.batches import text_slices
 from ordertide.llm.columns import or_empty
-from ordertide.llm.dom import ARTICLE, FURNITURE, MAIN, PLAIN, Page, match_trees, read_page
+from ordertide.llm.dom import (
+    ARTICLE,
+    FURNITURE,
+    MAIN,
+    PLAIN,
+    Page,
+    beside_the_article,
+    match_trees,
+    read_page,
+    tag_of,
+)
 from ordertide.llm.joins import NARROW_ROW_BYTES, lookup_join
 from ordertide.llm.url_filter import url_host
 from ordertide.sources.workspace import Keep, materialize, scratch_tables
@@ -32,6 +43,7 @@ TEMPLATE, MENU, CONTENT = "template", "menu", "content"
 # A slot rotates if its values return this often on average.
 _ROTATION = 4
 _MENU_LINK_SHARE = 0.7
+_PLAIN_PROSE = frozenset("p h2 h3 h4 blockquote pre td th".split())
 
 
 def _article_roles(page: Page) -> set[str]:
@@ -45,7 +57,7 @@ def _article_roles(page: Page) -> set[str]:
 
 
 def _describe(html: str) -> dict:
-    """A page's layout, its blocks that may be content, and a summary of each node with text."""
+    """A page's layout, its blocks that may be content, and a summary of each of their nodes."""
     page = read_page(html)
     roles = _article_roles(page)
     filled: dict[int, dict] = {}
@@ -59,12 +71,13 @@ def _describe(html: str) -> dict:
     # Pages may share these without their being template: headlines repeat, and articles are copied.
     declared = [node for node in inside if page.layout[node][2] == ARTICLE]
     longest = sorted(declared, key=lambda node: filled[node]["chars"])[-1:]
-    headlines = [node for node in declared if page.layout[node][1].partition(".")[0] == "h1"]
+    headlines = [node for node in declared if tag_of(page.layout[node]) == "h1"]
+    plain_prose = [node for node in declared if page.layout[node][1] in _PLAIN_PROSE]
     return {
         "layout": json.dumps(page.layout, separators=(",", ":")),
         "edition": sum(filled[node]["value"] for node in inside) % 2**63,
-        "filled": list(filled.values()),
-        "certain": longest + headlines,
+        "filled": [filled[node] for node in inside],
+        "certain": longest + headlines + plain_prose,
         "blocks": blocks,
     }
 
@@ -117,14 +130,14 @@ def _aligned_layouts(parsed: DataFrame, keep: Keep) -> DataFrame:
     paths = F.udf(_slot_paths, "array<string>", useArrow=True)("layout", "reference")
     paired = lookup_join(layouts, references, ["host"], row_bytes=row_bytes)
     slots = F.transform("paths", lambda path: F.xxhash64("host", path))
-    return paired.withColumn("paths", paths).select("layout_id", slots.alias("slots"))
+    return paired.withColumn("paths", paths).select("layout_id", "layout", slots.alias("slots"))
 
 
 def _slot_kinds(parsed: DataFrame, layouts: DataFrame) -> DataFrame:
-    """The wrapper: the `kind` of every slot with text. Copies of a page count as one edition."""
+    """The wrapper: the `kind` and mean `size` of every slot. Copies of a page are one edition."""
     pages = parsed.select("layout_id", "edition", "filled")
     row_bytes = NARROW_ROW_BYTES + 8 * F.size("slots")
-    uses = lookup_join(pages, layouts, ["layout_id"], row_bytes=row_bytes).select(
+    uses = lookup_join(pages, layouts.drop("layout"), ["layout_id"], row_bytes=row_bytes).select(
         "edition",
         F.inline(F.transform("filled", lambda n: n.withField("slot", F.col("slots")[n["node"]]))),
     )
@@ -132,11 +145,18 @@ def _slot_kinds(parsed: DataFrame, layouts: DataFrame) -> DataFrame:
         F.count_distinct("edition").alias("editions"),
         F.count_distinct("value").alias("values"),
         (F.sum("link_chars") / F.sum("chars")).alias("link_share"),
+        F.avg("chars").alias("size"),
     )
     editions, values = F.col("editions"), F.col("values")
     constant = ((values == 1) & (editions > 1)) | (editions >= _ROTATION * values)
     kind = F.when(constant, TEMPLATE).when(F.col("link_share") >= _MENU_LINK_SHARE, MENU)
-    return counted.select("slot", kind.otherwise(CONTENT).alias("kind"))
+    return counted.select("slot", "size", kind.otherwise(CONTENT).alias("kind"))
+
+
+def _dropped_nodes(layout: str, slots: list[Row]) -> list[int]:
+    content = {node: size for node, kind, size in slots if kind == CONTENT}
+    others = {node for node, kind, _ in slots if kind != CONTENT}
+    return sorted(others | beside_the_article(json.loads(layout), content))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -149,10 +169,13 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     parsed = materialize(_parsed(pages))
     with scratch_tables() as keep:
         layouts = keep(_aligned_layouts(parsed, keep))
-        unwanted = keep(_slot_kinds(parsed, layouts).where(F.col("kind") != CONTENT))
+        kinds = keep(_slot_kinds(parsed, layouts))
         nodes = layouts.select("layout_id", F.posexplode("slots").alias("node", "slot"))
-        per_layout = lookup_join(nodes, unwanted, ["slot"]).groupBy("layout_id")
-        dropped = materialize(per_layout.agg(F.collect_list("node").alias("dropped")))
+        listed = F.collect_list(F.struct("node", "kind", "size")).alias("kinds")
+        judged = lookup_join(nodes, kinds, ["slot"]).groupBy("layout_id").agg(listed)
+        choose = F.udf(_dropped_nodes, "array<int>", useArrow=False)
+        choice = choose("layout", "kinds").alias("dropped")
+        dropped = materialize(judged.join(layouts, "layout_id").select("layout_id", choice))
 
     texts = parsed.select("page", "layout_id", "certain", "blocks")
     row_bytes = NARROW_ROW_BYTES + 4 * F.size("dropped")

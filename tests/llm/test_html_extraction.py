@@ -44,6 +44,20 @@ def test_the_template_is_learnt_from_the_pages_of_each_host(spark):
     assert_extracts(spark, [*pages, alone])
 
 
+def test_unlabelled_comments_and_teasers_lie_beside_the_box_with_the_content(spark):
+    random, pages = Random(4), []
+    for n in range(12):
+        title, first, second = prose(random, 4), prose(random, 5 + 40 * n), prose(random, 20)
+        remarks = "".join(
+            f"<div><b>{prose(random, 1)}</b><p>{prose(random, 9)}</div>" for _ in "ab"
+        )
+        page = f"""<form><div class="q sidebar-left"><div class=k><h1>{title}</h1></div>
+            <div class=z><p>{first}</div><div class=x>{prose(random, 8)}</div>
+            <div class=z><p>{second}</div><div class=y>{remarks}</div></div></form>"""
+        pages.append(("a.example", page, f"{title} {first} {second}"))
+    assert_extracts(spark, pages)
+
+
 def test_copies_do_not_turn_an_article_into_template(spark, no_broadcasts):
     pages = list(unlabelled_site(Random(2), "a.example", 12))
     copies = [("b.example", f"<nav>{n}</nav><p>Same words</p>", "Same words") for n in range(9)]
