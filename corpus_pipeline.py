@@ -13,7 +13,7 @@ from argparse import ArgumentParser
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.llm.byte_bpe import encode_documents
+from ordertide.llm.byte_bpe import decode_documents, encode_documents
 from ordertide.llm.columns import or_empty
 from ordertide.llm.decontamination import drop_contaminated
 from ordertide.llm.near_dedup import drop_near_duplicates
@@ -24,8 +24,7 @@ from ordertide.llm.queries import byte_vocabulary, toxicity_model
 from ordertide.llm.tables import read_table
 from ordertide.llm.toxicity import drop_toxic
 from ordertide.session import build_session
-from ordertide.sources.paths import OwnFolder
-from ordertide.sources.workspace import shared_folder, store
+from ordertide.sources.workspace import own_folder, store
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,11 +50,11 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per document: doc_id, token_ids, n_tokens, and whether the ids decode to its text."""
     vocabulary = byte_vocabulary()
-    return encode_documents(docs, vocabulary).select(
+    return decode_documents(encode_documents(docs, vocabulary), vocabulary).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        (vocabulary.decode("token_ids") == or_empty("text").cast("binary")).alias("round_trips"),
+        (F.col("decoded") == or_empty("text").cast("binary")).alias("round_trips"),
     )
 
 
@@ -76,7 +75,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs, previous = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        folder = OwnFolder(shared_folder(spark), f"{name}-")
+        folder = own_folder(spark, name)
         with folder.discarded_on_failure():
             docs = store(stage(spark, docs, sf_dir), str(folder))
         if previous:

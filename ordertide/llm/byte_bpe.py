@@ -11,25 +11,26 @@ words is folded where it occurs, which is cheaper than shuffling the corpus by w
 
 from __future__ import annotations
 
-import json
 import unicodedata
 import zlib
-from base64 import b64decode, b64encode
+from base64 import b64decode
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache
 from itertools import groupby
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.llm.columns import let, or_empty
+from ordertide.llm.columns import let
 from ordertide.session import temporary_options
-from ordertide.sources.workspace import materialize
+from ordertide.sources.workspace import frees_its_steps, materialize
 
-# Contractions, letters, numbers, other signs and white space, as byte-level vocabularies expect.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Letters, contractions, numbers, other signs and white space, as byte-level vocabularies expect.
+# No contraction starts with a letter or a space, so the most common case can be tried first.
+SPLIT_PATTERN = r""" ?\p{L}+|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 TABLE_WORDS = 400_000
 
@@ -37,8 +38,8 @@ _RANK_BUCKETS = 1 << 14
 _SHORT_WORD_BYTES = 64
 _RANK_UNIT = 1 << 32
 _UNRANKED = 1 << 62
-# Off by default for fear of subqueries that use a lambda's variables. The word table uses none.
-_SUBQUERY_IN_FOLD = "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions"
+# Bytes that UTF-8 never uses. They stand before and after each word of the word table.
+_OPENING, _CLOSING = b"\xfe", b"\xff"
 
 Rank = Callable[[Column], Column]
 
@@ -71,36 +72,47 @@ class Vocabulary:
             known = rf"\p{{{category}}}"
             newer = rf"[\p{{Cn}}&&[{_code_point_ranges(category)}]]"
             spelled_out = spelled_out.replace(known, f"[{known}{newer}]")
-        plain, careful = (
-            F.regexp_extract_all(or_empty(text), F.lit(f"(?U){pattern}"), 0)
-            for pattern in (self.pattern, spelled_out)
-        )
-        return F.when(F.rlike(text, F.lit(r"\p{Cn}")), careful).otherwise(plain)
+        unassigned = F.rlike(text, F.lit(r"\p{Cn}"))
+        return F.when(unassigned, _split(text, spelled_out)).otherwise(_split(text, self.pattern))
 
-    def with_ranks(self, body: Callable[[Rank], Column]) -> Column:
+    def with_ranks(self, spark: SparkSession, body: Callable[[Rank], Column]) -> Column:
         """`body(rank)`, where `rank(bytes)` looks a token up and is null for any other bytes.
 
         Spark searches a map from end to end, so the literal is an array of small maps by hash.
         """
-        buckets: list[dict[str, int]] = [{} for _ in range(_RANK_BUCKETS)]
+        buckets: list[list] = [[] for _ in range(_RANK_BUCKETS)]
         for token, rank in self.ranks.items():
-            buckets[zlib.crc32(token) % _RANK_BUCKETS][token.hex().upper()] = rank
+            buckets[zlib.crc32(token) % _RANK_BUCKETS].append((token, rank))
+        maps = _literal(spark, buckets, pa.map_(pa.binary(), pa.int32())).scalar()
+        return let(maps, lambda m: body(lambda part: m[F.crc32(part) % _RANK_BUCKETS][part]))
 
-        def with_maps(maps: Column) -> Column:
-            return body(lambda part: maps[F.crc32(part) % _RANK_BUCKETS][F.hex(part)])
+    def pieces(self, spark: SparkSession) -> Column:
+        """The bytes of each token by its id, typed as strings so that they can be joined.
 
-        return let(_literal(buckets, "array<map<string, int>>"), with_maps)
+        Casts between binary and string copy bytes as they are, whether they are UTF-8 or not.
+        """
+        tokens = {rank: token for token, rank in self.ranks.items()}
+        pieces = _literal(spark, [tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary())
+        return pieces.select(F.col("cell").cast("array<string>")).scalar()
 
-    def decode(self, ids: Column | str) -> Column:
-        """The bytes that an array of ids stands for. An unknown id raises an error."""
-        pieces: list[str | None] = [None] * (max(self.ranks.values()) + 1)
-        for token, rank in self.ranks.items():
-            pieces[rank] = b64encode(token).decode()
-        # Casts between binary and string copy bytes as they are, whether they are UTF-8 or not.
-        table = _literal(pieces, "array<binary>").cast("array<string>")
-        unknown = F.raise_error("cannot decode an id that is not in the vocabulary")
-        parts = F.transform(ids, lambda token: F.coalesce(F.get(table, token), unknown))
-        return F.array_join(parts, "").cast("binary")
+
+def _literal(spark: SparkSession, values: list, kind: pa.DataType) -> DataFrame:
+    """A large constant array. As the one cell of an inline table, it is not printed with plans."""
+    return spark.createDataFrame(pa.table({"cell": pa.array([values], pa.list_(kind))}))
+
+
+def _select(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """Select columns that hand a scalar subquery to a higher-order function.
+
+    Spark bars that by default, for fear of subqueries that use a lambda's variables.
+    """
+    setting = "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions"
+    with temporary_options(rows.sparkSession, {setting: "true"}):
+        return rows.select(*columns)
+
+
+def _split(text: Column | str, pattern: str) -> Column:
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"(?U){pattern}"), 0)
 
 
 @cache
@@ -112,11 +124,6 @@ def _code_point_ranges(category: str) -> str:
     return "".join(rf"\x{{{run[0]:X}}}-\x{{{run[-1]:X}}}" for run in members)
 
 
-def _literal(values: list, kind: str) -> Column:
-    """A large constant, handed over as one text that Spark folds into a literal while planning."""
-    return F.from_json(F.lit(json.dumps(values, separators=(",", ":"))), kind)
-
-
 def _start(part: Column) -> Column:
     return part.bitwiseAND(_RANK_UNIT - 1).cast("int")
 
@@ -202,9 +209,18 @@ def fold_merges(word: Column, rank: Rank) -> Column:
     return let(word.cast("binary"), lambda raw: _Fold(raw, rank).ids())
 
 
+def _as_text(ids: Column) -> Column:
+    return F.array_join(ids.cast("array<string>"), ",")
+
+
+def _heading(word: Column) -> Column:
+    return F.concat(F.lit(_OPENING).cast("string"), word, F.lit(_CLOSING).cast("string"))
+
+
+@frees_its_steps
 def _word_table(docs: DataFrame, vocabulary: Vocabulary, most_words: int) -> DataFrame:
-    """One row with the ids of the most frequent short words, as an array of maps by hash."""
-    words = docs.select(F.explode(vocabulary.words("text")).alias("word"))
+    """One row with the most frequent short words and their ids, as an array of texts by hash."""
+    words = docs.select(F.explode(_split("text", vocabulary.pattern)).alias("word"))
     counts = words.where(F.octet_length("word") <= _SHORT_WORD_BYTES).groupBy("word").count()
     repeated = materialize(counts.where("count > 1"))
     # Counts are tallied in steps of 5%, to find the least that keeps the table within its bound.
@@ -215,15 +231,16 @@ def _word_table(docs: DataFrame, vocabulary: Vocabulary, most_words: int) -> Dat
             break
         least, size = level, size + n_words
 
-    buckets = size // 2 + 1
-    ids = vocabulary.with_ranks(lambda rank: fold_merges(F.col("word"), rank))
-    entries = repeated.where(step >= least).select(
-        F.pmod(F.hash("word"), buckets).alias("id"), F.struct("word", ids).alias("entry")
-    )
-    every_bucket = entries.unionByName(docs.sparkSession.range(buckets), allowMissingColumns=True)
-    filled = every_bucket.groupBy("id").agg(F.collect_list("entry").alias("entries"))
-    in_order = F.sort_array(F.collect_list(F.struct("id", "entries")))["entries"]
-    return filled.agg(F.transform(in_order, F.map_from_entries).alias("table"))
+    spark, word, buckets = docs.sparkSession, F.col("word"), size // 2 + 1
+    ids = vocabulary.with_ranks(spark, lambda rank: _as_text(fold_merges(word, rank)))
+    bucket = F.pmod(F.hash(word), buckets)
+    entry = F.struct("count", F.concat(_heading(word), ids).alias("text"))
+    entries = _select(repeated.where(step >= least), bucket.alias("id"), entry.alias("entry"))
+    every_bucket = entries.unionByName(spark.range(buckets), allowMissingColumns=True)
+    # A bucket is searched from its end, so its most frequent word goes last.
+    joined = F.array_join(F.sort_array(F.collect_list("entry"))["text"], "")
+    filled = every_bucket.groupBy("id").agg(joined.alias("entries"))
+    return filled.agg(F.sort_array(F.collect_list(F.struct("*")))["entries"].alias("table"))
 
 
 def encode_documents(
@@ -232,18 +249,38 @@ def encode_documents(
     """Per row of `docs`: doc_id, text and its `token_ids`, none for a null or empty text.
 
     There are no special tokens, and of equally ranked pairs the leftmost merges first. At most
-    `table_words` words of up to 64 bytes are folded ahead, some 60 bytes each in every task.
+    `table_words` words of up to 64 bytes are folded ahead, some 40 bytes each in every task.
     The ids do not depend on it. The texts are read twice and never shuffled.
     """
 
     def encode(table: Column, rank: Rank) -> Column:
         def word_ids(word: Column) -> Column:
-            known = table[F.pmod(F.hash(word), F.size(table))][word]
-            return F.coalesce(known, fold_merges(word, rank))
+            bucket = table[F.pmod(F.hash(word), F.size(table))]
+            onwards = F.call_function("substring_index", bucket, _heading(word), F.lit(-1))
+            known = F.call_function("substring_index", onwards, F.lit(_OPENING), F.lit(1))
+            folded = _as_text(fold_merges(word, rank))
+            return let(known, lambda ids: F.when(F.octet_length(ids) > 0, ids).otherwise(folded))
+
+        listed = F.array_join(F.transform(vocabulary.words("text"), word_ids), ",")
+        return F.concat(F.lit("["), listed, F.lit("]"))
+
+    def with_table(table: Column) -> Column:
+        return vocabulary.with_ranks(docs.sparkSession, lambda rank: encode(table, rank))
+
+    listed = let(_word_table(docs, vocabulary, table_words).scalar(), with_table)
+    return _select(docs, "doc_id", "text", F.from_json(listed, "array<int>").alias("token_ids"))
 
-        return F.flatten(F.transform(vocabulary.words("text"), word_ids))
 
-    table = materialize(_word_table(docs, vocabulary, table_words)).scalar()
-    ids = let(table, lambda known: vocabulary.with_ranks(lambda rank: encode(known, rank)))
-    with temporary_options(docs.sparkSession, {_SUBQUERY_IN_FOLD: "true"}):
-        return docs.select("doc_id", "text", ids.alias("token_ids"))
+def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Set `decoded` to the bytes that each row's `token_ids` stand for.
+
+    They are null if the ids are. An id that is null or not in the vocabulary raises an error.
+    """
+
+    def concatenated(pieces: Column) -> Column:
+        unknown = F.raise_error("cannot decode an id that is not in the vocabulary")
+        parts = F.transform("token_ids", lambda token: F.coalesce(F.get(pieces, token), unknown))
+        return F.array_join(parts, "").cast("binary")
+
+    decoded = let(vocabulary.pieces(encoded.sparkSession), concatenated)
+    return _select(encoded.drop("decoded"), "*", decoded.alias("decoded"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.llm import decontamination, secret_scan, token_output, toxicity, url_filter
-from ordertide.llm.byte_bpe import Vocabulary, encode_documents
+from ordertide.llm.byte_bpe import Vocabulary, decode_documents, encode_documents
 from ordertide.llm.embedding_dedup import embedding_duplicates
 from ordertide.llm.html_extraction import extract_main_text
 from ordertide.llm.near_dedup import near_duplicate_groups
@@ -112,11 +112,12 @@ def run_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_byte_bpe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document and decode it again; give the digests of the ids and of the bytes."""
     vocabulary, ids = byte_vocabulary(), F.col("token_ids")
-    return encode_documents(read_table(spark, data_dir, "documents"), vocabulary).select(
+    encoded = encode_documents(read_table(spark, data_dir, "documents"), vocabulary)
+    return decode_documents(encoded, vocabulary).select(
         "doc_id",
         F.size(ids).cast("bigint").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json(ids), F.lit("[]")), 256).alias("ids_sha256"),
-        F.sha2(vocabulary.decode(ids), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -8,15 +8,17 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from ordertide.llm.byte_bpe import Vocabulary, encode_documents
+from ordertide.llm.byte_bpe import Vocabulary, decode_documents, encode_documents
 from ordertide.llm.queries import byte_vocabulary, run_byte_bpe
 from ordertide.llm.tables import tokenizer_file
 from tests.compare import assert_rows
 from tests.llm.corpus import digest, documents, plan_of, prose, sample_rows, with_clashing_columns
 
+PUBLISHED_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 
 def encoder_of(vocabulary):
-    options = {"pat_str": vocabulary.pattern, "mergeable_ranks": vocabulary.ranks}
+    options = {"pat_str": PUBLISHED_PATTERN, "mergeable_ranks": vocabulary.ranks}
     return tiktoken.Encoding("test", special_tokens={}, **options).encode_ordinary
 
 
@@ -42,17 +44,21 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, ranks, table_
     )
     encode = encoder_of(vocabulary)
     assert_rows(
-        encoded.select("doc_id", vocabulary.decode("token_ids").alias("bytes"), "token_ids"),
+        decode_documents(encoded, vocabulary).select("doc_id", "decoded", "token_ids"),
         [(doc_id, (text or "").encode(), encode(text or "")) for doc_id, text in rows],
     )
 
 
 def test_pieces_that_are_not_utf8_decode_to_their_bytes(spark):
     vocabulary = byte_vocabulary()
-    ids = F.lit([vocabulary.ranks[piece] for piece in (b"\xff", b"\xc3", b"a")])
-    assert spark.range(1).select(vocabulary.decode(ids).alias("bytes")).first()[0] == b"\xff\xc3a"
+
+    def decoded(ids):
+        return decode_documents(spark.range(1).withColumn("token_ids", F.lit(ids)), vocabulary)
+
+    ids = [vocabulary.ranks[piece] for piece in (b"\xff", b"\xc3", b"a")]
+    assert decoded(ids).first().decoded == b"\xff\xc3a"
     with pytest.raises(Exception, match="not in the vocabulary"):
-        spark.range(1).select(vocabulary.decode(F.lit([10**6])).alias("bytes")).first()
+        decoded([10**6]).first()
 
 
 def test_an_empty_table_gives_no_rows(spark):
