@@ -32,6 +32,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.R
     for batch in batches:
         for rows in cut_by_weight(pc.binary_length(batch[column]).to_numpy(), _SLICE_BYTES):
             yield batch[rows]
+    # Workers outlive their tasks, and Arrow would hold on to the most that it ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def list_column(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:

@@ -190,7 +190,7 @@ def counterfactual_pairs(examples: DataFrame, identity_terms: Sequence[Sequence[
     )
 
 
-def _features(pairs: DataFrame, scales: dict[str, float]) -> DataFrame:
+def _features(pairs: DataFrame, scales: dict[str, float], keep: Keep) -> DataFrame:
     """The `label`, `weight` and `features` of each `text`, less those of its `swapped` form."""
     terms, scale = pa.array(scales, pa.string()), np.fromiter(scales.values(), float)
 
@@ -209,7 +209,7 @@ def _features(pairs: DataFrame, scales: dict[str, float]) -> DataFrame:
 
     vector = F.udf(lambda at, values: SparseVector(len(scale) + 1, at, values), VectorUDT())
     schema = "label double, weight double, at array<bigint>, values array<double>"
-    listed = pairs.mapInArrow(entries, schema)
+    listed = keep(pairs.mapInArrow(entries, schema))
     return listed.select("label", "weight", vector("at", "values").alias("features"))
 
 
@@ -245,7 +245,7 @@ def fit_toxicity(
 
         # Scaled by its odds, a term that clean texts never use is hardly held back by the ridge.
         scales = {term: ratio / 4 for term, ratio in odds.items()}
-        rows = keep(_features(_training_rows(examples, n_examples, training, keep), scales))
+        rows = keep(_features(_training_rows(examples, n_examples, training, keep), scales, keep))
         floors = Matrices.dense(1, len(scales) + 1, [0.0] * len(scales) + [-np.inf])
         regression = LogisticRegression(
             weightCol="weight",
