@@ -5,8 +5,9 @@ concatenation has the lowest rank in a literal map, until no pair has one. The r
 that are left are the token ids, and decoding concatenates the binary piece of each id.
 
 Folding is the costly step, so it is applied to distinct words: those that are frequent in the
-corpus are folded once, into a table of bounded size that every task gets. The long tail of rare
-words is folded where it occurs, which is cheaper than shuffling the corpus by word and back.
+corpus are folded once, into a table of bounded size that every task looks its words up in.
+The long tail of rare words is folded where it occurs, which is cheaper than shuffling the corpus
+by word and back.
 """
 
 from __future__ import annotations
@@ -14,19 +15,22 @@ from __future__ import annotations
 import unicodedata
 import zlib
 from base64 import b64decode
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
 from itertools import groupby
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordertide.llm.batches import cut_by_weight, list_column, offsets_of
 from ordertide.llm.columns import let
 from ordertide.session import temporary_options
-from ordertide.sources.workspace import frees_its_steps, materialize
+from ordertide.sources.workspace import materialized
 
 # Letters, contractions, numbers, other signs and white space, as byte-level vocabularies expect.
 # No contraction starts with a letter or a space, so the most common case can be tried first.
@@ -38,8 +42,7 @@ _RANK_BUCKETS = 1 << 14
 _SHORT_WORD_BYTES = 64
 _RANK_UNIT = 1 << 32
 _UNRANKED = 1 << 62
-# Bytes that UTF-8 never uses. They stand before and after each word of the word table.
-_OPENING, _CLOSING = b"\xfe", b"\xff"
+_WORDS_AT_ONCE = 1 << 19
 
 Rank = Callable[[Column], Column]
 
@@ -209,38 +212,38 @@ def fold_merges(word: Column, rank: Rank) -> Column:
     return let(word.cast("binary"), lambda raw: _Fold(raw, rank).ids())
 
 
-def _as_text(ids: Column) -> Column:
-    return F.array_join(ids.cast("array<string>"), ",")
-
-
-def _heading(word: Column) -> Column:
-    return F.concat(F.lit(_OPENING).cast("string"), word, F.lit(_CLOSING).cast("string"))
-
-
-@frees_its_steps
-def _word_table(docs: DataFrame, vocabulary: Vocabulary, most_words: int) -> DataFrame:
-    """One row with the most frequent short words and their ids, as an array of texts by hash."""
-    words = docs.select(F.explode(_split("text", vocabulary.pattern)).alias("word"))
-    counts = words.where(F.octet_length("word") <= _SHORT_WORD_BYTES).groupBy("word").count()
-    repeated = materialize(counts.where("count > 1"))
-    # Counts are tallied in steps of 5%, to find the least that keeps the table within its bound.
+def _least_count(counts: DataFrame, most_words: int) -> Column:
+    """A filter for the most frequent words, no more than `most_words`, tallied in steps of 5%."""
     step = F.floor(F.log(1.05, "count"))
     least, size = float("inf"), 0
-    for level, n_words in sorted(repeated.groupBy(step).count().collect(), reverse=True):
-        if size + n_words > most_words:
+    for level, n_words in sorted(counts.groupBy(step).count().collect(), reverse=True):
+        if (size := size + n_words) > most_words:
             break
-        least, size = level, size + n_words
+        least = level
+    return step >= least
+
+
+def _word_table(docs: DataFrame, vocabulary: Vocabulary, most_words: int) -> pa.Table:
+    """The `ids` of each `word` among the most frequent short ones of the whole corpus."""
+    word = F.col("word")
+    words = docs.select(F.explode(_split("text", vocabulary.pattern)).alias("word"))
+    counts = words.where(F.octet_length(word) <= _SHORT_WORD_BYTES).groupBy(word).count()
+    ids = vocabulary.with_ranks(docs.sparkSession, lambda rank: fold_merges(word, rank))
+    with materialized(counts.where("count > 1")) as repeated:
+        frequent = repeated.where(_least_count(repeated, most_words))
+        return _select(frequent, word, ids.alias("ids")).toArrow().combine_chunks()
+
 
-    spark, word, buckets = docs.sparkSession, F.col("word"), size // 2 + 1
-    ids = vocabulary.with_ranks(spark, lambda rank: _as_text(fold_merges(word, rank)))
-    bucket = F.pmod(F.hash(word), buckets)
-    entry = F.struct("count", F.concat(_heading(word), ids).alias("text"))
-    entries = _select(repeated.where(step >= least), bucket.alias("id"), entry.alias("entry"))
-    every_bucket = entries.unionByName(spark.range(buckets), allowMissingColumns=True)
-    # A bucket is searched from its end, so its most frequent word goes last.
-    joined = F.array_join(F.sort_array(F.collect_list("entry"))["text"], "")
-    filled = every_bucket.groupBy("id").agg(joined.alias("entries"))
-    return filled.agg(F.sort_array(F.collect_list(F.struct("*")))["entries"].alias("table"))
+def _look_up(texts: pa.ListArray, table: pa.Table) -> pa.StructArray:
+    """Per list of words: those that the table lacks, and the ids before, between and after them."""
+    words, text_ends = texts.flatten(), np.cumsum(texts.value_lengths())
+    found = table["ids"].take(pc.index_in(words, table["word"].combine_chunks())).combine_chunks()
+    gaps = np.flatnonzero(found.is_null())
+    run_ends = offsets_of(found.value_lengths().fill_null(0))[np.sort(np.append(gaps, text_ends))]
+    runs = list_column(found.flatten(), np.diff(run_ends, prepend=0))
+    n_gaps = np.diff(gaps.searchsorted(text_ends), prepend=0)
+    parts = list_column(runs, n_gaps + 1), list_column(words.take(gaps), n_gaps)
+    return pa.StructArray.from_arrays(parts, ["runs", "rare"])
 
 
 def encode_documents(
@@ -249,26 +252,27 @@ def encode_documents(
     """Per row of `docs`: doc_id, text and its `token_ids`, none for a null or empty text.
 
     There are no special tokens, and of equally ranked pairs the leftmost merges first. At most
-    `table_words` words of up to 64 bytes are folded ahead, some 40 bytes each in every task.
+    `table_words` words of up to 64 bytes are folded ahead and broadcast, some 35 bytes each.
     The ids do not depend on it. The texts are read twice and never shuffled.
     """
+    spark = docs.sparkSession
+    table = spark.sparkContext.broadcast(_word_table(docs, vocabulary, table_words))
 
-    def encode(table: Column, rank: Rank) -> Column:
-        def word_ids(word: Column) -> Column:
-            bucket = table[F.pmod(F.hash(word), F.size(table))]
-            onwards = F.call_function("substring_index", bucket, _heading(word), F.lit(-1))
-            known = F.call_function("substring_index", onwards, F.lit(_OPENING), F.lit(1))
-            folded = _as_text(fold_merges(word, rank))
-            return let(known, lambda ids: F.when(F.octet_length(ids) > 0, ids).otherwise(folded))
+    @F.arrow_udf("struct<runs: array<array<int>>, rare: array<string>>")
+    def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for some in cut_by_weight(texts.value_lengths().to_numpy(), _WORDS_AT_ONCE):
+                yield _look_up(texts[some], table.value)
 
-        listed = F.array_join(F.transform(vocabulary.words("text"), word_ids), ",")
-        return F.concat(F.lit("["), listed, F.lit("]"))
+    def encode(rank: Rank) -> Column:
+        def with_next(run: Column, word: Column) -> Column:
+            folded = F.array(run, fold_merges(word, rank))
+            return F.when(word.isNull(), F.array(run)).otherwise(folded)
 
-    def with_table(table: Column) -> Column:
-        return vocabulary.with_ranks(docs.sparkSession, lambda rank: encode(table, rank))
+        return F.flatten(F.flatten(F.zip_with("found.runs", "found.rare", with_next)))
 
-    listed = let(_word_table(docs, vocabulary, table_words).scalar(), with_table)
-    return _select(docs, "doc_id", "text", F.from_json(listed, "array<int>").alias("token_ids"))
+    found = docs.select("doc_id", "text", look_up(vocabulary.words("text")).alias("found"))
+    return _select(found, "doc_id", "text", vocabulary.with_ranks(spark, encode).alias("token_ids"))
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -65,12 +65,12 @@ def test_an_empty_table_gives_no_rows(spark):
     assert_rows(encode_documents(documents(spark, []), byte_vocabulary()), [])
 
 
-def test_the_sample_documents_without_python_or_a_shuffle(spark, shop_data):
+def test_the_sample_documents_with_one_lookup_and_no_shuffle(spark, shop_data):
     encode = encoder_of(byte_vocabulary())
     expected = [
         (doc_id, len(ids := encode(text)), digest(ids), sha256(text.encode()).hexdigest())
         for doc_id, text in sample_rows(shop_data, "documents", "doc_id", "text")
     ]
     found = run_byte_bpe(spark, shop_data)
-    assert not re.search(r"Exchange \w+\(|EvalPython|MapIn| AS table#", plan_of(found))
+    assert re.findall(r"Exchange|look_up\(", plan_of(found)) == ["look_up("]
     assert_rows(found, expected)
