@@ -176,3 +176,13 @@ def test_decoding_gives_back_what_was_encoded(spark, rows):
 def test_times_are_sent_in_utc_with_six_digits_and_no_zone(spark):
     encoded = table_of(spark, [event()], EVENT_SCHEMA).select(encode_event()).first()[0]
     assert json.loads(encoded) == event(event_time="2024-01-01T10:00:00.000000")
+
+
+def test_a_number_in_a_text_field_is_kept_as_it_was_written(spark):
+    numbers = [
+        "1.50", "1e3", "-0", "0", "1E400", "12345678901234567890.5", "12345678901234567891.5"
+    ]
+    noise = r'"note": "\" 7, \"order_id\": 8.0", "list": [1.0, {"order_id": 9.0}], "price": 1.50'
+    payloads = [f'{{{noise}, "order_id": {number}, "product_id": "2.0"}}' for number in numbers]
+    decoded = decode(messages_of(spark, payloads)).select("order_id", "product_id", "price")
+    assert_rows(decoded, [(number, "2.0", 1.5) for number in numbers])

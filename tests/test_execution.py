@@ -11,8 +11,10 @@ from ordertide.model import ARCHIVE_ORDER
 from ordertide.operators.decoding import decode
 from ordertide.operators.orders import follow_orders
 from ordertide.operators.timeline import running_sum
-from ordertide.session import side_by_side
+from ordertide.plans.consumers import unread_messages
+from ordertide.session import side_by_side, temporary_options
 from ordertide.sources.inputs import read_messages
+from tests.builders import table_of
 
 REPORTS = reports()
 
@@ -66,10 +68,23 @@ def test_filters_and_columns_reach_the_scan(spark, shop_data, plan_of):
 def test_members_are_parsed_once_however_many_filters_follow(spark, shop_data, plan_of):
     events = decode(read_messages(spark, shop_data)).where("price > 0 AND event_time IS NOT NULL")
     plan = plan_of(events)
-    parse, syntax_check = (line for line in plan.splitlines() if "from_json(" in line)
+    parse, syntax_check, numeric_ids = (line for line in plan.splitlines() if "from_json(" in line)
     assert parse.count("from_json(") == syntax_check.count("from_json(") == 1
     # The second look reads no member, and is only reached by payloads that lack one.
     assert plan.count("StructField(price") == 1 and "OR isnotnull(from_json(" in syntax_check
+    # A text field is read again only if it looks like a number.
+    assert numeric_ids.count("from_json(") == numeric_ids.count("THEN from_json(") == 4
+
+
+def test_resuming_skips_what_all_groups_have_read_and_parses_below_the_join(spark, shop_data):
+    positions = [("ahead", 0, 900), ("behind", 0, 700), ("ahead", 1, 500), ("behind", 1, 600)]
+    schema = "group_id string, msg_partition bigint, next_offset bigint"
+    unread = unread_messages(read_messages(spark, shop_data), table_of(spark, positions, schema))
+    with temporary_options(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = unread._jdf.queryExecution().executedPlan().toString()
+    pushed = re.search(r"PushedFilters: \[(.*?)\], ReadSchema", plan)[1]
+    assert re.findall(r"GreaterThanOrEqual\(msg_offset,(\d+)\)", pushed) == ["500", "700"]
+    assert plan.index("Join") < plan.index("from_json")
 
 
 def test_a_ranking_drops_losers_before_the_shuffle(spark, shop_data, plan_of):
