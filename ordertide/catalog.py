@@ -8,7 +8,16 @@ from pkgutil import iter_modules
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertide import models, plans, streaming
-from ordertide.streaming import alerts, feeds, lateness, order_job, outcomes, rollups, upserts
+from ordertide.streaming import (
+    alerts,
+    exports,
+    feeds,
+    lateness,
+    order_job,
+    outcomes,
+    rollups,
+    upserts,
+)
 from ordertide.streaming.runner import Job
 
 Report = Callable[[SparkSession, str], DataFrame]
@@ -25,6 +34,7 @@ STREAM_JOBS: dict[str, Job] = {
         upserts.current_order_state,
         upserts.live_customer_value,
         upserts.net_customer_value,
+        exports.current_tables,
         rollups.hourly_rollup,
         rollups.customer_sessions,
         rollups.top_products,

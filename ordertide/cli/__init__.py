@@ -3,6 +3,7 @@
 import logging
 from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from ordertide.catalog import STREAM_JOBS, reports
 from ordertide.cli import commands
@@ -17,7 +18,7 @@ from ordertide.cli.options import (
 )
 from ordertide.model import ALLOWED_DELAY, TRIGGER
 from ordertide.plans.compaction import TARGET_FILE_BYTES
-from ordertide.session import build_session
+from ordertide.session import LOCAL_DISK_CHECKPOINTS, build_session
 
 
 def _purpose(function: Callable) -> str:
@@ -28,6 +29,7 @@ def build_parser() -> ArgumentParser:
     """The commands and their options."""
     parser = ArgumentParser(prog="ordertide", description=__doc__)
     parser.add_argument("--master", help="where to run, unless spark-submit decides")
+    parser.add_argument("--local-disk", action="store_true", help="tune checkpoints for one")
     parser.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print")
     choices = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     choices.add_parser("list", help="Name all streaming jobs and reports.")
@@ -45,6 +47,7 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--trigger", type=duration, default=TRIGGER, help="by default 30s")
     options.add_argument("--once", action="store_true", help="process what is there, then stop")
     options.add_argument("--state-partitions", type=int, help="fixed by the first start")
+    options.add_argument("--files-per-batch", type=int, help="most files per table and date")
 
     command(commands.publish, add_topic).add_argument("events", help="a Parquet table of events")
     command(commands.rebuild, add_topic, add_root, add_window)
@@ -57,8 +60,11 @@ def build_parser() -> ArgumentParser:
     command(commands.backfill, add_data, add_root, add_window)
 
     options = command(commands.compact, add_root)
-    options.add_argument("--into", metavar="ROOT", help="needed for tables that a stream writes")
     options.add_argument("--file-megabytes", type=int, default=TARGET_FILE_BYTES >> 20)
+    options = command(commands.expire, add_root)
+    options.add_argument("first_kept", type=date.fromisoformat, help="the first date to keep")
+    command(commands.reset, add_root, add_checkpoints)
+    command(commands.export, add_root).add_argument("target", help="the folder of the exports")
 
     options = command(commands.report)
     options.add_argument("name", choices=reports(), metavar="NAME")
@@ -91,4 +97,5 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("ordertide").setLevel(logging.INFO)
-    return args.action(build_session(args.master), args) or 0
+    spark = build_session(args.master, LOCAL_DISK_CHECKPOINTS if args.local_disk else None)
+    return args.action(spark, args) or 0

@@ -12,9 +12,10 @@ from ordertide.catalog import STREAM_JOBS, reports
 from ordertide.cli.options import settings_of, topic_of
 from ordertide.model import EVENT_SCHEMA, LOG_ORDER
 from ordertide.operators.decoding import decode
-from ordertide.plans import compaction, health, intake, loads
+from ordertide.plans import health, intake, loads
 from ordertide.plans.outputs import CUSTOMER_VALUE, OUTPUTS, rebuild_outputs
 from ordertide.sources.inputs import read_archive, read_spool
+from ordertide.streaming import exports, upkeep
 from ordertide.streaming.runner import start_job
 from ordertide.streaming.settings import StreamSettings
 from ordertide.streaming.spool import ingest_spool_files
@@ -76,11 +77,25 @@ def unwritten(spark: SparkSession, args: Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the small files of the three output tables."""
-    for output in OUTPUTS:
-        into = output.under(spark, args.into) if args.into else None
-        table = output.under(spark, args.root)
-        _show(compaction.compact(table, args.file_megabytes << 20, into=into).orderBy("date"), args)
+    """Merge the small files of the three output tables in place, while the job is stopped."""
+    files = upkeep.compact_outputs(spark, args.root, args.file_megabytes << 20)
+    _show(files.orderBy("table_name", "date"), args)
+
+
+def expire(spark: SparkSession, args: Namespace) -> None:
+    """Retire the old dates of the three output tables, while the job is stopped."""
+    dates = upkeep.expire_dates(spark, args.root, args.first_kept)
+    _show(dates.orderBy("table_name", "date"), args)
+
+
+def reset(spark: SparkSession, args: Namespace) -> None:
+    """Retire the three output tables and their checkpoints, so that the job starts afresh."""
+    upkeep.start_afresh(spark, StreamSettings(args.root, checkpoint_root=args.checkpoints))
+
+
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Publish order states and live customer value as plain Parquet by date."""
+    exports.export_tables(spark, args.root, args.target)
 
 
 def validate(spark: SparkSession, args: Namespace) -> None:

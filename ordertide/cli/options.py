@@ -96,4 +96,5 @@ def settings_of(args: Namespace) -> StreamSettings:
         trigger=None if args.once else args.trigger,
         checkpoint_root=args.checkpoints,
         state_partitions=args.state_partitions,
+        files_per_batch=args.files_per_batch,
     )

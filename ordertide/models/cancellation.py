@@ -17,7 +17,7 @@ from ordertide.functions.events import is_cancellation, present
 from ordertide.functions.times import midnight, utc_hour
 from ordertide.model import ARCHIVE_ORDER, USUAL_PRICE, USUAL_QUANTITY, VALUE_DETAILS
 from ordertide.operators.orders import follow_orders
-from ordertide.operators.skew import find_hot_keys, salted_join
+from ordertide.operators.skew import balanced_join
 from ordertide.operators.timeline import Timeline
 from ordertide.plans.lifecycle import creation_time
 from ordertide.sources.inputs import literal_table, read_archive
@@ -95,8 +95,7 @@ class CancellationModel:
 
         # An order must not see its own outcome in its customer's record.
         label = F.col("cancelled").cast("int")
-        busy = find_hot_keys(orders, ["customer_id"])
-        examples = salted_join(orders, records, ["customer_id"], busy, "left").withColumns(
+        examples = balanced_join(orders, records, ["customer_id"], "left").withColumns(
             {"past_orders": F.col("past_orders") - 1, "past_cancels": F.col("past_cancels") - label}
         )
         # One blank order of each outcome keeps the fit defined when the history lacks one.
@@ -119,9 +118,9 @@ class CancellationModel:
             **StoragePath(spark, f"{path}/prior.json").read_json(),
         )
 
-    def score(self, creations: DataFrame, busy_customers: Column | None = None) -> DataFrame:
-        """Add `probability` to a table or stream of CREATED events, whatever fields they lack."""
-        known = salted_join(creations, self.records, ["customer_id"], busy_customers, "left")
+    def score(self, creations: DataFrame) -> DataFrame:
+        """Add `probability` to a table of CREATED events, whatever fields they lack."""
+        known = balanced_join(creations, self.records, ["customer_id"], "left")
         scored = self.regression.transform(known.withColumn("features", _features(self.base_rate)))
         probability = vector_to_array(F.col("probability"))[1].alias("probability")
         return scored.select(*creations.columns, probability)
@@ -155,8 +154,7 @@ def predict_cancellation(archive: DataFrame, learn_before: date, path: str) -> D
     model = CancellationModel.train(
         orders.where(early).withColumn("cancelled", known_cancelled), f"{path}/model"
     )
-    later = orders.where(~early)
-    scores = model.score(later, find_hot_keys(later, ["customer_id"])).select(
+    scores = model.score(orders.where(~early)).select(
         "order_id",
         F.col("event_time").alias("created_at"),
         present("cancelled_at").alias("cancelled"),

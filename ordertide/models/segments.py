@@ -43,7 +43,9 @@ def fit_segments(
     """
     scaler = StandardScaler(withMean=True, inputCol="raw", outputCol="features")
     for steps in _INIT_STEPS:
-        means = KMeans(k=segments, seed=seed + steps, initSteps=steps, tol=0.01, maxIter=most_passes)
+        means = KMeans(
+            k=segments, seed=seed + steps, initSteps=steps, tol=0.01, maxIter=most_passes
+        )
         model = Pipeline(stages=[scaler, means]).fit(_with_vector(customers))
         if sum(size > 0 for size in model.stages[-1].summary.clusterSizes) == segments:
             break

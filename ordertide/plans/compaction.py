@@ -1,7 +1,6 @@
 """Merging the small files that frequent appends leave in a date-partitioned table."""
 
 from collections.abc import Sequence
-from datetime import date
 from itertools import accumulate, chain
 from math import ceil
 
@@ -14,53 +13,44 @@ from ordertide.sources.workspace import materialize
 TARGET_FILE_BYTES = 128 << 20
 
 
-def _by_date(values: dict[date, int]) -> Column:
-    return F.create_map(*map(F.lit, chain.from_iterable(values.items())))[F.col("date")]
+def _by_day(values: dict[int, int]) -> Column:
+    return F.create_map(*map(F.lit, chain.from_iterable(values.items())))[F.unix_date("date")]
 
 
-def _spread_over_files(rows: DataFrame, files: dict[date, int]) -> DataFrame:
+def _spread_over_files(rows: DataFrame, files: dict[int, int]) -> DataFrame:
     """One partition per wanted file, so that a large date is written by many tasks."""
     first_file = dict(zip(files, accumulate(files.values(), initial=0)))
-    file = _by_date(first_file) + F.pmod(F.hash(*rows.columns), _by_date(files))
+    file = _by_day(first_file) + F.pmod(F.hash(*rows.columns), _by_day(files))
     return rows.repartitionById(sum(files.values()), file)
 
 
-def _row_counts(rows: DataFrame) -> dict[date, int]:
-    return dict(rows.groupBy("date").count().collect())
-
-
 def compact(
     table: DatedTable,
     target_bytes: int = TARGET_FILE_BYTES,
     sort_by: Sequence[str] = ("window_start",),
-    into: DatedTable | None = None,
 ) -> DataFrame:
     """Rewrite fragmented dates as files of about `target_bytes`; report files before and after.
 
     The new files replace the old ones only if each date has kept its number of rows. Dates
-    with no more files than they need stay untouched. A stream's table cannot change under its
-    log, so it is compacted `into` another table, which receives the dates that it lacks rows of.
+    with no more files than they need stay untouched. A stream that writes the table must be
+    stopped meanwhile, and then carries on from its checkpoint.
     """
     before = materialize(table.inventory())
-    days = before.collect()
-    if into is None:
-        due = [day for day in days if day.file_count > ceil(day.total_bytes / target_bytes)]
-    else:
-        into.path.make_folder()
-        copied = _row_counts(into.read())
-        due = [day for day in days if copied.get(day.date) != day.row_count]
+    days = before.withColumn("date", F.unix_date("date")).collect()
+    due = [day for day in days if day.file_count > ceil(day.total_bytes / target_bytes)]
 
     def check(written: DataFrame) -> None:
-        if _row_counts(written) != {day.date: day.row_count for day in due}:
+        counts = dict(written.groupBy(F.unix_date("date")).count().collect())
+        if counts != {day.date: day.row_count for day in due}:
             raise RuntimeError(f"the rows of {table.path} changed during compaction")
 
-    target = into or table
+    table.recover()
     if due:
         files = {day.date: ceil(day.total_bytes / target_bytes) for day in due}
-        rows = _spread_over_files(table.read().where(F.col("date").isin(*files)), files)
-        target.replace_dates(rows.sortWithinPartitions("date", *sort_by), check)
+        rows = _spread_over_files(table.read().where(F.unix_date("date").isin(*files)), files)
+        table.replace_dates(rows.sortWithinPartitions("date", *sort_by), check)
 
-    after = target.inventory().select("date", "row_count", F.col("file_count").alias("files_after"))
+    after = table.inventory().select("date", "row_count", F.col("file_count").alias("files_after"))
     return before.select("date", F.col("file_count").alias("files_before")).join(after, "date")
 
 

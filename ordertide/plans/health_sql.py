@@ -7,15 +7,20 @@ from ordertide.plans.events_sql import (
     latest_orders_of,
 )
 
-# `output_rows` holds the rows of all three tables as built from the archive.
-OUTPUT_ROWS = f"""{ARCHIVED},
-output_rows AS (
+
+def output_rows_of(events: str) -> str:
+    """The rows of all three tables for the distinct `events`."""
+    return f"""
     SELECT 'latest_orders' AS table_name, date, window_start, order_id AS row_id, price AS measure
-    FROM ({latest_orders_of("archived")})
+    FROM ({latest_orders_of(events)})
     UNION ALL SELECT 'customer_value', date, window_start, customer_id, total_order_value
-    FROM ({customer_value_of("archived")})
+    FROM ({customer_value_of(events)})
     UNION ALL SELECT 'cancelled_orders', date, window_start, NULL, cancelled_count
-    FROM ({cancelled_orders_of("archived")}))"""
+    FROM ({cancelled_orders_of(events)})"""
+
+
+# `output_rows` holds the rows of all three tables as built from the archive.
+OUTPUT_ROWS = f"{ARCHIVED}, output_rows AS ({output_rows_of('archived')})"
 
 OUTPUT_ROWS_PER_DATE = f"""
 WITH {OUTPUT_ROWS}

@@ -1,7 +1,6 @@
 """Getting events into and out of messages: publish, decode, validate, repair and profile."""
 
 from collections.abc import Sequence
-from functools import partial
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,14 +15,15 @@ from ordertide.functions.payloads import (
     sole_object,
     tag_strings,
 )
+from ordertide.functions.times import utc_date
 from ordertide.model import EVENT_FIELDS, EVENT_SCHEMA, POSITION, POSITION_SCHEMA
 from ordertide.operators.decoding import computed_once, decode, inspect
 from ordertide.operators.windows import with_date
-from ordertide.session import side_by_side
-from ordertide.sources.dated import DatedTable
+from ordertide.sources.dated import DatedTable, sized_by_date
 from ordertide.sources.inputs import read_archive, read_messages
+from ordertide.sources.paths import OwnFolder, StoragePath
 from ordertide.sources.topics import FileTopic, Topic
-from ordertide.sources.workspace import cached, new_workspace
+from ordertide.sources.workspace import new_workspace
 
 ACCEPTED_SCHEMA = f"{POSITION_SCHEMA}, {EVENT_SCHEMA}, date date"
 QUARANTINE_SCHEMA = (
@@ -55,12 +55,6 @@ def run_decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode(read_messages(spark, data_dir)).select(*POSITION, *EVENT_FIELDS)
 
 
-def accepted(inspected: DataFrame) -> DataFrame:
-    """The typed events of valid messages, dated by when they happened."""
-    events = inspected.where(F.col("reason").isNull()).select(*POSITION, *EVENT_FIELDS)
-    return with_date(events, "event_time")
-
-
 def rejected(inspected: DataFrame) -> DataFrame:
     """Invalid messages with their untouched payload and reason, dated by when they were sent."""
     rejects = inspected.where(present("reason"))
@@ -73,17 +67,28 @@ class SortedMessages:
     """A table of accepted events and a quarantine, which together hold each message once."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self._root = StoragePath(spark, root)
         self.events = DatedTable(spark, f"{root}/events", ACCEPTED_SCHEMA)
         self.quarantine = DatedTable(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
 
     def replace(self, inspected: DataFrame) -> None:
-        """Fill both tables from one pass over the payloads."""
-        payload = F.when(present("reason"), F.col("msg_value")).alias("msg_value")
-        needed = inspected.select(*POSITION, *EVENT_FIELDS, "msg_timestamp", "reason", payload)
-        with cached(needed) as rows:
-            keep = partial(self.events.replace_all, accepted(rows))
-            set_aside = partial(self.quarantine.replace_all, rejected(rows))
-            side_by_side(rows.sparkSession, [keep, set_aside])
+        """Fill both tables by one write, which is partitioned by verdict and date."""
+        valid = F.col("reason").isNull()
+        dated_by = F.when(valid, F.col("event_time")).otherwise(F.col("msg_timestamp"))
+        rows = inspected.select(
+            *POSITION,
+            *(F.when(valid, F.col(name)).alias(name) for name in EVENT_FIELDS),
+            *(F.when(~valid, F.col(name)).alias(name) for name in ("msg_timestamp", "msg_value")),
+            "reason",
+            valid.alias("valid"),
+            utc_date(dated_by).alias("date"),
+        )
+        written = OwnFolder(self._root, "_sorting-")
+        with written.discarded_on_failure():
+            sized_by_date(rows, "valid").write.partitionBy("valid", "date").parquet(str(written))
+            self.events.adopt(written.glob("valid=true/date=*"))
+            self.quarantine.adopt(written.glob("valid=false/date=*"))
+        written.discard()
 
     def outcomes(self) -> DataFrame:
         """Per stored message, "valid" or the reason for its rejection."""

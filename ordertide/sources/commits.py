@@ -1,12 +1,12 @@
 """Parquet tables that grow by numbered commits, so that a repeated batch is written once."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertide.sources.inputs import literal_table
-from ordertide.sources.paths import OwnFolder, StoragePath
+from ordertide.sources.paths import RETIRED, OwnFolder, StoragePath
 
 _MARK = "_COMMITTED"
 
@@ -53,29 +53,42 @@ class CommitTable:
         commits = self.commits()
         return commits[-1].number + 1 if commits else 0
 
-    def commit(self, number: int, rows: DataFrame, note: dict | None = None) -> Commit:
-        """Write `rows` and a `note` as commit `number`, unless it exists."""
+    def commit(self, number: int, rows: DataFrame, note: dict | None = None) -> Commit | None:
+        """Write `rows` and a `note` as commit `number`, unless it exists.
+
+        A partitioned table gets no commit, and no folder, if there are no rows.
+        """
         if existing := self.find(number):
             return existing
         folder = OwnFolder(self.path, f"commit={number:012d}-")
         with folder.discarded_on_failure():
             rows.write.partitionBy(*self.partition_by).parquet(str(folder))
+        if self.partition_by and not folder.glob("*=*"):
+            folder.discard()
+            return None
         (folder / _MARK).write_json(note or {})
         self._written[number] = folder
         return Commit(number, folder)
 
     def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
         """The rows of the given commits, by default of all."""
-        folders = [str(c.folder) for c in (self.commits() if commits is None else commits)]
+        chosen = self.commits() if commits is None else commits
+        return self.read_folders([commit.folder for commit in chosen])
+
+    def read_folders(self, folders: Sequence[StoragePath]) -> DataFrame:
+        """The rows in the given folders of commits, or of partitions within commits."""
         if not folders:
             return literal_table(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", str(self.path))
-        return reader.parquet(*folders).drop("commit")
-
-    def keep_only(self, numbers: Collection[int]) -> None:
-        """Delete the other commits that this object wrote. Those of other runs stay."""
-        for number in self._written.keys() - numbers:
-            self._written.pop(number).discard()
+        return reader.parquet(*map(str, folders)).drop("commit")
+
+    def release(self, commits: Iterable[Commit]) -> None:
+        """Take commits out of the table: delete those this object wrote, and retire the others."""
+        for commit in commits:
+            if own := self._written.pop(commit.number, None):
+                own.discard()
+            else:
+                commit.folder.move_to(self.path / RETIRED / commit.folder.name)
 
     def _matching(self, pattern: str) -> list[Commit]:
         folders = [mark.parent for mark in self.path.glob(f"commit={pattern}/{_MARK}")]

@@ -2,14 +2,16 @@
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.sources.paths import OwnFolder, StoragePath
+from ordertide.sources.paths import RETIRED, OwnFolder, StoragePath
 
 _DAY_FOLDERS = "date=*"
 _READY = "_READY"
+_LAST_BATCH = "_last-batch-"
 
 
 def distinct_dates(rows: DataFrame) -> dict[int, str]:
@@ -18,28 +20,30 @@ def distinct_dates(rows: DataFrame) -> dict[int, str]:
     return dict(sorted(dates.distinct().collect()))
 
 
-def sized_by_date(rows: DataFrame) -> DataFrame:
+def sized_by_date(rows: DataFrame, *keys: str) -> DataFrame:
     """Arrange rows for writing: Spark gathers small dates and splits large ones over tasks."""
-    return rows.hint("rebalance", "date")
+    return rows.hint("rebalance", *keys, "date")
 
 
 class DatedTable:
     """A date-partitioned table that any Parquet reader can open. It has one writer at a time.
 
-    Dates are replaced without deleting anything. New files are written under `_staged` and
-    marked ready; then each day's folder is exchanged, and the old one is kept under `_retired`.
-    An interruption before the mark changes nothing. After it, `read` sees the new rows and the
-    next write completes the exchange.
+    New files are written under `_staged` and marked ready, and only then moved into place. An
+    interruption before the mark changes nothing. After it, `read` sees the new rows and the next
+    write completes the move. Dates that are replaced or dropped are kept under `_retired`. Both
+    folders lie in the table's own, unless `aside` names another.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, aside: str | None = None):
         self.spark = spark
         self.path = StoragePath(spark, path)
         self.schema = schema
+        self._aside = StoragePath(spark, aside or path)
 
-    def is_streamed(self) -> bool:
-        """Whether a stream writes the table. Readers then see only files in the stream's log."""
-        return (self.path / "_spark_metadata").exists()
+    def last_batch(self) -> int | None:
+        """The number of the last batch that a stream appended; None unless a stream writes here."""
+        marks = self.path.glob(f"{_LAST_BATCH}*")
+        return max((int(mark.name.removeprefix(_LAST_BATCH)) for mark in marks), default=None)
 
     def has_dates(self) -> bool:
         """Whether the table has the folder of any day."""
@@ -69,10 +73,22 @@ class DatedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files, creating the table if need be."""
-        self._refuse_streamed()
-        self.recover()
+        if self.last_batch() is not None:
+            raise ValueError(f"a stream writes {self.path}, and may write the same windows")
+        self._prepare()
         sized_by_date(rows).write.mode("append").partitionBy("date").parquet(str(self.path))
 
+    def append_batch(self, number: int, rows: DataFrame) -> None:
+        """Add the rows of a stream's batch exactly once. An empty batch leaves no file.
+
+        A batch that is stored already is still computed, since only that moves the state on.
+        """
+        self._prepare()
+        if (last := self.last_batch()) is not None and number <= last:
+            rows.write.format("noop").mode("append").save()
+        else:
+            self._publish(self._stage(rows), {"batch": number})
+
     def replace_dates(
         self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None
     ) -> None:
@@ -80,41 +96,84 @@ class DatedTable:
 
         `check` sees the new files before they count, and calls the replacement off by raising.
         """
-        self._refuse_streamed()
-        self.recover()
-        self._replace(rows, [], check)
+        self._prepare()
+        self._publish(self._stage(rows, check), {"dropped": []})
 
     def replace_all(self, rows: DataFrame) -> None:
         """Replace the whole content. A table that a stream wrote becomes a batch table."""
-        self.recover()
-        earlier = [folder.name for folder in self.path.glob(_DAY_FOLDERS)]
-        self._replace(sized_by_date(rows), ["_spark_metadata", *earlier], None)
+        self._prepare()
+        self._replace_by(self._stage(sized_by_date(rows)))
+
+    def adopt(self, day_folders: Sequence[StoragePath]) -> None:
+        """Like `replace_all`, with day folders that were written elsewhere on this file system."""
+        self._prepare()
+        stage = self._new_stage()
+        for folder in day_folders:
+            folder.move_to(stage / folder.name)
+        self._replace_by(stage)
+
+    def drop_before(self, first_kept: date) -> None:
+        """Take all earlier dates out of the table, one whole date at a time."""
+        self._prepare()
+        retired = self._aside / RETIRED / f"expired-{uuid4().hex}"
+        for folder in self.path.glob(_DAY_FOLDERS):
+            if folder.name < f"date={first_kept}" and not folder.name.startswith("date=+"):
+                folder.move_to(retired / folder.name)
 
     def recover(self) -> None:
-        """Complete a replacement that was interrupted after its files were marked ready."""
-        for stage in self._ready_stages():
-            retired = self.path / "_retired" / stage.name
-            for name in self._outdated_folders(stage):
-                if (self.path / name).exists():
-                    (self.path / name).move_to(retired / name)
-                if (stage / name).exists():
-                    (stage / name).move_to(self.path / name)
-            stage.move_to(retired / "_stage")
-
-    def _replace(self, rows: DataFrame, earlier: Sequence[str], check: Callable | None) -> None:
-        stage = OwnFolder(self.path / "_staged", "write-")
+        """Complete a write that was interrupted after its files were marked ready."""
+        for stage, note in self._ready_stages():
+            self._move_into_place(stage, note)
+            stage.move_to(self._aside / RETIRED / stage.name / "_stage")
+
+    def _prepare(self) -> None:
+        if (self.path / "_spark_metadata").exists():
+            raise ValueError(f"Spark's file sink writes {self.path}; readers see only its files")
+        self.path.make_folder()
+        self.recover()
+
+    def _new_stage(self) -> OwnFolder:
+        return OwnFolder(self._aside / "_staged", "write-")
+
+    def _stage(self, rows: DataFrame, check: Callable | None = None) -> OwnFolder:
+        stage = self._new_stage()
         with stage.discarded_on_failure():
             rows.write.partitionBy("date").parquet(str(stage))
             if check:
                 check(self._scan(stage))
-        written = {folder.name for folder in stage.glob(_DAY_FOLDERS)}
-        (stage / _READY).write_json({"dropped": [name for name in earlier if name not in written]})
-        self.recover()
+        return stage
+
+    def _replace_by(self, stage: OwnFolder) -> None:
+        earlier = self.path.glob(f"{{{_DAY_FOLDERS},{_LAST_BATCH}*}}")
+        dropped = [entry.name for entry in earlier if not (stage / entry.name).exists()]
+        self._publish(stage, {"dropped": dropped})
+
+    def _publish(self, stage: OwnFolder, note: dict) -> None:
+        (stage / _READY).write_json(note)
+        self._move_into_place(stage, note)
+        stage.discard()
+
+    def _move_into_place(self, stage: StoragePath, note: dict) -> None:
+        for name in self._outdated(stage, note):
+            if (self.path / name).exists():
+                (self.path / name).move_to(self._aside / RETIRED / stage.name / name)
+        for day in stage.glob(_DAY_FOLDERS):
+            if not (self.path / day.name).exists():
+                day.move_to(self.path / day.name)
+                continue
+            for file in day.glob("*.parquet"):
+                file.move_to(self.path / day.name / file.name)
+        if "batch" in note:
+            mark = self.path / f"{_LAST_BATCH}{note['batch']}"
+            if (last := self.last_batch()) is None:
+                mark.write_json({})
+            elif last < note["batch"]:
+                (self.path / f"{_LAST_BATCH}{last}").move_to(mark)
 
     def _committed(self, *columns: str) -> DataFrame:
         rows = self._scan(self.path).select(*columns)
-        for stage in self._ready_stages():
-            outdated = [name.removeprefix("date=") for name in self._outdated_folders(stage)]
+        for stage, note in self._ready_stages():
+            outdated = [name.removeprefix("date=") for name in self._outdated(stage, note)]
             current = rows.where(~F.col("date").cast("string").isin(outdated))
             rows = current.unionByName(self._scan(stage).select(*columns))
         return rows
@@ -123,14 +182,12 @@ class DatedTable:
         reader = self.spark.read.schema(self.schema).option("ignoreCorruptFiles", False)
         return reader.parquet(str(folder))
 
-    def _ready_stages(self) -> list[StoragePath]:
-        return [mark.parent for mark in self.path.glob(f"_staged/*/{_READY}")]
+    def _ready_stages(self) -> list[tuple[StoragePath, dict]]:
+        return [(mark.parent, mark.read_json()) for mark in self._aside.glob(f"_staged/*/{_READY}")]
 
     @staticmethod
-    def _outdated_folders(stage: StoragePath) -> list[str]:
-        waiting = [folder.name for folder in stage.glob(_DAY_FOLDERS)]
-        return (stage / _READY).read_json()["dropped"] + waiting
-
-    def _refuse_streamed(self) -> None:
-        if self.is_streamed():
-            raise ValueError(f"a stream writes {self.path}; its readers would miss other files")
+    def _outdated(stage: StoragePath, note: dict) -> list[str]:
+        """What a replacement has yet to take out of the table; nothing for an appended batch."""
+        if "batch" in note:
+            return []
+        return note["dropped"] + [folder.name for folder in stage.glob(_DAY_FOLDERS)]

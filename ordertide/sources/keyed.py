@@ -1,21 +1,31 @@
 """Parquet tables with one current row per key, maintained by upserts."""
 
 from collections.abc import Callable, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.sources.commits import Commit, CommitTable
+from ordertide.operators.skew import shuffle_width
+from ordertide.sources.commits import CommitTable
+from ordertide.sources.paths import StoragePath
 
-_BOOKKEEPING = {"created_in": "bigint", "changed_in": "bigint", "removed": "boolean"}
+_BOOKKEEPING = {"created_in": "bigint", "changed_in": "bigint", "removed": "boolean", "part": "int"}
+
+# For each partition's folder name, the folders that hold its rows, oldest first.
+Pieces = dict[str, list[StoragePath]]
 
 
 class KeyedTable:
     """Upserts whose cost follows the size of the change, not of the table.
 
-    An upsert commits only the changed rows, and a read picks each key's current row. To keep
-    reads short, every `fold_every` commits are folded into one, and so are every `fold_every`
-    such folds. Old rows are thus rewritten ever more rarely. A null key is a key like any other.
+    Rows are partitioned by the day in `date` if that is a key, and else into `buckets` by a hash
+    of the first key. The first upsert fixes their number, by default to the shuffle partitions.
+
+    An upsert commits only the changed rows, and a read picks each key's current row. Once a
+    partition has `fold_every` pieces, its newer ones are folded together. A piece is left alone
+    while it is much larger than all newer ones, and one upsert folds only a share of the
+    partitions, so none rewrites the bulk of the table. A null key is a key like any other.
 
     By default the last upsert wins. With `newest_by`, the row with the greatest value in that
     column wins whenever it came, and among equals the stored row stays.
@@ -29,45 +39,55 @@ class KeyedTable:
         keys: Sequence[str],
         newest_by: str | None = None,
         fold_every: int = 16,
+        buckets: int | None = None,
     ):
         if fold_every < 2:
             raise ValueError("a fold takes at least two commits")
         bookkeeping = ", ".join(f"{name} {kind}" for name, kind in _BOOKKEEPING.items())
-        self.log = CommitTable(spark, path, f"{schema}, {bookkeeping}")
+        self.log = CommitTable(spark, path, f"{schema}, {bookkeeping}", ["part"])
         self.keys = keys
         self.newest_by = newest_by
         self.fold_every = fold_every
+        self._first_note = {"buckets": buckets or shuffle_width(spark), "older": {}}
 
     def upsert(self, number: int, rows: DataFrame, remove: Column | None = None) -> None:
         """Apply one row per key, all or nothing. Numbers must rise; any other is ignored.
 
         The keys of the rows that satisfy `remove` leave the table.
         """
-        live, upserts = self._live_commits()
-        if live and number <= live[-1].number:
+        if number < self.log.next_number():
             return
+        buckets, pieces = self._layout()
         changes = rows.withColumns(
             {
                 "created_in": F.lit(number).cast("bigint"),
                 "changed_in": F.lit(number).cast("bigint"),
                 "removed": F.lit(False) if remove is None else remove,
+                "part": self._part(buckets),
             }
         )
-        kept = live[: len(live) - self._due_for_folding(upserts + 1)]
-        if folded := live[len(kept) :]:
-            merged = self._newest(self.log.read(folded).unionByName(changes))
-            # A removal must be remembered for as long as an older commit may hold the key.
-            changes = merged if kept else merged.where(~F.col("removed"))
-        numbers = [*(commit.number for commit in kept), number]
-        self.log.commit(number, changes, {"live": numbers, "upserts": upserts + 1})
-        if folded:
-            # The commits that were just folded stay until the next fold, for reads under way.
-            self.log.keep_only([*numbers, *(commit.number for commit in folded)])
-
-    def versions(self) -> DataFrame:
-        """All stored rows, superseded ones included. Unlike `read`, this needs no shuffle."""
-        live, _ = self._live_commits()
-        return self.log.read(live)
+        spared = self._left_by_folding(pieces)
+        if folded := {part: pieces[part][len(old) :] for part, old in spared.items()}:
+            merged = self._newest(self._scan(folded).unionByName(changes))
+            # A removal must be remembered for as long as an older piece may hold the key.
+            whole = _folder_name().isin([part for part in folded if not spared[part]])
+            changes = merged.where(~(F.col("removed") & whole))
+        older = {part: [p.parent.name for p in own] for part, own in (pieces | spared).items()}
+        if self.log.commit(number, changes, {"buckets": buckets, "older": older}):
+            # What was folded just now stays until the next upsert, for reads under way.
+            needed = {piece.parent.name for own in pieces.values() for piece in own}
+            self.log.release([c for c in self.log.commits()[:-1] if c.folder.name not in needed])
+
+    def versions(self, near: DataFrame | None = None) -> DataFrame:
+        """The stored rows, superseded ones included. Unlike `read`, this needs no shuffle.
+
+        Given rows with keys, only the partitions that those keys fall into are opened.
+        """
+        buckets, pieces = self._layout()
+        if near is not None and pieces:
+            parts = near.withColumn("part", self._part(buckets)).select(_folder_name()).distinct()
+            pieces = {part: pieces.get(part, []) for (part,) in parts.collect()}
+        return self._scan(pieces).drop("part")
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -90,26 +110,45 @@ class KeyedTable:
             return F.coalesce(stored + added, stored, added).alias(name)
 
         totals = [total(name) for name in amounts.columns if name not in self.keys]
-        both = amounts.unionByName(narrow(self.versions()), allowMissingColumns=True)
+        both = amounts.unionByName(narrow(self.versions(amounts)), allowMissingColumns=True)
         merged = both.groupBy(*self.keys).agg(F.bool_or(is_new).alias("_changed"), *totals)
         return merged.where("_changed").drop("_changed")
 
     def read_upsert(self, number: int) -> DataFrame:
-        """The rows that a recent upsert stored."""
-        rows = self.log.read([self.log.find(number)])
+        """The rows that the last upsert stored, given its number."""
+        rows = self.log.read([commit for commit in [self.log.find(number)] if commit])
         return rows.where(F.col("changed_in") == number).drop(*_BOOKKEEPING)
 
-    def _live_commits(self) -> tuple[list[Commit], int]:
-        """The commits that make up the table, oldest first, and the upserts that they hold."""
-        commits = self.log.commits()
-        note = commits[-1].note() if commits else {"live": [], "upserts": 0}
-        return [commit for commit in commits if commit.number in note["live"]], note["upserts"]
-
-    def _due_for_folding(self, upserts: int) -> int:
-        """How many commits an upsert takes in. Folds cascade like the carries of a counter."""
-        if upserts % self.fold_every:
-            return 0
-        return self.fold_every - 1 + self._due_for_folding(upserts // self.fold_every)
+    def _part(self, buckets: int) -> Column:
+        return F.unix_date("date") if "date" in self.keys else F.pmod(F.hash(self.keys[0]), buckets)
+
+    def _layout(self) -> tuple[int, Pieces]:
+        """The number of buckets, and the pieces of the last commit after those that it lists."""
+        last = self.log.commits()[-1:]
+        note = last[0].note() if last else self._first_note
+        pieces = {
+            part: [self.log.path / commit / part for commit in commits]
+            for part, commits in note["older"].items()
+        }
+        for piece in last[0].folder.glob("part=*") if last else []:
+            pieces.setdefault(piece.name, []).append(piece)
+        return note["buckets"], pieces
+
+    def _left_by_folding(self, pieces: Pieces) -> Pieces:
+        """For the most fragmented partitions that are due, the old pieces that a fold spares."""
+
+        def spared(own: list[StoragePath]) -> list[StoragePath]:
+            sizes, count = [piece.size() for piece in own], len(own) - 2
+            while count and sizes[count - 1] <= 2 * sum(sizes[count:]):
+                count -= 1
+            return own[:count]
+
+        due = [part for part, own in pieces.items() if len(own) >= self.fold_every]
+        due.sort(key=lambda part: -len(pieces[part]))
+        return {part: spared(pieces[part]) for part in due[: ceil(len(pieces) / self.fold_every)]}
+
+    def _scan(self, pieces: Pieces) -> DataFrame:
+        return self.log.read_folders([piece for own in pieces.values() for piece in own])
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         changed_in = F.col("changed_in")
@@ -120,3 +159,7 @@ class KeyedTable:
             F.min("created_in").alias("created_in"),
         )
         return merged.select("*", "_row.*").select(*versions.columns)
+
+
+def _folder_name() -> Column:
+    return F.concat(F.lit("part="), "part")

@@ -10,6 +10,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Where files go that a table no longer needs. The library deletes them only from an `OwnFolder`.
+RETIRED = "_retired"
+
 
 class StoragePath:
     """A file or folder, addressed through the session's Hadoop configuration."""
@@ -118,6 +121,12 @@ class OwnFolder(StoragePath):
         system, path = self._hadoop
         system.delete(path, True)
 
+    def discard_retired(self) -> None:
+        """Delete what the tables in this folder have retired."""
+        system, _ = self._hadoop
+        for retired in self.glob(f"{{{RETIRED},*/{RETIRED},*/*/{RETIRED}}}"):
+            system.delete(retired._hadoop[1], True)
+
     @contextmanager
     def discarded_on_failure(self) -> Iterator[None]:
         """Delete the folder if the block that fills it raises."""

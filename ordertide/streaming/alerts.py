@@ -3,7 +3,7 @@
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -12,15 +12,15 @@ from ordertide.functions.times import utc_date
 from ordertide.model import ARCHIVE_ORDER, POSITION, POSITION_SCHEMA
 from ordertide.operators.decoding import decode
 from ordertide.operators.dedup import first_arrivals
-from ordertide.operators.skew import find_hot_keys, salted_join
+from ordertide.operators.skew import balanced_join
 from ordertide.operators.windows import event_window, with_bounds, with_date
 from ordertide.plans.products import is_off_price, usual_prices
 from ordertide.sources.inputs import read_archive
-from ordertide.sources.workspace import materialize
+from ordertide.sources.workspace import materialized
 from ordertide.streaming.events import settled_events
 from ordertide.streaming.replay import replay_backlog
 from ordertide.streaming.settings import StreamSettings
-from ordertide.streaming.sinks import append_by_date, read_appended
+from ordertide.streaming.sinks import append_by_date, append_plainly, read_appended
 
 CANCEL_ALERTS_TABLE = "cancel_alerts"
 CANCEL_ALERTS_SCHEMA = (
@@ -60,27 +60,25 @@ def run_stream_sliding_cancel_alerts(spark: SparkSession, data_dir: str) -> Data
 
 
 def price_alerts(
-    messages: DataFrame,
-    settings: StreamSettings,
-    usual: DataFrame,
-    busy_products: Column | None = None,
-    factor: float = 2,
+    messages: DataFrame, settings: StreamSettings, usual: DataFrame, factor: float = 2
 ) -> list[DataStreamWriter]:
     """Alert on every message whose price is off its product's `usual` one by more than `factor`.
 
-    The messages of `busy_products` are spread over all tasks of the join.
+    The products that are hot in a batch are spread over all tasks of that batch's join.
     """
+
+    def off_price(batch: DataFrame) -> DataFrame:
+        return balanced_join(batch, usual, ["product_id"]).where(is_off_price(factor))
+
     fields = ("order_id", "product_id", "price")
     sent_on = utc_date("msg_timestamp").alias("date")
     quotes = decode(messages, fields).select(*POSITION, *fields, sent_on)
-    compared = salted_join(quotes, usual, ["product_id"], busy_products)
-    return [append_by_date(compared.where(is_off_price(factor)), settings, PRICE_ALERTS_TABLE)]
+    return [append_plainly(quotes, settings, PRICE_ALERTS_TABLE, finish=off_price)]
 
 
 def run_stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive's usual prices, then stream the log against them."""
-    archive = read_archive(spark, data_dir)
-    events = first_arrivals(archive, ARCHIVE_ORDER, ["product_id", "price"])
-    usual, busy = materialize(usual_prices(events)), find_hot_keys(archive, ["product_id"])
-    root = replay_backlog(spark, data_dir, partial(price_alerts, usual=usual, busy_products=busy))
+    events = first_arrivals(read_archive(spark, data_dir), ARCHIVE_ORDER, ["product_id", "price"])
+    with materialized(usual_prices(events)) as usual:
+        root = replay_backlog(spark, data_dir, partial(price_alerts, usual=usual))
     return read_appended(spark, root, PRICE_ALERTS_TABLE, PRICE_ALERTS_SCHEMA)

@@ -1,48 +1,30 @@
 """A watermark that batch handlers can see. Spark does not show them its own."""
 
-from __future__ import annotations
-
-from dataclasses import dataclass
 from datetime import timedelta
-from itertools import takewhile
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.functions.times import MILLISECOND, late_cutoff, micros
-from ordertide.sources.commits import Commit, CommitTable
+from ordertide.functions.times import late_cutoff
+from ordertide.sources.commits import CommitTable
 
 
-@dataclass(frozen=True)
 class EventClock:
-    """The greatest event time seen so far. It is saved with each commit, and never falls."""
-
-    newest_micros: int | None = None
-
-    @classmethod
-    def before(cls, table: CommitTable, batch_number: int) -> EventClock:
-        """The clock that the previous batch saved in `table`."""
-        earlier = table.find(batch_number - 1)
-        return cls(**earlier.note()) if earlier else cls()
-
-    def after(self, events: DataFrame) -> EventClock:
-        """The clock once `events` have been seen as well."""
-        newest = F.greatest(F.unix_micros(F.max("event_time")), F.lit(self.newest_micros))
-        return EventClock(events.agg(newest).first()[0])
-
-    def cutoff(self, delay: timedelta) -> Column:
-        """The time at or before which events are late; null while nothing has been seen."""
-        return late_cutoff(F.timestamp_micros(F.lit(self.newest_micros).cast("bigint")), delay)
+    """The greatest event time up to each of the last two batches. It never falls."""
 
-    def recent_commits(self, table: CommitTable, span: timedelta) -> list[Commit]:
-        """The commits that may hold an event at or after the cutoff for a delay of `span`."""
+    def __init__(self, spark: SparkSession, path: str):
+        self._readings = CommitTable(spark, path, "event_time timestamp")
 
-        def is_recent(commit: Commit) -> bool:
-            then = commit.note()["newest_micros"]
-            return then is not None and self.newest_micros - then < micros(span + MILLISECOND)
+    def _before(self, number: int) -> DataFrame:
+        return self._readings.read([c for c in self._readings.commits() if c.number < number])
 
-        return list(takewhile(is_recent, reversed(table.commits())))
+    def cutoff(self, number: int, delay: timedelta) -> Column:
+        """The time at or before which the events of a batch are late; null for the first ones."""
+        newest = self._before(number).agg(F.unix_micros(F.max("event_time"))).first()[0]
+        return late_cutoff(F.timestamp_micros(F.lit(newest).cast("bigint")), delay)
 
-    def note(self) -> dict:
-        """The clock as the note of a commit."""
-        return {"newest_micros": self.newest_micros}
+    def advance(self, number: int, events: DataFrame) -> None:
+        """Take in the events of a batch."""
+        times = events.select("event_time").union(self._before(number))
+        self._readings.commit(number, times.agg(F.max("event_time").alias("event_time")))
+        self._readings.release(self._readings.commits()[:-2])

@@ -1,7 +1,5 @@
 """Streams that pass rows on without waiting: publishing, the audit trail and distinct events."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -9,12 +7,12 @@ from ordertide.functions.times import HOUR, floor_time, utc_date
 from ordertide.model import DETAILS_SCHEMA, EVENT_FIELDS, POSITION, POSITION_SCHEMA
 from ordertide.operators.decoding import decode
 from ordertide.plans.intake import publish_events
-from ordertide.sources.commits import CommitTable
+from ordertide.sources.dated import DatedTable
 from ordertide.sources.topics import Topic
 from ordertide.streaming.events import fresh_events
 from ordertide.streaming.replay import replay_backlog, replay_hourly
 from ordertide.streaming.settings import StreamSettings
-from ordertide.streaming.sinks import append_by_date, commit_stateful, for_each_batch, read_appended
+from ordertide.streaming.sinks import append_by_date, append_plainly, for_each_batch, read_appended
 
 AUDIT_TABLE = "message_audit"
 AUDIT_SCHEMA = f"topic string, {POSITION_SCHEMA}, order_id string, event_type string"
@@ -45,20 +43,19 @@ def run_stream_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_appended(spark, root, AUDIT_TABLE, AUDIT_SCHEMA)
 
 
-def distinct_table(spark: SparkSession, root: str) -> CommitTable:
+def distinct_table(spark: SparkSession, root: str) -> DatedTable:
     """Every event that came in time, once, with the hour in which it was first sent."""
-    return CommitTable(spark, f"{root}/{DISTINCT_TABLE}", f"{DISTINCT_SCHEMA}, date date", ["date"])
+    return DatedTable(spark, f"{root}/{DISTINCT_TABLE}", f"{DISTINCT_SCHEMA}, date date")
 
 
 def distinct_events(messages: DataFrame, settings: StreamSettings) -> list[DataStreamWriter]:
     """Append each event when it is first seen, remembering it only for the allowed delay."""
-    append = partial(commit_stateful, distinct_table(messages.sparkSession, settings.output_root))
     events = fresh_events(messages, settings.delay).select(
         *EVENT_FIELDS,
         floor_time("msg_timestamp", HOUR).alias("delivery_hour"),
         utc_date("event_time").alias("date"),
     )
-    return [for_each_batch(events, settings, DISTINCT_TABLE, append, mode="update")]
+    return [append_plainly(events, settings, DISTINCT_TABLE, mode="update")]
 
 
 def run_stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,10 +23,10 @@ from ordertide.model import (
 from ordertide.operators.decoding import decode, inspect
 from ordertide.operators.dedup import first_arrivals
 from ordertide.operators.skew import balanced_join
-from ordertide.operators.windows import customer_value
+from ordertide.operators.windows import customer_value, with_date
 from ordertide.plans.intake import rejected
 from ordertide.plans.outputs import CUSTOMER_VALUE
-from ordertide.sources.commits import CommitTable
+from ordertide.sources.dated import DatedTable
 from ordertide.sources.inputs import read_messages
 from ordertide.sources.workspace import cached, frees_its_steps, materialize
 from ordertide.streaming.clock import EventClock
@@ -34,19 +34,19 @@ from ordertide.streaming.events import watermarked
 from ordertide.streaming.order_job import order_tables
 from ordertide.streaming.replay import replay_hourly
 from ordertide.streaming.settings import StreamSettings
-from ordertide.streaming.sinks import append_by_date, for_each_batch
+from ordertide.streaming.sinks import append_batch, append_by_date, for_each_batch
 
 LATE_TABLE = "late_messages"
 LATE_SCHEMA = (
     f"{POSITION_SCHEMA}, order_id string, event_time timestamp, cutoff timestamp, "
-    "msg_timestamp timestamp, msg_value binary"
+    "msg_timestamp timestamp, msg_value binary, date date"
 )
 QUARANTINE_TABLE = "quarantine"
 
 
-def late_table(spark: SparkSession, root: str) -> CommitTable:
-    """The late messages with their payloads, which any batch load accepts as messages."""
-    return CommitTable(spark, f"{root}/{LATE_TABLE}", LATE_SCHEMA)
+def late_table(spark: SparkSession, root: str) -> DatedTable:
+    """The late messages by date of sending, with the payloads that any batch load accepts."""
+    return DatedTable(spark, f"{root}/{LATE_TABLE}", LATE_SCHEMA)
 
 
 def late_messages(messages: DataFrame, settings: StreamSettings) -> list[DataStreamWriter]:
@@ -55,14 +55,15 @@ def late_messages(messages: DataFrame, settings: StreamSettings) -> list[DataStr
     When batches follow without a pause, Spark's own cutoff trails this one by a batch, so the
     other jobs may have counted a few of these messages. Loads that skip known events are safe.
     """
-    table = late_table(messages.sparkSession, settings.output_root)
+    clock = EventClock(messages.sparkSession, f"{settings.checkpoint(LATE_TABLE)}/clock")
+    late_table(messages.sparkSession, settings.output_root).path.make_folder()
 
     def capture(batch: DataFrame, number: int) -> None:
-        clock = EventClock.before(table, number)
-        judged = batch.withColumn("cutoff", clock.cutoff(settings.delay))
+        judged = batch.withColumn("cutoff", clock.cutoff(number, settings.delay))
         late = F.col("event_time") <= F.col("cutoff")
         with cached(judged.withColumn("msg_value", F.when(late, F.col("msg_value")))) as rows:
-            table.commit(number, rows.where(late), clock.after(rows).note())
+            append_batch(with_date(rows.where(late), "msg_timestamp"), number, settings, LATE_TABLE)
+            clock.advance(number, rows)
 
     events = decode(messages, EVENT_KEY).select(*LOG_ORDER, *EVENT_KEY, "msg_value")
     return [for_each_batch(events, settings, LATE_TABLE, capture)]

@@ -5,10 +5,8 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ordertide.functions.times import midnight
 from ordertide.plans.outputs import (
     CANCELLED_ORDERS,
     CUSTOMER_VALUE,
@@ -19,10 +17,10 @@ from ordertide.plans.outputs import (
 )
 from ordertide.sources.topics import Topic
 from ordertide.streaming.events import settled_events
-from ordertide.streaming.replay import replay_backlog, replay_deliveries, replay_hourly
+from ordertide.streaming.replay import replay_backlog, replay_deliveries, split_at
 from ordertide.streaming.runner import RunningJob, start_job
 from ordertide.streaming.settings import StreamSettings
-from ordertide.streaming.sinks import append_by_date
+from ordertide.streaming.sinks import append_plainly
 
 
 def order_tables(
@@ -35,7 +33,7 @@ def order_tables(
 
     def writer(output: Output) -> DataStreamWriter:
         events = settled_events(messages, settings.delay, output.details)
-        return append_by_date(output.compute(events, settings.window), settings, output.folder)
+        return append_plainly(output.compute(events, settings.window), settings, output.folder)
 
     return [writer(output) for output in outputs]
 
@@ -54,21 +52,10 @@ def run_order_stream_restart(
     spark: SparkSession, data_dir: str, stop_before: date = date(2025, 3, 11)
 ) -> DataFrame:
     """Stop the application at midnight, restart it on the later messages, and summarize."""
-    run = (F.col("msg_timestamp") >= midnight(stop_before)).cast("int")
-    root = replay_deliveries(spark, data_dir, order_tables, run, restart=True)
+    root = replay_deliveries(spark, data_dir, order_tables, split_at(stop_before), restart=True)
     return window_summary(spark, root)
 
 
-def run_live_rehearsal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse live operation without a broker, and summarize the tables when the log runs out.
-
-    The application stays up while a file topic receives the log hour by hour, so windows close
-    and events come too late as they would have on the night. To run it for real, without end,
-    pass a `KafkaTopic` to `start_order_job`, or use the `stream` command.
-    """
-    return window_summary(spark, replay_hourly(spark, data_dir, order_tables))
-
-
 def _run_alone(spark: SparkSession, data_dir: str, output: Output) -> DataFrame:
     root = replay_backlog(spark, data_dir, partial(order_tables, outputs=[output]))
     return output.under(spark, root).read()

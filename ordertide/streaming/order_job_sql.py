@@ -15,7 +15,7 @@ ORDER_STREAM_RESTART = f"""
 WITH {LOGGED}, {delivered_from("decoded", "msg_timestamp >= TIMESTAMP '2025-03-11'")}
 {window_summary_of(closed_of(IN_TIME, "logged"))}"""
 
-LIVE_REHEARSAL = f"WITH {HOURLY} {window_summary_of(closed_of(IN_TIME, 'logged'))}"
+HOURLY_WINDOW_SUMMARY = f"WITH {HOURLY} {window_summary_of(closed_of(IN_TIME, 'logged'))}"
 
 STREAM_LATEST_ORDERS = f"WITH {LOGGED} {latest_orders_of(CLOSED)}"
 

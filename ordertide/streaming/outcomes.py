@@ -1,100 +1,127 @@
-"""Matching streamed creations with cancellations.
+"""Matching streamed creations with cancellations, in Spark's keyed state.
 
-A join of the two streams would pair every creation of an order with every cancellation near
-it, all in one task. Instead, each batch adds its undecided events to a table, which drops them
-when they can no longer match. Each order is walked backwards, so the work is linear and hot
-orders split. Every batch reads all undecided events, so a trigger of minutes suits this job.
+A join of the two streams would pair every creation of an order with every cancellation near it.
+Instead, state is kept per order and slice of time. It holds the slice's events and those of the
+next slice that may cancel them, and one walk backwards matches them all. An event-time timeout
+wakes a key when its next outcome is final, so a batch touches only the keys that it names or that
+are due.
 """
 
+import sys
+from collections.abc import Iterable, Iterator
 from datetime import timedelta
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ordertide.functions.events import is_cancellation, is_creation, present
-from ordertide.functions.times import shift
-from ordertide.model import EVENT_KEY, LOG_ORDER, POSITION_SCHEMA
-from ordertide.operators.decoding import decode
-from ordertide.operators.orders import follow_orders
-from ordertide.operators.timeline import Timeline, running_min
-from ordertide.sources.commits import CommitTable
-from ordertide.sources.workspace import materialized
-from ordertide.streaming.clock import EventClock
+from ordertide.functions.times import micros, slot
+from ordertide.model import POSITION
+from ordertide.operators.windows import with_date
+from ordertide.streaming.events import timed_events
 from ordertide.streaming.replay import replay_backlog
 from ordertide.streaming.settings import StreamSettings
-from ordertide.streaming.sinks import for_each_batch
+from ordertide.streaming.sinks import append_by_date, read_appended
+
+# The matching travels to the executors with its code, so they need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 OUTCOMES_TABLE = "order_outcomes"
 OUTCOMES_SCHEMA = (
     "order_id string, created_at timestamp, customer_id string, cancelled_at timestamp, "
     "outcome string"
 )
-PENDING_TABLE = "pending_events"
-PENDING_SCHEMA = (
-    "event_time timestamp, order_id string, customer_id string, event_type string, "
-    f"msg_timestamp timestamp, {POSITION_SCHEMA}"
-)
-
 GRACE = timedelta(minutes=30)
-_DETAILS = ("customer_id", "event_type")
-
-
-def match_cancellations(events: DataFrame, grace: timedelta = GRACE) -> DataFrame:
-    """Each creation among logged events, with the first cancellation within `grace` after it."""
-
-    def matched(order_events: DataFrame, timeline: Timeline) -> DataFrame:
-        cancel_time = F.when(is_cancellation(), F.col("event_time"))
-        steps = timeline.annotate(order_events, next_cancel=running_min(cancel_time))
-        in_time = F.col("next_cancel") <= shift("event_time", grace)
-        return steps.where(is_creation()).select(
-            "order_id",
-            F.col("event_time").alias("created_at"),
-            "customer_id",
-            F.when(in_time, F.col("next_cancel")).alias("cancelled_at"),
-            F.when(in_time, "cancelled").otherwise("confirmed").alias("outcome"),
-        )
-
-    return follow_orders(events, LOG_ORDER, _DETAILS, matched, backwards=True)
-
 
-def outcomes_table(spark: SparkSession, root: str) -> CommitTable:
-    """The creations whose outcome is final."""
-    return CommitTable(spark, f"{root}/{OUTCOMES_TABLE}", OUTCOMES_SCHEMA)
+# Times are in microseconds. The fields are in the order that sorts the first copy of an event
+# first. Other kinds of event are held too, since they void later copies.
+_EVENT_FIELDS = ("time", "sent", *POSITION, "kind", "customer_id")
+_HELD = f"events array<struct<{': bigint, '.join(_EVENT_FIELDS)}: string>>"
+_DECIDED = "order_id string, time bigint, customer_id string, wait bigint"
+_DECIDED_COLUMNS = pd.Index(["order_id", "time", "customer_id", "wait"])
+_OTHER, _CREATION, _CANCELLATION = range(3)
+
+
+def _with_waits(events: list[tuple], grace: int) -> Iterator[tuple[int, str | None, int]]:
+    """For each creation: its time, its customer, and the wait for a cancellation or else 0."""
+    next_cancellation = float("inf")
+    for time, *_, kind, customer_id in reversed(events):
+        if kind == _CANCELLATION:
+            next_cancellation = time
+        elif kind == _CREATION:
+            wait = next_cancellation - time
+            yield time, customer_id, wait if wait <= grace else 0
+
+
+def settle(
+    key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState, grace: int
+) -> Iterator[pd.DataFrame]:
+    """Take in the new events of one order and slice, and give out the outcomes that are final."""
+    order_id, slice_end = key[0], (int(key[1]) + 1) * grace
+    copies = list(map(tuple, state.get[0])) if state.exists else []
+    for frame in arrivals:
+        copies += zip(*(frame[name].tolist() for name in _EVENT_FIELDS))
+    copies.sort(key=lambda copy: copy[:4])
+    events = [next(same_time) for _, same_time in groupby(copies, key=itemgetter(0))]
+
+    horizon = 1000 * state.getCurrentWatermarkMs() - grace
+    decided = [row for row in _with_waits(events, grace) if row[0] < min(horizon, slice_end)]
+    held = [event for event in events if event[0] >= horizon]
+    if held and horizon < slice_end:
+        due = min([slice_end - 1, *(time for time, *_, kind, _ in held if kind == _CREATION)])
+        state.update((held,))
+        state.setTimeoutTimestamp(max((due + grace) // 1000, 1))
+    else:
+        state.remove()
+    if decided:
+        rows = [(order_id, *row) for row in decided]
+        yield pd.DataFrame(np.array(rows, object), columns=_DECIDED_COLUMNS, dtype=object)
 
 
 def order_outcomes(
     messages: DataFrame, settings: StreamSettings, grace: timedelta = GRACE
 ) -> list[DataStreamWriter]:
     """Report each creation as cancelled or confirmed once the watermark is past its `grace`."""
-    spark = messages.sparkSession
-    outcomes = outcomes_table(spark, settings.output_root)
-    pending = CommitTable(spark, settings.table(PENDING_TABLE), PENDING_SCHEMA)
-    time = F.col("event_time")
-
-    def horizon(clock: EventClock) -> Column:
-        return shift(clock.cutoff(settings.delay), -grace)
-
-    def settle(batch: DataFrame, number: int) -> None:
-        if pending.find(number):
-            return
-        before = EventClock.before(pending, number)
-        recent = before.recent_commits(pending, settings.delay + grace)
-        in_time = F.coalesce(time > before.cutoff(settings.delay), F.lit(True))
-        with materialized(batch.where(in_time)) as fresh:
-            now = before.after(fresh)
-            events = pending.read(recent).where(time >= horizon(before)).unionByName(fresh)
-            final = match_cancellations(events, grace).where(F.col("created_at") < horizon(now))
-            outcomes.commit(number, final)
-            undecided = fresh.where(present("order_id") & (time >= horizon(now)))
-            pending.commit(number, undecided, now.note())
-        pending.keep_only([number, *(commit.number for commit in recent)])
-
-    fields = (*EVENT_KEY, *_DETAILS)
-    timed = decode(messages, fields).where(present("event_time")).select(*fields, *LOG_ORDER)
-    return [for_each_batch(timed, settings, OUTCOMES_TABLE, settle)]
+    span = micros(grace)
+
+    def settle_slice(key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator:
+        return settle(key, arrivals, state, span)
+
+    kind = F.when(is_creation(), _CREATION).when(is_cancellation(), _CANCELLATION).otherwise(_OTHER)
+    own = slot("event_time", grace)
+    slices = F.when(present("order_id"), F.array(own - 1, own))
+    events = timed_events(messages, settings.delay, ("customer_id", "event_type")).select(
+        F.unix_micros("event_time").alias("time"),
+        F.unix_micros("msg_timestamp").alias("sent"),
+        *POSITION,
+        kind.alias("kind"),
+        "customer_id",
+        "event_time",
+        "order_id",
+        F.explode(slices).alias("slice"),
+    )
+    decided = events.groupBy("order_id", "slice").applyInPandasWithState(
+        settle_slice, _DECIDED, _HELD, "append", GroupStateTimeout.EventTimeTimeout
+    )
+    cancelled = F.col("wait") > 0
+    outcomes = decided.select(
+        "order_id",
+        F.timestamp_micros("time").alias("created_at"),
+        "customer_id",
+        F.when(cancelled, F.timestamp_micros(F.col("time") + F.col("wait"))).alias("cancelled_at"),
+        F.when(cancelled, "cancelled").otherwise("confirmed").alias("outcome"),
+    )
+    return [append_by_date(with_date(outcomes, "created_at"), settings, OUTCOMES_TABLE)]
 
 
 def run_stream_order_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log into the outcomes of creations: cancelled within half an hour, or not."""
-    return outcomes_table(spark, replay_backlog(spark, data_dir, order_outcomes)).read()
+    root = replay_backlog(spark, data_dir, order_outcomes)
+    return read_appended(spark, root, OUTCOMES_TABLE, OUTCOMES_SCHEMA)

@@ -19,11 +19,10 @@ from ordertide.functions.times import HOUR, interval
 from ordertide.model import VALUE_DETAILS
 from ordertide.operators.ranking import top_per_group
 from ordertide.operators.windows import aggregate_windows, event_window, with_date
-from ordertide.sources.commits import CommitTable
 from ordertide.streaming.events import settled_events, timed_events
 from ordertide.streaming.replay import replay_backlog
 from ordertide.streaming.settings import StreamSettings
-from ordertide.streaming.sinks import append_by_date, commit_stateful, for_each_batch, read_appended
+from ordertide.streaming.sinks import append_by_date, append_plainly, read_appended
 
 HOURLY_TABLE = "hourly_customer_value"
 HOURLY_SCHEMA = (
@@ -99,11 +98,6 @@ def run_stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFram
     return read_appended(spark, root, SESSIONS_TABLE, SESSIONS_SCHEMA)
 
 
-def top_products_table(spark: SparkSession, root: str) -> CommitTable:
-    """The most ordered products of every closed window."""
-    return CommitTable(spark, f"{root}/{TOP_PRODUCTS_TABLE}", TOP_PRODUCTS_SCHEMA)
-
-
 def top_products(
     messages: DataFrame, settings: StreamSettings, places: int = 3
 ) -> list[DataStreamWriter]:
@@ -111,23 +105,22 @@ def top_products(
 
     All products of a window become final in the same batch, so each batch is ranked by itself.
     """
-    table = top_products_table(messages.sparkSession, settings.output_root)
 
-    def rank(batch: DataFrame, number: int) -> None:
-        best = top_per_group(batch, ["window_start"], [F.desc("units"), "product_id"], places)
-        commit_stateful(table, best, number)
+    def rank(batch: DataFrame) -> DataFrame:
+        return top_per_group(batch, ["window_start"], [F.desc("units"), "product_id"], places)
 
     events = settled_events(messages, settings.delay, ("product_id", "event_type", "quantity"))
     ordered = events.where(is_creation() & present("product_id", "quantity"))
     units = aggregate_windows(
         ordered, settings.window, ["product_id"], units=F.sum("quantity"), event_count=F.count("*")
     )
-    return [for_each_batch(units.drop("window_end", "date"), settings, TOP_PRODUCTS_TABLE, rank)]
+    return [append_plainly(units.drop("window_end"), settings, TOP_PRODUCTS_TABLE, finish=rank)]
 
 
 def run_stream_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log into the three most ordered products per closed window."""
-    return top_products_table(spark, replay_backlog(spark, data_dir, top_products)).read()
+    root = replay_backlog(spark, data_dir, top_products)
+    return read_appended(spark, root, TOP_PRODUCTS_TABLE, TOP_PRODUCTS_SCHEMA)
 
 
 def active_counts(messages: DataFrame, settings: StreamSettings) -> list[DataStreamWriter]:

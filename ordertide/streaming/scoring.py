@@ -2,41 +2,41 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from ordertide.functions.events import is_creation, present
 from ordertide.model import EVENT_KEY, POSITION, POSITION_SCHEMA, VALUE_DETAILS
 from ordertide.models.cancellation import CancellationModel, created_orders
 from ordertide.operators.decoding import decode
-from ordertide.operators.skew import find_hot_keys
 from ordertide.operators.windows import with_date
 from ordertide.sources.inputs import read_archive
 from ordertide.sources.workspace import materialized, new_workspace
 from ordertide.streaming.replay import replay_backlog
 from ordertide.streaming.settings import StreamSettings
-from ordertide.streaming.sinks import append_by_date, read_appended
+from ordertide.streaming.sinks import append_plainly, read_appended
 
 SCORES_TABLE = "cancellation_scores"
 SCORES_SCHEMA = f"{POSITION_SCHEMA}, order_id string, event_time timestamp, probability double"
 
 
 def cancellation_scores(
-    messages: DataFrame,
-    settings: StreamSettings,
-    model_path: str,
-    busy_customers: Column | None = None,
+    messages: DataFrame, settings: StreamSettings, model_path: str
 ) -> list[DataStreamWriter]:
     """Score every CREATED message with a saved model, resent and late ones too.
 
-    The messages of `busy_customers` are spread over all tasks when their records are looked up.
+    The customers who are hot in a batch are spread over all tasks when records are looked up.
     """
     model = CancellationModel.load(messages.sparkSession, model_path)
+
+    def score(batch: DataFrame) -> DataFrame:
+        scored = model.score(batch).select(*POSITION, "order_id", "event_time", "probability")
+        return with_date(scored, "event_time")
+
     fields = (*EVENT_KEY, *VALUE_DETAILS)
     creations = decode(messages, fields).where(is_creation() & present(*EVENT_KEY))
-    scored = model.score(creations.select(*POSITION, *fields), busy_customers)
-    scores = scored.select(*POSITION, "order_id", "event_time", "probability")
-    return [append_by_date(with_date(scores, "event_time"), settings, SCORES_TABLE)]
+    needed = creations.select(*POSITION, *fields)
+    return [append_plainly(needed, settings, SCORES_TABLE, finish=score)]
 
 
 def run_stream_score_cancellation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +44,5 @@ def run_stream_score_cancellation(spark: SparkSession, data_dir: str) -> DataFra
     path = new_workspace(spark, "cancellation")
     with materialized(created_orders(read_archive(spark, data_dir))) as orders:
         CancellationModel.train(orders.withColumn("cancelled", present("cancelled_at")), path)
-        busy = find_hot_keys(orders, ["customer_id"])
-    job = partial(cancellation_scores, model_path=path, busy_customers=busy)
+    job = partial(cancellation_scores, model_path=path)
     return read_appended(spark, replay_backlog(spark, data_dir, job), SCORES_TABLE, SCORES_SCHEMA)

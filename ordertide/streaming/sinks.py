@@ -3,30 +3,41 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ordertide.sources.commits import CommitTable
 from ordertide.sources.dated import DatedTable
+from ordertide.sources.inputs import literal_table
 from ordertide.sources.paths import StoragePath
+from ordertide.sources.workspace import cached
 from ordertide.streaming.settings import StreamSettings
 
+# The observed metric in a query's progress that counts the rows which a batch appended.
+WRITTEN = "written"
+
 
 def _require_pair(spark: SparkSession, settings: StreamSettings, name: str) -> None:
     """Refuse a table without its checkpoint: new batches would pass for ones already stored."""
-    table, checkpoint = settings.table(name), settings.checkpoint(name)
-    written = StoragePath(spark, table).glob("{_spark_metadata/*,commit=*}")
-    if written and not StoragePath(spark, checkpoint).exists():
-        raise ValueError(f"{table} was written by a stream whose checkpoint is not at {checkpoint}")
+    table, checkpoint = StoragePath(spark, settings.table(name)), settings.checkpoint(name)
+    if table.glob("{_spark_metadata/*,_last-batch-*,commit=*}"):
+        if not StoragePath(spark, checkpoint).exists():
+            raise ValueError(
+                f"{table} was written by a stream whose checkpoint is not {checkpoint}"
+            )
+    elif table.glob("date=*") and not table.glob("_staged/*/_READY"):
+        raise ValueError(f"{table} was written in batch; start afresh to stream into it")
+
+
+def _in_few_files(rows: DataFrame, settings: StreamSettings) -> DataFrame:
+    return rows.repartition(settings.files_per_batch) if settings.files_per_batch else rows
 
 
 def append_by_date(rows: DataFrame, settings: StreamSettings, name: str) -> DataStreamWriter:
-    """Append final rows to a Parquet table partitioned by `date`, exactly once."""
+    """Append final rows to a table partitioned by `date`, exactly once, by Spark's file sink."""
     _require_pair(rows.sparkSession, settings, name)
-    table = DatedTable(rows.sparkSession, settings.table(name), rows.schema.toDDL())
-    if not table.is_streamed() and table.has_dates():
-        raise ValueError(f"{table.path} was written in batch; a stream would hide those rows")
     return (
-        rows.writeStream.format("parquet")
+        _in_few_files(rows, settings)
+        .writeStream.format("parquet")
         .queryName(settings.table(name))
         .outputMode("append")
         .partitionBy("date")
@@ -47,17 +58,38 @@ def for_each_batch(
     return writer.option("checkpointLocation", settings.checkpoint(name))
 
 
-def commit_stateful(table: CommitTable, rows: DataFrame, number: int) -> None:
-    """Commit the result of a stateful batch.
+def append_batch(rows: DataFrame, number: int, settings: StreamSettings, name: str) -> None:
+    """From a batch handler: append `rows` to a plain table partitioned by `date`, exactly once."""
+    table = DatedTable(rows.sparkSession, settings.table(name), rows.schema.toDDL())
+    table.append_batch(number, _in_few_files(rows, settings))
+
+
+def append_plainly(
+    rows: DataFrame,
+    settings: StreamSettings,
+    name: str,
+    mode: str = "append",
+    finish: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataStreamWriter:
+    """Like `append_by_date`, but the table has no log that lists its files.
 
-    A batch that is stored already is still computed, since only that moves the state on.
+    Any Parquet reader can therefore use it, and it can be compacted and expired in place.
+    `finish` is a last step that takes each batch as a table, and may read it several times.
     """
-    if table.find(number):
-        rows.write.format("noop").mode("append").save()
-    else:
-        table.commit(number, rows)
+
+    def append(batch: DataFrame, number: int) -> None:
+        if finish is None:
+            return append_batch(batch, number, settings, name)
+        with cached(batch):
+            return append_batch(finish(batch), number, settings, name)
+
+    counted = rows if finish else rows.observe(WRITTEN, F.count("*").alias("rows"))
+    writer = for_each_batch(counted, settings, name, append, mode)
+    StoragePath(rows.sparkSession, settings.table(name)).make_folder()
+    return writer
 
 
 def read_appended(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
-    """What `append_by_date` has written, without the partition column."""
-    return DatedTable(spark, f"{root}/{name}", f"{schema}, date date").read().drop("date")
+    """What has been appended to a table so far, without the partition column."""
+    table = DatedTable(spark, f"{root}/{name}", f"{schema}, date date")
+    return table.read().drop("date") if table.path.exists() else literal_table(spark, [], schema)

@@ -7,7 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ordertide.functions.events import is_live, present, worth_cents
+from ordertide.functions.events import (
+    CENTS_TYPE,
+    has_vast_worth,
+    is_live,
+    present,
+    shown_cents,
+    worth_cents,
+)
 from ordertide.model import EVENT_KEY, LOG_ORDER, VALUE_DETAILS
 from ordertide.operators.decoding import decode
 from ordertide.operators.dedup import first_arrivals, newest_per_key
@@ -26,8 +33,8 @@ LIVE_VALUE_TABLE = "live_customer_value"
 NET_VALUE_TABLE = "net_customer_value"
 HOLDINGS_TABLE = "order_holdings"
 
-_NET_FIGURES = ("live_orders", "cancelled_orders", "net_cents")
-_HOLDING = "struct<customer_id: string, live: boolean, cents: bigint>"
+_NET_FIGURES = ("live_orders", "cancelled_orders", "net_cents", "vast_orders")
+_HOLDING = f"struct<customer_id: string, live: boolean, cents: {CENTS_TYPE}, vast: boolean>"
 
 
 def current_order_state(messages: DataFrame, settings: StreamSettings) -> list[DataStreamWriter]:
@@ -73,12 +80,23 @@ def run_stream_live_customer_value(spark: SparkSession, data_dir: str) -> DataFr
     return live_value_table(spark, replay_hourly(spark, data_dir, live_customer_value)).read()
 
 
-def net_value_table(spark: SparkSession, root: str) -> KeyedTable:
-    """Per customer who holds an order: the live and cancelled ones, and the live cents."""
-    schema = "customer_id string, " + ", ".join(f"{name} bigint" for name in _NET_FIGURES)
+def _totals_table(spark: SparkSession, root: str) -> KeyedTable:
+    schema = (
+        "customer_id string, live_orders bigint, cancelled_orders bigint, "
+        f"net_cents {CENTS_TYPE}, vast_orders bigint"
+    )
     return KeyedTable(spark, f"{root}/{NET_VALUE_TABLE}", schema, ["customer_id"])
 
 
+def read_net_value(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer who holds an order: the live and cancelled ones, and the live cents.
+
+    The cents are null for as long as they do not fit into 64 bits.
+    """
+    cents = shown_cents("net_cents", F.col("vast_orders") > 0)
+    return _totals_table(spark, root).read().withColumn("net_cents", cents).drop("vast_orders")
+
+
 def _holdings_table(spark: SparkSession, root: str) -> KeyedTable:
     """Who holds each order at what worth, and the holding that this one replaced.
 
@@ -94,7 +112,8 @@ def _holdings_table(spark: SparkSession, root: str) -> KeyedTable:
 
 def _changed_holdings(events: DataFrame, holdings: KeyedTable) -> DataFrame:
     """Superseded holdings are older than current ones, so they can take part without harm."""
-    stored = holdings.versions().join(events.select("order_id").distinct(), "order_id", "left_semi")
+    orders = events.select("order_id")
+    stored = holdings.versions(orders).join(orders.distinct(), "order_id", "left_semi")
     copies = events.withColumn("fresh", F.lit(True)).unionByName(
         stored.select(*EVENT_KEY, "holding", F.lit(False).alias("fresh")), allowMissingColumns=True
     )
@@ -114,7 +133,7 @@ def _changed_holdings(events: DataFrame, holdings: KeyedTable) -> DataFrame:
 def _changed_totals(changes: DataFrame, totals: KeyedTable) -> DataFrame:
     def entry(holding: str, sign: int) -> list[Column]:
         live = F.col(holding).live.cast("bigint")
-        figures = (live, 1 - live, F.col(holding).cents)
+        figures = (live, 1 - live, F.col(holding).cents, F.col(holding).vast.cast("bigint"))
         return [F.col(holding).customer_id, *(figure * sign for figure in figures)]
 
     both = F.stack(F.lit(2), *entry("holding", 1), *entry("replaced", -1))
@@ -127,10 +146,11 @@ def _changed_totals(changes: DataFrame, totals: KeyedTable) -> DataFrame:
 def net_customer_value(messages: DataFrame, settings: StreamSettings) -> list[DataStreamWriter]:
     """Keep each customer's net value, taking value back when orders change, move or end.
 
-    A batch touches only the orders it names and the customers who held or now hold them.
+    A batch writes only the orders it names and the customers who held or now hold them, and opens
+    only the buckets that those lie in. Give the tables many buckets to keep that share small.
     """
     holdings = _holdings_table(messages.sparkSession, settings.output_root)
-    totals = net_value_table(messages.sparkSession, settings.output_root)
+    totals = _totals_table(messages.sparkSession, settings.output_root)
     holds_nothing = F.col("live_orders") + F.col("cancelled_orders") == 0
 
     def apply(batch: DataFrame, number: int) -> None:
@@ -138,7 +158,8 @@ def net_customer_value(messages: DataFrame, settings: StreamSettings) -> list[Da
             holdings.upsert(number, _changed_holdings(batch, holdings))
         totals.upsert(number, _changed_totals(holdings.read_upsert(number), totals), holds_nothing)
 
-    holding = F.struct("customer_id", is_live().alias("live"), worth_cents().alias("cents"))
+    worth = worth_cents().alias("cents"), has_vast_worth().alias("vast")
+    holding = F.struct("customer_id", is_live().alias("live"), *worth)
     events = (
         decode(messages, (*EVENT_KEY, *VALUE_DETAILS))
         .where(present(*EVENT_KEY))
@@ -150,4 +171,4 @@ def net_customer_value(messages: DataFrame, settings: StreamSettings) -> list[Da
 def run_stream_net_customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log hour by hour, with one restart, into the table of net customer value."""
     root = replay_hourly(spark, data_dir, net_customer_value, restart=True)
-    return net_value_table(spark, root).read()
+    return read_net_value(spark, root)

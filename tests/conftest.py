@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.extraJavaOptions": _SHORT_RUN_JVM,
             "spark.driver.memory": "4g",
+            "spark.ordertide.statePartitions": "2",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.session.timeZone": "America/St_Johns",

@@ -20,7 +20,7 @@ from tests.compare import assert_rows
 
 @pytest.fixture
 def run(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    monkeypatch.setattr(cli, "build_session", lambda master, options: spark)
     return lambda *words: cli.main([str(word) for word in words])
 
 
@@ -44,8 +44,8 @@ def test_an_unreadable_span_is_refused(capsys):
     assert "no span like" in capsys.readouterr().err
 
 
-def test_publish_stream_verify_compact_and_rebuild(spark, run, tmp_path, capsys):
-    events, topic, root, copy = (tmp_path / name for name in ("events", "topic", "out", "copy"))
+def test_publish_stream_verify_compact_rebuild_reset_and_expire(spark, run, tmp_path, capsys):
+    events, topic, root = (tmp_path / name for name in ("events", "topic", "out"))
     table_of(spark, [event(), event("order_2", "10:15")], EVENT_SCHEMA).write.parquet(str(events))
     closed, still_open = (at("10:00"), 1, 1, 20.0, 0), (at("10:15"), 1, 1, 20.0, 0)
 
@@ -56,10 +56,15 @@ def test_publish_stream_verify_compact_and_rebuild(spark, run, tmp_path, capsys)
     assert "order_1" in capsys.readouterr().out
     assert run("unwritten", root) == 0
     assert "order_2" in capsys.readouterr().out
-    assert run("compact", root, "--into", copy) == 0
-    assert_rows(window_summary(spark, str(copy)), [closed])
-    assert run("rebuild", copy, "--files", topic) == 0
-    assert_rows(window_summary(spark, str(copy)), [closed, still_open])
+    assert run("compact", root) == 0
+    assert_rows(window_summary(spark, str(root)), [closed])
+    assert run("rebuild", root, "--files", topic) == 0
+    assert_rows(window_summary(spark, str(root)), [closed, still_open])
+    assert run("reset", root) == 0
+    assert run("stream", root, "--files", topic, "--once", "--files-per-batch", 1) == 0
+    assert_rows(window_summary(spark, str(root)), [closed])
+    assert run("expire", root, "2024-01-02") == 0
+    assert_rows(window_summary(spark, str(root)), [])
 
 
 def test_loads_keep_their_tables_from_one_run_to_the_next(spark, run, feed):

@@ -2,11 +2,16 @@
 
 import pytest
 
+from ordertide.plans.outputs import window_summary
 from ordertide.streaming import alerts, alerts_sql, outcomes, outcomes_sql, rollups, rollups_sql
 from ordertide.streaming.lateness_sql import STREAM_LATE_EVENTS
+from ordertide.streaming.order_job import order_tables
+from ordertide.streaming.order_job_sql import HOURLY_WINDOW_SUMMARY
+from ordertide.streaming.progress import run_stream_progress_log
+from ordertide.streaming.progress_sql import PROGRESS_PER_DELIVERY
 from ordertide.streaming.replay import replay_hourly
 from tests.builders import write_data_folder
-from tests.compare import assert_matches_sql, records, run_sql
+from tests.compare import assert_matches_sql, records, run_sql, tuples
 
 
 @pytest.fixture(scope="module")
@@ -32,3 +37,20 @@ def test_only_lateness_tells_deliveries_from_a_backlog(
     monkeypatch.setattr(jobs, "replay_backlog", lambda *given: replay_hourly(*given, restart=True))
     delivered = getattr(jobs, f"run_{name}")(spark, odd_data)
     assert_matches_sql(delivered, getattr(statements, name.upper()), punctual_data)
+
+
+@pytest.mark.parametrize("renames_folders", [True, False])
+def test_the_application_hour_by_hour_on_a_disk_or_an_object_store(
+    spark, odd_data, monkeypatch, renames_folders
+):
+    if not renames_folders:
+        monkeypatch.setattr("ordertide.streaming.replay._ATOMIC_RENAME", set())
+    root = replay_hourly(spark, odd_data, order_tables)
+    assert_matches_sql(window_summary(spark, root), HOURLY_WINDOW_SUMMARY, odd_data)
+
+
+def test_the_progress_table_tells_what_was_read_written_and_held(spark, odd_data):
+    found = tuples(run_stream_progress_log(spark, odd_data))
+    wanted = tuples(run_sql(PROGRESS_PER_DELIVERY, odd_data))
+    assert [row[:-1] for row in found] == [row[:-1] for row in wanted]
+    assert all(0 < held[-1] <= 3 * open_events[-1] for held, open_events in zip(found, wanted))

@@ -4,13 +4,13 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ordertide.model import ARCHIVE_ORDER, MESSAGE_SCHEMA
 from ordertide.operators.dedup import possible_copies
 from ordertide.operators.windows import with_date
 from ordertide.plans import health, loads
-from ordertide.plans.compaction import compact
 from ordertide.plans.consumers import resume_from_commits
 from ordertide.plans.health_sql import OUTPUT_ROWS_PER_DATE
 from ordertide.plans.outputs import (
@@ -152,20 +152,42 @@ def test_a_damaged_table_does_not_stop_the_other_checks(spark, tmp_path):
     )
 
 
-def test_a_streams_tables_are_empty_at_first_and_can_be_compacted_into_a_copy(
-    spark, feed, tmp_path
-):
+def test_a_streams_tables_are_empty_at_first(spark, feed):
     feed.send(event("a"), event("b", "10:05"))
     feed.run(order_tables)
     assert_rows(
         health.verify_outputs(spark, feed.root), [(o.name, "empty", 0, "all") for o in OUTPUTS]
     )
-    feed.send(event("leader", "10:20"))
-    feed.run(order_tables)
-    streamed = LATEST_ORDERS.under(spark, feed.root)
-    copy = LATEST_ORDERS.under(spark, str(tmp_path / "copy"))
-    assert_rows(compact(streamed, into=copy).select("row_count", "files_after"), [(2, 1)])
-    assert_rows(copy.read(), tuples(streamed.read()))
+
+
+@pytest.mark.parametrize("column", ["id AS colour", "timestamp_micros(id) AS window_start"])
+def test_parquet_with_foreign_columns_is_unreadable(spark, tmp_path, column):
+    table = LATEST_ORDERS.under(spark, str(tmp_path))
+    spark.range(3).selectExpr(column).write.parquet(f"{table.path}/date=2024-01-01")
+    assert health.table_status(table) == ("unreadable", None)
+
+
+def test_a_failure_of_the_cluster_is_not_blamed_on_the_table(spark, tmp_path, monkeypatch):
+    table = LATEST_ORDERS.under(spark, str(tmp_path))
+    table.path.make_folder()
+    lost = spark.range(1).select(F.raise_error("executor lost").cast("int").alias("window_start"))
+    monkeypatch.setattr(table, "read", lambda: lost)
+    with pytest.raises(PySparkException, match="executor lost"):
+        health.table_status(table)
+
+
+def test_both_loads_take_times_beyond_the_years_that_python_knows(spark, tmp_path):
+    times = ("0001-01-01T00:00:00+01:00", "9999-12-31T23:30:00-01:00")
+    events, dates = [event(event_time=time) for time in times], ["0000-12-31", "+10000-01-01"]
+    history = loads.store_history(archive_of(spark, []), str(tmp_path / "history"))
+    table = CUSTOMER_VALUE.under(spark, str(tmp_path))
+    lines = [("upload", n, at("12:00"), payload(row).decode()) for n, row in enumerate(events)]
+    spool = table_of(spark, lines, SPOOL_SCHEMA)
+    for _ in range(2):
+        loads.append_new_events(history, messages_of(spark, events))
+        assert loads.backfill_customer_value(table, archive_of(spark, []), spool) == dates
+    for stored in (history, table):
+        assert_rows(stored.read().select(F.col("date").cast("string")), [(day,) for day in dates])
 
 
 def test_the_inventory_matches_the_rows_and_the_folders(spark, odd_data):

@@ -151,6 +151,7 @@ def test_streams_and_batch_jobs_do_not_hide_each_others_rows(spark, feed, tmp_pa
     LATEST_ORDERS.under(spark, str(tmp_path / "batch")).append(rows)
     with pytest.raises(ValueError, match="written in batch"):
         feed.run(latest_only, output_root=str(tmp_path / "batch"))
+    feed.send(event())
     feed.run(latest_only)
     with pytest.raises(ValueError, match="a stream writes"):
         LATEST_ORDERS.under(spark, feed.root).append(rows)

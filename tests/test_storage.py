@@ -1,5 +1,6 @@
 """Stored tables: pruning, replacement, upserts, and what interruptions leave behind."""
 
+from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,6 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from ordertide.catalog import reports
 from ordertide.plans.compaction import compact
 from ordertide.sources.commits import CommitTable
 from ordertide.sources.dated import DatedTable
@@ -28,6 +30,25 @@ def failing(rows):
     return rows.withColumn("value", F.raise_error("interrupted").cast("bigint"))
 
 
+def bulk(spark):
+    return spark.range(50_000).select(F.format_string("key %d", "id"), "id").toDF("key", "value")
+
+
+@contextmanager
+def interrupted_after(monkeypatch, moves):
+    """Expect the block to fail, as it will at the move after the given number."""
+    move_to, allowed = StoragePath.move_to, iter(range(moves))
+
+    def unreliable(self, target):
+        if next(allowed, None) is None:
+            raise OSError("interrupted")
+        move_to(self, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="interrupted"):
+        patch.setattr(StoragePath, "move_to", unreliable)
+        yield
+
+
 @pytest.fixture
 def dated(spark, tmp_path):
     table = DatedTable(spark, str(tmp_path / "table"), DATED)
@@ -67,18 +88,10 @@ def test_a_failed_write_replaces_nothing(spark, dated):
     assert_rows(dated.read(), STORED)
 
 
-@pytest.mark.parametrize("moves_done", range(6))
+@pytest.mark.parametrize("moves_done", range(5))
 def test_an_interrupted_exchange_shows_old_or_new_rows(spark, dated, monkeypatch, moves_done):
-    move_to, allowed = StoragePath.move_to, iter(range(moves_done))
-
-    def unreliable(self, target):
-        if next(allowed, None) is None:
-            raise OSError("interrupted")
-        move_to(self, target)
-
     new = [(8, DAYS[0]), (9, DAYS[1])]
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="interrupted"):
-        patch.setattr(StoragePath, "move_to", unreliable)
+    with interrupted_after(monkeypatch, moves_done):
         dated.replace_dates(table_of(spark, new, DATED))
     expected = [*new, STORED[2]] if moves_done else STORED
     assert_rows(dated.read(), expected)
@@ -87,6 +100,16 @@ def test_an_interrupted_exchange_shows_old_or_new_rows(spark, dated, monkeypatch
     assert_rows(spark.read.parquet(str(dated.path)), expected)
 
 
+@pytest.mark.parametrize("moves_done", range(4))
+def test_an_interrupted_batch_is_appended_once_when_redone(spark, dated, monkeypatch, moves_done):
+    new = [(8, DAYS[0]), (9, date(2024, 2, 1))]
+    with interrupted_after(monkeypatch, moves_done):
+        dated.append_batch(5, table_of(spark, new, DATED))
+    assert_rows(dated.read(), STORED + new * bool(moves_done))
+    dated.append_batch(5, table_of(spark, new, DATED))
+    assert_rows(spark.read.parquet(str(dated.path)), STORED + new)
+
+
 def test_compaction_keeps_every_row_and_skips_tidy_dates(fragmented):
     rows, files = tuples(fragmented.read()), data_files(fragmented.path)
     report = compact(fragmented, sort_by=["value"]).select("date", "files_before", "files_after")
@@ -134,15 +157,42 @@ def test_upserts_and_removals_hold_across_folds(spark, tmp_path):
 
 
 def test_folding_recent_upserts_leaves_the_bulk_alone_and_remembers_removals(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), KEYED, ["key"], fold_every=3)
-    for number, key in enumerate("abcade"):
+    table = KeyedTable(spark, str(tmp_path), KEYED, ["key"], fold_every=3, buckets=1)
+    table.upsert(0, bulk(spark).union(table_of(spark, [("a", 0), ("b", 1), ("c", 2)], KEYED)))
+    for number, key in enumerate("ade", start=3):
         rows = table_of(spark, [(key, number)], KEYED)
         table.upsert(number, rows, remove=F.col("value") == 3)
     assert_rows(table.log.read([table.log.find(5)]).select("key"), [("a",), ("d",), ("e",)])
 
     reopened = KeyedTable(spark, str(tmp_path), KEYED, ["key"], fold_every=3)
     reopened.upsert(0, table_of(spark, [("a", 0)], KEYED))
-    assert_rows(reopened.read(), [("b", 1), ("c", 2), ("d", 4), ("e", 5)])
+    assert_rows(reopened.read().exceptAll(bulk(spark)), [("b", 1), ("c", 2), ("d", 4), ("e", 5)])
+
+
+def test_a_small_batch_neither_reads_nor_rewrites_the_bulk(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), KEYED, ["key"], fold_every=3, buckets=16)
+    table.upsert(0, bulk(spark))
+    change = table_of(spark, [("key 7", 1)], KEYED)
+    for number in range(1, 9):
+        assert table.versions(near=change).count() < 4000
+        table.upsert(number, table.plus(change, lambda stored: stored))
+        assert table.log.read([table.log.find(number)]).count() == 1
+    assert_rows(table.read().exceptAll(bulk(spark)), [("key 7", 15)])
+
+
+def test_a_table_keyed_by_date_opens_only_the_dates_of_a_change(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), DATED, ["date"])
+    table.upsert(0, table_of(spark, STORED, DATED))
+    assert_rows(table.versions(table_of(spark, STORED[:1], DATED)).select("date"), [(DAYS[0],)])
+
+
+def test_superseded_commits_of_earlier_runs_leave_the_table(spark, tmp_path):
+    for number in range(8):
+        table = KeyedTable(spark, str(tmp_path), KEYED, ["key"], fold_every=2)
+        table.upsert(number, table_of(spark, [("a", number)], KEYED))
+    assert_rows(table.read(), [("a", 7)])
+    assert len(list(tmp_path.glob("commit=*"))) == 2
+    assert len(list(tmp_path.glob("_retired/commit=*"))) == 6
 
 
 def test_an_older_or_equal_version_does_not_replace_the_stored_one(spark, tmp_path):
@@ -161,6 +211,13 @@ def test_intermediate_rows_lie_in_the_shared_folder(spark):
     assert files and not any(file.exists() for file in files)
 
 
+@pytest.mark.parametrize("name", ["linked_customers", "frequent_product_sets", "duplicate_report"])
+def test_only_the_result_of_a_job_with_many_steps_stays(spark, shop_data, name):
+    before = len(shared_folder(spark).glob("*"))
+    assert reports()[name](spark, shop_data).count()
+    assert len(shared_folder(spark).glob("*")) == before + 1
+
+
 def test_a_cluster_gets_no_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -1,11 +1,17 @@
 """The companion streams across batches, restarts and batches that are delivered again."""
 
+from functools import partial
+from pathlib import Path
+
+import pytest
+
 from ordertide.plans.loads import merge_order_state, order_state_table
 from ordertide.plans.outputs import CUSTOMER_VALUE
+from ordertide.session import temporary_options
 from ordertide.streaming import alerts, feeds, lateness, outcomes, rollups, spool, upserts
 from ordertide.streaming.feeds_sql import DISTINCT_EVENT_CANDIDATES
 from ordertide.streaming.sinks import read_appended
-from tests.builders import at, data_files, event, payload
+from tests.builders import at, data_files, event, payload, table_of
 from tests.compare import assert_rows, run_sql, tuples
 
 
@@ -99,11 +105,11 @@ def test_live_value_shows_open_windows_and_counts_no_event_twice(spark, feed):
 
 
 def test_net_value_follows_orders_that_move_and_end(spark, feed):
-    table = upserts.net_value_table(spark, feed.root)
     feed.send(event("moves"), event("ends", customer_id="cust_2"))
     feed.send(event("ends", "10:09", event_type=None))
     feed.run(upserts.net_customer_value)
-    assert_rows(table.read(), [("cust_1", 1, 0, 2000), ("cust_2", 1, 0, 2000)])
+    totals = upserts.read_net_value(spark, feed.root)
+    assert_rows(totals, [("cust_1", 1, 0, 2000), ("cust_2", 1, 0, 2000)])
     feed.send(
         event("moves", "10:05", customer_id=None, quantity=1),
         event("moves", "09:00", customer_id="too old"),
@@ -111,33 +117,55 @@ def test_net_value_follows_orders_that_move_and_end(spark, feed):
         event("ends", "10:09", customer_id="rival of the untyped copy"),
     )
     run_twice(feed, upserts.net_customer_value)
-    assert_rows(table.read(), [(None, 1, 0, 1000), ("cust_2", 0, 1, 0)])
+    assert_rows(upserts.read_net_value(spark, feed.root), [(None, 1, 0, 1000), ("cust_2", 0, 1, 0)])
 
 
-def test_an_absurd_price_does_not_stop_the_net_value(spark, feed):
-    feed.send(event("a"), event("b", price=1e300), event("c", price=1e16, quantity=2**31 - 1))
+def test_absurd_prices_hide_no_customer_and_leave_no_trace_once_corrected(spark, feed):
+    prices = {"a": 3e16, "b": 3e16, "c": 1e17, "d": 1e30, "e": 1e300}
+    absurd = (event(order, customer_id=str(price), price=price) for order, price in prices.items())
+    feed.send(event("usual"), *absurd)
+    run_twice(feed, upserts.net_customer_value)
+    counts = {"3e+16": 2, "1e+17": 1, "1e+30": 1, "1e+300": 1}
+    usual = ("cust_1", 1, 0, 2000)
+    unshown = [(customer, orders, 0, None) for customer, orders in counts.items()]
+    assert_rows(upserts.read_net_value(spark, feed.root), [usual, *unshown])
+    feed.send(*(event(order, "10:05", customer_id=str(price)) for order, price in prices.items()))
     feed.run(upserts.net_customer_value)
-    assert_rows(upserts.net_value_table(spark, feed.root).read(), [("cust_1", 3, 0, 2000)])
+    corrected = [(customer, orders, 0, 2000 * orders) for customer, orders in counts.items()]
+    assert_rows(upserts.read_net_value(spark, feed.root), [usual, *corrected])
+
+
+def decided(feed):
+    return read_appended(feed.spark, feed.root, outcomes.OUTCOMES_TABLE, outcomes.OUTCOMES_SCHEMA)
+
+
+def test_decided_creations_are_forgotten_across_restarts(feed):
+    held = []
+    for time, orders in (("10:00", 20), ("12:00", 5), ("14:00", 1)):
+        feed.send(*(event(f"{n} at {time}", time) for n in range(orders)))
+        [query] = feed.run(outcomes.order_outcomes).queries
+        held += [state.numRowsTotal for state in query.lastProgress.stateOperators]
+    assert held == [40, 10, 2]
+    assert decided(feed).count() == 25
 
 
-def test_pending_events_are_written_once_and_dropped_when_decided(spark, feed):
-    for time in ("10:00", "10:20", "11:05", "11:06"):
-        feed.send(event(f"at {time}", time))
+def test_an_order_that_floods_the_stream_is_matched_without_pairing_its_events(feed):
+    times = [f"10:00:00.{n:06d}" for n in range(100_000)]
+    flood = ((cancellation if n % 2 else event)("busy", time) for n, time in enumerate(times))
+    feed.send(*flood, event(None, "11:00"))
     feed.run(outcomes.order_outcomes)
-    decided = outcomes.outcomes_table(spark, feed.root).read().select("order_id")
-    assert_rows(decided, [("at 10:00",), ("at 10:20",)])
-    pending = appended(feed, outcomes.PENDING_TABLE).select("order_id")
-    assert_rows(pending, [("at 11:05",), ("at 11:06",)])
+    waits = decided(feed).selectExpr("unix_micros(cancelled_at) - unix_micros(created_at) AS wait")
+    assert_rows(waits.groupBy("wait").count(), [(1, 50_000)])
 
 
-def test_outcomes_match_across_batches_whichever_side_comes_first(spark, feed):
+def test_outcomes_match_across_batches_whichever_side_comes_first(feed):
     feed.send(cancellation("early", "10:03"), event("on the edge"), event("too late"))
     feed.send(event("early"), cancellation("on the edge", "10:30"))
     feed.run(outcomes.order_outcomes)
     feed.send(cancellation("too late", "10:30:00.000001"), event("leader", "10:40:00.001"))
     run_twice(feed, outcomes.order_outcomes)
     assert_rows(
-        outcomes.outcomes_table(spark, feed.root).read().drop("created_at", "customer_id"),
+        decided(feed).drop("created_at", "customer_id"),
         [
             ("early", at("10:03"), "cancelled"),
             ("on the edge", at("10:30"), "cancelled"),
@@ -155,7 +183,7 @@ def test_a_later_batch_can_join_two_sessions(feed):
     assert_rows(sessions, [("cust_1", at("10:00"), at("10:35"), 4, 1, 60.0)])
 
 
-def test_a_ranking_is_written_once_even_if_its_batch_is_redone(spark, feed):
+def test_a_ranking_is_written_once_even_if_its_batch_is_redone(feed):
     units = {"tie b": 2, "tie a": 2, "best": 5, "fourth": 1}
     feed.send(*(event(name, product_id=name, quantity=n) for name, n in units.items()))
     feed.send(event("leader", "10:15"))
@@ -163,7 +191,7 @@ def test_a_ranking_is_written_once_even_if_its_batch_is_redone(spark, feed):
     feed.send(event("next leader", "10:30"))
     feed.run(rollups.top_products)
     assert_rows(
-        rollups.top_products_table(spark, feed.root).read().select("place", "product_id"),
+        appended(feed, rollups.TOP_PRODUCTS_TABLE).select("place", "product_id"),
         [(1, "best"), (2, "tie a"), (3, "tie b"), (1, "prod_1")],
     )
 
@@ -178,6 +206,36 @@ def test_cancellations_alert_in_each_half_hour_that_holds_all_three(feed):
     )
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (feeds.distinct_events, feeds.DISTINCT_TABLE),
+        (lateness.late_messages, lateness.LATE_TABLE),
+        (rollups.top_products, rollups.TOP_PRODUCTS_TABLE),
+        (upserts.current_order_state, upserts.ORDER_STATE_TABLE),
+    ],
+)
+def test_batches_without_rows_add_no_data_folder(feed, job, table):
+    for _ in range(4):
+        feed.send("not json")
+    feed.run(job)
+    assert not list(Path(feed.root, table).rglob("*=*"))
+    assert len(list(Path(feed.root).rglob("commit=*"))) <= 2
+
+
+def test_a_product_that_is_hot_only_in_the_stream_is_spread_over_tasks(spark, feed):
+    usual = table_of(
+        spark, [(f"p{n}", 1.0) for n in range(3000)], "product_id string, usual_price double"
+    )
+    feed.send(*(event(product_id=f"p{n // 3}" if n % 3 else "p0") for n in range(9000)))
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with temporary_options(spark, shuffled):
+        feed.run(partial(alerts.price_alerts, usual=usual), state_partitions=8)
+    files = appended(feed, alerts.PRICE_ALERTS_TABLE).select("_metadata.file_path")
+    rows_per_task = [rows for _, rows in files.groupBy("file_path").count().collect()]
+    assert sum(rows_per_task) == 9000 and max(rows_per_task) < 2000
+
+
 def test_ingestion_accounts_for_every_line_and_skips_known_files(spark, tmp_path):
     landing, root = tmp_path / "landing", tmp_path / "ingested"
     landing.mkdir()
