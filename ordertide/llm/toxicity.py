@@ -8,12 +8,13 @@ pairing; Garg and others, 2019).
 The model is a logistic regression on how densely a text uses words and word stems. It is linear,
 so a pair is just one more example: the difference d of its features, once under each label,
 costs log(2 + 2 cosh(w . d)), which is least when both sentences score the same. Weights are never
-negative, so no harmless word can cancel an insult.
+negative and long texts are also scored by passage, so harmless words cannot hide an insult.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from math import log
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +52,7 @@ IDENTITY_TERMS = (
 
 _STEM_LETTERS = range(3, 9)
 _BIAS_VALUE = 3.0
+_PASSAGE_WORDS = 200
 
 
 @dataclass(frozen=True)
@@ -59,37 +61,46 @@ class Training:
 
     At most `most_examples` labelled documents are used, chosen by a hash of their id, and the
     `most_terms` words and stems that go most clearly with toxicity. All counterfactual pairs
-    together weigh `pairing` times as much as the examples; 0 turns them off.
+    together weigh `pairing` times as much as the examples; 0 turns them off. `ridge` is the
+    precision of the prior on each weight, so it matters less the more examples there are.
     """
 
     most_examples: int = 20_000
     most_terms: int = 2048
     pairing: float = 1.0
-    ridge: float = 1e-4
+    ridge: float = 0.03
     iterations: int = 40
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
 
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Like `distinct_words`, for runs of letters and digits in lower case."""
+class _Words(NamedTuple):
+    """The `distinct` words of some texts, and the `index` and `row` of each occurrence."""
+
+    distinct: pa.Array
+    index: np.ndarray
+    row: np.ndarray
+
+
+def _words(texts: pa.Array) -> _Words:
+    """The runs of letters and digits, in lower case."""
     chunks, occurrences, rows = distinct_words(pc.ascii_split_whitespace(texts))
     split = pc.split_pattern_regex(pc.utf8_lower(chunks), r"[^\pL\pM\pN]+")
     words, parts, owners = distinct_words(split)
     sizes = np.bincount(owners, minlength=len(chunks))
     places = expand_ranges(offsets_of(sizes)[occurrences], sizes[occurrences])
-    return words, parts[places], np.repeat(rows, sizes[occurrences])
+    return _Words(words, parts[places], np.repeat(rows, sizes[occurrences]))
 
 
 def _term_densities(
-    texts: pa.Array, known: pa.Array | None = None, padding: int = 20
+    found: _Words, known: pa.Array | None = None, padding: int = 20
 ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
     """For whole words and each length of stem: terms, and sparse (row, term, density) entries.
 
     The terms are `known`, or else all that occur. The density is the logarithm of the uses per
     200 words, in a text `padding` words longer, so that it means the same at any length.
     """
-    words, occurrences, rows = _words(texts)
-    n_words = np.bincount(rows, minlength=len(texts))
+    words, occurrences, rows = found
+    n_words = np.bincount(rows)
     forms = [pc.binary_join_element_wise(words.cast(pa.string()), "", " ")]
     for letters in _STEM_LETTERS:
         long_enough = pc.greater_equal(pc.utf8_length(words), letters)
@@ -102,6 +113,26 @@ def _term_densities(
         yield terms, row, term, np.log1p(200 * uses / (n_words[row] + padding))
 
 
+def _evidence(texts: pa.Array, terms: pa.Array, weights: np.ndarray) -> np.ndarray:
+    """The weighted densities of each whole text, or of its worst passage if those are higher.
+
+    A passage pays for being the worst of many, so that long texts are not flagged by chance.
+    """
+
+    def weighed(words: _Words, n_rows: int) -> np.ndarray:
+        entries = _term_densities(words, terms)
+        return sum(np.bincount(row, weights[term] * x, n_rows) for _, row, term, x in entries) + 0.0
+
+    words = _words(texts)
+    n_words = np.bincount(words.row, minlength=len(texts))
+    n_passages = np.maximum(n_words // _PASSAGE_WORDS, 1)
+    firsts = offsets_of(n_passages)
+    place = np.arange(len(words.row)) - offsets_of(n_words)[words.row]
+    passage = firsts[words.row] + place * n_passages[words.row] // n_words[words.row]
+    worst = np.maximum.reduceat(weighed(words._replace(row=passage), firsts[-1]), firsts[:-1])
+    return np.maximum(weighed(words, len(texts)), worst - np.log(n_passages))
+
+
 def _slices(texts: pa.Array) -> Iterator[pa.Array]:
     return (batch["text"] for batch in text_slices([pa.record_batch({"text": texts})], "text"))
 
@@ -121,10 +152,7 @@ class ToxicityModel:
         @F.arrow_udf("double")
         def probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in (some for batch in batches for some in _slices(batch)):
-                logits = np.full(len(texts), bias)
-                for _, row, term, density in _term_densities(texts, terms):
-                    logits += np.bincount(row, weights[term] * density, len(texts))
-                yield pa.array(1 / (1 + np.exp(-logits)))
+                yield pa.array(1 / (1 + np.exp(-bias - _evidence(texts, terms, weights))))
 
         return probability(or_empty(text))
 
@@ -152,8 +180,8 @@ def _telling_terms(examples: DataFrame, toxic_share: float, most: int) -> dict[s
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
-            labels = batch["label"].to_numpy()
-            for terms, row, term, density in _term_densities(batch["text"], padding=200):
+            labels, words = batch["label"].to_numpy(), _words(batch["text"])
+            for terms, row, term, density in _term_densities(words, padding=200):
                 toxic = labels[row]
                 amounts = {"toxic": density * toxic, "clean": density * (1 - toxic), "texts": toxic}
                 sums = {
@@ -198,7 +226,7 @@ def _features(pairs: DataFrame, scales: dict[str, float], keep: Keep) -> DataFra
         for batch in text_slices(batches, "text"):
             parts = [(np.arange(len(batch)), np.full(len(batch), len(terms)), batch["bias"])]
             for column, sign in (("text", 1), ("swapped", -1)):
-                found = _term_densities(batch[column], terms)
+                found = _term_densities(_words(batch[column]), terms)
                 parts += [(row, term, sign * scale[term] * value) for _, row, term, value in found]
             row, term, value = map(np.concatenate, zip(*parts))
             cells, cell = np.unique(row * (len(terms) + 1) + term, return_inverse=True)
@@ -251,7 +279,7 @@ def fit_toxicity(
             weightCol="weight",
             fitIntercept=False,
             standardization=False,
-            regParam=training.ridge / rows.agg(F.sum("weight")).first()[0],
+            regParam=training.ridge / n_examples / rows.agg(F.sum("weight")).first()[0],
             maxIter=training.iterations,
             lowerBoundsOnCoefficients=floors,
         )

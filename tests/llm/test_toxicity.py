@@ -64,7 +64,7 @@ def test_only_whole_identity_terms_are_swapped(spark):
 
 def test_whole_texts_are_scored_and_empty_ones_get_the_lowest_score(spark):
     model = ToxicityModel({"idiot ": 6.0, "scum": 6.0}, bias=-4.0)
-    late = "calm " * 500_000 + "idiot " * 20_000
+    late = "calm " * 500_000 + "idiot " * 30
     found = scores(spark, model, None, "", " !? ", "idiots", "you,IDIOT", "scumbag", late)
     assert found[:4] == pytest.approx([0.018] * 4, abs=0.001)
     assert min(found[4:]) > 0.99
