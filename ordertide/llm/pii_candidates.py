@@ -101,7 +101,8 @@ BROAD_GENERATORS = (
     Generator("card", r"(?<!\d)\d{4}([ .-]?)\d{4}\1\d{4}\1\d{4}(?!\d)", _is_card, r"\d{4}"),
     Generator(
         "phone",
-        r"(?<![\w+.-])(?:\(\d{2,5}\) ?|\d{2,5}[ ./-]?)\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\w)",
+        r"(?<![\w+.-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,5}\) ?|\d{2,5}[ ./-]?)"
+        r"\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\w|\.\d)",
         _is_phone,
         r"\d\d",
     ),

@@ -86,7 +86,7 @@ def seed_sentences(count: int, seed: int = 0) -> Iterator[dict]:
         kind, draw, openings = random.choice(_CASES)
         opening, value = random.choice(openings), draw(random)
         before = "".join(f"{part} " for part in (_filler(random), opening) if part)
-        after = random.choice([" ", ". ", ", ", "\n"]) + _filler(random)
+        after = _like(" ", " ", ". ", ", ", "\n", f" {'#' * 20} ")(random) + _filler(random)
         span = {"kind": kind, "start": len(before), "end": len(before) + len(value)}
         yield {"text": before + value + after, "spans": [span] if kind else []}
 

@@ -72,6 +72,7 @@ def test_context_decides_between_personal_data_and_look_alikes(spark, model):
         "my card: 4111 1111 1111 1112": "my card: <CARD>",
         "ask jo [at] example [dot] org": "ask <EMAIL>",
         "pay DE89 3704 0044 0532 0130 00 now": "pay <IBAN> now",
+        "so +1 (415) 555-0134 4111111111111111 it": "so <PHONE> <CARD> it",
         "SSN 219-09-9999": "SSN <NATIONAL_ID>",
     }
     harmless = ["Order 0305550142 shipped", "Published 12.03.1984", "serial 4111111111111112"]
