@@ -18,8 +18,7 @@ from ordertide.llm.columns import or_empty
 from ordertide.llm.decontamination import drop_contaminated
 from ordertide.llm.near_dedup import drop_near_duplicates
 from ordertide.llm.odd_sketch import Similarity
-from ordertide.llm.pii import fit_pii_model, redact_pii
-from ordertide.llm.pii_examples import seed_examples
+from ordertide.llm.pii import redact_pii, starter_model
 from ordertide.llm.queries import byte_vocabulary, toxicity_model
 from ordertide.llm.tables import read_table
 from ordertide.llm.toxicity import drop_toxic
@@ -44,7 +43,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by marks such as <EMAIL>. Every document stays."""
-    return redact_pii(docs, fit_pii_model(seed_examples(spark)))
+    return redact_pii(docs, starter_model(spark))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,16 +8,18 @@ built-in functions, without a shuffle.
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.llm.columns import let, or_empty, running, with_text
 from ordertide.llm.pii_candidates import KINDS, candidate_features, pii_candidates
+from ordertide.llm.pii_examples import seed_examples
 from ordertide.sources.workspace import materialized
 
 _BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
@@ -132,6 +134,12 @@ def fit_pii_model(
     return PiiModel(sql, tuple(margins), tuple(probabilities))
 
 
+@lru_cache(maxsize=1)
+def starter_model(spark: SparkSession) -> PiiModel:
+    """The model of the generated examples. It depends on no corpus, so a session fits it once."""
+    return fit_pii_model(seed_examples(spark))
+
+
 def redact(text: Column | str, spans: Column) -> Column:
     """The text with `<KIND>` in place of each span. Overlapping spans share one mark."""
 

@@ -15,9 +15,8 @@ from ordertide.llm.embedding_dedup import embedding_duplicates
 from ordertide.llm.html_extraction import extract_main_text
 from ordertide.llm.near_dedup import near_duplicate_groups
 from ordertide.llm.odd_sketch import Similarity
-from ordertide.llm.pii import fit_pii_model
+from ordertide.llm.pii import starter_model
 from ordertide.llm.pii_candidates import BASE_GENERATORS
-from ordertide.llm.pii_examples import seed_examples
 from ordertide.llm.spans import span_list
 from ordertide.llm.tables import read_table, tokenizer_file
 from ordertide.llm.url_filter import ALLOW, BLOCK
@@ -123,7 +122,7 @@ def run_byte_bpe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_pii(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spans of personal data in each document."""
-    spans = fit_pii_model(seed_examples(spark)).spans("text")
+    spans = starter_model(spark).spans("text")
     found = read_table(spark, data_dir, "documents").select("doc_id", spans.alias("found"))
     kinds = (generator.kind for generator in BASE_GENERATORS)
     return found.select("doc_id", *_span_summary(F.col("found"), kinds))
