@@ -52,6 +52,17 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """Into how many parts state that outlives a job is cut, unless the job says otherwise.
+
+    That is `spark.ordertide.statePartitions` or the shuffle partitions if the session sets either,
+    and else one per core.
+    """
+    settings = ("spark.ordertide.statePartitions", "spark.sql.shuffle.partitions")
+    chosen = filter(None, (spark.conf.get(name, None) for name in settings))
+    return int(next(chosen, spark.sparkContext.defaultParallelism))
+
+
 @contextmanager
 def temporary_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Set options for the block only. A query keeps its own copy of those it started under."""

@@ -6,7 +6,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.operators.skew import shuffle_width
+from ordertide.session import state_partitions
 from ordertide.sources.commits import CommitTable
 from ordertide.sources.paths import StoragePath
 
@@ -20,7 +20,7 @@ class KeyedTable:
     """Upserts whose cost follows the size of the change, not of the table.
 
     Rows are partitioned by the day in `date` if that is a key, and else into `buckets` by a hash
-    of the first key. The first upsert fixes their number, by default to the shuffle partitions.
+    of the first key. The first upsert fixes their number, by default to the state partitions.
 
     An upsert commits only the changed rows, and a read picks each key's current row. Once a
     partition has `fold_every` pieces, its newer ones are folded together. A piece is left alone
@@ -48,7 +48,7 @@ class KeyedTable:
         self.keys = keys
         self.newest_by = newest_by
         self.fold_every = fold_every
-        self._first_note = {"buckets": buckets or shuffle_width(spark), "older": {}}
+        self._first_note = {"buckets": buckets or state_partitions(spark), "older": {}}
 
     def upsert(self, number: int, rows: DataFrame, remove: Column | None = None) -> None:
         """Apply one row per key, all or nothing. Numbers must rise; any other is ignored.

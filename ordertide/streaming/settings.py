@@ -6,8 +6,7 @@ from datetime import timedelta
 from pyspark.sql import SparkSession
 
 from ordertide.model import ALLOWED_DELAY, TRIGGER, WINDOW
-
-STATE_PARTITIONS_SETTING = "spark.ordertide.statePartitions"
+from ordertide.session import state_partitions
 
 _ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -27,8 +26,7 @@ class StreamSettings:
     trigger: the time between batches; None processes what is there and then stops.
     checkpoint_root: by default `checkpoint` in the output root. A table and its checkpoint
         belong together, and neither works with a new partner.
-    state_partitions: by default `spark.ordertide.statePartitions` or the shuffle partitions, if the
-        session sets either, and else one per core. Fixed by the first start.
+    state_partitions: by default those of the session. Fixed by the first start.
     state_on_disk: keep state in RocksDB rather than on the executors' heaps.
     files_per_batch: the most files that a batch appends per table and date, however many state
         partitions there are. By default each task writes its own, which saves a shuffle.
@@ -57,11 +55,8 @@ class StreamSettings:
 
     def session_options(self, spark: SparkSession) -> dict[str, str]:
         """The Spark settings under which the queries start."""
-        shuffle = "spark.sql.shuffle.partitions"
-        configured = spark.conf.get(STATE_PARTITIONS_SETTING, None) or spark.conf.get(shuffle, None)
-        partitions = self.state_partitions or configured
         return {
-            shuffle: str(partitions or spark.sparkContext.defaultParallelism),
+            "spark.sql.shuffle.partitions": str(self.state_partitions or state_partitions(spark)),
             # Without this, all events of a busy customer reach one task before sessions are merged.
             "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
             **(_ROCKSDB if self.state_on_disk else {}),
