@@ -1,10 +1,12 @@
 """Matching streamed creations with cancellations, in Spark's keyed state.
 
 A join of the two streams would pair every creation of an order with every cancellation near it.
-Instead, state is kept per order and slice of time. It holds the slice's events and those of the
-next slice that may cancel them, and one walk backwards matches them all. An event-time timeout
-wakes a key when its next outcome is final, so a batch touches only the keys that it names or that
-are due.
+Instead, the state holds each order's undecided events, and one walk backwards matches them all.
+An event-time timeout wakes a key when its next outcome is final, so a batch touches only the keys
+that it names or that are due.
+
+Calling Python for a key costs as much as handling hundreds of events, so orders share keys by
+hash. Keys also cover a limited period, which spreads the backlog of a hot order over tasks.
 """
 
 import sys
@@ -13,7 +15,6 @@ from datetime import timedelta
 from itertools import groupby
 from operator import itemgetter
 
-import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ordertide.functions.events import is_cancellation, is_creation, present
-from ordertide.functions.times import micros, slot
+from ordertide.functions.times import micros, shift, slot
 from ordertide.model import POSITION
 from ordertide.operators.windows import with_date
 from ordertide.streaming.events import timed_events
@@ -40,75 +41,106 @@ OUTCOMES_SCHEMA = (
 )
 GRACE = timedelta(minutes=30)
 
+_GRACES_PER_PERIOD = 8
+
 # Times are in microseconds. The fields are in the order that sorts the first copy of an event
 # first. Other kinds of event are held too, since they void later copies.
-_EVENT_FIELDS = ("time", "sent", *POSITION, "kind", "customer_id")
-_HELD = f"events array<struct<{': bigint, '.join(_EVENT_FIELDS)}: string>>"
+_EVENT_FIELDS = ("order_id", "time", "sent", *POSITION, "kind", "customer_id")
+_HELD = (
+    "events array<struct<order_id: string, time: bigint, sent: bigint, msg_partition: bigint, "
+    "msg_offset: bigint, kind: int, customer_id: string>>"
+)
 _DECIDED = "order_id string, time bigint, customer_id string, wait bigint"
-_DECIDED_COLUMNS = pd.Index(["order_id", "time", "customer_id", "wait"])
 _OTHER, _CREATION, _CANCELLATION = range(3)
 
 
-def _with_waits(events: list[tuple], grace: int) -> Iterator[tuple[int, str | None, int]]:
-    """For each creation: its time, its customer, and the wait for a cancellation or else 0."""
+def _with_waits(events: list[tuple], grace: int) -> Iterator[tuple]:
+    """Each creation among one order's events, with the wait for its cancellation or else 0."""
     next_cancellation = float("inf")
-    for time, *_, kind, customer_id in reversed(events):
+    for order_id, time, *_, kind, customer_id in reversed(events):
         if kind == _CANCELLATION:
             next_cancellation = time
         elif kind == _CREATION:
             wait = next_cancellation - time
-            yield time, customer_id, wait if wait <= grace else 0
+            yield order_id, time, customer_id, wait if wait <= grace else 0
+
+
+def _still_needed(
+    events: list[tuple], watermark: int, grace: int, period_end: int
+) -> Iterator[tuple[tuple, int]]:
+    """The events of one order that are to be held, each with the time to look at it again.
 
+    They are undecided creations, the cancellations that end them, and all that may yet get a copy.
+    """
+    waiting = False
+    for event in events:
+        _, time, *_, kind, _ = event
+        undecided = kind == _CREATION and watermark - grace <= time < period_end
+        matters = undecided or kind == _CANCELLATION and waiting
+        if matters or time > watermark:
+            waiting = undecided
+            yield event, time + grace * matters
 
-def settle(
-    key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState, grace: int
+
+def _settle(
+    arrivals: Iterable[pd.DataFrame], state: GroupState, grace: int, period_end: int
 ) -> Iterator[pd.DataFrame]:
-    """Take in the new events of one order and slice, and give out the outcomes that are final."""
-    order_id, slice_end = key[0], (int(key[1]) + 1) * grace
+    """Take in the new events of one key, and give out the outcomes that are final."""
     copies = list(map(tuple, state.get[0])) if state.exists else []
     for frame in arrivals:
         copies += zip(*(frame[name].tolist() for name in _EVENT_FIELDS))
-    copies.sort(key=lambda copy: copy[:4])
-    events = [next(same_time) for _, same_time in groupby(copies, key=itemgetter(0))]
-
-    horizon = 1000 * state.getCurrentWatermarkMs() - grace
-    decided = [row for row in _with_waits(events, grace) if row[0] < min(horizon, slice_end)]
-    held = [event for event in events if event[0] >= horizon]
-    if held and horizon < slice_end:
-        due = min([slice_end - 1, *(time for time, *_, kind, _ in held if kind == _CREATION)])
-        state.update((held,))
-        state.setTimeoutTimestamp(max((due + grace) // 1000, 1))
+    copies.sort(key=lambda copy: copy[:-1])
+
+    watermark, decided, held = 1000 * state.getCurrentWatermarkMs(), [], {}
+    final_before = min(watermark - grace, period_end)
+    for _, of_order in groupby(copies, key=itemgetter(0)):
+        events = [next(same_time) for _, same_time in groupby(of_order, key=itemgetter(1))]
+        decided += (row for row in _with_waits(events, grace) if row[1] < final_before)
+        held.update(_still_needed(events, watermark, grace, period_end))
+    if held:
+        state.update((list(held),))
+        state.setTimeoutTimestamp(max(min(held.values()) // 1000, 1))
     else:
         state.remove()
     if decided:
-        rows = [(order_id, *row) for row in decided]
-        yield pd.DataFrame(np.array(rows, object), columns=_DECIDED_COLUMNS, dtype=object)
+        yield pd.DataFrame(
+            decided, columns=["order_id", "time", "customer_id", "wait"], dtype=object
+        )
 
 
 def order_outcomes(
-    messages: DataFrame, settings: StreamSettings, grace: timedelta = GRACE
+    messages: DataFrame,
+    settings: StreamSettings,
+    grace: timedelta = GRACE,
+    order_groups: int = 1024,
 ) -> list[DataStreamWriter]:
-    """Report each creation as cancelled or confirmed once the watermark is past its `grace`."""
-    span = micros(grace)
+    """Report each creation as cancelled or confirmed once the watermark is past its `grace`.
+
+    Orders are hashed into `order_groups` keys per period. Like `grace`, the number is fixed by
+    the first start; choose it so that a group has about a thousand events within one `grace`.
+    """
+    period = grace * _GRACES_PER_PERIOD
+    grace_micros, period_micros = micros(grace), micros(period)
 
-    def settle_slice(key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator:
-        return settle(key, arrivals, state, span)
+    def settle(key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator:
+        return _settle(arrivals, state, grace_micros, (int(key[1]) + 1) * period_micros)
 
     kind = F.when(is_creation(), _CREATION).when(is_cancellation(), _CANCELLATION).otherwise(_OTHER)
-    own = slot("event_time", grace)
-    slices = F.when(present("order_id"), F.array(own - 1, own))
+    # Early in a period, an event also goes to the one before, whose creations it may cancel.
+    periods = F.sequence(slot(shift("event_time", -grace), period), slot("event_time", period))
     events = timed_events(messages, settings.delay, ("customer_id", "event_type")).select(
+        "order_id",
         F.unix_micros("event_time").alias("time"),
         F.unix_micros("msg_timestamp").alias("sent"),
         *POSITION,
         kind.alias("kind"),
         "customer_id",
         "event_time",
-        "order_id",
-        F.explode(slices).alias("slice"),
+        F.pmod(F.xxhash64("order_id"), order_groups).alias("group"),
+        F.explode(F.when(present("order_id"), periods)).alias("period"),
     )
-    decided = events.groupBy("order_id", "slice").applyInPandasWithState(
-        settle_slice, _DECIDED, _HELD, "append", GroupStateTimeout.EventTimeTimeout
+    decided = events.groupBy("group", "period").applyInPandasWithState(
+        settle, _DECIDED, _HELD, "append", GroupStateTimeout.EventTimeTimeout
     )
     cancelled = F.col("wait") > 0
     outcomes = decided.select(

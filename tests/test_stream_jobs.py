@@ -143,9 +143,12 @@ def test_decided_creations_are_forgotten_across_restarts(feed):
     held = []
     for time, orders in (("10:00", 20), ("12:00", 5), ("14:00", 1)):
         feed.send(*(event(f"{n} at {time}", time) for n in range(orders)))
-        [query] = feed.run(outcomes.order_outcomes).queries
-        held += [state.numRowsTotal for state in query.lastProgress.stateOperators]
-    assert held == [40, 10, 2]
+        feed.run(outcomes.order_outcomes)
+        state = feed.spark.read.load(
+            feed.settings.checkpoint(outcomes.OUTCOMES_TABLE), "statestore"
+        )
+        held.append(state.selectExpr("explode(value.groupState.events)").distinct().count())
+    assert held == [20, 5, 1]
     assert decided(feed).count() == 25
 
 
