@@ -6,8 +6,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_SLICE_BYTES = 2 << 20
-
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive runs of the given sizes begin, followed by where the last one ends."""
@@ -27,10 +25,12 @@ def cut_by_weight(weights: np.ndarray, most: int) -> Iterator[slice]:
     return map(slice, cuts, cuts[1:])
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with about 2 MB in `column`, which must not be null."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], column: str, slice_bytes: int = 2 << 20
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about `slice_bytes` in `column`, which must not be null."""
     for batch in batches:
-        for rows in cut_by_weight(pc.binary_length(batch[column]).to_numpy(), _SLICE_BYTES):
+        for rows in cut_by_weight(pc.binary_length(batch[column]).to_numpy(), slice_bytes):
             yield batch[rows]
     # Workers outlive their tasks, and Arrow would hold on to the most that it ever needed.
     pa.default_memory_pool().release_unused()

@@ -37,6 +37,8 @@ _MANIFEST = "manifest"
 _MANIFEST_SCHEMA = "shard bigint, file string, n_documents bigint, n_tokens bigint"
 _DOCUMENT_SCHEMA = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 _REMEMBERED_BYTES = 6 << 20
+# A word that is not remembered is encoded once per slice of texts.
+_SLICE_BYTES = 6 << 20
 _WORDS_PER_CALL = 512
 _IDS_PER_BATCH = 1 << 20
 
@@ -125,7 +127,7 @@ def write_token_files(
     shared = spark.sparkContext.broadcast({"tokenizer": tokenizer})
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = text_slices(batches, "text")
+        slices = text_slices(batches, "text", _SLICE_BYTES)
         if (first := next(slices, None)) is None:
             return
         # A worker keeps a broadcast value from task to task, and with it the words it has seen.
