@@ -1,6 +1,10 @@
-"""A table of what the running application has read, written and remembers, from Spark's reports."""
+"""A table of what the running application has read, written and remembers.
+
+The figures come from Spark's reports, except that the state is counted in the checkpoints.
+"""
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +12,7 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from ordertide.functions.times import HOUR, slot_start
 from ordertide.operators.windows import with_date
+from ordertide.session import side_by_side
 from ordertide.sources.dated import DatedTable
 from ordertide.sources.inputs import literal_table
 from ordertide.sources.workspace import new_workspace
@@ -36,10 +41,18 @@ def _watermark(report: StreamingQueryProgress) -> datetime | None:
 class ProgressLog:
     """Appends one row per query of a job for each hour of deliveries that it has processed."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, checkpoint_root: str | None = None):
+        self._settings = StreamSettings(root, checkpoint_root=checkpoint_root)
         self._table = DatedTable(spark, f"{root}/{PROGRESS_TABLE}", f"{PROGRESS_SCHEMA}, date date")
         self._recorded_batch: dict[str, int] = {}
 
+    def _state_rows(self, batch: StreamingQueryProgress) -> int:
+        """Counting what a batch left costs less than a running count of all that passed through."""
+        checkpoint = self._settings.checkpoint(batch.name.removeprefix(self._settings.table("")))
+        reader = self._table.spark.read.format("statestore").option("batchId", batch.batchId)
+        operators = range(len(batch.stateOperators))
+        return sum(reader.load(checkpoint, operatorId=number).count() for number in operators)
+
     def _figures(self, name: str, reports: list[StreamingQueryProgress]) -> tuple:
         batches = [report for report in reports if "addBatch" in report.durationMs]
         new = [batch for batch in batches if batch.batchId > self._recorded_batch.get(name, -1)]
@@ -49,7 +62,7 @@ class ProgressLog:
             sum(batch.numInputRows for batch in new),
             _watermark(batches[-1]),
             sum(batch.observedMetrics[WRITTEN]["rows"] for batch in new),
-            sum(state.numRowsTotal for state in batches[-1].stateOperators),
+            self._state_rows(batches[-1]),
         )
 
     def record(self, hour: int, running: RunningJob) -> None:
@@ -57,8 +70,9 @@ class ProgressLog:
 
         Call it before the job stops, since Spark keeps its reports in memory.
         """
-        figures = [self._figures(query.name, query.recentProgress) for query in running.queries]
-        rows = literal_table(self._table.spark, figures, _FIGURES)
+        spark, queries = self._table.spark, running.queries
+        steps = [partial(self._figures, query.name, query.recentProgress) for query in queries]
+        rows = literal_table(spark, side_by_side(spark, steps), _FIGURES)
         hourly = rows.select(slot_start(F.lit(hour), HOUR).alias("delivery_hour"), "*")
         self._table.append_batch(hour, with_date(hourly, "delivery_hour"))
 

@@ -19,6 +19,9 @@ from ordertide.streaming.settings import StreamSettings
 # File systems on which a renamed folder appears with all its files at once.
 _ATOMIC_RENAME = {"file", "hdfs", "viewfs"}
 
+# A row group is read by one task. At Parquet's usual 128 MB, that would be millions of payloads.
+_ROW_GROUP_BYTES = 1 << 20
+
 
 def stored_log(data_dir: str) -> FileTopic:
     """The message log of a data folder as a topic."""
@@ -48,7 +51,8 @@ class Deliveries:
     def __init__(self, numbered: DataFrame, folder: StoragePath):
         self._spark = numbered.sparkSession
         self._waiting, self._inbox = folder / "waiting", folder / "inbox"
-        numbered.write.partitionBy("delivery").parquet(str(self._waiting))
+        writer = numbered.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.partitionBy("delivery").parquet(str(self._waiting))
         self._inbox.make_folder()
         self.numbers = sorted(int(f.name.split("=")[1]) for f in self._waiting.glob("delivery=*"))
         self.topic = FileTopic(str(self._inbox))

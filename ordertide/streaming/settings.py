@@ -8,12 +8,8 @@ from pyspark.sql import SparkSession
 from ordertide.model import ALLOWED_DELAY, TRIGGER, WINDOW
 from ordertide.session import state_partitions
 
-_ROCKSDB = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -59,5 +55,20 @@ class StreamSettings:
             "spark.sql.shuffle.partitions": str(self.state_partitions or state_partitions(spark)),
             # Without this, all events of a busy customer reach one task before sessions are merged.
             "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-            **(_ROCKSDB if self.state_on_disk else {}),
+            **(self._disk_options() if self.state_on_disk else {}),
+        }
+
+    def _disk_options(self) -> dict[str, str]:
+        """Batches on a timer save their changes to the state, and backlogs save what is left.
+
+        A backlog adds and removes far more entries than it keeps. A restart would replay them all
+        from a change log, and without compaction every later batch would scan past them. Nor does
+        a backlog report its `numRowsTotal`, which costs a lookup for each addition and removal.
+        """
+        on_timer = bool(self.trigger)
+        return {
+            f"{_STORE}.providerClass": _ROCKSDB,
+            f"{_STORE}.rocksdb.changelogCheckpointing.enabled": str(on_timer).lower(),
+            f"{_STORE}.rocksdb.trackTotalNumberOfRows": str(on_timer).lower(),
+            f"{_STORE}.rocksdb.compactOnCommit": str(not on_timer).lower(),
         }

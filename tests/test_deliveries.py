@@ -1,15 +1,19 @@
 """Delivered hour by hour, a job gives what one backlog without the late messages would give."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordertide.plans.outputs import window_summary
+from ordertide.session import temporary_options
+from ordertide.sources.paths import StoragePath
 from ordertide.streaming import alerts, alerts_sql, outcomes, outcomes_sql, rollups, rollups_sql
 from ordertide.streaming.lateness_sql import STREAM_LATE_EVENTS
 from ordertide.streaming.order_job import order_tables
 from ordertide.streaming.order_job_sql import HOURLY_WINDOW_SUMMARY
 from ordertide.streaming.progress import run_stream_progress_log
 from ordertide.streaming.progress_sql import PROGRESS_PER_DELIVERY
-from ordertide.streaming.replay import replay_hourly
+from ordertide.streaming.replay import Deliveries, replay_hourly
+from ordertide.streaming.sinks import for_each_batch
 from tests.builders import write_data_folder
 from tests.compare import assert_matches_sql, records, run_sql, tuples
 
@@ -49,6 +53,24 @@ def test_the_application_hour_by_hour_on_a_disk_or_an_object_store(
     assert_matches_sql(window_summary(spark, root), HOURLY_WINDOW_SUMMARY, odd_data)
 
 
+def test_a_delivery_in_one_file_is_read_by_several_tasks(spark, feed, tmp_path):
+    # The payloads are made up for the test: digests, so that the file does not compress.
+    messages = spark.range(100_000, numPartitions=1).select(
+        F.sha2(F.hex("id"), 512).cast("binary").alias("msg_value"), F.lit(0).alias("delivery")
+    )
+    sizes = []
+
+    def count_per_task(batch, _):
+        sizes.extend(size for _, size in batch.groupBy(F.spark_partition_id()).count().collect())
+
+    def job(stream, settings):
+        return [for_each_batch(stream, settings, "sizes", count_per_task)]
+
+    with temporary_options(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        Deliveries(messages, StoragePath(spark, str(tmp_path))).feed(job, feed.settings, [0])
+    assert sum(sizes) == 100_000 and max(sizes) < 50_000
+
+
 def test_the_progress_table_tells_what_was_read_written_and_held(spark, odd_data):
     found = tuples(run_stream_progress_log(spark, odd_data))
     wanted = tuples(run_sql(PROGRESS_PER_DELIVERY, odd_data))

@@ -3,6 +3,7 @@
 import logging
 from datetime import timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -82,6 +83,15 @@ def test_state_is_forgotten_once_the_delay_has_passed(feed):
     assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) == 1
 
 
+def test_backlogs_pile_up_no_forgotten_events_to_replay_or_scan(feed):
+    for time, later in (("10:00", "11:00"), ("11:10", "12:00")):
+        feed.send(*(event(f"order_{n}", time) for n in range(10_000)), event("leader", later))
+    [query] = feed.run(latest_only, state_on_disk=True).queries
+    assert not list(Path(feed.root).rglob("*.changelog"))
+    states = query.lastProgress.stateOperators
+    assert 0 < sum(state.customMetrics["rocksdbBytesCopied"] for state in states) < 10_000
+
+
 @pytest.mark.parametrize("state_on_disk", [False, True])
 def test_written_and_unwritten_rows_add_up_to_the_batch_result(spark, feed, state_on_disk):
     assert_rows(unwritten_rows(spark, feed.settings, LATEST_ORDERS), [])
