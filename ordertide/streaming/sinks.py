@@ -29,7 +29,9 @@ def _require_pair(spark: SparkSession, settings: StreamSettings, name: str) -> N
 
 
 def _in_few_files(rows: DataFrame, settings: StreamSettings) -> DataFrame:
-    return rows.repartition(settings.files_per_batch) if settings.files_per_batch else rows
+    """Deal rows by their hash. To deal them in turn, Spark would first sort them out of order."""
+    files = settings.files_per_batch
+    return rows.repartition(files, *rows.columns) if files else rows
 
 
 def append_by_date(rows: DataFrame, settings: StreamSettings, name: str) -> DataStreamWriter:

@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 from ordertide.model import LOG_ORDER
@@ -54,6 +55,14 @@ def test_files_are_limited_per_batch_and_compacted_under_a_stream_that_crashed(s
     assert_rows(orders_per_window(feed), [(at("10:00"), 50), (at("10:15"), 1)])
 
 
+def test_limiting_the_files_of_a_batch_leaves_its_windows_in_order(feed):
+    feed.send(*(event(str(n), f"10:{n:02}") for n in range(60)), event("leader", "11:15"))
+    feed.run(order_tables, state_partitions=1, files_per_batch=2)
+    files = [Path(feed.settings.table(LATEST_ORDERS.folder), name) for name in latest_files(feed)]
+    first, second = (pq.read_table(file)["window_start"].to_pylist() for file in files)
+    assert len(first + second) == 60 and first == sorted(first) and second == sorted(second)
+
+
 def test_expired_dates_do_not_come_back_and_no_given_file_is_deleted(spark, feed):
     feed.send(event("old", "2023-12-31"), event("a"), event("leader", "10:15"))
     feed.run(order_tables)
