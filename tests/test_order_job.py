@@ -47,6 +47,20 @@ def test_open_windows_seen_events_and_the_cutoff_survive_a_restart(feed, state_o
     assert files.items() < data_files(feed.settings.table("latest_orders")).items()
 
 
+def test_a_restart_on_a_backlog_takes_over_a_change_log_and_does_not_lengthen_it(feed):
+    def run(trigger: timedelta, *events: dict) -> set[Path]:
+        feed.send(*events)
+        with feed.start(latest_only, state_on_disk=True, trigger=trigger) as running:
+            running.catch_up()
+        return set(Path(feed.root).rglob("*.changelog"))
+
+    timer, at_once = timedelta(milliseconds=50), timedelta(0)
+    logged = run(timer, event("a"), event("b", "10:15"))
+    assert logged and run(at_once, event("late", "10:04"), event("c", "10:30")) == logged
+    assert run(timer, event("b", "10:15"), event("leader", "10:45")) > logged
+    assert written_orders(feed) == ["a", "b", "c"]
+
+
 def test_all_tables_follow_the_first_of_rival_copies(spark, feed):
     feed.send_rows(
         [
