@@ -4,6 +4,7 @@ Sums of cents are exact and leave no customer out. A total beyond 64 bits is sho
 """
 
 from datetime import timedelta
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -28,25 +29,37 @@ from ordertide.operators.windows import with_date
 from ordertide.sources.inputs import read_archive
 from ordertide.sources.workspace import frees_its_steps, materialize
 
-# The grains of the roll-up, in the order of Spark's grouping id.
-_GRAINS = ["date_customer", "date", "customer", "all"]
+# The grains of the roll-up, and the columns that each groups by.
+_GRAINS = {
+    "date_customer": ("date", "customer_id"),
+    "date": ("date",),
+    "customer": ("customer_id",),
+    "all": (),
+}
 
 
 def customer_value_rollup(archive: DataFrame) -> DataFrame:
-    """Events, distinct orders and value by date and customer, by date, by customer and overall."""
+    """Events, distinct orders and value by date and customer, by date, by customer and overall.
+
+    The grains share one shuffle of subtotals per order, and each is added up by tasks of its own.
+    Under `cube`, a task would hold every order four times to count the distinct ones.
+    """
     live = first_arrivals(archive, ARCHIVE_ORDER, VALUE_DETAILS).where(is_live())
-    rolled_up = (
+    subtotals = (
         with_date(live, "event_time")
-        .withColumn("value", order_value())
-        .cube("date", "customer_id")
-        .agg(
-            F.lit(_GRAINS)[F.grouping_id().cast("int")].alias("grain"),
-            F.count("*").alias("event_count"),
-            F.count_distinct("order_id").alias("order_count"),
+        .groupBy("date", "customer_id", "order_id")
+        .agg(F.count("*").alias("events"), F.sum(order_value()).alias("value"))
+    )
+
+    def rolled_up(grain: str) -> DataFrame:
+        count_orders = F.count if grain == "date_customer" else F.count_distinct
+        return subtotals.groupBy(F.lit(grain).alias("grain"), *_GRAINS[grain]).agg(
+            F.sum("events").alias("event_count"),
+            count_orders("order_id").alias("order_count"),
             F.sum("value").alias("total_order_value"),
         )
-    )
-    return rolled_up.select("grain", *rolled_up.drop("grain").columns)
+
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(rolled_up, _GRAINS))
 
 
 def run_customer_value_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

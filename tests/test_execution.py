@@ -12,9 +12,10 @@ from ordertide.operators.decoding import decode
 from ordertide.operators.orders import follow_orders
 from ordertide.operators.timeline import running_sum
 from ordertide.plans.consumers import unread_messages
+from ordertide.plans.customers import customer_value_rollup
 from ordertide.session import side_by_side, temporary_options
 from ordertide.sources.inputs import read_messages
-from tests.builders import table_of
+from tests.builders import archive_of, event, table_of
 
 REPORTS = reports()
 
@@ -92,6 +93,16 @@ def test_a_ranking_drops_losers_before_the_shuffle(spark, shop_data, plan_of):
     assert "row_number(), 10, Partial" in plan
 
 
+def test_the_grains_of_a_rollup_share_subtotals_without_multiplying_them(spark, plan_of):
+    moved = event("a", "2024-01-02", customer_id=None)
+    rollup = customer_value_rollup(archive_of(spark, [event("a"), moved, event(None)]))
+    counts = [(row.grain, row.event_count, row.order_count) for row in rollup.collect()]
+    finer = [(grain, n, 1) for grain in ("customer", "date", "date_customer") for n in (1, 2)]
+    assert sorted(counts) == [("all", 3, 1), *finer]
+    plan = plan_of(rollup)
+    assert "Expand" not in plan and plan.count(") ReusedExchange") == 3
+
+
 def test_the_decoder_has_the_same_plan_at_every_size(spark, large_shop_data, plan_of):
     assert shuffles(plan_of(REPORTS["decode_messages"](spark, large_shop_data))) == 0
 
