@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from math import ceil
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -32,6 +33,14 @@ LOCAL_DISK_CHECKPOINTS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
+_STATE_PARTITIONS = "spark.ordertide.statePartitions"
+
+# A state partition of a backlog takes the rows of at most this many shuffle partitions.
+_MOST_MERGED = 8
+
+# While its executors are starting, a cluster reports fewer cores than it will have.
+_FEWEST_CORES = 8
+
 
 def build_session(
     master: str | None = None, options: Mapping[str, str] | None = None
@@ -58,11 +67,24 @@ def state_partitions(spark: SparkSession) -> int:
     That is `spark.ordertide.statePartitions` or the shuffle partitions if the session sets either,
     and else one per core.
     """
-    settings = ("spark.ordertide.statePartitions", "spark.sql.shuffle.partitions")
+    settings = (_STATE_PARTITIONS, "spark.sql.shuffle.partitions")
     chosen = filter(None, (spark.conf.get(name, None) for name in settings))
     return int(next(chosen, spark.sparkContext.defaultParallelism))
 
 
+def backlog_partitions(spark: SparkSession) -> int:
+    """Like `state_partitions`, but shuffle partitions are merged to an equal number per core.
+
+    Sessions set many and count on Spark to merge them, which it never does for state. However few
+    its rows, each would cost every batch of a backlog a snapshot per operator and a file per date.
+    """
+    partitions = state_partitions(spark)
+    if spark.conf.get(_STATE_PARTITIONS, None):
+        return partitions
+    cores = max(spark.sparkContext.defaultParallelism, _FEWEST_CORES)
+    return min(partitions, cores * ceil(partitions / (cores * _MOST_MERGED)))
+
+
 @contextmanager
 def temporary_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Set options for the block only. A query keeps its own copy of those it started under."""

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import SparkSession
 
 from ordertide.model import ALLOWED_DELAY, TRIGGER, WINDOW
-from ordertide.session import state_partitions
+from ordertide.session import backlog_partitions, state_partitions
 
 _STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -22,7 +22,8 @@ class StreamSettings:
     trigger: the time between batches; None processes what is there and then stops.
     checkpoint_root: by default `checkpoint` in the output root. A table and its checkpoint
         belong together, and neither works with a new partner.
-    state_partitions: by default those of the session. Fixed by the first start.
+    state_partitions: by default those of the session, which are merged for a job that works off
+        backlogs. Fixed by the first start.
     state_on_disk: keep state in RocksDB rather than on the executors' heaps.
     files_per_batch: the most files that a batch appends per table and date, however many state
         partitions there are. By default each task writes its own, which saves a shuffle.
@@ -51,8 +52,9 @@ class StreamSettings:
 
     def session_options(self, spark: SparkSession) -> dict[str, str]:
         """The Spark settings under which the queries start."""
+        partitions_of = state_partitions if self.trigger else backlog_partitions
         return {
-            "spark.sql.shuffle.partitions": str(self.state_partitions or state_partitions(spark)),
+            "spark.sql.shuffle.partitions": str(self.state_partitions or partitions_of(spark)),
             # Without this, all events of a busy customer reach one task before sessions are merged.
             "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
             **(self._disk_options() if self.state_on_disk else {}),

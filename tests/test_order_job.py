@@ -1,6 +1,7 @@
 """The order application batch by batch: lateness, restarts, crashes and failures."""
 
 import logging
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
@@ -13,6 +14,7 @@ from ordertide.model import LOG_ORDER
 from ordertide.operators.decoding import decode
 from ordertide.operators.dedup import first_arrivals
 from ordertide.plans.outputs import LATEST_ORDERS, OUTPUTS, window_summary
+from ordertide.session import temporary_options
 from ordertide.streaming.order_job import order_tables
 from ordertide.streaming.sinks import append_by_date
 from ordertide.streaming.unwritten import unwritten_rows
@@ -27,6 +29,11 @@ def written_orders(feed) -> list[str]:
     return sorted(row.order_id for row in rows)
 
 
+def partitioned(spark, shuffle: int, state: str = ""):
+    options = {"spark.sql.shuffle.partitions": shuffle, "spark.ordertide.statePartitions": state}
+    return temporary_options(spark, options)
+
+
 @pytest.mark.parametrize("state_on_disk", [False, True])
 def test_open_windows_seen_events_and_the_cutoff_survive_a_restart(feed, state_on_disk):
     feed.send(event("first"), event("first"), event("leader", "10:22"))
@@ -61,6 +68,34 @@ def test_a_restart_on_a_backlog_takes_over_a_change_log_and_does_not_lengthen_it
     assert written_orders(feed) == ["a", "b", "c"]
 
 
+def test_a_restarted_backlog_pays_no_snapshot_or_file_per_shuffle_partition(spark, feed):
+    cores = max(spark.sparkContext.defaultParallelism, 8)
+    orders = [f"order_{n:04}" for n in range(20 * cores)]
+    feed.send(*map(event, orders), event("still open", "10:15"))
+    with partitioned(spark, 4 * cores):
+        feed.run(latest_only, state_on_disk=True, state_partitions=None)
+    assert len(data_files(feed.settings.table("latest_orders"))) == cores
+
+    feed.send(event("late", "10:04"), event("still open", "10:15"), event("leader", "10:30"))
+    with partitioned(spark, 16 * cores):
+        feed.run(latest_only, state_on_disk=True, state_partitions=None)
+    assert len({file.parent.name for file in Path(feed.root).rglob("*.zip")}) == cores
+    assert written_orders(feed) == [*orders, "still open"]
+
+
+def test_merged_partitions_grow_with_the_session_and_chosen_ones_stay(spark, feed):
+    def partitions(shuffle: int, state: str = "", **changes) -> int:
+        settings = replace(feed.settings, **{"state_partitions": None, **changes})
+        with partitioned(spark, shuffle, state):
+            return int(settings.session_options(spark)["spark.sql.shuffle.partitions"])
+
+    cores = max(spark.sparkContext.defaultParallelism, 8)
+    assert [partitions(n * cores) / cores for n in (1, 8, 9, 80)] == [1, 1, 2, 10]
+    assert partitions(3) == 3
+    assert partitions(1000, "500") == partitions(1000, state_partitions=500) == 500
+    assert partitions(1000, trigger=timedelta(seconds=30)) == 1000
+
+
 def test_all_tables_follow_the_first_of_rival_copies(spark, feed):
     feed.send_rows(
         [
